@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ def year_in_name(name: Column) -> Column:
 
 
 def names_a_year(name: Column, years: Iterable[int]) -> Column:
-    """Whether the name contains one of the years; Parquet skips row groups on this test."""
-    return any_of(name.contains(str(year)) for year in years)
+    """Whether the name contains one of the years."""
+    texts = [str(year) for year in years]
+    # With their common digits in front, the pattern fails fast at most places of a name.
+    common = commonprefix(texts)
+    endings = "|".join(text.removeprefix(common) for text in texts)
+    return name.rlike(f"{common}(?:{endings})") if texts else F.lit(False)
 
 
 def names_a_loaded_year(name: Column, service: Column) -> Column:

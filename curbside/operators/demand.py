@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.enrich import POI_FLAGS, WEATHER_COLUMNS, add_poi_flags, add_weather
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.joins import attach
 from curbside.operators.schema import add_date
 from curbside.workspace import materialize
 
@@ -79,7 +79,7 @@ def standardize(
         for index, feature in enumerate(features)
     ]
     return (
-        rows.join(broadcast_if_small(scales), by, "left")
+        attach(rows, scales, by)
         .withColumn("scaled", F.when(learned.isNotNull(), F.array(*scores)))
         .drop("_scales")
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.joins import attach
 from curbside.operators.schema import conform
 from curbside.operators.spatial import POI_CATEGORIES
 
@@ -29,9 +29,8 @@ POI_FLAGS = tuple(f"is_{category}_{end}" for end in TRIP_ENDS for category in PO
 def add_holidays(df: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday`` and ``holiday_name`` by ``pickup_date``."""
     days = holidays.select(F.col("holiday_date").alias("pickup_date"), "holiday_name")
-    return df.join(broadcast_if_small(days), "pickup_date", "left").withColumn(
-        "is_holiday", F.col("holiday_name").isNotNull()
-    )
+    named = attach(df, days, "pickup_date")
+    return named.withColumn("is_holiday", F.col("holiday_name").isNotNull())
 
 
 def add_weather(
@@ -42,21 +41,17 @@ def add_weather(
 ) -> DataFrame:
     """Add weather by ``pickup_date``; an unknown value is null unless ``fill`` names a stand-in."""
     days = conform(weather.select("pickup_date", *columns), dict.fromkeys(columns, "double"))
-    joined = df.join(broadcast_if_small(days), "pickup_date", "left")
+    joined = attach(df, days, "pickup_date")
     return joined.na.fill(dict(fill)) if fill else joined
 
 
 def add_poi_flags(df: DataFrame, poi_lookup: DataFrame) -> DataFrame:
     """Add ``is_<category>_p`` and ``_d``: whether the pickup or dropoff zone holds such a site."""
-    held = F.struct(*(f"is_{category}" for category in POI_CATEGORIES))
-    zones = broadcast_if_small(poi_lookup.select("locationid", held.alias("_held")))
+    held = [f"is_{category}" for category in POI_CATEGORIES]
     for end, zone in TRIP_ENDS.items():
-        flags = {
-            f"is_{category}_{end}": F.col(f"_held.is_{category}").eqNullSafe(True)
-            for category in POI_CATEGORIES
-        }
-        df = df.join(zones.toDF(zone, "_held"), zone, "left").withColumns(flags).drop("_held")
-    return df
+        flags = poi_lookup.select("locationid", *held).toDF(zone, *(f"{f}_{end}" for f in held))
+        df = attach(df, flags, zone)
+    return df.na.fill(False, list(POI_FLAGS))
 
 
 def add_borough(
@@ -68,6 +63,10 @@ def add_borough(
 ) -> DataFrame:
     """Add the borough of column ``zone`` as ``name``, or ``fallback`` where it has none."""
     boroughs = zone_lookup.select(F.col("locationid").alias(zone), F.col("borough").alias(name))
-    return df.join(broadcast_if_small(boroughs), zone, "left").withColumn(
-        name, F.coalesce(name, F.lit(fallback))
-    )
+    return attach(df, boroughs, zone).withColumn(name, F.coalesce(name, F.lit(fallback)))
+
+
+def add_location_group(df: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Add ``location_group``: the pickup's borough, else its zone id as text, else 'None'."""
+    own_id = F.coalesce(F.col("pulocationid").cast("string"), F.lit("None"))
+    return add_borough(df, zone_lookup, name="location_group", fallback=own_id)

@@ -45,7 +45,10 @@ def yearly_means(totals: DataFrame) -> DataFrame:
 
     ``service_rows`` is the size of the whole service, trips without a pickup included.
     """
-    means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(f"avg_{m}") for m in _AVERAGED]
+    means = [
+        F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")).alias(f"avg_{measure}")
+        for measure in _AVERAGED
+    ]
     return (
         totals.groupBy("service", "year")
         .agg(F.sum("trip_count").alias("trip_count"), *means)
@@ -54,9 +57,9 @@ def yearly_means(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_trips(trips: DataFrame) -> DataFrame:
+def daily_trips(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips per pickup date."""
-    return add_date(trips).groupBy("pickup_date").agg(F.count("*").alias("trip_count"))
+    return add_date(trips).groupBy(*by, "pickup_date").agg(F.count("*").alias("trip_count"))
 
 
 def hourly_fares(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:

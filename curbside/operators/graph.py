@@ -6,12 +6,13 @@ column names a network, so that several, such as one per period, are solved in t
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from curbside.functions.values import look_up, sum_or_zero
+from curbside.functions.values import sum_or_zero
 from curbside.operators.joins import broadcast_if_small
 from curbside.workspace import materialize, store
 
@@ -131,46 +132,61 @@ def pagerank(
     """Weighted PageRank, with the rank of dead ends spread evenly.
 
     A graph of N vertices stops once an iteration changes it by less than N times ``tolerance``.
-    Ranks and edges stay distributed; only three numbers per graph are fetched per iteration.
+    Ranks and edges stay distributed; only two numbers per graph are fetched per iteration.
     """
-    links = materialize(_transitions(network))
+    links = store(_transitions(network))
     own_links = links.where("is_own")
     graphs = own_links.groupBy("graph").agg(F.count("*"), F.count_if("is_dead_end")).collect()
-    if not graphs:
-        return network.vertices.withColumn("pagerank", F.lit(0.0))
     sizes = {graph: size for graph, size, _ in graphs}
     stranded = {graph: dead_ends / size for graph, size, dead_ends in graphs}
-    size = look_up(F.col("graph"), sizes)
-    ranks = own_links.select("graph", "src", (1 / size).alias("rank"))
+    ranks = own_links.withColumn("rank", 1 / _per_graph(sizes))
 
     for _ in range(max_iterations):
-        # A finished graph has no entry in ``stranded``, so it keeps its previous ranks.
-        spread = (1 - damping + damping * look_up(F.col("graph"), stranded)) / size
+        if not stranded:
+            break
+        spread = {g: (1 - damping + damping * rank) / sizes[g] for g, rank in stranded.items()}
         sources = broadcast_if_small(ranks.select("graph", "src", "rank"), sum(sizes.values()))
-        ranks = materialize(
-            links.join(sources, ["graph", "src"])
-            .groupBy("graph", F.col("dst").alias("src"))
-            .agg(
-                F.sum(F.col("rank") * F.col("share")).alias("inflow"),
-                F.max(F.when(F.col("is_own"), F.col("rank"))).alias("previous"),
-                F.bool_or("is_dead_end").alias("is_dead_end"),
-            )
-            .withColumn("rank", F.coalesce(spread + damping * F.col("inflow"), "previous"))
-        )
-        progress = ranks.groupBy("graph").agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous"))),
-            sum_or_zero(F.when(F.col("is_dead_end"), F.col("rank"))),
-        )
+        ranks, progress = _measured(_next_ranks(links, sources, spread, damping), list(stranded))
         stranded = {
             graph: dead_end_rank
-            for graph, change, dead_end_rank in progress.collect()
+            for graph, (change, dead_end_rank) in progress.items()
             if change >= sizes[graph] * tolerance
         }
-        if not stranded:
-            break
     return ranks.select("graph", F.col("src").alias("locationid"), F.col("rank").alias("pagerank"))
 
 
+def _per_graph(values: Mapping[str, float]) -> Column:
+    """The value of each row's graph, null for a graph that has none."""
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.try_element_at(table.cast("map<string, double>"), "graph")
+
+
+def _next_ranks(
+    links: DataFrame, ranks: DataFrame, spread: Mapping[str, float], damping: float
+) -> DataFrame:
+    """One iteration. A graph without a ``spread`` is finished and keeps its ranks."""
+    return (
+        links.join(ranks, ["graph", "src"])
+        .groupBy("graph", F.col("dst").alias("src"))
+        .agg(
+            F.sum(F.col("rank") * F.col("share")).alias("inflow"),
+            F.max(F.when(F.col("is_own"), F.col("rank"))).alias("previous"),
+            F.bool_or("is_dead_end").alias("is_dead_end"),
+        )
+        .withColumn("rank", F.coalesce(_per_graph(spread) + damping * F.col("inflow"), "previous"))
+    )
+
+
+def _measured(ranks: DataFrame, graphs: Sequence[str]) -> tuple[DataFrame, dict[str, tuple]]:
+    """Checkpoint the ranks, and in the same pass sum each graph's change and dead-end rank."""
+    rank, observation = F.col("rank"), Observation()
+    measures = (F.abs(rank - F.col("previous")), F.when(F.col("is_dead_end"), rank))
+    sums = [sum_or_zero(F.when(F.col("graph") == g, value)) for g in graphs for value in measures]
+    ranks = materialize(ranks.observe(observation, *(s.alias(f"s{n}") for n, s in enumerate(sums))))
+    totals = [observation.get[f"s{n}"] for n in range(len(sums))]
+    return ranks, dict(zip(graphs, zip(totals[::2], totals[1::2])))
+
+
 def _transitions(network: Network) -> DataFrame:
     """Each edge's ``share`` of its source's trips, plus a weightless own link per vertex.
 

@@ -1,10 +1,12 @@
-"""Size-checked broadcasts."""
+"""Joins with lookup tables, which are broadcast only after a check of their size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.values import column_named
+
 # Rows of a few short columns; this many stay within some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -20,3 +22,11 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
     else:
         is_small = rows <= BROADCAST_ROWS
     return F.broadcast(df) if is_small else df
+
+
+def attach(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Append the columns of a lookup with one row per ``key``, replacing any of the same name."""
+    added = [name for name in lookup.columns if name != key]
+    kept = df.drop(*added)
+    joined = kept.join(broadcast_if_small(lookup), key, "left")
+    return joined.select(*map(column_named, kept.columns + added))

@@ -94,8 +94,10 @@ def app_share_around(daily: DataFrame, since: date, start: date, end: date) -> D
 def raw_and_clean_shares(trips: DataFrame) -> DataFrame:
     """Each operator's yearly trips and share before and after cleaning, from one pass."""
     year = Window.partitionBy("year")
-    kinds = ("raw", "clean")
-    shares = {f"{k}_share": F.try_divide(f"{k}_trips", F.sum(f"{k}_trips").over(year)) for k in kinds}
+    shares = {
+        f"{kind}_share": F.try_divide(f"{kind}_trips", F.sum(f"{kind}_trips").over(year))
+        for kind in ("raw", "clean")
+    }
     return (
         trips.where(F.col("pickup_ts").isNotNull())
         .withColumn("service_type", F.col("service"))

@@ -30,6 +30,9 @@ MIN_ROWS = 20
 TREES = 100
 LEARNING_RATE = 0.1
 
+# MLlib fits each tree to twice the residual, so this step corrects LEARNING_RATE of the residual.
+STEP_SIZE = LEARNING_RATE / 2
+
 # A depth of 5 allows 32 leaves.
 TREE_SHAPES = {LEAFWISE: {"maxDepth": 5, "minInstancesPerNode": 20}, DEPTHWISE: {"maxDepth": 6}}
 
@@ -87,7 +90,7 @@ def fit_model(scope: Scope, model: str, trees: int = TREES) -> Fit:
         estimator = GBTRegressor(
             labelCol=TARGET,
             maxIter=trees,
-            stepSize=LEARNING_RATE,
+            stepSize=STEP_SIZE,
             maxBins=BINS,
             seed=SEED,
             **TREE_SHAPES[model],

@@ -92,7 +92,8 @@ def summarise_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The facts summed by time and by route, both from a single pass."""
     sums = [F.sum(name).alias(name) for name in facts.columns if name not in _KEYS]
     is_by_time = (F.grouping("pickup_date") == 0).alias("is_by_time")
-    summary = materialize(facts.groupingSets([TIME_KEYS, ROUTE_KEYS], *_KEYS).agg(is_by_time, *sums))
+    both_ways = facts.groupingSets([TIME_KEYS, ROUTE_KEYS], *_KEYS)
+    summary = materialize(both_ways.agg(is_by_time, *sums))
     return summary.where("is_by_time"), summary.where("NOT is_by_time")
 
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import year_in_name
 from curbside.functions.times import in_years
-from curbside.functions.values import any_of, look_up
+from curbside.functions.values import any_of
 from curbside.operators.ordering import top_rows
-from curbside.operators.schema import TRIP_COLUMNS, add_year, conform, lowercase_columns
+from curbside.operators.schema import (
+    TRIP_COLUMNS,
+    add_year,
+    compute_once,
+    conform,
+    lowercase_columns,
+)
 from curbside.services import LAST_YEAR, SERVICES, Service
 
 MAX_DURATION_SECONDS = 86_400
@@ -34,8 +40,17 @@ ISSUES = (
 )
 
 
-def _first_profiled_year() -> Column:
-    return look_up(F.col("service"), {s.name: s.first_profiled_year for s in SERVICES.values()})
+def _by_service(condition: Callable[[Service], Column]) -> Column:
+    """Each service's own condition; over a single service's table it folds to just that one."""
+    return any_of((F.col("service") == name) & condition(spec) for name, spec in SERVICES.items())
+
+
+def _picked_up_in(first_year: int, last_year: int) -> Column:
+    return in_years(F.col("pickup_ts"), range(first_year, last_year + 1))
+
+
+def _in_profiled_year() -> Column:
+    return _by_service(lambda service: _picked_up_in(service.first_profiled_year, LAST_YEAR))
 
 
 def _issue_flags(year_is_valid: Column, expects_passengers: Column) -> dict[str, Column]:
@@ -50,7 +65,7 @@ def _issue_flags(year_is_valid: Column, expects_passengers: Column) -> dict[str,
         "negative_fare": F.col("fare_amount") < 0,
         "missing_pickup": pickup.isNull(),
         "missing_dropoff": dropoff.isNull(),
-        "long_trip_duration": dropoff - pickup > longest,
+        "long_trip_duration": dropoff > pickup + longest,
         "zero_trip_duration": dropoff <= pickup,
         "missing_passenger_count": expects_passengers & passengers.isNull(),
         "extreme_passenger_count": passengers > MAX_PASSENGERS,
@@ -62,8 +77,7 @@ def _issue_flags(year_is_valid: Column, expects_passengers: Column) -> dict[str,
 
 def flag_issues(trips: DataFrame) -> DataFrame:
     """Add one boolean per issue. A service that records no passengers misses them on every trip."""
-    year_is_valid = F.year("pickup_ts").between(_first_profiled_year(), LAST_YEAR)
-    return trips.withColumns(_issue_flags(year_is_valid, F.lit(True)))
+    return trips.withColumns(_issue_flags(_in_profiled_year(), F.lit(True)))
 
 
 def is_clean(inclusive_years: bool = False) -> Column:
@@ -72,8 +86,7 @@ def is_clean(inclusive_years: bool = False) -> Column:
     The first and last loaded year of a service are invalid unless ``inclusive_years`` is set.
     """
     margin = 0 if inclusive_years else 1
-    first = look_up(F.col("service"), {s.name: s.first_year + margin for s in SERVICES.values()})
-    year_is_valid = F.year("pickup_ts").between(first, LAST_YEAR - margin)
+    year_is_valid = _by_service(lambda s: _picked_up_in(s.first_year + margin, LAST_YEAR - margin))
     return ~any_of(_issue_flags(year_is_valid, F.col("has_passenger_count")).values())
 
 
@@ -113,12 +126,19 @@ def load_leniently(raw: DataFrame, service: Service, years: Sequence[int]) -> Da
 
 def count_issues(trips: DataFrame, valid_years_only: bool = True) -> DataFrame:
     """Trips and each issue's count per service and pickup year, over the profiled files."""
-    profiled = trips.where(year_in_name(F.col("source_file")) >= _first_profiled_year())
-    flagged = flag_issues(add_year(profiled))
     if valid_years_only:
-        flagged = flagged.where(~F.col("invalid_year"))
-    return flagged.groupBy("service", "year").agg(
-        F.count("*").alias("trip_count"), *(F.count_if(issue).alias(issue) for issue in ISSUES)
+        trips = trips.where(_in_profiled_year())
+    per_file = (
+        flag_issues(add_year(trips))
+        .groupBy("service", "year", "source_file")
+        .agg(F.count("*").alias("trip_count"), *(F.count_if(i).alias(i) for i in ISSUES))
+    )
+    # Files are chosen after counting, so that a name is parsed once and not for every trip.
+    return (
+        compute_once(per_file, {"file_year": year_in_name(F.col("source_file"))})
+        .where(_by_service(lambda service: F.col("file_year") >= service.first_profiled_year))
+        .groupBy("service", "year")
+        .agg(*(F.sum(count).alias(count) for count in ("trip_count", *ISSUES)))
     )
 
 

@@ -31,24 +31,61 @@ def rolling_stats(
 
     Takes rows from :func:`number_rows`. Groups are cut into short chunks, and each chunk gets a
     copy of the rows just before it, so no task ever holds a whole group.
+
+    A sliding frame would add up ``size`` rows again for every row. But in blocks of ``size``
+    rows, a window is the tail of one block and the head of the next. Both are running
+    aggregates, and since nothing is subtracted, an absurd value leaves no trace once it is out.
     """
     chunk_rows = size * WINDOWS_PER_CHUNK
     home = block_of("row_no", chunk_rows)
     last_reached = F.when(F.col("row_no") + size - 1 > home * chunk_rows, home + 1).otherwise(home)
-    recent = Window.partitionBy(*by, "_chunk").orderBy("row_no").rowsBetween(1 - size, 0)
-    statistics = {}
-    for measure in measures:
-        statistics[f"{measure}_mean"] = F.avg(measure).over(recent)
-        statistics[f"{measure}_std"] = F.coalesce(F.stddev_samp(measure).over(recent), F.lit(0.0))
-        statistics[f"{measure}_count"] = F.least("row_no", F.lit(size)).cast("int")
+    in_block = Window.partitionBy("_chunk", *by, "_block").rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = Window.partitionBy("_chunk", *by).orderBy("_block", "row_no")
+
+    def running(part: str, order: Column) -> dict[str, Column]:
+        return {
+            f"_{part}_{name}_{measure}": aggregate(measure).over(in_block.orderBy(order))
+            for measure in measures
+            for name, aggregate in (("sum", F.sum), ("variance", F.var_pop))
+        }
+
+    tails, heads = running("tail", F.desc("row_no")), running("head", F.asc("row_no"))
     return (
         numbered.withColumn("_chunk", F.explode(F.sequence(home, last_reached)))
-        .withColumns(statistics)
+        .withColumn("_block", block_of("row_no", size))
+        .repartition("_chunk", *by)
+        .withColumns(tails)
+        .withColumns(heads)
+        .withColumns({tail: F.lag(tail, size - 1, 0.0).over(in_chunk) for tail in tails})
+        .withColumns({f"_oldest_{m}": F.lag(m, size - 1, 0.0).over(in_chunk) for m in measures})
         .where(F.col("_chunk") == home)
-        .drop("_chunk")
+        .select(*numbered.columns, *(c for m in measures for c in _join_tail_and_head(m, size)))
     )
 
 
+def _join_tail_and_head(measure: str, size: int) -> list[Column]:
+    """The statistics of a window from those of its two parts (Chan, Golub and LeVeque, 1979)."""
+    rows = F.least("row_no", F.lit(size))
+    head_rows = (F.col("row_no") - 1) % size + 1
+    tail_rows = rows - head_rows
+
+    def moments(part: str, part_rows: Column, member: str) -> tuple[Column, Column]:
+        variance = F.col(f"_{part}_variance_{measure}")
+        mean = F.col(f"_{part}_sum_{measure}") / F.greatest(part_rows, F.lit(1))
+        # Equal values have exactly that value as their mean, which a sum may miss.
+        return F.when(variance == 0, F.col(member)).otherwise(mean), variance * part_rows
+
+    head_mean, head_squares = moments("head", head_rows, measure)
+    tail_mean, tail_squares = moments("tail", tail_rows, f"_oldest_{measure}")
+    pull = (tail_mean - head_mean) * (tail_rows / rows)
+    squares = head_squares + tail_squares + pull * (tail_mean - head_mean) * head_rows
+    return [
+        (head_mean + pull).alias(f"{measure}_mean"),
+        F.sqrt(squares / F.greatest(rows - 1, F.lit(1))).alias(f"{measure}_std"),
+        rows.cast("int").alias(f"{measure}_count"),
+    ]
+
+
 def number_readings(readings: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Number long-form rows (``measure``, ``value``) so that missing values take no place."""
     marked = readings.withColumn("is_present", F.col("value").isNotNull())
@@ -117,7 +154,7 @@ def running_top_zones(
         .withColumn("trips_seen", F.col("block") * every)
     )
     return rank_zones(totals, ["trips_seen", "zone_role"], k).select(
-        "trips_seen", "zone_role", "place", "zone_label", "trip_count"
+        "trips_seen", "zone_role", "place", "locationid", "zone_label", "trip_count"
     )
 
 

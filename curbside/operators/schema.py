@@ -126,9 +126,16 @@ def canonicalize(
         if source != name:
             renames[source] = name
     trips = trips.drop(*renames.values()).withColumnsRenamed(renames)
-    return conform(trips, TRIP_COLUMNS, fill).withColumns(
-        {"service": F.lit(service.name), "has_passenger_count": F.lit("passenger_count" in present)}
-    )
+    marks = {"service": F.lit(service.name)}
+    if "has_passenger_count" not in present:
+        marks["has_passenger_count"] = F.lit("passenger_count" in present)
+    return conform(trips, TRIP_COLUMNS, fill).withColumns(marks)
+
+
+def as_recorded(trips: DataFrame, service: Service) -> DataFrame:
+    """A service's trips under their raw names again, without the measures it does not record."""
+    names = {name: raw_names[0] for name, raw_names in source_names(service).items()}
+    return trips.drop(*service.unrecorded).withColumnsRenamed(names)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from curbside.workspace import materialize
 
 POI_CATEGORIES = ("art_gallery", "museum", "college", "high_school")
 
-BAND_METRES = 250.0
+BAND_METRES = 100.0
 
 
 def zone_rings(shapes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import rolling
-from curbside.operators.enrich import add_borough
+from curbside.operators.enrich import add_borough, add_location_group
 from curbside.operators.ordering import number_rows, sort_in_blocks
 from curbside.sources.tables import load_table, load_yellow
 from curbside.streaming.messages import decode_trips
@@ -14,6 +14,11 @@ from curbside.streaming.ordered import BLOCK_ORDER, BLOCK_ROWS
 from curbside.workspace import materialize
 
 
+def _readable(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """The stored messages. Materialize what is needed before numbering, which reads it twice."""
+    return decode_trips(load_table(spark, data_dir, "trip_messages"), fields).where("is_readable")
+
+
 def rolling_stats_backfill(
     spark: SparkSession, data_dir: str, size: int = rolling.WINDOW_ROWS
 ) -> DataFrame:
@@ -35,14 +40,12 @@ def running_top_locations(
     columns = ["pickup_ts", "pulocationid", "dolocationid"]
     trips = load_yellow(spark, data_dir).where(F.col("pickup_ts").isNotNull()).select(*columns)
     numbered = number_rows(trips, [F.asc_nulls_last(column) for column in columns])
-    return rolling.running_top_zones(numbered, every, k)
+    return rolling.running_top_zones(numbered, every, k).drop("locationid")
 
 
 def block_sort_backfill(spark: SparkSession, data_dir: str, size: int = BLOCK_ROWS) -> DataFrame:
     """Reorder the stored trip messages as the live consumer would, in blocks per topic."""
-    messages = decode_trips(load_table(spark, data_dir, "trip_messages"), ()).where("is_readable")
-    # Range partitioning samples its input first, which must not parse every payload again.
-    times = materialize(messages.select("message_id", "topic", "event_time"))
+    times = materialize(_readable(spark, data_dir, []).select("message_id", "topic", "event_time"))
     numbered = number_rows(times, ["message_id"], ["topic"])
     return sort_in_blocks(numbered, BLOCK_ORDER, size, ["topic"]).select(
         "message_id",
@@ -52,3 +55,29 @@ def block_sort_backfill(spark: SparkSession, data_dir: str, size: int = BLOCK_RO
         "block_position",
         "event_time",
     )
+
+
+def location_stats_backfill(
+    spark: SparkSession, data_dir: str, size: int = rolling.WINDOW_ROWS
+) -> DataFrame:
+    """Recompute for the stored trip messages the rolling statistics that ignore missing values."""
+    group, measures = ["location_group"], list(rolling.ROLLING_MEASURES)
+    messages = _readable(spark, data_dir, ["pulocationid", *measures])
+    messages = add_location_group(messages, load_table(spark, data_dir, "zone_lookup"))
+    readings = materialize(messages.select("message_id", *group, *measures)).unpivot(
+        ["message_id", *group], measures, "measure", "value"
+    )
+    numbered = rolling.number_readings(readings, group, ["message_id"])
+    return rolling.rolling_stats_of_readings(numbered, group, ["message_id"], measures, size)
+
+
+def top_locations_backfill(
+    spark: SparkSession, data_dir: str, every: int = 1000, k: int = 10
+) -> DataFrame:
+    """Replay the stored trip messages and give the busiest zones at every thousandth message."""
+    zones = ["pulocationid", "dolocationid"]
+    messages = materialize(_readable(spark, data_dir, zones).select("message_id", *zones))
+    leaders = rolling.running_top_zones(number_rows(messages, ["message_id"]), every, k)
+    return add_borough(leaders, load_table(spark, data_dir, "zone_lookup"), "locationid").select(
+        "trips_seen", "zone_role", "place", "zone_label", "borough", "trip_count"
+    )

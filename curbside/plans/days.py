@@ -1,4 +1,4 @@
-"""How holidays and the weather bear on the demand for yellow taxis."""
+"""How holidays and the weather bear on the demand for trips."""
 
 from __future__ import annotations
 
@@ -14,8 +14,9 @@ from curbside.operators.holidays import NEW_YORK_HOLIDAYS, HolidayRule, build_ca
 from curbside.operators.ordering import top_rows
 from curbside.operators.periods import label_periods, years_of
 from curbside.operators.schema import add_date, add_year
+from curbside.services import YELLOW
 from curbside.sources.csv_tables import write_reports
-from curbside.sources.tables import load_table, load_yellow
+from curbside.sources.tables import load_table, load_trips, load_yellow
 from curbside.sources.views import NamedTables
 from curbside.workspace import materialize, output_folder
 
@@ -76,6 +77,29 @@ def holiday_calendar(
     return build_calendar(spark, years, rules).join(trips, "holiday_date", "left").na.fill(0)
 
 
+def holiday_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the yellow trips on the supplied holidays and on all other days."""
+    days = explore.daily_trips(load_yellow(spark, data_dir).where(F.col("pickup_ts").isNotNull()))
+    marked = add_holidays(days, load_table(spark, data_dir, "holiday_dates"))
+    return marked.groupBy("is_holiday").agg(F.sum("trip_count").alias("trip_count"))
+
+
+def public_holiday_trips(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = tuple(YELLOW.years),
+    rules: Sequence[HolidayRule] = NEW_YORK_HOLIDAYS,
+) -> DataFrame:
+    """Count every service's trips per year and public holiday, with no calendar supplied."""
+    days = explore.daily_trips(load_trips(spark, data_dir, years=years), ["service"])
+    return (
+        add_holidays(days, build_calendar(spark, years, rules))
+        .where("is_holiday")
+        .groupBy("service", F.year("pickup_date").alias("year"), "holiday_name")
+        .agg(F.sum("trip_count").alias("trip_count"))
+    )
+
+
 def top_holidays(
     spark: SparkSession, data_dir: str, years: Sequence[int] = MARKER_YEARS, k: int = 5
 ) -> DataFrame:

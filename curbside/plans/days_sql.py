@@ -11,38 +11,56 @@ days AS (
 measured AS (
     SELECT * FROM days UNPIVOT INCLUDE NULLS (value FOR measure IN (avg_temp_c, precip_mm)))"""
 
+_DAYS_OFF = """
+dates AS (
+    SELECT day::DATE AS d, strftime(day, '%m-%d') AS fixed,
+           strftime(day, '%m %a ') || (day(day) + 6) // 7 AS moving
+    FROM range(DATE '2011-01-01', DATE '2026-01-01', INTERVAL 1 DAY) calendar(day)),
+holidays AS (
+    SELECT d, CASE
+        WHEN fixed = '01-01' THEN 'New Year''s Day'
+        WHEN moving = '01 Mon 3' THEN 'Martin Luther King Jr. Day'
+        WHEN fixed = '02-12' THEN 'Lincoln''s Birthday'
+        WHEN moving = '02 Mon 3' THEN 'Washington''s Birthday'
+        WHEN moving LIKE '05 Mon _' AND month(d + 7) = 6 THEN 'Memorial Day'
+        WHEN fixed = '06-19' AND year(d) >= 2021 THEN 'Juneteenth'
+        WHEN fixed = '07-04' THEN 'Independence Day'
+        WHEN moving = '09 Mon 1' THEN 'Labor Day'
+        WHEN moving = '10 Mon 2' THEN 'Columbus Day'
+        WHEN lag(moving) OVER (ORDER BY d) = '11 Mon 1' THEN 'Election Day'
+        WHEN fixed = '11-11' THEN 'Veterans Day'
+        WHEN moving = '11 Thu 4' THEN 'Thanksgiving Day'
+        WHEN fixed = '12-25' THEN 'Christmas Day' END AS name
+    FROM dates QUALIFY name IS NOT NULL),
+days_off AS (
+    SELECT d AS holiday_date, name AS holiday_name, false AS is_observed FROM holidays
+    UNION ALL
+    SELECT if(isodow(d) = 6, d - 1, d + 1), name || ' (observed)', true
+    FROM holidays WHERE isodow(d) > 5)"""
+
 HOLIDAY_CALENDAR = statement(
     TRIPS,
-    """dates AS (
-        SELECT day::DATE AS d, strftime(day, '%m-%d') AS fixed,
-               strftime(day, '%m %a ') || (day(day) + 6) // 7 AS moving
-        FROM range(DATE '2011-01-01', DATE '2026-01-01', INTERVAL 1 DAY) calendar(day))""",
-    """holidays AS (
-        SELECT d, CASE
-            WHEN fixed = '01-01' THEN 'New Year''s Day'
-            WHEN moving = '01 Mon 3' THEN 'Martin Luther King Jr. Day'
-            WHEN fixed = '02-12' THEN 'Lincoln''s Birthday'
-            WHEN moving = '02 Mon 3' THEN 'Washington''s Birthday'
-            WHEN moving LIKE '05 Mon _' AND month(d + 7) = 6 THEN 'Memorial Day'
-            WHEN fixed = '06-19' AND year(d) >= 2021 THEN 'Juneteenth'
-            WHEN fixed = '07-04' THEN 'Independence Day'
-            WHEN moving = '09 Mon 1' THEN 'Labor Day'
-            WHEN moving = '10 Mon 2' THEN 'Columbus Day'
-            WHEN lag(moving) OVER (ORDER BY d) = '11 Mon 1' THEN 'Election Day'
-            WHEN fixed = '11-11' THEN 'Veterans Day'
-            WHEN moving = '11 Thu 4' THEN 'Thanksgiving Day'
-            WHEN fixed = '12-25' THEN 'Christmas Day' END AS name
-        FROM dates QUALIFY name IS NOT NULL)""",
-    """days_off AS (
-        SELECT d AS holiday_date, name AS holiday_name, false AS is_observed FROM holidays
-        UNION ALL
-        SELECT if(isodow(d) = 6, d - 1, d + 1), name || ' (observed)', true
-        FROM holidays WHERE isodow(d) > 5)""",
+    _DAYS_OFF,
     """SELECT holiday_date, holiday_name, is_observed, count(pickup_date) AS trip_count
        FROM days_off LEFT JOIN yellow ON pickup_date = holiday_date
        WHERE year(holiday_date) BETWEEN 2012 AND 2024 GROUP BY ALL""",
 )
 
+HOLIDAY_TRIP_COUNTS = statement(
+    TRIPS,
+    """SELECT holiday_date IS NOT NULL AS is_holiday, count(*) AS trip_count
+       FROM yellow LEFT JOIN holiday_dates ON holiday_date = pickup_date
+       WHERE year IS NOT NULL GROUP BY ALL""",
+)
+
+PUBLIC_HOLIDAY_TRIPS = statement(
+    TRIPS,
+    _DAYS_OFF,
+    """SELECT service, year, holiday_name, count(*) AS trip_count
+       FROM trips JOIN days_off ON pickup_date = holiday_date
+       WHERE year BETWEEN 2012 AND 2025 GROUP BY ALL""",
+)
+
 TOP_HOLIDAYS = statement(
     _MARKER_DAYS,
     """SELECT year, (row_number() OVER (

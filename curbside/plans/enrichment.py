@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from curbside.services import ALL_SERVICES, Service, services_named
 from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, replace_partitions
 from curbside.sources.tables import (
     for_each_service,
+    load_raw,
     load_table,
     load_trips,
     load_yellow,
     scan_sound_files,
-    table_path,
 )
 from curbside.workspace import output_folder
 
@@ -55,7 +56,7 @@ def _sound_trips(
     spark: SparkSession, data_dir: str, services: Sequence[str], deep_check: bool
 ) -> dict[str, DataFrame]:
     def load(service: Service) -> DataFrame:
-        raw = scan_sound_files(spark, table_path(data_dir, service.table), deep_check)
+        raw = load_raw(spark, data_dir, service, read=partial(scan_sound_files, deep=deep_check))
         return add_year(canonicalize(raw, service))
 
     return for_each_service(spark, services, load)

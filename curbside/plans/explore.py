@@ -14,7 +14,7 @@ from curbside.operators.ordering import top_rows
 from curbside.operators.schema import add_time_parts, canonicalize, select_roles, union_all
 from curbside.services import ALL_SERVICES, SERVICES, Service
 from curbside.sources.csv_tables import write_reports
-from curbside.sources.tables import for_each_service, load_table, load_trips
+from curbside.sources.tables import for_each_service, load_raw, load_table, load_trips
 from curbside.sources.views import NamedTables
 from curbside.workspace import materialize, output_folder, run_together
 
@@ -51,7 +51,7 @@ def service_yearly_report(
     """
 
     def load(service: Service) -> DataFrame:
-        columns = select_roles(load_table(spark, data_dir, service.table))
+        columns = select_roles(load_raw(spark, data_dir, service))
         return columns.withColumn("service", F.lit(service.name))
 
     trips = union_all(for_each_service(spark, services, load).values())
@@ -76,8 +76,8 @@ def service_similarity(
     loaded = for_each_service(spark, ALL_SERVICES, lambda s: load_trips(spark, data_dir, [s.name]))
     trips = union_all(loaded.values())
     years = trips.groupBy("service", F.year("pickup_ts").alias("year"))
-    summaries = [years.agg(F.count("*").alias("trip_count")).na.drop(), explore.busiest_zones(trips)]
-    yearly, zones = run_together(spark, materialize, summaries)
+    counts = years.agg(F.count("*").alias("trip_count")).na.drop()
+    yearly, zones = run_together(spark, materialize, [counts, explore.busiest_zones(trips)])
     for service in sorted(set(loaded) - set(yearly.agg(F.collect_set("service")).first()[0])):
         log.warning("service %s has no trips to compare", service)
 

@@ -20,7 +20,7 @@ from curbside.services import GREEN, YELLOW, services_named
 from curbside.sources import storage
 from curbside.sources.csv_tables import read_csv, write_csv
 from curbside.sources.parquet_tables import read_table
-from curbside.sources.tables import load_table, load_yellow
+from curbside.sources.tables import load_raw, load_yellow
 from curbside.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def export_period_csv(
 ) -> DataFrame:
     """Export yellow trips as one CSV data set per period, and total what the files hold."""
     path = f"{output_folder(spark, output_dir)}/export"
-    raw = load_table(spark, data_dir, YELLOW.table).withColumn("year", F.year(YELLOW.pickup_column))
+    raw = load_raw(spark, data_dir, YELLOW).withColumn("year", F.year(YELLOW.pickup_column))
     trips = label_periods(raw, periods, YELLOW.pickup_column)
     write_csv(trips, path, by=["period"], single_file=single_file)
     return (
@@ -90,7 +90,7 @@ def convert_formats(
     """Write a year of trips in four formats; report size, speed and check figures of each copy."""
     output = output_folder(spark, output_dir)
     (spec,) = services_named([service])
-    raw = load_table(spark, data_dir, spec.table)
+    raw = load_raw(spark, data_dir, spec)
     trips = raw.where(in_years(F.col(spec.pickup_column), [year]))
 
     def convert(file_format: str) -> DataFrame:

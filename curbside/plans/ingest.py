@@ -19,7 +19,7 @@ from curbside.sources.parquet_tables import (
     read_years,
     replace_partitions,
 )
-from curbside.sources.tables import load_table, load_trips
+from curbside.sources.tables import load_raw, load_trips
 from curbside.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def ingest_yellow_lenient(
     years: Sequence[int] = LENIENT_YEARS,
 ) -> DataFrame:
     """Store yellow trips by year without cleaning, with missing numbers set to zero."""
-    trips = load_leniently(load_table(spark, data_dir, YELLOW.table), YELLOW, years)
+    trips = load_leniently(load_raw(spark, data_dir, YELLOW), YELLOW, years)
     if trips.isEmpty():
         log.warning("%s has no usable yellow trips; nothing is written", data_dir)
     else:
@@ -95,7 +95,7 @@ def scan_year_partitions(
     """Store yellow trips by pickup year, then read back only some years and columns."""
     table = f"{output_folder(spark, output_dir)}/trips"
     pickup = F.col(YELLOW.pickup_column)
-    raw = load_table(spark, data_dir, YELLOW.table)
+    raw = load_raw(spark, data_dir, YELLOW)
     trips = raw.where(pickup.isNotNull()).withColumn("year", F.year(pickup))
     replace_partitions(trips, table, ["year"])
     chosen = read_years(spark, table, years, columns, trips.schema)

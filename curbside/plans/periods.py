@@ -13,12 +13,12 @@ from curbside.plans.ingest import LENIENT_YEARS
 from curbside.plans.zones import zone_area_centroid, zone_poi_lookup
 from curbside.services import YELLOW
 from curbside.sources.csv_tables import write_reports
-from curbside.sources.tables import load_table, load_yellow
+from curbside.sources.tables import load_raw, load_table, load_yellow
 from curbside.workspace import output_folder
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.trip_facts(load_yellow(spark, data_dir))
+    return tables.trip_facts(load_yellow(spark, data_dir, tables.years_of(PANDEMIC_PERIODS)))
 
 
 def period_comparison_report(
@@ -33,7 +33,7 @@ def period_comparison_report(
     period's headline figures.
     """
     years = sorted({*LENIENT_YEARS, *tables.years_of(periods)})
-    raw = load_leniently(load_table(spark, data_dir, YELLOW.table), YELLOW, years)
+    raw = load_leniently(load_raw(spark, data_dir, YELLOW), YELLOW, years)
     facts = tables.trip_facts(canonicalize(raw, YELLOW), periods)
     by_time, by_route = tables.summarise_facts(facts)
     holidays = load_table(spark, data_dir, "holiday_dates")

@@ -20,7 +20,8 @@ def _density(name: str, amount: str) -> str:
         VERTICES,
         ZONES,
         """cells AS (
-            SELECT *, unnest(['Pre-pandemic', 'Pandemic', 'Post-pandemic']) AS period FROM zones)""",
+            SELECT *, unnest(['Pre-pandemic', 'Pandemic', 'Post-pandemic']) AS period
+            FROM zones)""",
         f"""SELECT cells.period, locationid, coalesce(sum({amount}), 0) AS total_{name}, area_km2,
                    total_{name} / nullif(area_km2, 0) AS {name}_per_km2
             FROM cells LEFT JOIN period_trips t

@@ -15,7 +15,7 @@ from curbside.operators.market import MARKET_SERVICES
 from curbside.operators.schema import canonicalize, lowercase_columns, union_all
 from curbside.services import YELLOW, services_named
 from curbside.sources.parquet_tables import read_table
-from curbside.sources.tables import load_table, table_path
+from curbside.sources.tables import load_raw, load_table, table_path
 from curbside.streaming import clusters, kmeans, messages, ordered, totals
 from curbside.streaming.runtime import start_appending, stream_table
 from curbside.streaming.topics import KAFKA_PREFIX, FolderLog, open_log
@@ -64,7 +64,7 @@ def publish_trip_messages(
     ``sink`` is a folder or ``kafka://host:port``.
     """
     pickup, dropoff = YELLOW.pickup_column, YELLOW.dropoff_column
-    raw = lowercase_columns(load_table(spark, data_dir, YELLOW.table)).drop("source_file")
+    raw = lowercase_columns(load_raw(spark, data_dir, YELLOW)).drop("source_file")
     trips = raw.where(in_years(F.col(pickup), [year]))
     encoded = messages.encode_trips(trips, topic, pickup, (year - 1970) * _IDS_PER_YEAR)
     sent = open_log(output_folder(spark, sink)).publish(encoded, topic, f"{YELLOW.name}_{year}")

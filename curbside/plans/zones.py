@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import spatial
-from curbside.sources.tables import load_table
+from curbside.sources.tables import delivered_files, load_table
+from curbside.sources.text_files import read_site_lists
 
 
 def load_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,12 @@ def zone_poi_lookup(
         load_table(spark, data_dir, "poi_sites", sites),
         load_table(spark, data_dir, "zone_shapes", shapes),
     )
+
+
+def listed_sites_per_zone(
+    spark: SparkSession, data_dir: str, landing: str | None = None
+) -> DataFrame:
+    """Count the entries of the delivered lists of points of interest per zone and category."""
+    points = spatial.site_points(read_site_lists(delivered_files(spark, landing or data_dir)))
+    located = spatial.points_in_zones(points, load_table(spark, data_dir, "zone_shapes"))
+    return located.groupBy("locationid", "category").agg(F.count("*").alias("site_count"))

@@ -10,14 +10,18 @@ LAST_YEAR = 2025
 
 @dataclass(frozen=True)
 class Service:
-    """Where a service keeps its times and fare, and from which year it is loaded and profiled."""
+    """Where a service keeps its times and fare, and from which year it is loaded and profiled.
+
+    ``unrecorded`` names the core measures that its raw table does not have.
+    """
 
     name: str
     pickup_column: str
     dropoff_column: str
-    fare_column: str
     first_year: int
     first_profiled_year: int
+    fare_column: str = "fare_amount"
+    unrecorded: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -28,12 +32,39 @@ class Service:
         return range(self.first_year, LAST_YEAR + 1)
 
 
+_METER_READINGS = ("trip_distance", "tip_amount", "passenger_count")
+
 YELLOW = Service(
-    "yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", 2012, 2012
+    name="yellow",
+    pickup_column="tpep_pickup_datetime",
+    dropoff_column="tpep_dropoff_datetime",
+    first_year=2012,
+    first_profiled_year=2012,
+)
+GREEN = Service(
+    name="green",
+    pickup_column="lpep_pickup_datetime",
+    dropoff_column="lpep_dropoff_datetime",
+    first_year=2016,
+    first_profiled_year=2014,
+)
+FHV = Service(
+    name="fhv",
+    pickup_column="pickup_datetime",
+    dropoff_column="dropoff_datetime",
+    first_year=2016,
+    first_profiled_year=2015,
+    unrecorded=(*_METER_READINGS, "fare_amount"),
+)
+FHVHV = Service(
+    name="fhvhv",
+    pickup_column="pickup_datetime",
+    dropoff_column="dropoff_datetime",
+    first_year=2019,
+    first_profiled_year=2019,
+    fare_column="base_passenger_fare",
+    unrecorded=_METER_READINGS,
 )
-GREEN = Service("green", "lpep_pickup_datetime", "lpep_dropoff_datetime", "fare_amount", 2016, 2014)
-FHV = Service("fhv", "pickup_datetime", "dropoff_datetime", "fare_amount", 2016, 2015)
-FHVHV = Service("fhvhv", "pickup_datetime", "dropoff_datetime", "base_passenger_fare", 2019, 2019)
 
 SERVICES = {service.name: service for service in (YELLOW, GREEN, FHV, FHVHV)}
 ALL_SERVICES = tuple(SERVICES)

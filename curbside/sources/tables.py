@@ -1,9 +1,13 @@
-"""The named input tables of a data folder, each a file or folder ``<name>.parquet``."""
+"""The named input tables of a data folder, each a file or folder ``<name>.parquet``.
+
+A service without a raw table is read from the curated table ``trips`` that the ingest jobs write,
+so their output folder can be the data folder of any later job.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
-from curbside.operators.schema import canonicalize, union_all
+from curbside.operators.schema import as_recorded, canonicalize, union_all
 from curbside.services import ALL_SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
 from curbside.sources.audit import VALID, inspect_files, log_skipped
@@ -24,6 +28,7 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+CURATED_TRIPS = "trips"
 LANDING_ARCHIVE = "landing_files"
 
 
@@ -37,24 +42,42 @@ def load_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return read_table(spark, path or table_path(data_dir, name))
 
 
+def load_raw(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service,
+    years: Sequence[int] | None = None,
+    read: Callable[[SparkSession, str], DataFrame] = read_table,
+) -> DataFrame:
+    """A service's trips under their raw names; of a curated table only ``years`` are opened."""
+    raw = table_path(data_dir, service.table)
+    curated = f"{data_dir.rstrip('/')}/{CURATED_TRIPS}/service={service.name}"
+    if storage.exists(spark, raw) or not storage.exists(spark, curated):
+        return read(spark, raw)
+    trips = read(spark, curated)
+    if years is not None:
+        trips = trips.where(F.col("year").isin(list(years)))
+    return as_recorded(trips.drop("year"), service)
+
+
 def load_trips(
     spark: SparkSession,
     data_dir: str,
     services: Sequence[str] = ALL_SERVICES,
-    years: Iterable[int] | None = None,
+    years: Sequence[int] | None = None,
     fill: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """The trips of some services in the trip schema, optionally those picked up in ``years``."""
 
     def load(service: Service) -> DataFrame:
-        return canonicalize(load_table(spark, data_dir, service.table), service, fill)
+        return canonicalize(load_raw(spark, data_dir, service, years), service, fill)
 
     trips = union_all(run_together(spark, load, services_named(services)))
     return trips if years is None else trips.where(in_years(F.col("pickup_ts"), years))
 
 
 def load_yellow(
-    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None
 ) -> DataFrame:
     """The yellow trips in the trip schema."""
     return load_trips(spark, data_dir, [YELLOW.name], years)

@@ -69,7 +69,8 @@ def triage(trip_files: DataFrame, strict: bool) -> DataFrame:
     inspected = (
         inspect_files(trip_files.where(in_range), deep=True)
         .withColumn("service", service_in_name(name))
-        .select("file_path", "service", status.otherwise(MISSING_COLUMN).alias("status"), "row_count")
+        .withColumn("status", status.otherwise(MISSING_COLUMN))
+        .select("file_path", "service", "status", "row_count")
     )
     unopened = trip_files.where(~in_range).select(
         "file_path", "service", F.lit(OUT_OF_RANGE).alias("status")
@@ -90,11 +91,11 @@ def read_trip_files(
     columns: Iterable[str] = TRIP_COLUMNS,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows of the files that :func:`triage` accepted, in the trip schema, with ``file_path``."""
+    """The rows of the files that :func:`triage` accepted, in the trip schema."""
     columns = list(columns)
     skipped = broadcast_if_small(skipped_files(report).select("file_path"))
     units = slice_files(trip_files.join(skipped, "file_path", "left_anti"), slice_bytes)
-    schema = from_arrow_schema(_carrier_schema(columns))
+    schema = from_arrow_schema(_carrier_schema(columns), prefer_timestamp_ntz=True)
     carried = units.mapInArrow(partial(_read, columns=columns), schema)
 
     def typed(name: str) -> Column:
@@ -167,4 +168,6 @@ def _carry(name: str, values: pa.Array) -> dict[str, pa.Array]:
             return {name: local.cast(pa.timestamp("us"), safe=False)}
     elif wanted != "string" and (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
         return {name: values.cast(pa.float64(), safe=False)}
-    return {} if pa.types.is_nested(kind) else {f"{name}_text": values.cast(pa.string(), safe=False)}
+    if pa.types.is_nested(kind):
+        return {}
+    return {f"{name}_text": values.cast(pa.string(), safe=False)}

@@ -13,7 +13,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice, product
+from itertools import compress, groupby, islice, product, repeat
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,29 +40,35 @@ _ROW = pa.schema(
         "message_id": pa.int64(),
         "time": pa.int64(),
         "weight": pa.float64(),
-        "point": pa.list_(pa.float64()),
         "cores": pa.int64(),
         "outliers": pa.int64(),
+        **dict.fromkeys(VECTOR_COLUMNS, pa.float64()),
     }
 )
 
+Point = tuple[float, ...]
+
 
 @dataclass(eq=False, slots=True)
 class _Cluster:
     opened_by: int
     time: int
     weight: float
-    centre: list[float]
+    centre: Point
 
-    def absorb(self, point: list[float], weight: float, clock: int) -> None:
-        self.centre = [(c * weight + x) / (weight + 1) for c, x in zip(self.centre, point)]
+    def absorb(self, point: Point, weight: float, clock: int) -> None:
+        # In this form of the weighted mean, an equal value leaves a coordinate exactly as it is.
+        self.centre = tuple([c + (x - c) / (weight + 1) for c, x in zip(self.centre, point)])
         self.weight, self.time = weight + 1, clock
 
 
-def _nearest(clusters: Iterable[_Cluster], point: list[float], radius: float) -> _Cluster | None:
-    ranked = ((math.dist(c.centre, point), c.opened_by, c) for c in clusters)
-    distance, _, cluster = min(ranked, default=(math.inf, 0, None))
-    return cluster if distance <= radius else None
+def _nearest(centres: dict[_Cluster, Point], point: Point, radius: float) -> _Cluster | None:
+    """The cluster with the nearest centre within ``radius``; of equally near ones the oldest."""
+    distances = list(map(math.dist, centres.values(), repeat(point)))
+    least = min(distances, default=math.inf)
+    if least > radius:
+        return None
+    return min(compress(centres, map(least.__eq__, distances)), key=attrgetter("opened_by"))
 
 
 class _LeaderZone:
@@ -69,33 +76,34 @@ class _LeaderZone:
 
     def __init__(self, radius: float, idle_seconds: float) -> None:
         self.radius, self.idle = radius, idle_seconds * MICROS
-        self.clusters: list[_Cluster] = []
+        self.clusters: dict[_Cluster, Point] = {}
+        self.all_seen_since = -math.inf
 
     def restore(self, cluster: _Cluster) -> None:
-        self.clusters.append(cluster)
+        self.clusters[cluster] = cluster.centre
 
-    def learn(self, message_id: int, point: list[float], clock: int) -> None:
+    def learn(self, message_id: int, point: Point, clock: int) -> None:
         cluster = _nearest(self.clusters, point, self.radius)
-        if cluster is None:
-            self.restore(_Cluster(message_id, clock, 1.0, point))
-        else:
+        if cluster is not None:
             cluster.absorb(point, cluster.weight, clock)
-        self.clusters = [c for c in self.clusters if clock - c.time <= self.idle]
+        self.restore(cluster or _Cluster(message_id, clock, 1.0, point))
+        if clock - self.all_seen_since > self.idle:
+            self.clusters = {c: c.centre for c in self.clusters if clock - c.time <= self.idle}
+            self.all_seen_since = min(c.time for c in self.clusters)
 
 
 class _FadingZone:
     """One zone's micro-clusters, whose weights fade with time.
 
     They are never dropped, so no step may visit them all. A weight is faded only when it is used,
-    centres are found through a grid, and the cores wait in a heap with the lightest on top.
+    centres are found through a grid of distance, fare and minutes, and the cores wait in a heap
+    with the lightest on top.
     """
 
-    _GRID_AXES = tuple(map(VECTOR_COLUMNS.index, ("trip_distance", "fare_amount", "minutes")))
-
     def __init__(self, radius: float, core_weight: float, decay: float) -> None:
         self.radius, self.core_weight, self.decay = radius, core_weight, decay
         self.clusters: list[_Cluster] = []
-        self.grid: dict[tuple, list[_Cluster]] = defaultdict(list)
+        self.grid: dict[tuple, dict[_Cluster, Point]] = defaultdict(dict)
         self.cores: set[_Cluster] = set()
         self.heap: list[tuple[float, int, _Cluster]] = []
         self.epoch = 0
@@ -106,22 +114,25 @@ class _FadingZone:
         self.clusters.append(cluster)
         self._index(cluster)
 
-    def learn(self, message_id: int, point: list[float], clock: int) -> tuple[float, int, int]:
-        reach = self.radius * 1.001
-        cells = product(*map(set, zip(self._cell(point, -reach), self._cell(point, reach))))
-        cluster = _nearest((c for at in cells for c in self.grid.get(at, ())), point, self.radius)
+    def learn(self, message_id: int, point: Point, clock: int) -> tuple[float, int, int]:
+        reach, nearby = self.radius * 1.001, {}
+        for cell in product(*map(set, zip(self._cell(point, -reach), self._cell(point, reach)))):
+            nearby.update(self.grid.get(cell, ()))
+        cluster = _nearest(nearby, point, self.radius)
         if cluster is None:
             cluster = _Cluster(message_id, clock, 1.0, point)
             self.restore(cluster)
         else:
-            self.grid[self._cell(cluster.centre)].remove(cluster)
+            del self.grid[self._cell(cluster.centre)][cluster]
             cluster.absorb(point, self._weight(cluster, clock), clock)
             self._index(cluster)
         self._demote_faded(clock)
         return cluster.weight, len(self.cores), len(self.clusters) - len(self.cores)
 
-    def _cell(self, point: list[float], shift: float = 0.0) -> tuple:
-        return tuple([(point[axis] + shift) // (2.5 * self.radius) for axis in self._GRID_AXES])
+    def _cell(self, point: Point, shift: float = 0.0) -> tuple:
+        distance, fare, _, minutes, _ = point
+        side = self.radius * 2.01
+        return (distance + shift) // side, (fare + shift) // side, (minutes + shift) // side
 
     def _weight(self, cluster: _Cluster, clock: int) -> float:
         return cluster.weight * math.exp(-self.decay * ((clock - cluster.time) / MICROS))
@@ -132,7 +143,7 @@ class _FadingZone:
         return math.log(cluster.weight) + self.decay * seconds, cluster.opened_by, cluster
 
     def _index(self, cluster: _Cluster) -> None:
-        self.grid[self._cell(cluster.centre)].append(cluster)
+        self.grid[self._cell(cluster.centre)][cluster] = cluster.centre
         if cluster.weight >= self.core_weight and cluster not in self.cores:
             self.cores.add(cluster)
             heapq.heappush(self.heap, self._heap_entry(cluster))
@@ -149,18 +160,19 @@ class _FadingZone:
 
 
 def _step_through(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator[tuple]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for key, zone_rows in groupby(rows, key=lambda row: row[0]):
+    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+    rows = (row for batch in columns for row in zip(*batch))
+    for key, zone_rows in groupby(rows, key=itemgetter(0)):
         zone, clock = new_zone(), -math.inf
-        for _, is_vector, message_id, time, weight, point, *_ in zone_rows:
+        for row in zone_rows:
+            (_, is_vector, message_id, time, weight), point = row[:5], row[7:]
             clock = max(clock, time)
             if not is_vector:
                 zone.restore(_Cluster(message_id, time, weight, point))
             elif outcome := zone.learn(message_id, point, clock):
-                weight, cores, outliers = outcome
-                yield key, True, message_id, clock, weight, None, cores, outliers
+                yield key, True, message_id, clock, *outcome, *point
         for c in zone.clusters:
-            yield key, False, c.opened_by, c.time, c.weight, c.centre, None, None
+            yield key, False, c.opened_by, c.time, c.weight, None, None, *c.centre
 
 
 def _run_task(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator[pa.RecordBatch]:
@@ -194,7 +206,7 @@ def _start_clustering(
         F.lit(True).alias("is_vector"),
         "message_id",
         to_micros(F.col("arrived_at")).alias("time"),
-        F.array(*VECTOR_COLUMNS).alias("point"),
+        *VECTOR_COLUMNS,
     )
     return start_batches(vectors, step, output, every)
 
@@ -214,7 +226,7 @@ def start_leader_clusters(
             "zone_key",
             F.col("weight").cast("bigint").alias("member_count"),
             from_micros(F.col("time")).alias("last_seen"),
-            *(F.col("point")[axis].alias(name) for axis, name in enumerate(VECTOR_COLUMNS)),
+            *VECTOR_COLUMNS,
         )
         save_table(clusters, f"{output}/current")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators.enrich import add_borough
+from curbside.operators.enrich import add_borough, add_location_group
 from curbside.operators.ordering import number_rows, sort_in_blocks
 from curbside.operators.rolling import (
     ROLLING_MEASURES,
@@ -151,9 +151,8 @@ def start_location_stats(
         known = numbered.where("is_present")
         state.save(_remembered(known, size).select(*carried.columns), batch_id)
 
-    own_id = F.coalesce(F.col("pulocationid").cast("string"), F.lit("None"))
     decoded = decode_trips(messages, ["pulocationid", *ROLLING_MEASURES])
-    trips = add_borough(decoded, zone_lookup, name=group, fallback=own_id)
+    trips = add_location_group(decoded, zone_lookup)
     columns = ["message_id", "topic", "is_readable", group, *ROLLING_MEASURES]
     return start_batches(trips.select(*columns), step, output, every)
 
