@@ -76,12 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
         summary = purpose.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         hints = get_type_hints(job)
-        _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
-        for option in options:
-            if style := _option_style(hints[option.name]):
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, **style)
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            style = _option_style(hints[parameter.name])
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **style)
+            elif style:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, default=parameter.default, **style)
         command.add_argument("--save", metavar="PATH", help="store the result as new Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser

@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbside.functions.values import clip
-
 
 def _varies(value: Column, partner: Column) -> Column:
     """Whether the paired values differ; a computed variance may miss zero by a hair."""
@@ -19,7 +17,8 @@ def _varies(value: Column, partner: Column) -> Column:
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r over the rows that have both values; null for a constant side."""
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(_varies(x, y) & _varies(y, x), clip(r, -1.0, 1.0))
+    on_a_line = F.abs(r) > 1 - 1e-15
+    return F.when(_varies(x, y) & _varies(y, x), F.when(on_a_line, F.signum(r)).otherwise(r))
 
 
 def least_squares(x: Column, y: Column) -> tuple[Column, Column]:

@@ -27,12 +27,12 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
     """Add ``row_no``, from 1 without gaps in each group, and the group's size ``group_rows``.
 
     A window would sort each group in one task. Here the rows are range-partitioned, so a large
-    group, and even a run of equal rows, spreads over many slices. Each slice counts for itself
-    and is shifted by the size of the slices before it. The layout is checkpointed, because the
-    counts and the rows must come from the same slices.
+    group spreads over many slices. Equal rows are told apart by their input partition, which a
+    retried task reproduces. Each slice counts for itself and is shifted by the size of the slices
+    before it. The layout is checkpointed, as counts and rows must come from the same slices.
     """
     laid_out = materialize(
-        df.withColumn("_tie", F.monotonically_increasing_id())
+        df.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(*by, *order, "_tie")
         .drop("_tie")
         .sortWithinPartitions(*by, *order)

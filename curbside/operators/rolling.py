@@ -151,6 +151,7 @@ def running_top_zones(
         contenders.select("*", key)
         .join(blocks.select(key, "trips"), "key", "left")
         .withColumn("trip_count", F.col("opening") + F.sum(F.zeroifnull("trips")).over(in_era))
+        .where(F.col("trip_count") > 0)
         .withColumn("trips_seen", F.col("block") * every)
     )
     return rank_zones(totals, ["trips_seen", "zone_role"], k).select(

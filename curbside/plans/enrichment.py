@@ -33,6 +33,7 @@ from curbside.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+YELLOW_ENRICHED = "yellow_enriched"
 WEATHER_YEARS = tuple(range(2016, 2025))
 PREVIEW_ROWS = 5
 
@@ -59,7 +60,7 @@ def _sound_trips(
         raw = load_raw(spark, data_dir, service, read=partial(scan_sound_files, deep=deep_check))
         return add_year(canonicalize(raw, service))
 
-    return for_each_service(spark, services, load)
+    return for_each_service(spark, services, load, tolerated=(FileNotFoundError,))
 
 
 def enrich_yellow_holiday_weather(
@@ -68,8 +69,8 @@ def enrich_yellow_holiday_weather(
     output_dir: str | None = None,
     years: Sequence[int] = WEATHER_YEARS,
 ) -> DataFrame:
-    """Add holiday, temperature and rain to yellow trips, replacing the given years of ``trips``."""
-    table = f"{output_folder(spark, output_dir)}/trips"
+    """Add holiday, temperature and rain to yellow trips, replacing only the given years."""
+    table = f"{output_folder(spark, output_dir)}/{YELLOW_ENRICHED}"
     trips = add_year(load_yellow(spark, data_dir, years))
     enriched = _add_calendar(trips, data_dir, enrich.TEMPERATURE_AND_RAIN)
     return replace_partitions(enriched, table, ["year"], year=years).select(
@@ -185,4 +186,4 @@ def enriched_table_check(
     if enriched.isEmpty():
         log.warning("%s has no yellow trips to enrich", data_dir)
         return _weather_coverage(enriched)
-    return check_enriched_table(spark, f"{output}/trips")
+    return check_enriched_table(spark, f"{output}/{YELLOW_ENRICHED}")

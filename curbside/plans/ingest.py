@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import names_a_loaded_year
@@ -80,7 +80,7 @@ def ingest_yellow_lenient(
     if trips.isEmpty():
         log.warning("%s has no usable yellow trips; nothing is written", data_dir)
     else:
-        table = f"{output_folder(spark, output_dir)}/trips"
+        table = f"{output_folder(spark, output_dir)}/yellow_lenient"
         trips = replace_partitions(trips, table, ["year"], LENIENT_ROW_GROUP_ROWS, year=years)
     return trips.selectExpr("year", "* EXCEPT (year, source_file)")
 
@@ -93,7 +93,7 @@ def scan_year_partitions(
     columns: Sequence[str] = (YELLOW.pickup_column, "pulocationid", "fare_amount"),
 ) -> DataFrame:
     """Store yellow trips by pickup year, then read back only some years and columns."""
-    table = f"{output_folder(spark, output_dir)}/trips"
+    table = f"{output_folder(spark, output_dir)}/yellow_by_year"
     pickup = F.col(YELLOW.pickup_column)
     raw = load_raw(spark, data_dir, YELLOW)
     trips = raw.where(pickup.isNotNull()).withColumn("year", F.year(pickup))
@@ -102,29 +102,40 @@ def scan_year_partitions(
     return conform(chosen, dict(chosen.dtypes))
 
 
-def rewrite_year_partition(
+def _has_sound_times() -> Column:
+    return (F.col("dropoff_ts") > F.col("pickup_ts")).eqNullSafe(True)
+
+
+def _bad_times_per_partition(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*BY_SERVICE_AND_YEAR).agg(
+        F.count("*").alias("trip_count"), F.count_if(~_has_sound_times()).alias("bad_time_count")
+    )
+
+
+def store_raw_trips(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    service: str = YELLOW.name,
-    year: int = 2021,
-    applications: int = 2,
+    services: Sequence[str] = ALL_SERVICES,
 ) -> DataFrame:
-    """Store all trips, then replace one service and year by its trips with sound times.
+    """Store all trips that have a pickup, uncleaned, as ``trips`` by service and year.
 
-    The replacement is applied ``applications`` times, as a retried correction would be. The
-    result counts the trips, and those with bad times, in every partition afterwards.
+    Returns each partition's trips, and those whose dropoff is not after their pickup.
     """
     table = f"{output_folder(spark, output_dir)}/trips"
-    has_sound_times = (F.col("dropoff_ts") > F.col("pickup_ts")).eqNullSafe(True)
-    trips = add_year(load_trips(spark, data_dir).where(F.col("pickup_ts").isNotNull()))
-    replace_partitions(trips, table, BY_SERVICE_AND_YEAR)
-
-    corrected = add_year(load_trips(spark, data_dir, [service], [year])).where(has_sound_times)
-    for _ in range(applications):
-        replace_partitions(corrected, table, BY_SERVICE_AND_YEAR, service=[service], year=[year])
-    return (
-        read_table(spark, table, trips.schema)
-        .groupBy(*BY_SERVICE_AND_YEAR)
-        .agg(F.count("*").alias("trip_count"), F.count_if(~has_sound_times).alias("bad_time_count"))
-    )
+    trips = add_year(load_trips(spark, data_dir, services).where(F.col("pickup_ts").isNotNull()))
+    stored = replace_partitions(trips, table, BY_SERVICE_AND_YEAR, service=services)
+    return _bad_times_per_partition(stored)
+
+
+def rewrite_year_partition(
+    spark: SparkSession, data_dir: str, output_dir: str, service: str, year: int
+) -> DataFrame:
+    """Replace one service and year of a stored ``trips`` by its raw trips with sound times.
+
+    No other file is touched. Returns the figures of :func:`store_raw_trips` for the whole table.
+    """
+    table = f"{output_folder(spark, output_dir)}/trips"
+    corrected = add_year(load_trips(spark, data_dir, [service], [year])).where(_has_sound_times())
+    replace_partitions(corrected, table, BY_SERVICE_AND_YEAR, service=[service], year=[year])
+    return _bad_times_per_partition(read_table(spark, table, corrected.schema))

@@ -38,11 +38,9 @@ SCAN_YEAR_PARTITIONS = statement(
        FROM yellow WHERE year BETWEEN 2018 AND 2023""",
 )
 
-REWRITE_YEAR_PARTITION = statement(
+STORE_RAW_TRIPS = statement(
     TRIPS,
     """SELECT service, year, count(*) AS trip_count,
               count(*) FILTER (dropoff_ts IS NULL OR dropoff_ts <= pickup_ts) AS bad_time_count
-       FROM trips
-       WHERE year IS NOT NULL AND (service <> 'yellow' OR year <> 2021 OR dropoff_ts > pickup_ts)
-       GROUP BY ALL""",
+       FROM trips WHERE year IS NOT NULL GROUP BY ALL""",
 )

@@ -25,7 +25,7 @@ from curbside.sources.parquet_tables import (
     replace_partitions,
     save_table,
 )
-from curbside.sources.tables import delivered_files
+from curbside.sources.tables import delivered_files, holds_archive
 from curbside.sources.trip_files import read_trip_files, select_trip_files, skipped_files, triage
 from curbside.streaming.landing import start_ingesting, watch_folder
 from curbside.workspace import output_folder
@@ -129,7 +129,9 @@ def stream_ingest_new_files(
 
 def read_trip_csv(spark: SparkSession, landing: str) -> DataFrame:
     """Read the plain and gzipped trip exports into typed rows."""
-    return text_files.read_trip_exports(delivered_files(spark, landing))
+    if holds_archive(spark, landing):
+        return text_files.read_packed_exports(delivered_files(spark, landing))
+    return text_files.read_stored_exports(spark, landing)
 
 
 def read_poi_lists(spark: SparkSession, landing: str) -> DataFrame:

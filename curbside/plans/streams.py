@@ -3,6 +3,9 @@
 A consumer's ``source`` is a data folder with the message tables, or ``kafka://host:port``. It
 works off what has arrived and returns its result. Run on the same ``output_dir`` again, it takes
 only what is new. With ``every``, such as ``"30 seconds"``, it keeps running.
+
+``per_batch`` bounds a micro-batch to that many files, or Kafka messages. Files are taken oldest
+first, so set it only if they were written in the order of their messages.
 """
 
 from __future__ import annotations
@@ -35,10 +38,12 @@ PUBLISHED_YEAR = 2021
 _IDS_PER_YEAR = 2**54
 
 
-def _feed(spark: SparkSession, source: str, feed: str, *topics: str) -> DataFrame:
+def _feed(
+    spark: SparkSession, source: str, feed: str, per_batch: int | None, *topics: str
+) -> DataFrame:
     if source.startswith(KAFKA_PREFIX):
-        return open_log(source).subscribe(spark, topics or FEED_TOPICS[feed])
-    return FolderLog(table_path(source, feed)).subscribe(spark, topics)
+        return open_log(source).subscribe(spark, topics or FEED_TOPICS[feed], per_batch)
+    return FolderLog(table_path(source, feed)).subscribe(spark, topics, per_batch)
 
 
 def _append(stream: DataFrame, output_dir: str | None, every: str | None) -> DataFrame:
@@ -80,31 +85,39 @@ def replay_borough_totals(
     data_dir: str,
     output_dir: str | None = None,
     year: int = PUBLISHED_YEAR,
-    files_per_batch: int | None = None,
+    per_batch: int | None = None,
 ) -> DataFrame:
     """Publish a year of trips, consume the messages as a stream, and total them per borough."""
     output = output_folder(spark, output_dir)
     publish_trip_messages(spark, data_dir, f"{output}/messages", year)
-    stream = FolderLog(f"{output}/messages").subscribe(spark, [PUBLISHED_TOPIC], files_per_batch)
+    stream = FolderLog(f"{output}/messages").subscribe(spark, [PUBLISHED_TOPIC], per_batch)
     lookup = load_table(spark, data_dir, "zone_lookup")
     return _publish(totals.borough_totals(stream, lookup), output, every=None)
 
 
 def stream_decode_messages(
-    spark: SparkSession, source: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Decode the trip stream into typed rows with an event time, marking unreadable messages."""
-    rows = messages.decode_trips(_feed(spark, source, TRIP_MESSAGES)).select(
+    rows = messages.decode_trips(_feed(spark, source, TRIP_MESSAGES, per_batch)).select(
         "message_id", "topic", "is_readable", "event_time", *messages.TRIP_FIELDS
     )
     return _append(rows, output_dir, every)
 
 
 def stream_trip_vectors(
-    spark: SparkSession, source: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Turn meter messages into the five-number vectors that the clustering jobs consume."""
-    vectors = messages.trip_vectors(_feed(spark, source, METER_MESSAGES))
+    vectors = messages.trip_vectors(_feed(spark, source, METER_MESSAGES, per_batch))
     features = F.array(*messages.VECTOR_COLUMNS).alias("features")
     return _append(vectors.select("message_id", "topic", features), output_dir, every)
 
@@ -114,11 +127,12 @@ def stream_reorder(
     source: str,
     output_dir: str | None = None,
     topic: str = "yellow-taxi",
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Consume a topic and release its messages in pickup order, a hundred at a time."""
     output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, topic)
+    stream = _feed(spark, source, TRIP_MESSAGES, per_batch, topic)
     ordered.start_reordering(stream, output, every=every).awaitTermination()
     blocks = ordered.released_blocks(spark, output)
     return blocks.select("message_id", "block_no", "block_position", "event_time")
@@ -129,10 +143,12 @@ def stream_borough_stats(
     source: str,
     output_dir: str | None = None,
     zone_lookup: str | None = None,
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Give each arriving trip the statistics of its borough's last hundred trips."""
-    output, stream = output_folder(spark, output_dir), _feed(spark, source, TRIP_MESSAGES)
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
     ordered.start_borough_stats(stream, lookup, output, every=every).awaitTermination()
     return ordered.appended_stats(spark, output, ordered.BOROUGH_STATS)
@@ -143,10 +159,12 @@ def stream_location_stats(
     source: str,
     output_dir: str | None = None,
     zone_lookup: str | None = None,
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep rolling statistics per borough or unmapped zone that ignore missing values."""
-    output, stream = output_folder(spark, output_dir), _feed(spark, source, TRIP_MESSAGES)
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
     ordered.start_location_stats(stream, lookup, output, every=every).awaitTermination()
     return ordered.appended_stats(spark, output, ordered.LOCATION_STATS)
@@ -157,20 +175,26 @@ def stream_top_locations(
     source: str,
     output_dir: str | None = None,
     zone_lookup: str | None = None,
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep all-time counts of pickup and dropoff zones, and show the ten busiest of each."""
-    output, stream = output_folder(spark, output_dir), _feed(spark, source, TRIP_MESSAGES)
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
     totals.start_top_zones(stream, lookup, output, every=every).awaitTermination()
     return totals.published(spark, output, totals.TOP_SCHEMA)
 
 
 def stream_sliding_window(
-    spark: SparkSession, source: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the count and mean trip vector of the last hour, at every quarter of an hour."""
-    windows = totals.sliding_means(_feed(spark, source, METER_MESSAGES))
+    windows = totals.sliding_means(_feed(spark, source, METER_MESSAGES, per_batch))
     return _publish(windows, output_folder(spark, output_dir), every)
 
 
@@ -180,30 +204,41 @@ def stream_kmeans(
     output_dir: str | None = None,
     k: int = kmeans.CLUSTERS,
     source: str | None = None,
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Learn ``k`` kinds of trip from the meter stream, and measure their fit on the stored one."""
     output = output_folder(spark, output_dir)
-    stream = _feed(spark, source or data_dir, METER_MESSAGES)
+    stream = _feed(spark, source or data_dir, METER_MESSAGES, per_batch)
     kmeans.start_kmeans(stream, output, k, every=every).awaitTermination()
     vectors = messages.trip_vectors(load_table(spark, data_dir, METER_MESSAGES))
     return kmeans.evaluate(kmeans.current_centres(spark, output, k), vectors)
 
 
 def stream_leader_clusters(
-    spark: SparkSession, source: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Group each zone's trips around moving centres, opening clusters and dropping idle ones."""
-    output, stream = output_folder(spark, output_dir), _feed(spark, source, METER_MESSAGES)
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, METER_MESSAGES, per_batch)
     clusters.start_leader_clusters(stream, output, every=every).awaitTermination()
     return clusters.live_clusters(spark, output)
 
 
 def stream_decay_clusters(
-    spark: SparkSession, source: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Track each zone's fading micro-clusters, counting cores and outliers after every trip."""
-    output, stream = output_folder(spark, output_dir), _feed(spark, source, METER_MESSAGES)
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, METER_MESSAGES, per_batch)
     clusters.start_decay_clusters(stream, output, every=every).awaitTermination()
     return clusters.cluster_counts(spark, output)
 
@@ -212,13 +247,13 @@ def stream_daily_trips_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the daily counts per service and licence current as the trip tables gain files."""
     output = output_folder(spark, output_dir)
     trips = union_all(
-        canonicalize(stream_table(spark, table_path(data_dir, s.table), files_per_batch), s)
+        canonicalize(stream_table(spark, table_path(data_dir, s.table), per_batch), s)
         for s in services_named(MARKET_SERVICES)
     )
     totals.start_daily_upsert(trips, output, every).awaitTermination()

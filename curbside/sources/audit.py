@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbside.sources.files import each_file, spread
+from curbside.functions.values import sum_or_zero
+from curbside.sources.files import each_file, is_packed, spread
 
 log = logging.getLogger(__name__)
 
@@ -40,18 +41,25 @@ def parquet_files(files: DataFrame) -> DataFrame:
 
 def slice_files(files: DataFrame, slice_bytes: int | None = SLICE_BYTES) -> DataFrame:
     """Units of work: ``slice`` of ``slices``, so that several tasks share a large stored file."""
-    is_divisible = slice_bytes is not None and "location" in files.columns
+    is_divisible = slice_bytes is not None and not is_packed(files)
     slices = F.floor(F.col("size_bytes") / slice_bytes) + 1 if is_divisible else F.lit(1)
     each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    return spread(files.withColumn("slices", slices).withColumn("slice", each_slice))
+    units = files.withColumn("slices", slices).withColumn("slice", each_slice)
+    total_bytes = files.agg(sum_or_zero("size_bytes")).first()[0] if is_divisible else 0
+    return spread(units, total_bytes // SLICE_BYTES)
 
 
 def read_slice(
     parquet: pq.ParquetFile, unit: dict, columns: Sequence[str] | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Inside a task: the row groups that fall to one slice, a bounded batch at a time."""
-    for row_group in range(unit["slice"], parquet.num_row_groups, unit["slices"]):
-        yield from parquet.iter_batches(row_groups=[row_group], columns=columns, use_threads=False)
+    for group in range(unit["slice"], parquet.num_row_groups, unit["slices"]):
+        rows_left = parquet.metadata.row_group(group).num_rows
+        for batch in parquet.iter_batches(row_groups=[group], columns=columns, use_threads=False):
+            rows_left -= batch.num_rows
+            yield batch
+        if rows_left:
+            raise ValueError(f"{unit['file_path']} does not hold the rows that its footer states")
 
 
 def inspect_files(
@@ -64,7 +72,7 @@ def inspect_files(
     """
     units = slice_files(files, slice_bytes if deep else None)
     findings = units.mapInArrow(partial(_inspect, deep=deep), from_arrow_schema(_FINDINGS))
-    if deep and "location" in files.columns:
+    if deep and not is_packed(files):
         footer = [name for name in _FINDINGS.names if name != "is_sound"]
         findings = findings.groupBy(*footer).agg(F.bool_and("is_sound").alias("is_sound"))
     when_empty = F.when(F.col("size_bytes") == 0, EMPTY)

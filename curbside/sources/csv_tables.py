@@ -1,4 +1,4 @@
-"""CSV data sets with a header that survive the round trip: microseconds, quotes and padding."""
+"""CSV data sets with a header that read back as written: microseconds, quotes and padding."""
 
 from __future__ import annotations
 

@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.sources import storage
+
 _LISTING = pa.schema(
     {
         "file_path": pa.string(),
@@ -88,20 +90,30 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, (top.rstrip("/") + path).rstrip("/")
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to tasks: their few short rows say nothing about the work they stand for."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    is_packed = "file_bytes" in files.columns
-    return files if is_packed else files.repartition(tasks)
+def is_packed(files: DataFrame) -> bool:
+    """Whether a file set carries the content of its files."""
+    return "file_bytes" in files.columns
+
+
+def spread(files: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Deal stored files out to tasks: their short rows say nothing about the work they mean."""
+    tasks = max(min_tasks, files.sparkSession.sparkContext.defaultParallelism)
+    return files if is_packed(files) else files.repartition(tasks)
+
+
+def path_within(spark: SparkSession, root: str, location: Column) -> Column:
+    """The ``file_path`` of a location that one of Spark's file sources found under ``root``."""
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
+    return F.substr(location, F.lit(len(prefix) + 1))
 
 
 def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
     """Inside a task: each row of a file set with its file, open for the length of the step."""
     for batch in batches:
-        is_packed = "file_bytes" in batch.schema.names
-        rows = (batch.drop_columns("file_bytes") if is_packed else batch).to_pylist()
+        has_content = "file_bytes" in batch.schema.names
+        rows = (batch.drop_columns("file_bytes") if has_content else batch).to_pylist()
         for index, row in enumerate(rows):
-            if is_packed:
+            if has_content:
                 source = pa.BufferReader(batch["file_bytes"][index].as_buffer())
             else:
                 filesystem, path = resolve(row["location"])

@@ -102,27 +102,35 @@ def scan_sound_files(spark: SparkSession, path: str, deep: bool = True) -> DataF
     return reader.parquet(*(storage.literal(row.location) for row in sound))
 
 
+def holds_archive(spark: SparkSession, landing: str) -> bool:
+    """Whether a landing folder has its files packed into the table ``landing_files``."""
+    return storage.exists(spark, table_path(landing, LANDING_ARCHIVE))
+
+
 def delivered_files(spark: SparkSession, landing: str) -> DataFrame:
     """The file set of a landing folder: its tree, or the table ``landing_files`` packed in it."""
-    if storage.exists(spark, table_path(landing, LANDING_ARCHIVE)):
+    if holds_archive(spark, landing):
         return packed_files(load_table(spark, landing, LANDING_ARCHIVE))
     # Listed once, so that a file that lands during the job cannot slip past the checks.
     return materialize(list_files(spark, landing))
 
 
 def for_each_service(
-    spark: SparkSession, services: Sequence[str], job: Callable[[Service], Result]
+    spark: SparkSession,
+    services: Sequence[str],
+    job: Callable[[Service], Result],
+    tolerated: tuple[type[Exception], ...] = (PySparkException, Py4JJavaError, ValueError),
 ) -> dict[str, Result]:
-    """Run a job per service, side by side. One that fails is reported and left out.
+    """Run a job per service, side by side.
 
-    If all of them fail, the first error is raised.
+    A service that fails with a ``tolerated`` error is reported and left out, unless all do.
     """
     errors = []
 
     def attempt(service: Service) -> dict[str, Result]:
         try:
             return {service.name: job(service)}
-        except (PySparkException, Py4JJavaError, FileNotFoundError, ValueError) as error:
+        except tolerated as error:
             log.error("service %s is left out: %s", service.name, str(error).partition("\n")[0])
             errors.append(error)
             return {}

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import file_name
@@ -16,7 +16,8 @@ from curbside.functions.geometry import parse_point
 from curbside.functions.times import parse_time
 from curbside.functions.values import parse_number
 from curbside.operators.schema import compute_once
-from curbside.sources.files import each_file, spread
+from curbside.sources import storage
+from curbside.sources.files import each_file, path_within, spread
 
 TRIP_EXPORT_NAME = r"(?s)\Ataxi_.*\.csv(\.gz)?\z"
 TRIP_EXPORT_SCHEMA = "tpep_pickup_datetime string, fare_amount string"
@@ -65,17 +66,27 @@ def _named(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(file_name(F.col("file_path")).rlike(pattern))
 
 
-def read_trip_exports(files: DataFrame) -> DataFrame:
-    """Typed rows of the ``taxi_*.csv[.gz]`` files; a bad field is null and spoils nothing else."""
+def read_stored_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the ``taxi_*.csv[.gz]`` files of a folder tree; large plain files are split."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="taxi_*.csv{,.gz}")
+    fields = reader.csv(storage.literal(root), TRIP_EXPORT_SCHEMA, header=True, escape='"')
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return _typed_export(fields.withColumn("file_path", path_within(spark, root, location)))
+
+
+def read_packed_exports(files: DataFrame) -> DataFrame:
+    """Typed rows of the ``taxi_*.csv[.gz]`` files of a packed file set."""
     fields = F.from_csv("line", TRIP_EXPORT_SCHEMA, {"escape": '"'})
-    return (
-        text_lines(_named(files, TRIP_EXPORT_NAME))
-        .withColumn("fields", fields)
-        .select(
-            "file_path",
-            parse_time(F.col("fields.tpep_pickup_datetime"), " ").alias("pickup_ts"),
-            parse_number(F.col("fields.fare_amount")).alias("fare_amount"),
-        )
+    lines = text_lines(_named(files, TRIP_EXPORT_NAME)).withColumn("fields", fields)
+    return _typed_export(lines.select("file_path", "fields.*"))
+
+
+def _typed_export(fields: DataFrame) -> DataFrame:
+    """Fields are read as text and typed one by one, so that a bad one spoils nothing else."""
+    return fields.select(
+        "file_path",
+        parse_time(F.col("tpep_pickup_datetime"), " ").alias("pickup_ts"),
+        parse_number(F.col("fare_amount")).alias("fare_amount"),
     )
 
 

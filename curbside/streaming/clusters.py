@@ -17,12 +17,13 @@ from itertools import compress, groupby, islice, product, repeat
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import from_micros, to_micros
+from curbside.operators.joins import attach
 from curbside.operators.schema import union_all
 from curbside.sources.parquet_tables import read_table, save_table
 from curbside.streaming.messages import VECTOR_COLUMNS, VECTOR_SCHEMA, trip_vectors
@@ -32,6 +33,13 @@ from curbside.workspace import materialize
 MICROS = 1_000_000
 BATCH_ROWS = 10_000
 
+# Micro-clusters are found through a grid. A vector's reach has a margin for float error, and a
+# cell is wide enough for that reach to span at most two cells per axis.
+_GRID_AXES = ("trip_distance", "fare_amount", "minutes")
+_REACH_RADII = 1.001
+_CELL_RADII = 2.01
+_on_grid = itemgetter(*map(VECTOR_COLUMNS.index, _GRID_AXES))
+
 # A cluster (its opening message, last change, weight and centre), or a vector and its outcome.
 _ROW = pa.schema(
     {
@@ -96,8 +104,7 @@ class _FadingZone:
     """One zone's micro-clusters, whose weights fade with time.
 
     They are never dropped, so no step may visit them all. A weight is faded only when it is used,
-    centres are found through a grid of distance, fare and minutes, and the cores wait in a heap
-    with the lightest on top.
+    centres are found through the grid, and the cores wait in a heap with the lightest on top.
     """
 
     def __init__(self, radius: float, core_weight: float, decay: float) -> None:
@@ -115,7 +122,7 @@ class _FadingZone:
         self._index(cluster)
 
     def learn(self, message_id: int, point: Point, clock: int) -> tuple[float, int, int]:
-        reach, nearby = self.radius * 1.001, {}
+        reach, nearby = self.radius * _REACH_RADII, {}
         for cell in product(*map(set, zip(self._cell(point, -reach), self._cell(point, reach)))):
             nearby.update(self.grid.get(cell, ()))
         cluster = _nearest(nearby, point, self.radius)
@@ -130,8 +137,8 @@ class _FadingZone:
         return cluster.weight, len(self.cores), len(self.clusters) - len(self.cores)
 
     def _cell(self, point: Point, shift: float = 0.0) -> tuple:
-        distance, fare, _, minutes, _ = point
-        side = self.radius * 2.01
+        distance, fare, minutes = _on_grid(point)
+        side = self.radius * _CELL_RADII
         return (distance + shift) // side, (fare + shift) // side, (minutes + shift) // side
 
     def _weight(self, cluster: _Cluster, clock: int) -> float:
@@ -181,34 +188,24 @@ def _run_task(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=_ROW)
 
 
-def _start_clustering(
-    messages: DataFrame,
-    output: str,
-    new_zone: Callable,
-    publish: Callable[[DataFrame, int], None],
-    every: str | None,
-) -> StreamingQuery:
-    schema = from_arrow_schema(_ROW)
-    state = CarriedState(messages.sparkSession, output, schema.toDDL())
+def _advance(clusters: DataFrame, vectors: DataFrame, new_zone: Callable) -> DataFrame:
+    """The clusters after all the vectors, and the outcome of each vector that has one."""
+    return materialize(
+        union_all([clusters.select(*_ROW.names), vectors])
+        .repartition("zone_key")
+        .sortWithinPartitions("zone_key", "is_vector", "message_id")
+        .mapInArrow(partial(_run_task, new_zone=new_zone), from_arrow_schema(_ROW))
+    )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(
-            union_all([state.before(batch_id), batch])
-            .repartition("zone_key")
-            .sortWithinPartitions("zone_key", "is_vector", "message_id")
-            .mapInArrow(partial(_run_task, new_zone=new_zone), schema)
-        )
-        publish(rows, batch_id)
-        state.save(rows.where("NOT is_vector"), batch_id)
 
-    vectors = trip_vectors(messages).select(
+def _vector_rows(messages: DataFrame) -> DataFrame:
+    return trip_vectors(messages).select(
         "zone_key",
         F.lit(True).alias("is_vector"),
         "message_id",
         to_micros(F.col("arrived_at")).alias("time"),
         *VECTOR_COLUMNS,
     )
-    return start_batches(vectors, step, output, every)
 
 
 def start_leader_clusters(
@@ -219,19 +216,21 @@ def start_leader_clusters(
     every: str | None = None,
 ) -> StreamingQuery:
     """A trip joins the nearest centre within ``radius`` or opens a cluster; then idle ones go."""
+    state = CarriedState(messages.sparkSession, output, from_arrow_schema(_ROW))
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        clusters = rows.select(
+    def step(batch: DataFrame, batch_id: int) -> None:
+        alive = _advance(state.before(batch_id), batch, partial(_LeaderZone, radius, idle_seconds))
+        published = alive.select(
             F.col("message_id").alias("opened_by"),
             "zone_key",
             F.col("weight").cast("bigint").alias("member_count"),
             from_micros(F.col("time")).alias("last_seen"),
             *VECTOR_COLUMNS,
         )
-        save_table(clusters, f"{output}/current")
+        save_table(published, f"{output}/current")
+        state.save(alive, batch_id)
 
-    new_zone = partial(_LeaderZone, radius, idle_seconds)
-    return _start_clustering(messages, output, new_zone, publish, every)
+    return start_batches(_vector_rows(messages), step, output, every)
 
 
 def live_clusters(spark: SparkSession, output: str) -> DataFrame:
@@ -240,27 +239,72 @@ def live_clusters(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{output}/current", f"{schema}, {VECTOR_SCHEMA}")
 
 
+def _mark_in_play(
+    clusters: DataFrame, vectors: DataFrame, radius: float, core_weight: float, decay: float
+) -> DataFrame:
+    """Add ``faded``, the weight by now, and ``in_play``: whether a batch needs the cluster.
+
+    A centre moves only when it is joined, so one that no vector comes near stays an outlier and
+    need only be counted. The cores are in play too, and so is the cluster that holds the clock.
+    """
+
+    def cell(axis: str, shift: float = 0.0) -> Column:
+        return F.floor((F.col(axis) + shift) / (radius * _CELL_RADII))
+
+    reached = vectors.select("zone_key", *_GRID_AXES)
+    for axis in _GRID_AXES:
+        ends = F.array(cell(axis, -radius * _REACH_RADII), cell(axis, radius * _REACH_RADII))
+        reached = reached.withColumn(axis, F.explode(F.array_distinct(ends)))
+    reached = reached.distinct().select("zone_key", F.array(*_GRID_AXES).alias("cell"))
+    clocks = clusters.groupBy("zone_key").agg(F.max("time").alias("clock"))
+    idle_seconds = (F.col("clock") - F.col("time")) / MICROS
+    is_near_core = F.col("faded") >= core_weight * (1 - 1e-9)
+    return (
+        attach(clusters, clocks, "zone_key")
+        .withColumn("cell", F.array(*map(cell, _GRID_AXES)))
+        .join(reached.withColumn("is_near", F.lit(True)), ["zone_key", "cell"], "left")
+        .withColumn("faded", F.col("weight") * F.exp(-decay * idle_seconds))
+        .withColumn("in_play", F.col("is_near").isNotNull() | is_near_core | (idle_seconds == 0))
+    )
+
+
 def start_decay_clusters(
     messages: DataFrame,
     output: str,
     radius: float = 0.5,
     core_weight: float = 5.0,
     decay: float = 0.001,
+    min_weight: float = 0.0,
     every: str | None = None,
 ) -> StreamingQuery:
     """After every trip, count its zone's dense cores and outliers (after Cao et al., 2006).
 
-    Weights fade by ``exp(-decay * seconds)``, and a core weighs at least ``core_weight``.
+    Weights fade by ``exp(-decay * seconds)``, and a core weighs at least ``core_weight``. All
+    clusters are kept, unless a ``min_weight`` below 1 forgets the faded ones between batches.
     """
+    state = CarriedState(messages.sparkSession, output, from_arrow_schema(_ROW))
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        counts = rows.where("is_vector").select(
-            "message_id", "zone_key", F.col("weight").alias("cluster_weight"), "cores", "outliers"
+    def step(batch: DataFrame, batch_id: int) -> None:
+        in_play = resting = state.before(batch_id)
+        # The first batch starts from no clusters, so there is nothing to sort out.
+        if batch_id > 0:
+            batch = materialize(batch)
+            marked = materialize(_mark_in_play(in_play, batch, radius, core_weight, decay))
+            kept = marked.where(F.col("faded") >= min_weight)
+            in_play, resting = kept.where("in_play"), kept.where("NOT in_play")
+        rows = _advance(in_play, batch, partial(_FadingZone, radius, core_weight, decay))
+        outcomes = attach(rows.where("is_vector"), resting.groupBy("zone_key").count(), "zone_key")
+        counts = outcomes.select(
+            "message_id",
+            "zone_key",
+            F.col("weight").alias("cluster_weight"),
+            "cores",
+            (F.col("outliers") + F.zeroifnull("count")).alias("outliers"),
         )
         batch_writer(counts, batch_id).parquet(f"{output}/counts")
+        state.save(rows.where("NOT is_vector").union(resting.select(*_ROW.names)), batch_id)
 
-    new_zone = partial(_FadingZone, radius, core_weight, decay)
-    return _start_clustering(messages, output, new_zone, publish, every)
+    return start_batches(_vector_rows(messages), step, output, every)
 
 
 def cluster_counts(spark: SparkSession, output: str) -> DataFrame:

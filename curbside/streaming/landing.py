@@ -10,6 +10,7 @@ from curbside.operators.quality import clean_trips
 from curbside.operators.schema import add_year
 from curbside.sources import storage
 from curbside.sources.audit import log_skipped
+from curbside.sources.files import path_within
 from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR
 from curbside.sources.trip_files import read_trip_files, select_trip_files, skipped_files, triage
 from curbside.streaming.runtime import ANY_FILE_AGE, batch_writer, start_batches
@@ -27,9 +28,8 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = N
     reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    prefix = storage.qualified(spark, root).rstrip("/") + "/"
     return reader.load(storage.literal(root)).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        path_within(spark, root, F.col("path")).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("path").alias("location"),
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from curbside.sources import storage
 from curbside.sources.parquet_tables import read_table, save_table
@@ -72,7 +73,7 @@ class CarriedState:
     turns in two slots, so a batch that is run again still finds the state it started from.
     """
 
-    def __init__(self, spark: SparkSession, output: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, schema: StructType | str) -> None:
         self._spark, self._folder, self._schema = spark, f"{output}/state", schema
 
     def before(self, batch_id: float) -> DataFrame:

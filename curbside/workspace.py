@@ -14,6 +14,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
@@ -31,8 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.startswith(storage.qualified(spark, configured) + "/"):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            context.setCheckpointDir(_local_folder(context.master))
     return configured or context.getCheckpointDir()
 
 
@@ -64,7 +69,7 @@ def store(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = output_folder(spark)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(storage.literal(path))
 
 
 def run_together(

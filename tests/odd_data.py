@@ -15,7 +15,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TIME = pa.timestamp("us")
 FEED_START = datetime(2021, 3, 14, 1, 30)
 
 ODD_PICKUPS = [

@@ -89,7 +89,7 @@ FILES = {
         **times("", 3), base_passenger_fare=[-1.0, nan, 5.0], fare_amount=[1.0, -1.0, -1.0]
     ),
     "text/taxi_2021-03.csv": EXPORT,
-    "text/deep/er/taxi_2021-03.csv.gz": gzip.compress(EXPORT),
+    "text/a+b 5%/deeper/taxi_2021-03.csv.gz": gzip.compress(EXPORT),
     "text/taxi_2021-04.csv": b"",
     "text/Taxi_2021-05.csv": EXPORT,
     "text/poi_museum.csv": (

@@ -36,7 +36,7 @@ def test_rows_are_numbered_as_a_window_would(spark, rows):
 
 
 def test_one_group_of_equal_rows_spreads_over_all_tasks(spark):
-    copies = spark.range(40_000).select(F.lit("hot").alias("key"), F.lit(0.1).alias("value"))
+    copies = spark.range(0, 40_000, 1, 32).selectExpr("'hot' AS key", "0.1D AS value")
     numbered = number_rows(copies, ["value"], ["key"])
     rolled = rolling_stats(numbered, ["key"], ["value"], size=10)
     for rows in (numbered, rolled):
@@ -78,7 +78,7 @@ def test_an_unfinished_block_is_held_back(spark):
 @pytest.mark.parametrize("blocks_per_era", [1, 4, 1000])
 def test_leaderboards_follow_zones_that_rise_and_fall_idle(spark, blocks_per_era):
     rng = random.Random(5)
-    trips = [(n, rng.choice([None, n // 40, n // 90, 30 + n % 9]), n % 2) for n in range(604)]
+    trips = [(n, rng.choice([None, n // 40, n // 90, 30 + n % 9]), n // 175) for n in range(604)]
     expected = []
     for seen in range(10, len(trips) + 1, 10):
         for role, column in (("pickup", 1), ("dropoff", 2)):

@@ -54,7 +54,7 @@ def changed_tables(folder: Path, **changes) -> str:
     [
         ingest.ingest_trips_strict,
         ingest.ingest_yellow_lenient,
-        ingest.rewrite_year_partition,
+        ingest.store_raw_trips,
         formats.export_period_csv,
         enrichment.enrich_services_holiday_weather,
         enrichment.enrich_poi_flags,
@@ -91,6 +91,15 @@ def test_replacing_touches_only_its_scope_even_with_no_rows(spark, tmp_path):
     assert others < data_files(tmp_path)
 
 
+def test_a_correction_rewrites_one_partition(spark, odd_dir, tmp_path):
+    stored = rows_of(ingest.store_raw_trips(spark, odd_dir, str(tmp_path)))
+    before = data_files(tmp_path)
+    corrected = rows_of(ingest.rewrite_year_partition(spark, odd_dir, str(tmp_path), "fhv", 2024))
+    ((service, year, trips, bad),) = set(stored) - set(corrected)
+    assert set(corrected) - set(stored) == {(service, year, trips - bad, 0)}
+    assert before - data_files(tmp_path) == {f for f in before if "service=fhv/year=2024" in f}
+
+
 def test_strict_ingest_keeps_all_columns_and_reports_each_file(spark, odd_dir, tmp_path):
     green = odd_data.tables()["green_trips"]
     data_dir = changed_tables(tmp_path, green_trips=green.append_column("Ehail", green["vendorid"]))
@@ -133,7 +142,7 @@ def test_enriching_a_year_leaves_the_others_untouched(spark, odd_dir, tmp_path):
     before = data_files(tmp_path)
     job(spark, odd_dir, str(tmp_path), [2021])
     assert before & data_files(tmp_path) == {file for file in before if "year=2020" in file}
-    assert spark.read.parquet(str(tmp_path / "trips")).count() == total
+    assert spark.read.parquet(str(tmp_path / "yellow_enriched")).count() == total
 
 
 @pytest.mark.parametrize(("service", "year"), [("purple", 2020), ("fhvhv", 2018), ("green", 2026)])

@@ -35,6 +35,6 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -15,7 +15,7 @@ import pytest
 
 from curbside.plans import landing, market_sql, streams, streams_sql
 from curbside.sources.tables import load_table
-from curbside.streaming import messages
+from curbside.streaming import clusters, messages
 from curbside.streaming.runtime import CarriedState
 from curbside.streaming.topics import FolderLog, KafkaLog, from_kafka_records, open_log
 from tests import brute_force, odd_data
@@ -90,6 +90,17 @@ def test_cuts_and_crashes_change_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), odd_dir))
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
+    feed, folder = odd_feeds()["trip_messages"], tmp_path / "trip_messages.parquet"
+    folder.mkdir()
+    for piece in range(3):
+        pq.write_table(feed.slice(piece * 500, 500), folder / f"{piece}.parquet")
+        os.utime(folder / f"{piece}.parquet", (1e9 + piece, 1e9 + piece))
+    blocks = streams.stream_reorder(spark, str(tmp_path), str(tmp_path / "out"), per_batch=1)
+    assert_same_rows(blocks, run_sql(streams_sql.STREAM_REORDER, odd_dir))
+    assert len(list((tmp_path / "out" / "blocks").iterdir())) == 3
+
+
 def test_upsert_equals_a_recount(spark, odd_dir, tmp_path):
     tables = {name: table for name, table in odd_data.tables().items() if name.endswith("_trips")}
     job = streams.stream_daily_trips_upsert
@@ -131,6 +142,17 @@ def test_a_core_fades_into_an_outlier(spark, tmp_path):
     assert_same_rows(counts.drop("zone_key").where("message_id >= 3"), expected)
 
 
+@pytest.mark.parametrize(("min_weight", "outliers"), [(0.0, 4), (0.01, 3)])
+def test_faded_clusters_are_forgotten_only_on_request(spark, tmp_path, min_weight, outliers):
+    def job(spark, data_dir: str, output: str):
+        stream = FolderLog(f"{data_dir}/meter_messages.parquet").subscribe(spark)
+        clusters.start_decay_clusters(stream, output, min_weight=min_weight).awaitTermination()
+        return clusters.cluster_counts(spark, output)
+
+    feed = meter_feed([(0, 1), (8000, 20), (9000, 40), (0, 60)])
+    assert rows_of(consume_in_pieces(spark, job, tmp_path, feed, [3]))[-1][-1] == outliers
+
+
 def check_kmeans(model, vectors: list[tuple]) -> None:
     points = np.array([row[4:] for row in vectors])
     table = np.array(rows_of(model))
