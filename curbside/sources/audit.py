@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 
 VALID, EMPTY, CORRUPT = "valid", "empty", "corrupt"
 
-SLICE_BYTES = 128 * 1024 * 1024
+SLICE_BYTES = 64 * 1024 * 1024
+BATCH_ROWS = 8_192
 LOGGED_FILES = 20
 
 _FINDINGS = pa.schema(
@@ -55,7 +56,7 @@ def read_slice(
     """Inside a task: the row groups that fall to one slice, a bounded batch at a time."""
     for group in range(unit["slice"], parquet.num_row_groups, unit["slices"]):
         rows_left = parquet.metadata.row_group(group).num_rows
-        for batch in parquet.iter_batches(row_groups=[group], columns=columns, use_threads=False):
+        for batch in parquet.iter_batches(BATCH_ROWS, [group], columns, use_threads=False):
             rows_left -= batch.num_rows
             yield batch
         if rows_left:

@@ -1,8 +1,8 @@
 """Read monthly trip files whose column names, order and types drift from file to file.
 
 Spark's own Parquet scan needs one physical type per column, and it fails on a damaged file or
-keeps a part of it. Here each task opens its files with their own schemas, and Spark expressions
-then bring the values to the trip schema.
+keeps a part of it. Here each task opens its files with their own schemas, and brings them
+to the trip schema a column at a time.
 """
 
 from __future__ import annotations
@@ -23,11 +23,19 @@ from curbside.functions.file_names import (
     names_a_year,
     service_in_name,
 )
-from curbside.functions.values import look_up
+from curbside.functions.times import parse_time
+from curbside.functions.values import DECIMAL_NUMBER, look_up
 from curbside.operators.joins import broadcast_if_small
-from curbside.operators.schema import TRIP_COLUMNS, coerce, source_names, union_all
+from curbside.operators.schema import TRIP_COLUMNS, compute_once, source_names, union_all
 from curbside.services import ALL_SERVICES, SERVICES, services_named
-from curbside.sources.audit import SLICE_BYTES, VALID, inspect_files, read_slice, slice_files
+from curbside.sources.audit import (
+    BATCH_ROWS,
+    SLICE_BYTES,
+    VALID,
+    inspect_files,
+    read_slice,
+    slice_files,
+)
 from curbside.sources.files import each_file
 from curbside.workspace import materialize
 
@@ -36,7 +44,13 @@ OUT_OF_RANGE = "out_of_range"
 UNREADABLE = "unreadable"
 MISSING_COLUMN = "missing_column"
 
-BATCH_ROWS = 32_768
+_ARROW_TYPES = {
+    "timestamp_ntz": pa.timestamp("us"),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+}
 
 
 def select_trip_files(
@@ -97,22 +111,22 @@ def read_trip_files(
     units = slice_files(trip_files.join(skipped, "file_path", "left_anti"), slice_bytes)
     schema = from_arrow_schema(_carrier_schema(columns), prefer_timestamp_ntz=True)
     carried = units.mapInArrow(partial(_read, columns=columns), schema)
-
-    def typed(name: str) -> Column:
-        stored = coerce(F.col(name), schema[name].dataType.simpleString(), TRIP_COLUMNS[name])
-        parsed = coerce(F.col(f"{name}_text"), "string", TRIP_COLUMNS[name])
-        return F.coalesce(stored, parsed).alias(name)
-
-    return carried.select("file_path", "service", *map(typed, columns), "has_passenger_count")
+    times = {
+        name: F.coalesce(name, parse_time(F.col(f"{name}_text")))
+        for name in columns
+        if TRIP_COLUMNS[name] == "timestamp_ntz"
+    }
+    trips = compute_once(carried, times)
+    return trips.select("file_path", "service", *columns, "has_passenger_count")
 
 
 def _carrier_schema(columns: Sequence[str]) -> pa.Schema:
-    """Each column leaves the task as a time or number, or as text if the file has it so."""
+    """The columns that leave a task. A time that a file holds as text is parsed by Spark."""
     fields = {"file_path": pa.string(), "service": pa.string(), "has_passenger_count": pa.bool_()}
     for name in columns:
-        is_time = TRIP_COLUMNS[name] == "timestamp_ntz"
-        fields[name] = pa.timestamp("us") if is_time else pa.float64()
-        fields[f"{name}_text"] = pa.string()
+        fields[name] = _ARROW_TYPES[TRIP_COLUMNS[name]]
+        if TRIP_COLUMNS[name] == "timestamp_ntz":
+            fields[f"{name}_text"] = pa.string()
     return pa.schema(fields)
 
 
@@ -158,16 +172,30 @@ def _read_file(
 
 
 def _carry(name: str, values: pa.Array) -> dict[str, pa.Array]:
-    """A file's column in the carrier that fits it; nothing, if it is of no usable type."""
+    """A file's column as its carrier column; nothing, if it is of no usable type."""
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
-    kind, wanted = values.type, TRIP_COLUMNS[name]
-    if wanted == "timestamp_ntz":
-        if pa.types.is_timestamp(kind) or pa.types.is_date(kind):
-            local = pc.local_timestamp(values) if getattr(kind, "tz", None) else values
-            return {name: local.cast(pa.timestamp("us"), safe=False)}
-    elif wanted != "string" and (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
-        return {name: values.cast(pa.float64(), safe=False)}
-    if pa.types.is_nested(kind):
+    found, wanted = values.type, _ARROW_TYPES[TRIP_COLUMNS[name]]
+    if pa.types.is_nested(found):
         return {}
+    if pa.types.is_string(wanted):
+        return {name: values.cast(wanted, safe=False)}
+    if not pa.types.is_timestamp(wanted):
+        return {name: _as_number(values, wanted)}
+    if pa.types.is_timestamp(found) or pa.types.is_date(found):
+        wall_clock = pc.local_timestamp(values) if getattr(found, "tz", None) else values
+        return {name: wall_clock.cast(wanted, safe=False)}
     return {f"{name}_text": values.cast(pa.string(), safe=False)}
+
+
+def _as_number(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """Numbers of the wanted type; junk text, NaN and what an integer cannot hold become null."""
+    if not (pa.types.is_integer(values.type) or pa.types.is_floating(values.type)):
+        text = pc.ascii_trim_whitespace(values.cast(pa.string(), safe=False))
+        values = pc.if_else(pc.match_substring_regex(text, f"^{DECIMAL_NUMBER}$"), text, None)
+    if values.type == wanted and pa.types.is_integer(wanted):
+        return values
+    numbers = values.cast(pa.float64(), safe=False)
+    converted = numbers.cast(wanted, safe=False)
+    is_faithful = pc.equal(converted.cast(pa.float64(), safe=False), numbers)
+    return pc.if_else(is_faithful, converted, None)

@@ -81,6 +81,7 @@ FILES = {
         DOLocationID=[12.0, 12.5, nan, 8.0, 3.0, None],
         passenger_count=pa.array([1, 1, None, 6, 0, 1], "int8"),
         fare_amount=["9.5", "NaN", "", "-1", "1e1", "n/a"],
+        trip_distance=["+1", " 2. ", ".5", "1,5", "inf", "-0"],
         tip_amount=[Decimal("1.25")] * 6,
     ),
     "drift/fhv_tripdata_2021-03.parquet": parquet(**times("", 2), SR_Flag=[1, None], x=[[1], []]),
