@@ -90,16 +90,20 @@ def ingest_landing_files(
     landing: str,
     output_dir: str | None = None,
     services: Sequence[str] = ALL_SERVICES,
+    strict: bool = True,
 ) -> DataFrame:
     """Turn drifting and damaged monthly files into the curated table; tell what became of each.
 
-    Writes ``trips`` by service and year, and the returned report as ``files``.
+    Writes ``trips`` by service and year, and the returned report as ``files``. Without ``strict``
+    every readable trip of any year is kept as it is, for example to profile its quality.
     """
     output = output_folder(spark, output_dir)
     files = _trip_files(spark, landing, services)
-    report = triage(files, strict=True)
+    report = triage(files, strict)
     log_skipped(skipped_files(report))
-    trips = add_year(clean_trips(read_trip_files(files, report)))
+    trips = add_year(read_trip_files(files, report))
+    if strict:
+        trips = clean_trips(trips)
     curated = replace_partitions(trips, f"{output}/trips", BY_SERVICE_AND_YEAR, service=services)
     kept = curated.groupBy("file_path").agg(F.count("*").alias("rows_kept"))
     return save_table(report.join(kept, "file_path", "left").na.fill(0), f"{output}/files")

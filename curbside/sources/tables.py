@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
-from curbside.operators.schema import as_recorded, canonicalize, union_all
+from curbside.operators.schema import as_recorded, canonicalize, lowercase_columns, union_all
 from curbside.services import ALL_SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
 from curbside.sources.audit import VALID, inspect_files, log_skipped
+from curbside.sources.csv_tables import read_csv
 from curbside.sources.files import is_hidden, list_files, packed_files
 from curbside.sources.parquet_tables import read_table
 from curbside.workspace import materialize, run_together
@@ -38,8 +39,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """A named table with its own schema, from the data folder unless it is given a ``path``."""
-    return read_table(spark, path or table_path(data_dir, name))
+    """A named table with its own schema, from the data folder unless it is given a ``path``.
+
+    A lookup may also be kept as ``<name>.csv`` with a header.
+    """
+    if path is None:
+        path = table_path(data_dir, name)
+        as_csv = path.removesuffix(".parquet") + ".csv"
+        if not storage.exists(spark, path) and storage.exists(spark, as_csv):
+            path = as_csv
+    if path.endswith(".csv"):
+        return lowercase_columns(read_csv(spark, path))
+    return read_table(spark, path)
 
 
 def load_raw(
@@ -88,7 +99,7 @@ def scan_sound_files(spark: SparkSession, path: str, deep: bool = True) -> DataF
 
     ``deep`` finds damage behind a sound footer, at the price of decoding the table once more.
     """
-    files = list_files(spark, path).where(~is_hidden(F.col("file_path")))
+    files = materialize(list_files(spark, path).where(~is_hidden(F.col("file_path"))))
     findings = materialize(inspect_files(files, deep).select("file_path", "status"))
     is_valid = F.col("status") == VALID
     is_damaged = log_skipped(findings.where(~is_valid))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators.schema import detect_roles
-from curbside.plans import landing, zones
+from curbside.plans import landing, quality, zones
 from curbside.sources.audit import inspect_files
 from curbside.sources.files import list_files
 from curbside.sources.tables import scan_sound_files
@@ -104,6 +104,15 @@ def test_ingest_twice(spark, delivery, tmp_path):
     assert_same_rows(stored, [row[:3] for row in brute_force.curated_totals(files)])
 
 
+def test_delivered_files_can_be_profiled_uncleaned(spark, tmp_path):
+    warehouse = str(tmp_path / "out")
+    landing.ingest_landing_files(spark, write_tree(tmp_path / "in", FILES), warehouse, strict=False)
+    files = brute_force.trip_files(FILES)
+    trips = [trip for _, service, table in files for trip in brute_force.trips(service, table)]
+    flags = quality.flag_trip_issues(spark, warehouse).select("pickup_ts", "missing_pickup")
+    assert_same_rows(flags, [(trip[0], trip[0] is None) for trip in trips])
+
+
 def test_trip_exports(spark, delivery):
     folder, files = delivery
     assert_same_rows(landing.read_trip_csv(spark, folder), brute_force.trip_exports(files))

@@ -130,6 +130,15 @@ def test_later_jobs_read_the_curated_table(spark, odd_dir, tmp_path, capsys):
         assert_same_rows(enrichment.curate_and_enrich(spark, warehouse, warehouse), expected)
 
 
+def test_lookups_may_be_csv_files(spark, odd_dir, tmp_path):
+    tables = dict(odd_data.tables())
+    for name in ("daily_weather", "holiday_dates"):
+        lookup = tables.pop(name).to_pandas().rename(columns=str.upper)
+        lookup.to_csv(tmp_path / f"{name}.csv", index=False)
+    trips = enrichment.enrich_yellow_holiday_weather(spark, odd_data.write_tables(tmp_path, tables))
+    assert_same_rows(trips, run_sql(enrichment_sql.ENRICH_YELLOW_HOLIDAY_WEATHER, odd_dir))
+
+
 def test_lenient_ingest_without_usable_input_writes_nothing(spark, empty_dir, tmp_path, caplog):
     assert ingest.ingest_yellow_lenient(spark, empty_dir, str(tmp_path)).count() == 0
     assert "no usable" in caplog.text and not list(tmp_path.iterdir())
