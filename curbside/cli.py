@@ -30,8 +30,20 @@ from curbside.plans import (
 from curbside.session import build_session
 
 JOB_MODULES = (
-    *(ingest, landing, quality, formats, explore, enrichment, zones),
-    *(days, periods, market, network, demand, backfill, streams),
+    ingest,
+    landing,
+    quality,
+    formats,
+    explore,
+    enrichment,
+    zones,
+    days,
+    periods,
+    market,
+    network,
+    demand,
+    backfill,
+    streams,
 )
 
 

@@ -73,22 +73,9 @@ def _contract(edges: DataFrame) -> DataFrame:
     """
     links, merges = edges.select("graph", "src", "dst"), []
     while not merges or not links.isEmpty():
-        seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("src", "dst")]
-        roots = store(
-            links.withColumn("best", F.least(*ends)["id"])
-            .withColumn("locationid", F.explode(F.array("src", "dst")))
-            .groupBy(*VERTEX)
-            .agg(F.min_by("best", F.xxhash64(seed, "best")).alias("root"))
-        )
+        roots = store(_luckiest_neighbours(links, seed=len(merges)))
         merges.append(roots)
-        links = materialize(
-            links.join(roots.toDF("graph", "src", "a"), ["graph", "src"])
-            .join(roots.toDF("graph", "dst", "b"), ["graph", "dst"])
-            .where(F.col("a") != F.col("b"))
-            .select("graph", F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-            .distinct()
-        )
+        links = materialize(_links_between_roots(links, roots))
     members = merges[0]
     for roots in merges[1:]:
         later = roots.toDF("graph", "root", "later_root")
@@ -98,6 +85,32 @@ def _contract(edges: DataFrame) -> DataFrame:
     return materialize(members)
 
 
+def _luckiest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each vertex with the ``root`` of smallest hash among itself and its neighbours."""
+
+    def lot(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
+    luckier_end = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
+    return (
+        links.withColumn("candidate", luckier_end)
+        .withColumn("locationid", F.explode(F.array("src", "dst")))
+        .groupBy(*VERTEX)
+        .agg(F.min_by("candidate", lot("candidate")).alias("root"))
+    )
+
+
+def _links_between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links that remain, each once, when every vertex is replaced by its root."""
+    return (
+        links.join(roots.toDF("graph", "src", "a"), ["graph", "src"])
+        .join(roots.toDF("graph", "dst", "b"), ["graph", "dst"])
+        .where(F.col("a") != F.col("b"))
+        .select("graph", F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .distinct()
+    )
+
+
 def induced_network(edges: DataFrame, vertices: DataFrame) -> Network:
     """These vertices, and the edges that have both ends among them."""
     vertices, kept = vertices.select(*VERTEX), edges
@@ -180,11 +193,18 @@ def _next_ranks(
 def _measured(ranks: DataFrame, graphs: Sequence[str]) -> tuple[DataFrame, dict[str, tuple]]:
     """Checkpoint the ranks, and in the same pass sum each graph's change and dead-end rank."""
     rank, observation = F.col("rank"), Observation()
-    measures = (F.abs(rank - F.col("previous")), F.when(F.col("is_dead_end"), rank))
-    sums = [sum_or_zero(F.when(F.col("graph") == g, value)) for g in graphs for value in measures]
-    ranks = materialize(ranks.observe(observation, *(s.alias(f"s{n}") for n, s in enumerate(sums))))
-    totals = [observation.get[f"s{n}"] for n in range(len(sums))]
-    return ranks, dict(zip(graphs, zip(totals[::2], totals[1::2])))
+    measures = {
+        "change": F.abs(rank - F.col("previous")),
+        "stranded": F.when(F.col("is_dead_end"), rank),
+    }
+    sums = [
+        sum_or_zero(F.when(F.col("graph") == graph, measure)).alias(f"{name} in {graph}")
+        for graph in graphs
+        for name, measure in measures.items()
+    ]
+    ranks = materialize(ranks.observe(observation, *sums))
+    totals = observation.get
+    return ranks, {g: (totals[f"change in {g}"], totals[f"stranded in {g}"]) for g in graphs}
 
 
 def _transitions(network: Network) -> DataFrame:

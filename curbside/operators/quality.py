@@ -12,6 +12,7 @@ from curbside.functions.times import in_years
 from curbside.functions.values import any_of
 from curbside.operators.ordering import top_rows
 from curbside.operators.schema import (
+    PLAIN_PICKUP,
     TRIP_COLUMNS,
     add_year,
     compute_once,
@@ -111,10 +112,10 @@ def load_leniently(raw: DataFrame, service: Service, years: Sequence[int]) -> Da
     """
     trips = lowercase_columns(raw)
     if service.pickup_column not in trips.columns:
-        trips = trips.withColumnRenamed("pickup_datetime", service.pickup_column)
-    types = {name: TRIP_COLUMNS[name] for name in trips.columns if name in TRIP_COLUMNS}
-    types |= dict.fromkeys([service.pickup_column, service.dropoff_column], "timestamp_ntz")
-    trips = conform(trips, types).select(*dict.fromkeys([*trips.columns, *types]))
+        trips = trips.withColumnRenamed(PLAIN_PICKUP, service.pickup_column)
+    times = dict.fromkeys([service.pickup_column, service.dropoff_column], "timestamp_ntz")
+    types = {name: TRIP_COLUMNS.get(name, data_type) for name, data_type in trips.dtypes}
+    trips = conform(trips, types | times)
     prefixes = [f"{service.name}_tripdata_{year}" for year in years]
     return (
         trips.where(any_of(F.col("source_file").startswith(prefix) for prefix in prefixes))

@@ -41,6 +41,8 @@ TRIP_COLUMNS = {
     "source_file": "string",
 }
 
+PLAIN_PICKUP, PLAIN_DROPOFF = "pickup_datetime", "dropoff_datetime"
+
 # For each role, the patterns that a lower-cased column name may match, best first.
 ROLE_PATTERNS = {
     "time": ["^(?=.*pickup)(?=.*datetime)"],
@@ -93,20 +95,35 @@ def conform(
 
     def typed(name: str, data_type: str) -> Column:
         if name in present:
-            return coerce(F.col(name), present[name], data_type).alias(name)
+            return coerce(column_named(name), present[name], data_type).alias(name)
         return F.lit(fill.get(name)).cast(data_type).alias(name)
 
     others = [column_named(name) for name in present if name not in types]
     return df.select(*(typed(name, data_type) for name, data_type in types.items()), *others)
 
 
-def source_names(service: Service) -> dict[str, tuple[str, ...]]:
-    """For each trip column, the lower-case raw names that supply it, best first."""
+def _raw_names(service: Service) -> dict[str, str]:
+    return {
+        "pickup_ts": service.pickup_column,
+        "dropoff_ts": service.dropoff_column,
+        "fare_amount": service.fare_column,
+    }
+
+
+def match_columns(names: Sequence[str], service: Service) -> dict[str, str]:
+    """For each trip column that a service's table supplies, the table's own spelling of it.
+
+    Case is ignored, and the first of equal names counts. Older files lack the service's prefix
+    on their times.
+    """
+    spellings = {name.lower(): name for name in reversed(names)}
+    fallbacks = {"pickup_ts": PLAIN_PICKUP, "dropoff_ts": PLAIN_DROPOFF}
+    preferred = {name: name for name in TRIP_COLUMNS} | _raw_names(service)
     return {
-        **{name: (name,) for name in TRIP_COLUMNS},
-        "pickup_ts": (service.pickup_column, "pickup_datetime"),
-        "dropoff_ts": (service.dropoff_column, "dropoff_datetime"),
-        "fare_amount": (service.fare_column,),
+        name: spellings[raw_name]
+        for candidates in (fallbacks, preferred)
+        for name, raw_name in candidates.items()
+        if raw_name in spellings
     }
 
 
@@ -120,11 +137,8 @@ def canonicalize(
     """
     trips = lowercase_columns(raw)
     present = set(trips.columns)
-    renames = {}
-    for name, candidates in source_names(service).items():
-        source = next((candidate for candidate in candidates if candidate in present), name)
-        if source != name:
-            renames[source] = name
+    sources = match_columns(trips.columns, service)
+    renames = {source: name for name, source in sources.items() if source != name}
     trips = trips.drop(*renames.values()).withColumnsRenamed(renames)
     marks = {"service": F.lit(service.name)}
     if "has_passenger_count" not in present:
@@ -134,8 +148,7 @@ def canonicalize(
 
 def as_recorded(trips: DataFrame, service: Service) -> DataFrame:
     """A service's trips under their raw names again, without the measures it does not record."""
-    names = {name: raw_names[0] for name, raw_names in source_names(service).items()}
-    return trips.drop(*service.unrecorded).withColumnsRenamed(names)
+    return trips.drop(*service.unrecorded).withColumnsRenamed(_raw_names(service))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -23,10 +23,8 @@ def _zone(column: str) -> str:
 
 
 def _street_trips(service: str, prefix: str, *more_amounts: str) -> str:
-    amounts = (
-        *("trip_distance", "fare_amount", "tip_amount", "passenger_count", "tolls_amount"),
-        *("improvement_surcharge", "congestion_surcharge", "total_amount", *more_amounts),
-    )
+    amounts = ["trip_distance", "fare_amount", "tip_amount", "passenger_count", "tolls_amount"]
+    amounts += ["improvement_surcharge", "congestion_surcharge", "total_amount", *more_amounts]
     return f"""
     SELECT '{service}' AS service, source_file, {prefix}_pickup_datetime AS pickup_ts,
            {prefix}_dropoff_datetime AS dropoff_ts, pulocationid, dolocationid, ratecodeid,

@@ -67,8 +67,11 @@ def _in_scope(df: DataFrame, scope: dict[str, list]) -> DataFrame:
 def _partition_folders(
     spark: SparkSession, path: str, by: Sequence[str], scope: dict[str, list]
 ) -> list[str]:
-    choices = ("{" + ",".join(map(str, scope.get(column, "*"))) + "}" for column in by)
-    return storage.find(spark, path, "/".join(f"{c}={choice}" for c, choice in zip(by, choices)))
+    def pattern(column: str) -> str:
+        values = ",".join(map(str, scope[column])) if column in scope else "*"
+        return f"{column}={{{values}}}"
+
+    return storage.find(spark, path, "/".join(map(pattern, by)))
 
 
 def read_years(

@@ -1,19 +1,20 @@
 """Read monthly trip files whose column names, order and types drift from file to file.
 
 Spark's own Parquet scan needs one physical type per column, and it fails on a damaged file or
-keeps a part of it. Here each task opens its files with their own schemas, and brings them
-to the trip schema a column at a time.
+keeps a part of it. Here each task opens its files with their own schemas, and brings them to the
+trip schema a column at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +27,13 @@ from curbside.functions.file_names import (
 from curbside.functions.times import parse_time
 from curbside.functions.values import DECIMAL_NUMBER, look_up
 from curbside.operators.joins import broadcast_if_small
-from curbside.operators.schema import TRIP_COLUMNS, compute_once, source_names, union_all
+from curbside.operators.schema import (
+    PLAIN_PICKUP,
+    TRIP_COLUMNS,
+    compute_once,
+    match_columns,
+    union_all,
+)
 from curbside.services import ALL_SERVICES, SERVICES, services_named
 from curbside.sources.audit import (
     BATCH_ROWS,
@@ -70,15 +77,17 @@ def triage(trip_files: DataFrame, strict: bool) -> DataFrame:
     columns. Otherwise any year will do, and any column that supplies the pickup.
     """
     name = file_name(F.col("file_path"))
-    in_range = names_a_loaded_year(name, F.col("service")) if strict else F.lit(True)
-
-    def supplies(column: str) -> Column:
-        accepted = 1 if strict else None
-        names = {s.name: list(source_names(s)[column][:accepted]) for s in SERVICES.values()}
-        present = F.transform("column_names", lambda spelling: F.lower(spelling))
-        return F.arrays_overlap(present, look_up(F.col("service"), names))
-
-    is_complete = supplies("pickup_ts") & (supplies("dropoff_ts") | F.lit(not strict))
+    service = F.col("service")
+    present = F.transform("column_names", lambda spelling: F.lower(spelling))
+    own_pickup = look_up(service, {s.name: s.pickup_column for s in SERVICES.values()})
+    own_dropoff = look_up(service, {s.name: s.dropoff_column for s in SERVICES.values()})
+    has_own_pickup = F.array_contains(present, own_pickup)
+    if strict:
+        in_range = names_a_loaded_year(name, service)
+        is_complete = has_own_pickup & F.array_contains(present, own_dropoff)
+    else:
+        in_range = F.lit(True)
+        is_complete = has_own_pickup | F.array_contains(present, PLAIN_PICKUP)
     status = F.when(F.col("status") != VALID, UNREADABLE).when(is_complete, INGESTED)
     inspected = (
         inspect_files(trip_files.where(in_range), deep=True)
@@ -148,36 +157,29 @@ def _read(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
 def _read_file(
     unit: dict, parquet: pq.ParquetFile, columns: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    spellings = {name.lower(): name for name in reversed(parquet.schema_arrow.names)}
-    candidates = source_names(SERVICES[unit["service"]])
-    sources = {
-        name: spellings[candidate]
-        for name in columns
-        for candidate in reversed(candidates[name])
-        if candidate in spellings
-    }
+    sources = match_columns(parquet.schema_arrow.names, SERVICES[unit["service"]])
+    wanted = {name: sources[name] for name in columns if name in sources}
     constants = {
         "file_path": unit["file_path"],
         "service": unit["service"],
-        "has_passenger_count": "passenger_count" in spellings,
-        "source_file_text": unit["file_path"].rpartition("/")[2],
+        "has_passenger_count": "passenger_count" in sources,
+        "source_file": unit["file_path"].rpartition("/")[2],
     }
-    for batch in read_slice(parquet, unit, list(sources.values())):
+    for batch in read_slice(parquet, unit, list(wanted.values())):
         arrays = {name: pa.repeat(value, batch.num_rows) for name, value in constants.items()}
-        for name, spelling in sources.items():
-            values = batch.column(batch.schema.names.index(spelling))
-            arrays.update(_carry(name, values))
+        for name, spelling in wanted.items():
+            # A column of a type that does not convert, such as a list, stays null.
+            with suppress(pa.ArrowNotImplementedError):
+                arrays.update(_carry(name, batch.column(batch.schema.names.index(spelling))))
         nulls = {data_type: pa.nulls(batch.num_rows, data_type) for data_type in set(schema.types)}
         yield pa.record_batch([arrays.get(f.name, nulls[f.type]) for f in schema], schema=schema)
 
 
 def _carry(name: str, values: pa.Array) -> dict[str, pa.Array]:
-    """A file's column as its carrier column; nothing, if it is of no usable type."""
+    """A file's column as the carrier column that takes it."""
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
     found, wanted = values.type, _ARROW_TYPES[TRIP_COLUMNS[name]]
-    if pa.types.is_nested(found):
-        return {}
     if pa.types.is_string(wanted):
         return {name: values.cast(wanted, safe=False)}
     if not pa.types.is_timestamp(wanted):

@@ -24,7 +24,10 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 def stream_table(
     spark: SparkSession, path: str, files_per_batch: int | None = None, schema: str | None = None
 ) -> DataFrame:
-    """A Parquet file or a growing folder as a stream, from its earliest file on."""
+    """A Parquet file or a growing folder as a stream, from its earliest file on.
+
+    With a declared ``schema``, files count at any depth of the folder.
+    """
     reader = spark.readStream.schema(schema or read_table(spark, path).schema)
     reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=schema is not None)
     if files_per_batch:
@@ -92,7 +95,9 @@ class CarriedState:
         return saved
 
     def _slot_before(self, batch_id: float) -> str:
-        markers = storage.find(self._spark, self._folder, "*/_BATCH_*")
-        slots = {int(n): slot for slot, _, n in (m.rpartition("/_BATCH_") for m in markers)}
-        earlier = [saved_id for saved_id in slots if saved_id < batch_id]
-        return slots[max(earlier)] if earlier else f"{self._folder}/none"
+        slots = {}
+        for marker in storage.find(self._spark, self._folder, "*/_BATCH_*"):
+            slot, _, saved_id = marker.rpartition("/_BATCH_")
+            if int(saved_id) < batch_id:
+                slots[int(saved_id)] = slot
+        return slots[max(slots)] if slots else f"{self._folder}/none"

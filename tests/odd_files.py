@@ -85,7 +85,9 @@ FILES = {
         tip_amount=[Decimal("1.25")] * 6,
     ),
     "drift/fhv_tripdata_2021-03.parquet": parquet(**times("", 2), SR_Flag=[1, None], x=[[1], []]),
-    "drift/fhv_tripdata_2021-04.parquet": parquet(pickup_datetime=[START], tip_amount=[None]),
+    "drift/fhv_tripdata_2021-04.parquet": parquet(
+        pickup_datetime=[START], tip_amount=[None], fare_amount=[[1.5]], trip_distance=[b"\xff"]
+    ),
     "drift/fhvhv_tripdata_2021-03.parquet": parquet(
         **times("", 3), base_passenger_fare=[-1.0, nan, 5.0], fare_amount=[1.0, -1.0, -1.0]
     ),

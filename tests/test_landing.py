@@ -111,6 +111,8 @@ def test_delivered_files_can_be_profiled_uncleaned(spark, tmp_path):
     trips = [trip for _, service, table in files for trip in brute_force.trips(service, table)]
     flags = quality.flag_trip_issues(spark, warehouse).select("pickup_ts", "missing_pickup")
     assert_same_rows(flags, [(trip[0], trip[0] is None) for trip in trips])
+    profile = quality.quality_profile(spark, warehouse, services=["green"])
+    assert rows_of(profile.select("year", "trip_count")) == [(2019, 1), (2021, 4)]
 
 
 def test_trip_exports(spark, delivery):

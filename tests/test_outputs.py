@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,13 @@ def test_a_rerun_adds_no_rows_and_spares_other_files(spark, odd_dir, tmp_path, j
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_row_groups_are_limited(spark, tmp_path):
+    rows = spark.range(0, 2500, 1, 1).withColumn("year", F.lit(2020))
+    replace_partitions(rows, str(tmp_path), ["year"], row_group_rows=1000)
+    (file,) = data_files(tmp_path)
+    assert pq.read_metadata(tmp_path / file).num_row_groups == 3
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     rows = spark.range(0, 8, 1, 4).withColumn("year", (F.col("id") % 2 + 2020).cast("int"))
     before = replace_partitions(rows, str(tmp_path), ["year"]).toArrow()
