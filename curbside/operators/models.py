@@ -42,7 +42,7 @@ BINS = 256
 # Keeps the normal equations solvable when flags coincide, and is too small to bias the fit.
 RIDGE = 1e-6
 
-MIN_ROWS_PER_TASK = 12_000
+SINGLE_TASK_ROWS = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -64,22 +64,28 @@ class Fit:
 
 
 def prepare_scope(name: str, demand: DataFrame, holdout: bool = True) -> Scope | None:
-    """Split and lay out demand rows for fitting; None if they are too few to learn from.
-
-    With ``holdout`` both sides get at least one row. Boosting passes over the rows hundreds of
-    times, so they are checkpointed in as many tasks as their number warrants and no more.
-    """
+    """Split and checkpoint demand rows for fitting; None if they are too few to learn from."""
     draw = random_draw()
     count, lowest, highest = demand.agg(F.count("*"), F.min(draw), F.max(draw)).first()
     if count < MIN_ROWS:
         return None
+    # The cut lies between the extreme draws, so that neither side of a small table is empty.
     test_share = min(max(TEST_SHARE, math.nextafter(lowest, 1.0)), highest) if holdout else 0.0
-    cores = demand.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // MIN_ROWS_PER_TASK, cores), math.ceil(count / MAX_ROWS_PER_TASK))
     rows = split_rows(demand, test_share).withColumn("scope", F.lit(name))
+    tasks = _fitting_tasks(count, demand.sparkSession.sparkContext.defaultParallelism)
     return Scope(name, materialize(rows.repartition(tasks, draw).sortWithinPartitions(draw)), count)
 
 
+def _fitting_tasks(rows: int, cores: int) -> int:
+    """How many tasks should share the rows.
+
+    Boosting makes hundreds of passes. More tasks each scan less but each add a set of histograms
+    to merge, so the best number grows with the root of the rows.
+    """
+    balanced = min(math.ceil(math.sqrt(rows / SINGLE_TASK_ROWS)), cores)
+    return max(balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def fit_model(scope: Scope, model: str, trees: int = TREES) -> Fit:
     """Learn the trip count from the scope's training rows alone, and predict all its rows."""
     if model == LINEAR:

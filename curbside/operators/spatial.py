@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions import geometry
@@ -52,7 +52,7 @@ def zone_vertices(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _latest_labels() -> list:
+def _latest_labels() -> list[Column]:
     return [F.max_by(label, "objectid").alias(label) for label in ("zone_name", "borough")]
 
 

@@ -15,7 +15,7 @@ from curbside.plans.zones import zone_poi_lookup
 from curbside.services import ALL_SERVICES, Service
 from curbside.sources.csv_tables import write_report
 from curbside.sources.tables import for_each_service, load_table, load_trips
-from curbside.workspace import materialize, output_folder, run_together
+from curbside.workspace import attempt_each, materialize, output_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ def compare_demand_models(
 ) -> DataFrame:
     """Fit three models per service and on all services together, and compare their errors.
 
-    A service whose input fails is reported, and the others go on. Writes ``model_summary``.
+    A service that fails is reported, and the others go on. Writes ``model_summary``.
     """
     sites = zone_poi_lookup(spark, data_dir)
 
@@ -128,7 +128,7 @@ def compare_demand_models(
 
     tables = {s.upper(): rows for s, rows in for_each_service(spark, ALL_SERVICES, load).items()}
     tables[ALL_TOGETHER] = union_all(tables.values())
-    scores = [score for scope in run_together(spark, compare, tables) for score in scope]
+    scores = [score for scope in attempt_each(spark, compare, tables).values() for score in scope]
     summary = materialize(union_all(scores or [spark.createDataFrame([], _SUMMARY_SCHEMA)]))
     readable = summary.withColumns({name: F.col(name).cast("decimal(38, 2)") for name in _MEASURED})
     write_report(readable, f"{output_folder(spark, output_dir)}/model_summary", ["scope", "model"])

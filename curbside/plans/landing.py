@@ -77,11 +77,17 @@ def scan_drifting_files(
     landing: str,
     services: Sequence[str] = ALL_SERVICES,
     years: Sequence[int] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Read all sound trip files into one schema, uncleaned, and log the files that are skipped."""
+    """Read all sound trip files into one schema, uncleaned.
+
+    Skipped files are logged and, given ``output_dir``, all listed in ``skipped_files``.
+    """
     files = _trip_files(spark, landing, services, years)
     report = triage(files, strict=False)
     log_skipped(skipped_files(report))
+    if output_dir:
+        save_table(skipped_files(report), f"{output_dir}/skipped_files")
     return read_trip_files(files, report, CORE_COLUMNS).drop("has_passenger_count")
 
 

@@ -25,10 +25,12 @@ class Service:
 
     @property
     def table(self) -> str:
+        """The name of its raw table."""
         return f"{self.name}_trips"
 
     @property
     def years(self) -> range:
+        """The years for which it is loaded."""
         return range(self.first_year, LAST_YEAR + 1)
 
 

@@ -6,28 +6,20 @@ so their output folder can be the data folder of any later job.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
-from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
 from curbside.operators.schema import as_recorded, canonicalize, lowercase_columns, union_all
-from curbside.services import ALL_SERVICES, YELLOW, Service, services_named
+from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
 from curbside.sources.audit import VALID, inspect_files, log_skipped
 from curbside.sources.csv_tables import read_csv
 from curbside.sources.files import is_hidden, list_files, packed_files
 from curbside.sources.parquet_tables import read_table
-from curbside.workspace import materialize, run_together
-
-log = logging.getLogger(__name__)
-
-Result = TypeVar("Result")
+from curbside.workspace import JOB_ERRORS, Errors, Result, attempt_each, materialize, run_together
 
 CURATED_TRIPS = "trips"
 LANDING_ARCHIVE = "landing_files"
@@ -130,23 +122,8 @@ def for_each_service(
     spark: SparkSession,
     services: Sequence[str],
     job: Callable[[Service], Result],
-    tolerated: tuple[type[Exception], ...] = (PySparkException, Py4JJavaError, ValueError),
+    tolerated: Errors = JOB_ERRORS,
 ) -> dict[str, Result]:
-    """Run a job per service, side by side.
-
-    A service that fails with a ``tolerated`` error is reported and left out, unless all do.
-    """
-    errors = []
-
-    def attempt(service: Service) -> dict[str, Result]:
-        try:
-            return {service.name: job(service)}
-        except tolerated as error:
-            log.error("service %s is left out: %s", service.name, str(error).partition("\n")[0])
-            errors.append(error)
-            return {}
-
-    outcomes = run_together(spark, attempt, services_named(services))
-    if not any(outcomes):
-        raise errors[0]
-    return {name: result for outcome in outcomes for name, result in outcome.items()}
+    """Run a job per service, side by side; one that fails is reported, and the others go on."""
+    names = [service.name for service in services_named(services)]
+    return attempt_each(spark, lambda name: job(SERVICES[name]), names, tolerated)

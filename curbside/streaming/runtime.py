@@ -28,6 +28,8 @@ def stream_table(
 
     With a declared ``schema``, files count at any depth of the folder.
     """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no such file or folder: {path}")
     reader = spark.readStream.schema(schema or read_table(spark, path).schema)
     reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=schema is not None)
     if files_per_batch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import threading
@@ -11,14 +12,20 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.sources import storage
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
+JOB_ERRORS = (PySparkException, Py4JJavaError, ValueError)
 
+Errors = tuple[type[Exception], ...]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -79,3 +86,29 @@ def run_together(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def attempt_each(
+    spark: SparkSession,
+    action: Callable[[str], Result],
+    names: Iterable[str],
+    tolerated: Errors = JOB_ERRORS,
+) -> dict[str, Result]:
+    """Run ``action`` for all names at once, and give the results by name.
+
+    A name that fails with a ``tolerated`` error is reported and left out, unless all of them do.
+    """
+    errors = []
+
+    def attempt(name: str) -> dict[str, Result]:
+        try:
+            return {name: action(name)}
+        except tolerated as error:
+            log.error("%s is left out: %s", name, str(error).partition("\n\tat ")[0])
+            errors.append(error)
+            return {}
+
+    outcomes = run_together(spark, attempt, names)
+    if errors and not any(outcomes):
+        raise errors[0]
+    return {name: result for outcome in outcomes for name, result in outcome.items()}

@@ -134,13 +134,27 @@ def test_comparison_finds_a_planted_signal_on_held_out_rows(spark, planted_dir,
         assert row.baseline_rmse == pytest.approx(row.target_std, rel=0.1)
         explained = 1 - (row.holdout_rmse / row.baseline_rmse) ** 2
         assert (explained > 0.5) == (row.model != "linear")
-    assert "service fhvhv is left out" in caplog.text and "GREEN has too few" in caplog.text
+    assert "fhvhv is left out" in caplog.text and "GREEN has too few" in caplog.text
 
     (file,) = (tmp_path / "model_summary").glob("*.csv")
     written = list(csv.DictReader(file.read_text().splitlines()))
     assert len(written) == 6 and all(re.fullmatch(r"\d+\.\d\d", r["train_rmse"]) for r in written)
 
 
+def test_a_failing_fit_does_not_stop_the_other_scopes(spark, planted_dir, monkeypatch, caplog):
+    fit_model = models.fit_model
+
+    def fail_for_yellow(scope: models.Scope, *arguments):
+        if scope.name == "YELLOW":
+            raise ValueError("made-up failure")
+        return fit_model(scope, *arguments)
+
+    monkeypatch.setattr(models, "fit_model", fail_for_yellow)
+    summary = demand.compare_demand_models(spark, planted_dir, trees=2)
+    assert rows_of(summary.groupBy("scope").count()) == [("GLOBAL", 3)]
+    assert "YELLOW is left out: made-up failure" in caplog.text
+
+
 @pytest.mark.parametrize("model", models.TREE_SHAPES)
 def test_a_further_tree_corrects_a_tenth_of_what_it_finds(spark, odd_dir, model):
     scope = models.prepare_scope("all", demand.demand_features(spark, odd_dir), holdout=False)

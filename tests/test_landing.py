@@ -132,6 +132,14 @@ def test_listed_sites_are_located(spark, tmp_path):
     assert rows_of(counts) == [(1, "high_school", 1), (1, "museum", 1), (2, "museum", 1)]
 
 
+def test_skipped_files_are_all_listed_however_many(spark, tmp_path, caplog):
+    empty = {f"{n}/fhv_tripdata_2021-01.parquet": b"" for n in range(25)}
+    folder = odd_data.write_tables(tmp_path, _packed(empty))
+    assert landing.scan_drifting_files(spark, folder, output_dir=folder).count() == 0
+    assert spark.read.parquet(f"{folder}/skipped_files").count() == 25
+    assert "25 files in all" in caplog.text
+
+
 def test_folder_without_parquet_files_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no Parquet file"):
         landing.scan_drifting_files(spark, write_tree(tmp_path, {"a/notes.txt": b"none"}))

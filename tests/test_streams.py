@@ -101,6 +101,11 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
     assert len(list((tmp_path / "out" / "blocks").iterdir())) == 3
 
 
+def test_a_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="meter_messages"):
+        streams.stream_trip_vectors(spark, str(tmp_path))
+
+
 def test_upsert_equals_a_recount(spark, odd_dir, tmp_path):
     tables = {name: table for name, table in odd_data.tables().items() if name.endswith("_trips")}
     job = streams.stream_daily_trips_upsert
