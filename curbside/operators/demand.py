@@ -13,6 +13,8 @@ from curbside.operators.schema import add_date
 from curbside.workspace import materialize
 
 DEMAND_KEYS = ("service", "pickup_date", "pulocationid", "dolocationid")
+
+# The inputs of every model, in the order of the feature vector.
 FEATURES = ("trip_distance", "pulocationid", "dolocationid", *WEATHER_COLUMNS, *POI_FLAGS)
 TARGET = "trip_count"
 

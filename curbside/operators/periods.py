@@ -36,6 +36,7 @@ RATE_LABELS = {
     6: "Group Ride",
 }
 
+# The amounts that make up revenue, and the most that one tip counts for.
 REVENUE_PARTS = (
     "fare_amount",
     "tip_amount",
@@ -98,6 +99,7 @@ def summarise_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sum_by(facts: DataFrame, *keys: str) -> DataFrame:
+    """Coarser facts, so that a lookup is joined to few rows."""
     measures = [name for name in facts.columns if name not in (*_KEYS, "is_by_time")]
     return facts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 

@@ -21,9 +21,11 @@ from curbside.operators.schema import (
 )
 from curbside.services import LAST_YEAR, SERVICES, Service
 
+# The longest and the fullest trip that is still believed.
 MAX_DURATION_SECONDS = 86_400
 MAX_PASSENGERS = 6
 
+# The names of the data problems, in the order of their report columns.
 ISSUES = (
     "invalid_year",
     "same_pickup_dropoff",

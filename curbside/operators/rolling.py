@@ -15,6 +15,7 @@ ROLLING_MEASURES = ("trip_distance", "passenger_count", "total_amount")
 STATISTICS = {"mean": "double", "std": "double", "count": "int"}
 WINDOW_ROWS = 100
 
+# The units of work. They bound what one task holds of a group, and never change a result.
 WINDOWS_PER_CHUNK = 32
 BLOCKS_PER_ERA = 1024
 

@@ -13,6 +13,7 @@ from curbside.workspace import materialize
 
 POI_CATEGORIES = ("art_gallery", "museum", "college", "high_school")
 
+# Height of a band of the edge index. Thinner bands mean fewer edges per point, but a larger index.
 BAND_METRES = 100.0
 
 

@@ -12,6 +12,7 @@ from curbside.sources.parquet_tables import save_table
 from curbside.sources.tables import load_trips
 from curbside.workspace import output_folder
 
+# From when the app-based share is followed, and the first and last day of the lockdown.
 FOLLOWED_SINCE = date(2017, 1, 1)
 LOCKDOWN = (date(2020, 3, 15), date(2021, 6, 15))
 

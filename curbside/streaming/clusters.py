@@ -122,6 +122,7 @@ class _FadingZone:
         self._index(cluster)
 
     def learn(self, message_id: int, point: Point, clock: int) -> tuple[float, int, int]:
+        """Take in a vector; give its cluster's weight and the numbers of cores and outliers."""
         reach, nearby = self.radius * _REACH_RADII, {}
         for cell in product(*map(set, zip(self._cell(point, -reach), self._cell(point, reach)))):
             nearby.update(self.grid.get(cell, ()))
@@ -166,13 +167,20 @@ class _FadingZone:
                 return
 
 
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task as zone, kind, message, time, weight and point."""
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in _ROW.names}
+        points = zip(*(values[name] for name in VECTOR_COLUMNS))
+        others = ("zone_key", "is_vector", "message_id", "time", "weight")
+        yield from zip(*(values[name] for name in others), points)
+
+
 def _step_through(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator[tuple]:
-    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
-    rows = (row for batch in columns for row in zip(*batch))
-    for key, zone_rows in groupby(rows, key=itemgetter(0)):
+    """Per zone: restore its clusters, learn its vectors in order, and give the clusters back."""
+    for key, rows in groupby(_rows_of(batches), key=itemgetter(0)):
         zone, clock = new_zone(), -math.inf
-        for row in zone_rows:
-            (_, is_vector, message_id, time, weight), point = row[:5], row[7:]
+        for _, is_vector, message_id, time, weight, point in rows:
             clock = max(clock, time)
             if not is_vector:
                 zone.restore(_Cluster(message_id, time, weight, point))

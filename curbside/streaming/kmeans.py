@@ -76,30 +76,40 @@ def _draw_seeds(vectors: DataFrame, known: list[Position], count: int) -> list[P
     return [tuple(row) for row in drawn.select(*VECTOR_COLUMNS).collect()]
 
 
+def _group_by_nearest(vectors: DataFrame, positions: Sequence[Position]) -> dict[int, Centre]:
+    """By index of position, the mean of the vectors that are nearest to it."""
+    # A mean is held within its values, which the error of a long sum can make it miss.
+    means = [F.greatest(F.least(F.avg(name), F.max(name)), F.min(name)) for name in VECTOR_COLUMNS]
+    groups = vectors.groupBy(_nearest(positions)["index"]).agg(F.count("*"), *means)
+    return {index: Centre(tuple(mean), count) for index, count, *mean in sorted(groups.collect())}
+
+
+def _merge_down(centres: Sequence[Centre], k: int) -> list[Centre]:
+    """Merge the two centres that cost least to merge, until only ``k`` are left."""
+    merged = list(centres)
+    while len(merged) > k:
+        pairs = combinations(range(len(merged)), 2)
+        kept, absorbed = min(pairs, key=lambda pair: merged[pair[0]].merge_cost(merged[pair[1]]))
+        merged[kept] = merged[kept].merge(merged[absorbed])
+        del merged[absorbed]
+    return merged
+
+
 def learn(centres: Sequence[Centre], vectors: DataFrame, k: int = CLUSTERS) -> list[Centre]:
     """The centres after one update with ``vectors``."""
+    updated = list(centres)
     positions = [centre.position for centre in centres]
     for _ in range(SEEDING_PASSES):
         seeds = _draw_seeds(vectors, positions, k)
         if not seeds:
-            return list(centres)
+            return updated
         positions += seeds
-    # A mean is held within its values, which the error of a long sum can make it miss.
-    means = [F.greatest(F.least(F.avg(name), F.max(name)), F.min(name)) for name in VECTOR_COLUMNS]
-    groups = vectors.groupBy(_nearest(positions)["index"]).agg(F.count("*"), *means).collect()
-
-    updated = list(centres)
-    for index, count, *mean in sorted(groups):
-        group = Centre(tuple(mean), count)
+    for index, group in _group_by_nearest(vectors, positions).items():
         if index < len(centres):
             updated[index] = centres[index].merge(group)
         else:
             updated.append(group)
-    while len(updated) > k:
-        pairs = combinations(range(len(updated)), 2)
-        kept, absorbed = min(pairs, key=lambda pair: updated[pair[0]].merge_cost(updated[pair[1]]))
-        updated[kept] = updated[kept].merge(updated.pop(absorbed))
-    return updated
+    return _merge_down(updated, k)
 
 
 def _centre_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
@@ -109,6 +119,7 @@ def _centre_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
 
 
 def _unpack(state: DataFrame) -> tuple[list[Centre], DataFrame]:
+    """The centres of a saved state, and its waiting vectors."""
     rows = state.where("cluster_id IS NOT NULL").select(*_CENTRE_SCHEMA.names).collect()
     centres = [Centre(tuple(position), weight) for _, *position, weight in sorted(rows)]
     return centres, state.where("cluster_id IS NULL").select("message_id", *VECTOR_COLUMNS)
@@ -142,8 +153,11 @@ def current_centres(spark: SparkSession, output: str, k: int = CLUSTERS) -> list
 
     If fewer than ``k`` distinct vectors were seen, the first centre is repeated without weight.
     """
-    centres = learn(*_unpack(CarriedState(spark, output, _STATE_SCHEMA).latest()), k)
-    return centres + [Centre(first.position, 0) for first in centres[:1]] * (k - len(centres))
+    saved, waiting = _unpack(CarriedState(spark, output, _STATE_SCHEMA).latest())
+    centres = learn(saved, waiting, k)
+    while 0 < len(centres) < k:
+        centres.append(Centre(centres[0].position, weight=0))
+    return centres
 
 
 def evaluate(centres: Sequence[Centre], vectors: DataFrame) -> DataFrame:

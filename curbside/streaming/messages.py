@@ -18,6 +18,7 @@ MESSAGE_SCHEMA = (
     "message_id bigint, topic string, msg_key string, arrived_at timestamp_ntz, payload string"
 )
 
+# The fields that may tell when a trip happened, best first.
 EVENT_TIME_FIELDS = ("pickup_datetime", "tpep_pickup_datetime", "request_datetime")
 TRIP_FIELDS = {
     "pulocationid": "bigint",
