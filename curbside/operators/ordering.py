@@ -65,10 +65,9 @@ def sort_in_blocks(
     Adds ``block_no`` and ``block_position``, and leaves the rows in that order across the
     partitions. The rows of an unfinished last block are held back.
     """
-    in_full_block = F.col("row_no") <= F.col("group_rows") - F.col("group_rows") % size
     block = Window.partitionBy(*by, "block_no").orderBy(*order)
     return (
-        numbered.where(in_full_block)
+        numbered.where(in_full_block(size))
         .withColumn("block_no", block_of("row_no", size))
         .repartitionByRange(*by, "block_no")
         .withColumn("block_position", F.row_number().over(block))
@@ -78,3 +77,8 @@ def sort_in_blocks(
 def block_of(number: str, size: int) -> Column:
     """The block, from 1, that a number from 1 falls into."""
     return F.expr(f"(`{number}` - 1) div {size:d} + 1")
+
+
+def in_full_block(size: int) -> Column:
+    """Whether a numbered row is in one of its group's complete blocks of ``size``."""
+    return F.col("row_no") <= F.col("group_rows") - F.col("group_rows") % size

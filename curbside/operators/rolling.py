@@ -1,4 +1,4 @@
-"""Rolling statistics and running leaderboards over long ordered histories."""
+"""Rolling statistics over long ordered histories."""
 
 from __future__ import annotations
 
@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.enrich import UNKNOWN
-from curbside.operators.ordering import Order, block_of, number_rows, top_rows
-from curbside.workspace import materialize
+from curbside.operators.ordering import Order, block_of, number_rows
 
 ROLLING_MEASURES = ("trip_distance", "passenger_count", "total_amount")
 STATISTICS = {"mean": "double", "std": "double", "count": "int"}
 WINDOW_ROWS = 100
 
-# The units of work. They bound what one task holds of a group, and never change a result.
+# The unit of work. It bounds what one task holds of a group, and never changes a result.
 WINDOWS_PER_CHUNK = 32
-BLOCKS_PER_ERA = 1024
 
 
 def statistic_columns(measures: Sequence[str] = ROLLING_MEASURES) -> dict[str, str]:
@@ -111,82 +108,3 @@ def rolling_stats_of_readings(
         return F.max(F.when(is_wanted, F.col(f"value_{statistic}"))).alias(f"{measure}_{statistic}")
 
     return rolled.groupBy(*row_key, *by).agg(*(pick(m, s) for m in measures for s in STATISTICS))
-
-
-def zone_visits(trips: DataFrame, *kept: str) -> DataFrame:
-    """Two rows per trip: the ``locationid`` of its ``zone_role`` pickup and dropoff."""
-    ends = F.create_map(F.lit("pickup"), "pulocationid", F.lit("dropoff"), "dolocationid")
-    return trips.select(*kept, F.explode(ends).alias("zone_role", "locationid"))
-
-
-def rank_zones(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` busiest zones per group with their ``zone_label``; ties go to the first seen."""
-    label = F.coalesce(F.col("locationid").cast("string"), F.lit(UNKNOWN))
-    leaders = top_rows(counts, [F.desc("trip_count"), "first_seen"], k, by)
-    return leaders.withColumn("zone_label", label)
-
-
-def running_top_zones(
-    numbered: DataFrame, every: int = 1000, k: int = 10, blocks_per_era: int = BLOCKS_PER_ERA
-) -> DataFrame:
-    """The ``k`` busiest pickup and dropoff zones so far, after each block of ``every`` trips.
-
-    Takes rows from :func:`number_rows`. Running totals are formed on two levels, across eras of
-    blocks and then within each era, so that no task follows a zone through its whole history.
-    """
-    zone = ["zone_role", "locationid"]
-    blocks = materialize(
-        zone_visits(numbered, "row_no", "group_rows")
-        .withColumn("last_block", F.expr(f"group_rows div {every:d}"))
-        .where(F.col("row_no") <= F.col("last_block") * every)
-        .groupBy(*zone, "last_block", block_of("row_no", every).alias("block"))
-        .agg(F.count("*").alias("trips"), F.min("row_no").alias("first_seen"))
-        .withColumn("era", block_of("block", blocks_per_era))
-    )
-    era_end = F.col("era") * blocks_per_era
-    era_blocks = F.sequence(era_end - blocks_per_era + 1, F.least(era_end, "last_block"))
-    in_era = Window.partitionBy(*zone, "era").orderBy("block")
-    contenders = _contenders(blocks, k, blocks_per_era).withColumn("block", F.explode(era_blocks))
-    key = F.struct(*zone, "block").alias("key")
-    totals = (
-        contenders.select("*", key)
-        .join(blocks.select(key, "trips"), "key", "left")
-        .withColumn("trip_count", F.col("opening") + F.sum(F.zeroifnull("trips")).over(in_era))
-        .where(F.col("trip_count") > 0)
-        .withColumn("trips_seen", F.col("block") * every)
-    )
-    return rank_zones(totals, ["trips_seen", "zone_role"], k).select(
-        "trips_seen", "zone_role", "place", "locationid", "zone_label", "trip_count"
-    )
-
-
-def _contenders(blocks: DataFrame, k: int, blocks_per_era: int) -> DataFrame:
-    """Per era, the zones that can reach the top ``k`` in it, with their ``opening`` count.
-
-    Counts only grow, so a zone that ends an era below the ``k``-th best opening count is behind
-    ``k`` others all through that era.
-    """
-    history = Window.partitionBy("zone_role", "locationid").orderBy("era")
-    idle_until = F.coalesce(F.lead("era").over(history) - 1, block_of("last_block", blocks_per_era))
-    standings = (
-        Window.partitionBy("zone_role", "era")
-        .orderBy(F.desc("opening"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    gained = F.when(F.col("each_era") == F.col("era"), F.col("trips")).otherwise(0)
-    return (
-        blocks.groupBy("zone_role", "locationid", "last_block", "era")
-        .agg(F.sum("trips").alias("trips"), F.min("first_seen").alias("first_seen"))
-        .withColumns(
-            {
-                "closing": F.sum("trips").over(history),
-                "first_seen": F.min("first_seen").over(history),
-                "idle_until": idle_until,
-            }
-        )
-        .withColumn("each_era", F.explode(F.sequence("era", "idle_until")))
-        .withColumns({"opening": F.col("closing") - gained, "era": F.col("each_era")})
-        .withColumn("bar", F.nth_value("opening", k).over(standings))
-        .where(F.col("closing") >= F.zeroifnull("bar"))
-        .select("zone_role", "locationid", "last_block", "era", "opening", "first_seen")
-    )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from curbside.operators import rolling
 from curbside.operators.enrich import add_borough, add_location_group
+from curbside.operators.leaderboards import BLOCK_TRIPS, PLACES, count_blocks, running_top_zones
 from curbside.operators.ordering import number_rows, sort_in_blocks
 from curbside.sources.tables import load_table, load_yellow
 from curbside.streaming.messages import decode_trips
-from curbside.streaming.ordered import BLOCK_ORDER, BLOCK_ROWS
+from curbside.streaming.ordered import BLOCK_ORDER, BLOCK_ROWS, LEADERBOARD
 from curbside.workspace import materialize
 
 
@@ -34,13 +35,13 @@ def rolling_stats_backfill(
 
 
 def running_top_locations(
-    spark: SparkSession, data_dir: str, every: int = 1000, k: int = 10
+    spark: SparkSession, data_dir: str, size: int = BLOCK_TRIPS, k: int = PLACES
 ) -> DataFrame:
     """Replay the yellow trips and give the busiest zones so far at every thousandth trip."""
     columns = ["pickup_ts", "pulocationid", "dolocationid"]
     trips = load_yellow(spark, data_dir).where(F.col("pickup_ts").isNotNull()).select(*columns)
     numbered = number_rows(trips, [F.asc_nulls_last(column) for column in columns])
-    return rolling.running_top_zones(numbered, every, k).drop("locationid")
+    return running_top_zones(count_blocks(numbered, size), size, k).drop("locationid")
 
 
 def block_sort_backfill(spark: SparkSession, data_dir: str, size: int = BLOCK_ROWS) -> DataFrame:
@@ -72,12 +73,11 @@ def location_stats_backfill(
 
 
 def top_locations_backfill(
-    spark: SparkSession, data_dir: str, every: int = 1000, k: int = 10
+    spark: SparkSession, data_dir: str, size: int = BLOCK_TRIPS, k: int = PLACES
 ) -> DataFrame:
     """Replay the stored trip messages and give the busiest zones at every thousandth message."""
     zones = ["pulocationid", "dolocationid"]
     messages = materialize(_readable(spark, data_dir, zones).select("message_id", *zones))
-    leaders = rolling.running_top_zones(number_rows(messages, ["message_id"]), every, k)
-    return add_borough(leaders, load_table(spark, data_dir, "zone_lookup"), "locationid").select(
-        "trips_seen", "zone_role", "place", "zone_label", "borough", "trip_count"
-    )
+    leaders = running_top_zones(count_blocks(number_rows(messages, ["message_id"]), size), size, k)
+    lookup = load_table(spark, data_dir, "zone_lookup")
+    return add_borough(leaders, lookup, "locationid").select(*LEADERBOARD)

@@ -1,13 +1,7 @@
 """The results of :mod:`curbside.plans.backfill` in DuckDB's SQL."""
 
-from curbside.plans.common_sql import (
-    SORTED_BLOCKS,
-    TRIP_MESSAGES,
-    TRIPS,
-    rolling_columns,
-    statement,
-)
-from curbside.plans.streams_sql import STREAM_LOCATION_STATS
+from curbside.plans.common_sql import LEADERS, SORTED_BLOCKS, TRIPS, rolling_columns, statement
+from curbside.plans.streams_sql import STREAM_LOCATION_STATS, STREAM_RUNNING_TOP_LOCATIONS
 
 _HISTORY = "PARTITION BY borough ORDER BY trip_no"
 
@@ -29,38 +23,16 @@ ROLLING_STATS_BACKFILL = statement(
         FROM numbered""",
 )
 
-_LEADERS = """
-visits AS (
-    SELECT trip_no, unnest(['pickup', 'dropoff']) AS zone_role,
-           unnest([pulocationid, dolocationid]) AS locationid
-    FROM numbered),
-so_far AS (
-    SELECT marks.trip_no AS trips_seen, zone_role, locationid, count(*) AS trip_count,
-           min(visits.trip_no) AS first_seen
-    FROM numbered marks JOIN visits ON visits.trip_no <= marks.trip_no
-    WHERE marks.trip_no % 1000 = 0 GROUP BY ALL),
-leaders AS (
-    SELECT trips_seen, zone_role, (row_number() OVER (PARTITION BY trips_seen, zone_role
-               ORDER BY trip_count DESC, first_seen))::INT AS place,
-           coalesce(locationid::VARCHAR, 'Unknown') AS zone_label,
-           coalesce(borough, 'Unknown') AS borough, trip_count
-    FROM so_far LEFT JOIN zone_lookup USING (locationid) QUALIFY place <= 10)"""
-
 RUNNING_TOP_LOCATIONS = statement(
     TRIPS,
     """numbered AS (
         SELECT *, row_number() OVER (ORDER BY pickup_ts, pulocationid, dolocationid) AS trip_no
         FROM yellow WHERE year IS NOT NULL)""",
-    _LEADERS,
+    LEADERS,
     "SELECT * EXCLUDE (borough) FROM leaders",
 )
 
-TOP_LOCATIONS_BACKFILL = statement(
-    TRIP_MESSAGES,
-    "numbered AS (SELECT *, row_number() OVER (ORDER BY message_id) AS trip_no FROM readable)",
-    _LEADERS,
-    "SELECT * FROM leaders",
-)
+TOP_LOCATIONS_BACKFILL = STREAM_RUNNING_TOP_LOCATIONS
 
 LOCATION_STATS_BACKFILL = STREAM_LOCATION_STATS
 

@@ -226,6 +226,24 @@ blocks AS (
                                   ORDER BY event_time, message_id))::INT AS block_position
     FROM arrivals QUALIFY count(*) OVER (PARTITION BY topic, block_no) = 100)"""
 
+# Follows a subquery ``numbered`` of trips with their ``trip_no``.
+LEADERS = """
+visits AS (
+    SELECT trip_no, unnest(['pickup', 'dropoff']) AS zone_role,
+           unnest([pulocationid, dolocationid]) AS locationid
+    FROM numbered),
+so_far AS (
+    SELECT marks.trip_no AS trips_seen, zone_role, locationid, count(*) AS trip_count,
+           min(visits.trip_no) AS first_seen
+    FROM numbered marks JOIN visits ON visits.trip_no <= marks.trip_no
+    WHERE marks.trip_no % 1000 = 0 GROUP BY ALL),
+leaders AS (
+    SELECT trips_seen, zone_role, (row_number() OVER (PARTITION BY trips_seen, zone_role
+               ORDER BY trip_count DESC, first_seen))::INT AS place,
+           coalesce(locationid::VARCHAR, 'Unknown') AS zone_label,
+           coalesce(borough, 'Unknown') AS borough, trip_count
+    FROM so_far LEFT JOIN zone_lookup USING (locationid) QUALIFY place <= 10)"""
+
 VECTORS = f"""{_bodies("meter_messages")},
 readings AS (
     SELECT message_id, topic, arrived_at, {_json_number("trip_distance")},

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
+from curbside.operators.leaderboards import BLOCK_TRIPS
 from curbside.operators.market import MARKET_SERVICES
 from curbside.operators.schema import canonicalize, lowercase_columns, union_all
 from curbside.services import YELLOW, services_named
@@ -186,6 +187,23 @@ def stream_top_locations(
     return totals.published(spark, output, totals.TOP_SCHEMA)
 
 
+def stream_running_top_locations(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    zone_lookup: str | None = None,
+    size: int = BLOCK_TRIPS,
+    per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Show the ten busiest pickup and dropoff zones so far at every thousandth message."""
+    output = output_folder(spark, output_dir)
+    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
+    lookup = load_table(spark, source, "zone_lookup", zone_lookup)
+    ordered.start_leaderboards(stream, lookup, output, size, every).awaitTermination()
+    return ordered.emitted_leaderboards(spark, output)
+
+
 def stream_sliding_window(
     spark: SparkSession,
     source: str,

@@ -1,6 +1,7 @@
 """The final results of :mod:`curbside.plans.streams` in DuckDB's SQL."""
 
 from curbside.plans.common_sql import (
+    LEADERS,
     SORTED_BLOCKS,
     TRIP_MESSAGES,
     TRIPS,
@@ -84,6 +85,13 @@ STREAM_TOP_LOCATIONS = statement(
        GROUP BY zone_role, locationid QUALIFY place <= 10""",
 )
 
+STREAM_RUNNING_TOP_LOCATIONS = statement(
+    TRIP_MESSAGES,
+    "numbered AS (SELECT *, row_number() OVER (ORDER BY message_id) AS trip_no FROM readable)",
+    LEADERS,
+    "SELECT * FROM leaders",
+)
+
 STREAM_SLIDING_WINDOW = statement(
     VECTORS,
     """spread AS (

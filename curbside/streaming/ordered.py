@@ -1,4 +1,4 @@
-"""Consumers whose results depend on the order of arrival: reordering and rolling statistics.
+"""Consumers that count arrivals: reordering, rolling statistics and running leaderboards.
 
 Their keys are a topic or a handful of boroughs, so keyed state would push the stream through a
 few tasks. Each batch is instead united with the few rows carried over from the one before and
@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.operators import leaderboards
 from curbside.operators.enrich import add_borough, add_location_group
-from curbside.operators.ordering import number_rows, sort_in_blocks
+from curbside.operators.ordering import in_full_block, number_rows, sort_in_blocks
 from curbside.operators.rolling import (
     ROLLING_MEASURES,
     WINDOW_ROWS,
@@ -45,6 +46,14 @@ BOROUGH_STATS = {
     **statistic_columns(),
 }
 LOCATION_STATS = {"message_id": "bigint", "location_group": "string", **statistic_columns()}
+LEADERBOARD = {
+    "trips_seen": "bigint",
+    "zone_role": "string",
+    "place": "int",
+    "zone_label": "string",
+    "borough": "string",
+    "trip_count": "bigint",
+}
 
 _RECORD = "message_id bigint, event_time timestamp_ntz, payload string"
 _ARRIVAL_ORDER = ("is_new", "message_id")
@@ -61,14 +70,11 @@ def _take_readable(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
 
 
 def _after(carried: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Both kinds of rows, marked so that the carried ones sort first."""
     parts = ((carried, False), (arrivals, True))
     return union_all(rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in parts)
 
 
-def _last_rows(numbered: DataFrame, count: Column | int) -> DataFrame:
-    return numbered.where(F.col("row_no") > F.col("group_rows") - count)
-
-
 def start_reordering(
     messages: DataFrame, output: str, size: int = BLOCK_ROWS, every: str | None = None
 ) -> StreamingQuery:
@@ -91,7 +97,7 @@ def start_reordering(
         blocks.write.parquet(f"{output}/blocks/batch_id={batch_id}", mode="overwrite")
         full_blocks = F.floor(F.zeroifnull(F.max("group_rows")) / size)
         counter = numbered.agg((full_blocks + released).alias("released"))
-        unfinished = _last_rows(numbered, F.col("group_rows") % size).select(*carried.columns)
+        unfinished = numbered.where(~in_full_block(size)).select(*carried.columns)
         state.save(union_all([unfinished, counter]), batch_id)
 
     decoded = decode_trips(messages, ()).drop("msg_key", "arrived_at")
@@ -159,7 +165,8 @@ def start_location_stats(
 
 def _remembered(numbered: DataFrame, size: int) -> DataFrame:
     """The rows that later windows reach, under ids that preserve the order they were taken in."""
-    return _last_rows(numbered, size - 1).withColumn("message_id", F.col("row_no"))
+    last_rows = numbered.where(F.col("row_no") > F.col("group_rows") - size + 1)
+    return last_rows.withColumn("message_id", F.col("row_no"))
 
 
 def _append_stats(rows: DataFrame, key: str, batch_id: int, output: str) -> None:
@@ -172,3 +179,38 @@ def appended_stats(spark: SparkSession, output: str, columns: Mapping[str, str])
     reader = read_csv if storage.exists(spark, path) else read_table
     # No text column is ever null, but an empty text reads back as null.
     return reader(spark, path, ddl(columns)).select(*columns).na.fill("")
+
+
+def start_leaderboards(
+    messages: DataFrame,
+    zone_lookup: DataFrame,
+    output: str,
+    size: int = leaderboards.BLOCK_TRIPS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """At exactly every ``size``-th message, emit the busiest pickup and dropoff zones so far."""
+    trip = {"message_id": "long", "pulocationid": "long", "dolocationid": "long"}
+    total = {"zone_role": "string", "locationid": "long", "trips": "long", "first_seen": "long"}
+    # The state is the trips of the unfinished block, and each zone's totals before that block.
+    state = CarriedState(messages.sparkSession, output, ddl(trip | total))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        carried = state.before(batch_id)
+        waiting = carried.where("zone_role IS NULL").select(*trip)
+        earlier = carried.where("zone_role IS NOT NULL").select(*total)
+        arrivals = _take_readable(batch, batch_id, output).select(*trip)
+        numbered = number_rows(_after(waiting, arrivals), _ARRIVAL_ORDER)
+        blocks = leaderboards.count_blocks(numbered, size, earlier)
+        leaders = leaderboards.running_top_zones(blocks, size)
+        rows = add_borough(leaders, zone_lookup, "locationid").select(*LEADERBOARD)
+        batch_writer(rows, batch_id).parquet(f"{output}/leaderboards")
+        unfinished = numbered.where(~in_full_block(size)).select(*trip)
+        state.save(union_all([unfinished, leaderboards.zone_totals(blocks)]), batch_id)
+
+    decoded = decode_trips(messages, ["pulocationid", "dolocationid"])
+    return start_batches(decoded.select("topic", "is_readable", *trip), step, output, every)
+
+
+def emitted_leaderboards(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`start_leaderboards` has emitted."""
+    return read_table(spark, f"{output}/leaderboards", ddl(LEADERBOARD)).drop("batch_id")

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from curbside.functions.values import sum_or_zero
 from curbside.operators.enrich import add_borough
+from curbside.operators.leaderboards import rank_zones, zone_visits
 from curbside.operators.market import DAILY_KEYS, count_daily_trips
-from curbside.operators.rolling import rank_zones, zone_visits
 from curbside.services import YELLOW
 from curbside.sources.parquet_tables import read_table, save_table
 from curbside.streaming.messages import VECTOR_COLUMNS, decode, trip_vectors

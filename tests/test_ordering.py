@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curbside.operators import joins
+from curbside.operators.leaderboards import count_blocks, running_top_zones
 from curbside.operators.ordering import number_rows, sort_in_blocks
-from curbside.operators.rolling import rolling_stats, running_top_zones
+from curbside.operators.rolling import rolling_stats
 from tests.comparison import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -85,5 +86,5 @@ def test_leaderboards_follow_zones_that_rise_and_fall_idle(spark, blocks_per_era
             leaders = Counter(trip[column] for trip in trips[:seen]).most_common(3)
             expected += [(seen, role, place + 1, *leader) for place, leader in enumerate(leaders)]
     table = spark.createDataFrame(trips, "n int, pulocationid bigint, dolocationid bigint")
-    result = running_top_zones(number_rows(table, ["n"]), 10, 3, blocks_per_era)
+    result = running_top_zones(count_blocks(number_rows(table, ["n"]), 10), 10, 3, blocks_per_era)
     assert_same_rows(result.drop("zone_label"), expected)

@@ -6,6 +6,7 @@ import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from curbside.plans import landing, market_sql, streams, streams_sql
+from curbside.plans import backfill, landing, market_sql, streams, streams_sql
 from curbside.sources.tables import load_table
 from curbside.streaming import clusters, messages
 from curbside.streaming.runtime import CarriedState
@@ -90,6 +91,12 @@ def test_cuts_and_crashes_change_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), odd_dir))
 
 
+def test_live_leaderboards_equal_their_backfill(spark, odd_dir, tmp_path):
+    job = partial(streams.stream_running_top_locations, size=7)
+    result = consume_in_pieces(spark, job, tmp_path, odd_feeds(), [3, 12, 12, 26, 790])
+    assert_same_rows(result, backfill.top_locations_backfill(spark, odd_dir, size=7))
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
     feed, folder = odd_feeds()["trip_messages"], tmp_path / "trip_messages.parquet"
     folder.mkdir()
