@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+import threading
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 class NamedTables:
-    """Temporary views that are dropped, and freed from memory, when the ``with`` block ends."""
+    """Temporary views that are dropped, and freed from memory, when the ``with`` block ends.
+
+    Names belong to the whole session. So a view that had a name before gets it back afterwards,
+    and the blocks of different threads take turns.
+    """
+
+    _turn = threading.RLock()
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._names: set[str] = set()
+        self._hidden: dict[str, DataFrame | None] = {}
 
     def __enter__(self) -> NamedTables:
+        self._turn.acquire()
         return self
 
     def __exit__(self, *error: object) -> None:
-        for name in list(self._names):
-            self.drop(name)
+        try:
+            for name in list(self._hidden):
+                self.drop(name)
+        finally:
+            self._turn.release()
 
     def register(self, name: str, table: DataFrame, in_memory: bool = False) -> None:
         """Offer a table under a name; ``in_memory`` keeps it cached from its first use on."""
-        table.createOrReplaceTempView(name)
-        self._names.add(name)
+        try:
+            table.createTempView(name)
+            self._hidden[name] = None
+        except AnalysisException as error:
+            if error.getCondition() != "TEMP_TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            self._hidden.setdefault(name, self._spark.table(name))
+            table.createOrReplaceTempView(name)
         if in_memory:
             self._spark.catalog.cacheTable(name)
 
@@ -32,5 +51,7 @@ class NamedTables:
 
     def drop(self, name: str) -> None:
         """Withdraw a table that was registered here."""
-        self._names.remove(name)
+        hidden = self._hidden.pop(name)
         self._spark.catalog.dropTempView(name)
+        if hidden is not None:
+            hidden.createTempView(name)

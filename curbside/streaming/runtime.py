@@ -7,6 +7,7 @@ folder again, it goes on where it stopped.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +21,9 @@ from curbside.sources.parquet_tables import read_table, save_table
 # Spark's file source would otherwise ignore files that are a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# PySpark sets up its callbacks for the first consumer, which two threads must not both do.
+_callback_lock = threading.Lock()
+
 
 def stream_table(
     spark: SparkSession, path: str, files_per_batch: int | None = None, schema: str | None = None
@@ -55,7 +59,9 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Run ``step`` on each micro-batch. After a failure it gets the same batch and id again."""
-    return start(stream.writeStream.outputMode(mode).foreachBatch(step), output, every)
+    with _callback_lock:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(step)
+    return start(writer, output, every)
 
 
 def start_appending(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

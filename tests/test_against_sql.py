@@ -8,6 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from curbside.cli import jobs
+from curbside.workspace import run_together
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -20,9 +21,10 @@ STATED_JOBS = {name: job for name, job in jobs().items() if _statement(job)}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, name, folder):
-    job, data_dir = STATED_JOBS[name], request.getfixturevalue(folder)
-    expected = run_sql(_statement(job), data_dir)
-    assert expected.num_rows or folder == "empty_dir"
-    assert_same_rows(job(spark, data_dir), expected)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, name):
+    job, folders = STATED_JOBS[name], [sample_dir, odd_dir, empty_dir]
+    results = run_together(spark, lambda folder: job(spark, folder).toArrow(), folders)
+    for folder, result in zip(folders, results):
+        expected = run_sql(_statement(job), folder)
+        assert expected.num_rows or folder == empty_dir
+        assert_same_rows(result, expected)

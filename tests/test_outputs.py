@@ -284,6 +284,15 @@ def test_named_tables_are_cached_queried_and_dropped(spark):
     assert not spark.catalog.tableExists("numbers") and rows_of(answer) == [(7,)]
 
 
+def test_a_question_gives_borrowed_names_back(spark, odd_dir):
+    question = "SELECT count(*) FROM zone_lookup"
+    with NamedTables(spark) as own:
+        own.register("zone_lookup", spark.range(2))
+        for _ in range(2):
+            assert rows_of(explore.adhoc_sql(spark, odd_dir, question)) == [(6,)]
+        assert rows_of(own.query(question)) == [(2,)]
+
+
 @pytest.mark.parametrize("gzip", [False, True])
 def test_csv_gives_back_what_was_written(spark, odd_dir, tmp_path, gzip):
     trips = load_table(spark, odd_dir, "yellow_trips").replace("", None)
