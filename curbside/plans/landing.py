@@ -124,11 +124,13 @@ def stream_ingest_new_files(
 ) -> DataFrame:
     """Add the files that have landed in a folder tree since the last run to the curated table.
 
-    Returns the trips and contributing files per service and year of the whole table.
+    Writes ``trips``, the fate of each file to ``files``, and ``empty_files``, which a stream never
+    sees. Returns the trips and contributing files per service and year of the whole table.
     """
     output = output_folder(spark, output_dir)
     empty = select_trip_files(list_files(spark, landing)).where(F.col("size_bytes") == 0)
-    log_skipped(empty.withColumn("status", F.lit(EMPTY)))
+    empty = empty.select("file_path", "service", F.lit(EMPTY).alias("status"))
+    log_skipped(save_table(empty, f"{output}/empty_files"))
     start_ingesting(watch_folder(spark, landing, files_per_batch), output, every).awaitTermination()
     return (
         read_table(spark, f"{output}/trips", "file_path string, service string, year int")

@@ -29,6 +29,9 @@ _LISTING = pa.schema(
 )
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# One connection per bucket or name node, as setting one up costs more than opening a file.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def packed_files(archive: DataFrame) -> DataFrame:
     """The file set of a table that holds each file's ``file_path`` and ``file_bytes``."""
@@ -85,8 +88,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.match(r"(?s)(?:(\w+):(?=/))?(?://([^/]*))?(.*)", location).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), os.path.abspath(path)
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    filesystem, top = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    filesystem, top = _connections[store]
     return filesystem, (top.rstrip("/") + path).rstrip("/")
 
 

@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from curbside.operators.schema import detect_roles
@@ -169,6 +170,16 @@ def test_zoned_and_nanosecond_times_keep_their_wall_clock(spark, tmp_path):
     assert rows_of(trips) == [(noon, noon)]
 
 
+def test_a_bucket_is_listed_and_read_through_its_own_file_system(spark, tmp_path, monkeypatch):
+    write_tree(tmp_path, {"bucket/in/a b/yellow_tripdata_2021-03.parquet": SOUND})
+    stand_in = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    connections = {"s3://bucket/": (stand_in, "bucket")}
+    monkeypatch.setattr("curbside.sources.files._connections", connections)
+    audit = inspect_files(list_files(spark, "s3a://bucket/in/"), deep=True)
+    expected = [("a b/yellow_tripdata_2021-03.parquet", "valid", 450)]
+    assert rows_of(audit.select("file_path", "status", "row_count")) == expected
+
+
 def test_table_scan_skips_bad_files_wholly(spark, tmp_path, caplog):
     bad = {f"year=2020/{p[4:]}": content for p, content in FILES.items() if p.startswith("bad/")}
     staged = {"_temporary/part.parquet": SOUND, "_SUCCESS": b""}

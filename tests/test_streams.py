@@ -257,6 +257,9 @@ def test_landing_files_are_ingested_exactly_once(spark, tmp_path, caplog):
                 os.utime(Path(folder, name), (1e9, 1e9))
         totals = landing.stream_ingest_new_files(spark, folder, str(output), files_per_batch=4)
     assert_same_rows(totals, brute_force.curated_totals(FILES))
+    reported = [spark.read.parquet(str(output / name)) for name in ("files", "empty_files")]
+    paths = [path for table in reported for (path,) in rows_of(table.select("file_path"))]
+    assert sorted(paths) == sorted(path for path, _, _ in brute_force.trip_files(FILES))
     assert "2021-04.parquet: empty" in caplog.text and "2021-07.parquet: unreadable" in caplog.text
 
 
