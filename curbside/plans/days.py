@@ -15,7 +15,7 @@ from curbside.operators.ordering import top_rows
 from curbside.operators.periods import label_periods, years_of
 from curbside.operators.schema import add_date, add_year
 from curbside.services import YELLOW
-from curbside.sources.csv_tables import write_reports
+from curbside.sources.csv_tables import write_csv, write_reports
 from curbside.sources.tables import load_table, load_trips, load_yellow
 from curbside.sources.views import NamedTables
 from curbside.workspace import materialize, output_folder
@@ -31,10 +31,10 @@ MARKER_YEARS = tuple(years_of(MARKER_PERIODS))
 TRIP_DAYS_QUESTION = """
 SELECT year, period AS pandemic_period, pickup_date, is_holiday, holiday_name,
        count(*) AS trip_count, avg(avg_temp_c) AS avg_temp_c, avg(precip_mm) AS avg_precip_mm
-FROM {table} GROUP BY ALL
+FROM trips GROUP BY ALL
 """
 
-# Each question on the view ``trip_days``, with the order of its answer.
+# Each question with the order of its answer.
 HOLIDAY_QUESTIONS = {
     "holiday_trips": (
         """
@@ -120,24 +120,28 @@ def holiday_sql_report(
     data_dir: str,
     output_dir: str | None = None,
     years: Sequence[int] = MARKER_YEARS,
+    also_ask: Sequence[str] = (),
 ) -> DataFrame:
-    """Offer each year's enriched trips as ``trips_<year>`` and answer holiday questions in SQL.
+    """Offer enriched yellow trips as named tables and answer holiday questions in SQL.
 
-    The trips are read once, into days. Writes each answer as CSV, and returns the trips on
-    holidays and on other days.
+    The tables are ``trips``, ``trips_<year>`` for each year, and ``trip_days``, from which the
+    standing questions are answered after a single pass. Writes each answer as CSV, those to the
+    SQL texts in ``also_ask`` as ``answer_<n>``. Returns the trips on holidays and on other days.
     """
-    trips = add_date(add_year(load_yellow(spark, data_dir)))
+    output = output_folder(spark, output_dir)
+    trips = add_date(add_year(load_yellow(spark, data_dir, years)))
     trips = label_periods(trips, MARKER_PERIODS, other="Other")
     trips = add_holidays(trips, load_table(spark, data_dir, "holiday_dates"))
     trips = add_weather(trips, load_table(spark, data_dir, "daily_weather"))
     with NamedTables(spark) as tables:
-        names = {year: f"trips_{year:d}" for year in years}
-        for year, name in names.items():
-            tables.register(name, trips.where(in_years(F.col("pickup_ts"), [year])))
-        days = " UNION ALL ".join(TRIP_DAYS_QUESTION.format(table=name) for name in names.values())
-        tables.register("trip_days", materialize(tables.query(days)))
+        tables.register("trips", trips)
+        for year in years:
+            tables.register(f"trips_{year:d}", trips.where(in_years(F.col("pickup_ts"), [year])))
+        tables.register("trip_days", materialize(tables.query(TRIP_DAYS_QUESTION)))
         answers = {n: (tables.query(sql), order) for n, (sql, order) in HOLIDAY_QUESTIONS.items()}
-    write_reports(spark, answers, output_folder(spark, output_dir))
+        for number, sql in enumerate(also_ask, start=1):
+            write_csv(tables.query(sql), f"{output}/answer_{number}")
+    write_reports(spark, answers, output)
     return answers["holiday_trips"][0]
 
 

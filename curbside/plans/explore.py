@@ -141,9 +141,16 @@ def adhoc_sql(
     The tables in ``in_memory`` are cached while the question runs, and all are dropped after it.
     For a series of questions, keep a :class:`NamedTables` open instead.
     """
-    names = [*(service.table for service in SERVICES.values()), *DIMENSION_TABLES]
-    loaded = dict(zip(names, run_together(spark, lambda n: load_table(spark, data_dir, n), names)))
-    loaded["trips"] = union_all(canonicalize(loaded[s.table], s) for s in SERVICES.values())
+    services = {service.table: service for service in SERVICES.values()}
+
+    def load(name: str) -> DataFrame:
+        if name in services:
+            return load_raw(spark, data_dir, services[name])
+        return load_table(spark, data_dir, name)
+
+    names = [*services, *DIMENSION_TABLES]
+    loaded = dict(zip(names, run_together(spark, load, names)))
+    loaded["trips"] = union_all(canonicalize(loaded[name], s) for name, s in services.items())
     with NamedTables(spark) as tables:
         for name, table in loaded.items():
             tables.register(name, table, in_memory=name in in_memory)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from curbside.functions.times import in_years
 from curbside.functions.values import sum_or_zero
 from curbside.operators.explore import hourly_fares
-from curbside.operators.periods import Periods, label_periods
+from curbside.operators.periods import Periods, label_periods, years_of
 from curbside.operators.schema import canonicalize, union_all
 from curbside.services import GREEN, YELLOW, services_named
 from curbside.sources import storage
@@ -58,8 +58,9 @@ def export_period_csv(
 ) -> DataFrame:
     """Export yellow trips as one CSV data set per period, and total what the files hold."""
     path = f"{output_folder(spark, output_dir)}/export"
-    raw = load_raw(spark, data_dir, YELLOW).withColumn("year", F.year(YELLOW.pickup_column))
-    trips = label_periods(raw, periods, YELLOW.pickup_column)
+    pickup = YELLOW.pickup_column
+    raw = load_raw(spark, data_dir, YELLOW, years_of(periods))
+    trips = label_periods(raw.withColumn("year", F.year(pickup)), periods, pickup)
     write_csv(trips, path, by=["period"], single_file=single_file)
     return (
         canonicalize(read_csv(spark, path, trips.schema), YELLOW)
@@ -90,7 +91,7 @@ def convert_formats(
     """Write a year of trips in four formats; report size, speed and check figures of each copy."""
     output = output_folder(spark, output_dir)
     (spec,) = services_named([service])
-    raw = load_raw(spark, data_dir, spec)
+    raw = load_raw(spark, data_dir, spec, [year])
     trips = raw.where(in_years(F.col(spec.pickup_column), [year]))
 
     def convert(file_format: str) -> DataFrame:

@@ -76,7 +76,7 @@ def ingest_yellow_lenient(
     years: Sequence[int] = LENIENT_YEARS,
 ) -> DataFrame:
     """Store yellow trips by year without cleaning, with missing numbers set to zero."""
-    trips = load_leniently(load_raw(spark, data_dir, YELLOW), YELLOW, years)
+    trips = load_leniently(load_raw(spark, data_dir, YELLOW, years), YELLOW, years)
     if trips.isEmpty():
         log.warning("%s has no usable yellow trips; nothing is written", data_dir)
     else:

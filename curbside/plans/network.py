@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import graph
 from curbside.operators.ordering import top_rows
-from curbside.operators.periods import PANDEMIC_PERIODS, Periods, label_periods
+from curbside.operators.periods import PANDEMIC_PERIODS, Periods, label_periods, years_of
 from curbside.operators.spatial import measure_zones, zone_labels
 from curbside.sources.parquet_tables import save_table
 from curbside.sources.tables import load_table, load_yellow
@@ -96,6 +96,6 @@ def pagerank_by_period(
     spark: SparkSession, data_dir: str, periods: Periods = PANDEMIC_PERIODS
 ) -> DataFrame:
     """Show how the centrality of zones shifted: each period has a network of its own."""
-    trips = label_periods(load_yellow(spark, data_dir), periods)
+    trips = label_periods(load_yellow(spark, data_dir, years_of(periods)), periods)
     core = graph.network_core(graph.count_routes(trips, F.col("period")), _zones(spark, data_dir))
     return graph.pagerank(core).withColumnRenamed("graph", "period")

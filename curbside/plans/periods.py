@@ -33,7 +33,7 @@ def period_comparison_report(
     period's headline figures.
     """
     years = sorted({*LENIENT_YEARS, *tables.years_of(periods)})
-    raw = load_leniently(load_raw(spark, data_dir, YELLOW), YELLOW, years)
+    raw = load_leniently(load_raw(spark, data_dir, YELLOW, years), YELLOW, years)
     facts = tables.trip_facts(canonicalize(raw, YELLOW), periods)
     by_time, by_route = tables.summarise_facts(facts)
     holidays = load_table(spark, data_dir, "holiday_dates")

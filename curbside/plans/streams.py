@@ -70,7 +70,7 @@ def publish_trip_messages(
     ``sink`` is a folder or ``kafka://host:port``.
     """
     pickup, dropoff = YELLOW.pickup_column, YELLOW.dropoff_column
-    raw = lowercase_columns(load_raw(spark, data_dir, YELLOW)).drop("source_file")
+    raw = lowercase_columns(load_raw(spark, data_dir, YELLOW, [year])).drop("source_file")
     trips = raw.where(in_years(F.col(pickup), [year]))
     encoded = messages.encode_trips(trips, topic, pickup, (year - 1970) * _IDS_PER_YEAR)
     sent = open_log(output_folder(spark, sink)).publish(encoded, topic, f"{YELLOW.name}_{year}")

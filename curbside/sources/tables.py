@@ -1,7 +1,7 @@
 """The named input tables of a data folder, each a file or folder ``<name>.parquet``.
 
 A service without a raw table is read from the curated table ``trips`` that the ingest jobs write,
-so their output folder can be the data folder of any later job.
+so their output folder can be the data folder of any later batch job.
 """
 
 from __future__ import annotations

@@ -129,6 +129,8 @@ def test_later_jobs_read_the_curated_table(spark, odd_dir, tmp_path, capsys):
     kept = ingest.ingest_trips_strict(spark, odd_dir, warehouse)
     assert_same_rows(ingest.unify_trips(spark, warehouse).select(kept.columns), kept)
     assert len(rows_of(demand.demand_split(spark, warehouse).select("service").distinct())) == 4
+    counted = explore.adhoc_sql(spark, warehouse, "SELECT count(*) FROM trips")
+    assert rows_of(counted) == [(kept.count(),)]
 
     days.top_holidays(spark, warehouse).explain("formatted")
     assert re.search(r"PartitionFilters: .*IN \(2018,2020,2022\)", capsys.readouterr().out)
@@ -267,7 +269,10 @@ def test_network_job_writes_its_zones(spark, odd_dir, tmp_path):
 
 
 def test_holiday_report_delivers_its_answers_and_drops_its_tables(spark, odd_dir, tmp_path):
-    days.holiday_sql_report(spark, odd_dir, str(tmp_path))
+    question = "SELECT year, period, is_holiday, count(*) FROM trips_2020 GROUP BY ALL"
+    report = days.holiday_sql_report(spark, odd_dir, str(tmp_path), also_ask=[question])
+    answer = read_csv(spark, str(tmp_path / "answer_1"))
+    assert rows_of(answer) == rows_of(report.where("year = 2020"))
     assert spark.catalog.listTables() == []
     top = read_csv(spark, str(tmp_path / "top_holidays")).withColumnRenamed("trips", "trip_count")
     expected = days.top_holidays(spark, odd_dir)
