@@ -1,7 +1,7 @@
 """Jobs on a landing folder of delivered files.
 
 The folder is a tree of files at any depth, or it holds such a tree packed into the table
-``landing_files``.
+``landing_files``. In a tree, names that start with ``_`` or ``.`` are staging and do not count.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from curbside.operators.quality import clean_trips
 from curbside.operators.schema import CORE_COLUMNS, ROLE_PATTERNS, add_year, role_among
 from curbside.services import ALL_SERVICES
 from curbside.sources import text_files
-from curbside.sources.audit import EMPTY, VALID, inspect_files, log_skipped, parquet_files
-from curbside.sources.files import list_files
+from curbside.sources.audit import VALID, inspect_files, log_skipped, parquet_files
+from curbside.sources.files import visible_files
 from curbside.sources.parquet_tables import (
     BY_SERVICE_AND_YEAR,
     read_table,
@@ -27,7 +27,7 @@ from curbside.sources.parquet_tables import (
 )
 from curbside.sources.tables import delivered_files, holds_archive
 from curbside.sources.trip_files import read_trip_files, select_trip_files, skipped_files, triage
-from curbside.streaming.landing import start_ingesting, watch_folder
+from curbside.streaming.landing import ingest_passed_over, start_ingesting, watch_folder
 from curbside.workspace import output_folder
 
 
@@ -124,14 +124,16 @@ def stream_ingest_new_files(
 ) -> DataFrame:
     """Add the files that have landed in a folder tree since the last run to the curated table.
 
-    Writes ``trips``, the fate of each file to ``files``, and ``empty_files``, which a stream never
-    sees. Returns the trips and contributing files per service and year of the whole table.
+    Writes ``trips``, and the fate of each file to ``files``. Every start also gives unreadable
+    files another chance, in case they were delivered again. Returns the trips and contributing
+    files per service and year of the whole table.
     """
     output = output_folder(spark, output_dir)
-    empty = select_trip_files(list_files(spark, landing)).where(F.col("size_bytes") == 0)
-    empty = empty.select("file_path", "service", F.lit(EMPTY).alias("status"))
-    log_skipped(save_table(empty, f"{output}/empty_files"))
-    start_ingesting(watch_folder(spark, landing, files_per_batch), output, every).awaitTermination()
+    listed, arrivals = visible_files(spark, landing), watch_folder(spark, landing, files_per_batch)
+    start_ingesting(arrivals, output).awaitTermination()
+    ingest_passed_over(listed, output)
+    if every:
+        start_ingesting(arrivals, output, every).awaitTermination()
     return (
         read_table(spark, f"{output}/trips", "file_path string, service string, year int")
         .groupBy(*BY_SERVICE_AND_YEAR)

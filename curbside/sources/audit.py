@@ -95,6 +95,21 @@ def _inspect(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.Recor
 
 
 def _inspect_file(unit: dict, source: pa.NativeFile, deep: bool) -> dict:
+    """Call a file damaged only if its bytes can be fetched and still do not decode.
+
+    Arrow raises the same errors for a failing store as for bad data. If the plain read fails,
+    so does the task, and Spark retries it.
+    """
+    finding = _try_decoding(unit, source, deep)
+    if finding["is_sound"]:
+        return finding
+    source.seek(0)
+    while source.read(SLICE_BYTES):
+        pass
+    return _try_decoding(unit, source, deep)
+
+
+def _try_decoding(unit: dict, source: pa.NativeFile, deep: bool) -> dict:
     finding = {**unit, "is_sound": True}
     try:
         parquet = pq.ParquetFile(source)
@@ -105,10 +120,9 @@ def _inspect_file(unit: dict, source: pa.NativeFile, deep: bool) -> dict:
         )
         for batch in read_slice(parquet, unit) if deep else ():
             batch.validate()
-    except (pa.ArrowException, OSError, ValueError) as error:
-        # Trouble of the machine says nothing about the file: fail the task, and Spark retries it.
-        if isinstance(error, MemoryError) or getattr(error, "errno", None):
-            raise
+    except MemoryError:
+        raise
+    except (pa.ArrowException, OSError, ValueError):
         finding["is_sound"] = False
     return finding
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.sources import storage
+from curbside.workspace import materialize
 
 _LISTING = pa.schema(
     {
@@ -45,6 +46,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's ``binaryFile`` source is no substitute, as it passes over empty files.
     """
+    if "://" not in root:
+        root = storage.qualified(spark, root)
     filesystem, path = resolve(root)
     info = filesystem.get_file_info(path)
     if info.type == fs.FileType.NotFound:
@@ -78,9 +81,12 @@ def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(list(found), _LISTING)
 
 
-def is_hidden(file_path: Column) -> Column:
-    """Whether Spark's readers pass over the file, as they do markers and staging folders."""
-    return file_path.rlike("(^|/)[._]")
+def visible_files(spark: SparkSession, root: str) -> DataFrame:
+    """A tree's files without markers and staging folders, which Spark's readers pass over too.
+
+    They are listed once, so that a file that lands during a job cannot slip past its checks.
+    """
+    return materialize(list_files(spark, root).where(~F.col("file_path").rlike("(^|/)[._]")))
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:

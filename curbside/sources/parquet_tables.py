@@ -15,9 +15,12 @@ ROW_GROUP_ROWS = 2_000_000
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a table. With a declared schema, a table that was never written is simply empty."""
+    """Read a table, with the columns of all its files unless a schema is declared.
+
+    With a declared schema, a table that was never written is simply empty.
+    """
     if schema is None:
-        return spark.read.parquet(storage.literal(path))
+        return spark.read.parquet(storage.literal(path), mergeSchema=True)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(storage.literal(path))

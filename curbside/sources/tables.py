@@ -17,7 +17,7 @@ from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_
 from curbside.sources import storage
 from curbside.sources.audit import VALID, inspect_files, log_skipped
 from curbside.sources.csv_tables import read_csv
-from curbside.sources.files import is_hidden, list_files, packed_files
+from curbside.sources.files import packed_files, visible_files
 from curbside.sources.parquet_tables import read_table
 from curbside.workspace import JOB_ERRORS, Errors, Result, attempt_each, materialize, run_together
 
@@ -91,7 +91,7 @@ def scan_sound_files(spark: SparkSession, path: str, deep: bool = True) -> DataF
 
     ``deep`` finds damage behind a sound footer, at the price of decoding the table once more.
     """
-    files = materialize(list_files(spark, path).where(~is_hidden(F.col("file_path"))))
+    files = visible_files(spark, path)
     findings = materialize(inspect_files(files, deep).select("file_path", "status"))
     is_valid = F.col("status") == VALID
     is_damaged = log_skipped(findings.where(~is_valid))
@@ -101,7 +101,7 @@ def scan_sound_files(spark: SparkSession, path: str, deep: bool = True) -> DataF
         return read_table(spark, path)
     # Only paths are fetched: the list that Spark keeps for any file scan.
     sound = files.join(findings.where(is_valid), "file_path").select("location").collect()
-    reader = spark.read.option("basePath", path)
+    reader = spark.read.options(basePath=path, mergeSchema=True)
     return reader.parquet(*(storage.literal(row.location) for row in sound))
 
 
@@ -114,8 +114,7 @@ def delivered_files(spark: SparkSession, landing: str) -> DataFrame:
     """The file set of a landing folder: its tree, or the table ``landing_files`` packed in it."""
     if holds_archive(spark, landing):
         return packed_files(load_table(spark, landing, LANDING_ARCHIVE))
-    # Listed once, so that a file that lands during the job cannot slip past the checks.
-    return materialize(list_files(spark, landing))
+    return visible_files(spark, landing)
 
 
 def for_each_service(

@@ -20,6 +20,7 @@ from curbside.sources import storage
 from curbside.sources.files import each_file, path_within, spread
 
 TRIP_EXPORT_NAME = r"(?s)\Ataxi_.*\.csv(\.gz)?\z"
+TRIP_EXPORT_HEADER = "tpep_pickup_datetime,fare_amount"
 TRIP_EXPORT_SCHEMA = "tpep_pickup_datetime string, fare_amount string"
 POI_LIST_NAME = r"(?s)\Apoi_(.+)\.csv\z"
 
@@ -69,14 +70,18 @@ def _named(files: DataFrame, pattern: str) -> DataFrame:
 def read_stored_exports(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the ``taxi_*.csv[.gz]`` files of a folder tree; large plain files are split."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="taxi_*.csv{,.gz}")
-    fields = reader.csv(storage.literal(root), TRIP_EXPORT_SCHEMA, header=True, escape='"')
+    reader = reader.options(header=True, enforceSchema=False, escape='"')
+    fields = reader.csv(storage.literal(root), TRIP_EXPORT_SCHEMA)
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return _typed_export(fields.withColumn("file_path", path_within(spark, root, location)))
 
 
 def read_packed_exports(files: DataFrame) -> DataFrame:
     """Typed rows of the ``taxi_*.csv[.gz]`` files of a packed file set."""
-    fields = F.from_csv("line", TRIP_EXPORT_SCHEMA, {"escape": '"'})
+    is_expected = F.lower(F.translate("header", '" ', "")) == TRIP_EXPORT_HEADER
+    complaint = F.raise_error(F.concat("file_path", F.lit(" has an unexpected header")))
+    line = F.when(is_expected, F.col("line")).otherwise(complaint)
+    fields = F.from_csv(line, TRIP_EXPORT_SCHEMA, {"escape": '"'})
     lines = text_lines(_named(files, TRIP_EXPORT_NAME)).withColumn("fields", fields)
     return _typed_export(lines.select("file_path", "fields.*"))
 

@@ -211,7 +211,7 @@ def _vector_rows(messages: DataFrame) -> DataFrame:
         "zone_key",
         F.lit(True).alias("is_vector"),
         "message_id",
-        to_micros(F.col("arrived_at")).alias("time"),
+        F.zeroifnull(to_micros(F.col("arrived_at"))).alias("time"),
         *VECTOR_COLUMNS,
     )
 

@@ -11,9 +11,17 @@ from curbside.operators.schema import add_year
 from curbside.sources import storage
 from curbside.sources.audit import log_skipped
 from curbside.sources.files import path_within
-from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR
-from curbside.sources.trip_files import read_trip_files, select_trip_files, skipped_files, triage
+from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, read_table
+from curbside.sources.trip_files import (
+    INGESTED,
+    UNREADABLE,
+    read_trip_files,
+    select_trip_files,
+    skipped_files,
+    triage,
+)
 from curbside.streaming.runtime import ANY_FILE_AGE, batch_writer, start_batches
+from curbside.workspace import materialize
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,7 +30,7 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = N
     """The Parquet files that appear in a folder tree, oldest first, as a streaming file set.
 
     Spark tracks which files it has handed out; their content is not read here. A file must get
-    its final name only once it is complete. Empty files never show up.
+    its final name only once it is complete. See :func:`ingest_passed_over` for what never shows up.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -37,12 +45,36 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = N
 
 def start_ingesting(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Add the clean trips of each new file to the table ``trips``, and its fate to ``files``."""
+    if storage.find(files.sparkSession, f"{output}/trips", "service=*/year=*/part-*", limit=1):
+        raise ValueError(f"{output}/trips was written by a batch job; choose another output folder")
 
-    def ingest(arrivals: DataFrame, batch_id: int) -> None:
-        report = triage(arrivals, strict=True)
-        log_skipped(skipped_files(report))
-        trips = add_year(clean_trips(read_trip_files(arrivals, report)))
-        batch_writer(trips, batch_id, BY_SERVICE_AND_YEAR).parquet(f"{output}/trips")
-        batch_writer(report, batch_id).parquet(f"{output}/files")
+    def step(arrivals: DataFrame, batch_id: int) -> None:
+        _ingest(arrivals, triage(arrivals, strict=True), batch_id, output)
+
+    return start_batches(select_trip_files(files), step, output, every)
+
+
+def ingest_passed_over(listed: DataFrame, output: str) -> None:
+    """Deal with the files that a stream passes over: empty ones, and bad ones delivered again.
 
-    return start_batches(select_trip_files(files), ingest, output, every)
+    ``listed`` must date from before the stream last caught up, so that the stream will not take
+    any of them later. These extra batches count down from -1.
+    """
+    schema = "file_path string, status string, batch_id int"
+    known = read_table(listed.sparkSession, f"{output}/files", schema)
+    settled = known.where(F.col("status") != UNREADABLE)
+    unsettled = select_trip_files(listed).join(settled, "file_path", "left_anti")
+    report = triage(unsettled, strict=True).join(known, ["file_path", "status"], "left_anti")
+    news = materialize(report)
+    if not news.isEmpty():
+        batch_id = known.agg(F.least(F.min("batch_id"), F.lit(0))).first()[0] - 1
+        _ingest(unsettled.join(news, "file_path", "left_semi"), news, batch_id, output)
+
+
+def _ingest(files: DataFrame, report: DataFrame, batch_id: int, output: str) -> None:
+    """The report is written last, so a batch that stops before it is simply done again."""
+    log_skipped(skipped_files(report))
+    if not report.where(F.col("status") == INGESTED).isEmpty():
+        trips = add_year(clean_trips(read_trip_files(files, report)))
+        batch_writer(trips, batch_id, BY_SERVICE_AND_YEAR).parquet(f"{output}/trips")
+    batch_writer(report, batch_id).parquet(f"{output}/files")

@@ -87,7 +87,8 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
     Kafka has no order across partitions, so ``message_id`` is packed from the millisecond, topic,
     partition and offset. It is unique for up to 4 topics of 256 partitions that each take fewer
-    than 2,048 messages in a millisecond.
+    than 2,048 messages in a millisecond. Within a millisecond its order is repeatable, but may
+    differ from that of the offsets.
     """
     topic_no = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     message_id = F.unix_millis("timestamp")

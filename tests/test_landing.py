@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from curbside.operators.schema import detect_roles
 from curbside.plans import landing, quality, zones
-from curbside.sources.audit import inspect_files
+from curbside.sources.audit import _inspect_file, inspect_files
 from curbside.sources.files import list_files
-from curbside.sources.tables import scan_sound_files
+from curbside.sources.tables import load_yellow, scan_sound_files
 from curbside.sources.trip_files import read_trip_files, select_trip_files, triage
 from tests import brute_force, odd_data
 from tests.comparison import assert_same_rows, rows_of
@@ -180,6 +181,45 @@ def test_a_bucket_is_listed_and_read_through_its_own_file_system(spark, tmp_path
     assert rows_of(audit.select("file_path", "status", "row_count")) == expected
 
 
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_an_export_with_other_columns_is_refused(spark, tmp_path, is_packed):
+    files = {"taxi_1.csv": b"tpep_pickup_datetime,trip_distance,fare_amount\n,2.5,11\n"}
+    if is_packed:
+        odd_data.write_tables(tmp_path, _packed(files))
+    else:
+        write_tree(tmp_path, files)
+    with pytest.raises(Exception, match="taxi_1.csv"):
+        landing.read_trip_csv(spark, str(tmp_path)).collect()
+
+
+class FailingStore(io.BytesIO):
+    """A sound file whose first reads fail with a made-up error."""
+
+    def __init__(self, failures: int) -> None:
+        super().__init__(SOUND)
+        self.failures = failures
+
+    def read(self, size: int = -1) -> bytes:
+        self.failures -= 1
+        if self.failures >= 0:
+            raise OSError("service unavailable")
+        return super().read(size)
+
+
+def test_a_failing_store_does_not_make_a_file_corrupt():
+    unit = {"file_path": "a.parquet", "slice": 0, "slices": 1}
+    assert _inspect_file(unit, FailingStore(1), deep=True)["is_sound"]
+    with pytest.raises(OSError, match="unavailable"):
+        _inspect_file(unit, FailingStore(99), deep=True)
+
+
+def test_a_column_that_only_later_files_have_is_read(spark, tmp_path):
+    months = {"1": parquet(fare_amount=[1.0]), "2": parquet(fare_amount=[2.0], Airport_fee=[1.25])}
+    folder = write_tree(tmp_path, {f"yellow_trips.parquet/{m}.parquet": months[m] for m in months})
+    fees = load_yellow(spark, folder).select("fare_amount", "airport_fee")
+    assert_same_rows(fees, [(1.0, None), (2.0, 1.25)])
+
+
 def test_table_scan_skips_bad_files_wholly(spark, tmp_path, caplog):
     bad = {f"year=2020/{p[4:]}": content for p, content in FILES.items() if p.startswith("bad/")}
     staged = {"_temporary/part.parquet": SOUND, "_SUCCESS": b""}

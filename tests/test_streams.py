@@ -21,7 +21,7 @@ from curbside.streaming.runtime import CarriedState
 from curbside.streaming.topics import FolderLog, KafkaLog, from_kafka_records, open_log
 from tests import brute_force, odd_data
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.odd_files import FILES, write_tree
+from tests.odd_files import FILES, SOUND, write_tree
 
 START = odd_data.FEED_START
 
@@ -147,6 +147,14 @@ def test_a_trip_joins_the_oldest_idle_cluster_before_the_purge(spark, tmp_path):
     assert_same_rows(alive.select("opened_by", "member_count", "trip_distance"), expected)
 
 
+def test_a_message_without_arrival_time_does_not_move_the_clock(spark, tmp_path):
+    feed = meter_feed([(0, 1), (0, 9), (0, 9)])["meter_messages"]
+    feed = feed.drop_columns("arrived_at").append_column("arrived_at", [[None, START, None]])
+    data_dir = odd_data.write_tables(tmp_path, {"meter_messages": feed})
+    weights = streams.stream_decay_clusters(spark, data_dir).select("message_id", "cluster_weight")
+    assert rows_of(weights) == [(0, 1.0), (1, 1.0), (2, 2.0)]
+
+
 def test_a_core_fades_into_an_outlier(spark, tmp_path):
     feed = meter_feed([(0, 1)] * 4 + [(0, 1.5), (1000, 9), (1000, 1)])
     counts = streams.stream_decay_clusters(spark, odd_data.write_tables(tmp_path, feed))
@@ -257,10 +265,28 @@ def test_landing_files_are_ingested_exactly_once(spark, tmp_path, caplog):
                 os.utime(Path(folder, name), (1e9, 1e9))
         totals = landing.stream_ingest_new_files(spark, folder, str(output), files_per_batch=4)
     assert_same_rows(totals, brute_force.curated_totals(FILES))
-    reported = [spark.read.parquet(str(output / name)) for name in ("files", "empty_files")]
-    paths = [path for table in reported for (path,) in rows_of(table.select("file_path"))]
-    assert sorted(paths) == sorted(path for path, _, _ in brute_force.trip_files(FILES))
-    assert "2021-04.parquet: empty" in caplog.text and "2021-07.parquet: unreadable" in caplog.text
+    reported = spark.read.parquet(str(output / "files")).select("file_path", "status")
+    assert_same_rows(reported, [(row[0], row[2]) for row in brute_force.ingest(FILES)])
+    assert "04.parquet: unreadable" in caplog.text and "07.parquet: unreadable" in caplog.text
+
+
+def test_bad_files_that_are_delivered_again_are_ingested_once(spark, tmp_path):
+    bad = {path: content for path, content in FILES.items() if path.startswith("bad/")}
+    folder, output = write_tree(tmp_path / "in", bad), str(tmp_path / "out")
+    assert landing.stream_ingest_new_files(spark, folder, output).count() == 0
+    write_tree(tmp_path / "in", dict.fromkeys(bad, SOUND))
+    for _ in range(2):
+        totals = landing.stream_ingest_new_files(spark, folder, output)
+        assert rows_of(totals) == [("yellow", 2021, 4 * 450, 4)]
+
+
+def test_a_stream_refuses_the_table_of_a_batch_ingest(spark, tmp_path):
+    name, output = "yellow_tripdata_2021-03.parquet", str(tmp_path / "out")
+    folder = write_tree(tmp_path / "in", {name: SOUND, f"_temporary/{name}": SOUND})
+    landing.ingest_landing_files(spark, folder, output)
+    with pytest.raises(ValueError, match="batch job"):
+        landing.stream_ingest_new_files(spark, folder, output)
+    assert spark.read.parquet(f"{output}/trips").count() == 450
 
 
 def test_state_keeps_what_a_repeated_batch_needs(spark, tmp_path):
