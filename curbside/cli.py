@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -61,8 +62,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _periods(text: str) -> dict[str, tuple[int, int]]:
-    ranges = (entry.rpartition("=") for entry in text.split(","))
-    return {name: (int(years[:4]), int(years[-4:])) for name, _, years in ranges}
+    parsed = {}
+    for entry in text.split(","):
+        match = re.fullmatch(r"(.+)=(\d{4})(?:-(\d{4}))?", entry)
+        if not match or match[1] in parsed or match[2] > (match[3] or match[2]):
+            raise argparse.ArgumentTypeError(f"{entry!r} is not a new NAME=FIRST-LAST")
+        parsed[match[1]] = (int(match[2]), int(match[3] or match[2]))
+    return parsed
 
 
 def _option_style(hint: object) -> dict | None:

@@ -11,14 +11,7 @@ from curbside.functions.file_names import year_in_name
 from curbside.functions.times import in_years
 from curbside.functions.values import any_of
 from curbside.operators.ordering import top_rows
-from curbside.operators.schema import (
-    PLAIN_PICKUP,
-    TRIP_COLUMNS,
-    add_year,
-    compute_once,
-    conform,
-    lowercase_columns,
-)
+from curbside.operators.schema import TRIP_COLUMNS, add_year, compute_once, conform, type_times
 from curbside.services import LAST_YEAR, SERVICES, Service
 
 # The longest and the fullest trip that is still believed.
@@ -112,12 +105,8 @@ def load_leniently(raw: DataFrame, service: Service, years: Sequence[int]) -> Da
 
     Columns keep their raw names, in lower case, and ``year`` is added.
     """
-    trips = lowercase_columns(raw)
-    if service.pickup_column not in trips.columns:
-        trips = trips.withColumnRenamed(PLAIN_PICKUP, service.pickup_column)
-    times = dict.fromkeys([service.pickup_column, service.dropoff_column], "timestamp_ntz")
-    types = {name: TRIP_COLUMNS.get(name, data_type) for name, data_type in trips.dtypes}
-    trips = conform(trips, types | times)
+    trips = type_times(raw, service)
+    trips = conform(trips, {name: TRIP_COLUMNS.get(name, found) for name, found in trips.dtypes})
     prefixes = [f"{service.name}_tripdata_{year}" for year in years]
     return (
         trips.where(any_of(F.col("source_file").startswith(prefix) for prefix in prefixes))

@@ -146,6 +146,16 @@ def canonicalize(
     return conform(trips, TRIP_COLUMNS, fill).withColumns(marks)
 
 
+def type_times(raw: DataFrame, service: Service) -> DataFrame:
+    """Raw rows with lower-case names, and with the service's own two time columns as times."""
+    trips = lowercase_columns(raw)
+    sources = match_columns(trips.columns, service)
+    times = {"pickup_ts": service.pickup_column, "dropoff_ts": service.dropoff_column}
+    trips = trips.withColumnsRenamed({sources[t]: own for t, own in times.items() if t in sources})
+    typed = conform(trips, dict.fromkeys(times.values(), "timestamp_ntz"))
+    return typed.select(*map(column_named, dict.fromkeys([*trips.columns, *times.values()])))
+
+
 def as_recorded(trips: DataFrame, service: Service) -> DataFrame:
     """A service's trips under their raw names again, without the measures it does not record."""
     return trips.drop(*service.unrecorded).withColumnsRenamed(_raw_names(service))

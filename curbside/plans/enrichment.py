@@ -12,14 +12,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import in_years
 from curbside.functions.values import any_of
 from curbside.operators import enrich
 from curbside.operators.quality import clean_trips
 from curbside.operators.schema import add_date, add_year, canonicalize, union_all
 from curbside.plans.ingest import trips_to_curate
 from curbside.plans.zones import zone_poi_lookup
-from curbside.services import ALL_SERVICES, Service, services_named
+from curbside.services import ALL_SERVICES, SERVICES, Service, services_named
 from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, replace_partitions
 from curbside.sources.tables import (
     for_each_service,
@@ -29,7 +28,7 @@ from curbside.sources.tables import (
     load_yellow,
     scan_sound_files,
 )
-from curbside.workspace import output_folder
+from curbside.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -90,22 +89,21 @@ def enrich_services_holiday_weather(
 
     Replaces the given services and years of ``trips``; by default all years of each service.
     """
-    specs = services_named(services)
-    for spec in specs:
+    for spec in services_named(services):
         if outside := sorted(set(years or ()) - set(spec.years)):
             raise ValueError(f"{spec.name} has {spec.years[0]} to {spec.years[-1]}, not {outside}")
-    loaded = _sound_trips(spark, data_dir, services, deep_check)
-    is_wanted = any_of(
-        (F.col("service") == spec.name) & in_years(F.col("pickup_ts"), years or spec.years)
-        for spec in specs
-    )
-    trips = union_all(loaded.values()).where(is_wanted)
-    scope = {"service": loaded, **({"year": years} if years else {})}
     table = f"{output_folder(spark, output_dir)}/trips"
-    enriched = _add_calendar(trips, data_dir, fill=enrich.WEATHER_FILL)
-    return replace_partitions(enriched, table, BY_SERVICE_AND_YEAR, **scope).select(
-        "service", "year", *_TIMES, *_CALENDAR, *enrich.WEATHER_COLUMNS
-    )
+    loaded = _sound_trips(spark, data_dir, services, deep_check)
+    enriched = _add_calendar(union_all(loaded.values()), data_dir, fill=enrich.WEATHER_FILL)
+
+    def write(service: str) -> DataFrame:
+        rows = enriched.where(F.col("service") == service).drop("service")
+        own_years = years or SERVICES[service].years
+        stored = replace_partitions(rows, f"{table}/service={service}", ["year"], year=own_years)
+        return stored.withColumn("service", F.lit(service))
+
+    written = union_all(run_together(spark, write, loaded))
+    return written.select("service", "year", *_TIMES, *_CALENDAR, *enrich.WEATHER_COLUMNS)
 
 
 def enrich_poi_flags(

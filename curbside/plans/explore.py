@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from curbside.services import ALL_SERVICES, SERVICES, Service
 from curbside.sources.csv_tables import write_reports
 from curbside.sources.tables import for_each_service, load_raw, load_table, load_trips
 from curbside.sources.views import NamedTables
-from curbside.workspace import materialize, output_folder, run_together
+from curbside.workspace import attempt_each, materialize, output_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -138,8 +139,8 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer any SQL text over the raw trip tables, their union ``trips`` and the dimensions.
 
-    The tables in ``in_memory`` are cached while the question runs, and all are dropped after it.
-    For a series of questions, keep a :class:`NamedTables` open instead.
+    Absent tables are reported and not offered. Those in ``in_memory`` are cached while the question
+    runs, and all are dropped after it. For a series of questions, keep a :class:`NamedTables` open.
     """
     services = {service.table: service for service in SERVICES.values()}
 
@@ -148,9 +149,9 @@ def adhoc_sql(
             return load_raw(spark, data_dir, services[name])
         return load_table(spark, data_dir, name)
 
-    names = [*services, *DIMENSION_TABLES]
-    loaded = dict(zip(names, run_together(spark, load, names)))
-    loaded["trips"] = union_all(canonicalize(loaded[name], s) for name, s in services.items())
+    loaded = attempt_each(spark, load, [*services, *DIMENSION_TABLES], (AnalysisException,))
+    if services.keys() <= loaded.keys():
+        loaded["trips"] = union_all(canonicalize(loaded[name], s) for name, s in services.items())
     with NamedTables(spark) as tables:
         for name, table in loaded.items():
             tables.register(name, table, in_memory=name in in_memory)

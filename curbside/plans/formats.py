@@ -15,7 +15,7 @@ from curbside.functions.times import in_years
 from curbside.functions.values import sum_or_zero
 from curbside.operators.explore import hourly_fares
 from curbside.operators.periods import Periods, label_periods, years_of
-from curbside.operators.schema import canonicalize, union_all
+from curbside.operators.schema import canonicalize, type_times, union_all
 from curbside.services import GREEN, YELLOW, services_named
 from curbside.sources import storage
 from curbside.sources.csv_tables import read_csv, write_csv
@@ -59,7 +59,7 @@ def export_period_csv(
     """Export yellow trips as one CSV data set per period, and total what the files hold."""
     path = f"{output_folder(spark, output_dir)}/export"
     pickup = YELLOW.pickup_column
-    raw = load_raw(spark, data_dir, YELLOW, years_of(periods))
+    raw = type_times(load_raw(spark, data_dir, YELLOW, years_of(periods)), YELLOW)
     trips = label_periods(raw.withColumn("year", F.year(pickup)), periods, pickup)
     write_csv(trips, path, by=["period"], single_file=single_file)
     return (
@@ -91,7 +91,7 @@ def convert_formats(
     """Write a year of trips in four formats; report size, speed and check figures of each copy."""
     output = output_folder(spark, output_dir)
     (spec,) = services_named([service])
-    raw = load_raw(spark, data_dir, spec, [year])
+    raw = type_times(load_raw(spark, data_dir, spec, [year]), spec)
     trips = raw.where(in_years(F.col(spec.pickup_column), [year]))
 
     def convert(file_format: str) -> DataFrame:

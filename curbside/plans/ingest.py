@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.file_names import names_a_loaded_year
 from curbside.operators.quality import clean_trips, load_leniently
-from curbside.operators.schema import CORE_COLUMNS, add_time_parts, add_year, conform
+from curbside.operators.schema import CORE_COLUMNS, add_time_parts, add_year, conform, type_times
 from curbside.services import ALL_SERVICES, YELLOW
 from curbside.sources.csv_tables import write_report
 from curbside.sources.parquet_tables import (
@@ -20,7 +20,7 @@ from curbside.sources.parquet_tables import (
     replace_partitions,
 )
 from curbside.sources.tables import load_raw, load_trips
-from curbside.workspace import output_folder
+from curbside.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +54,13 @@ def ingest_trips_strict(
     """
     output = output_folder(spark, output_dir)
     raw = trips_to_curate(load_trips(spark, data_dir, services))
+    file = ["service", "source_file"]
+    # Counted before the write, which may replace the very table that is being read.
+    read = materialize(raw.groupBy(*file).agg(F.count("*").alias("rows_read")))
     kept = add_year(clean_trips(raw, inclusive_years))
     curated = replace_partitions(kept, f"{output}/trips", BY_SERVICE_AND_YEAR, service=services)
-
-    file = ["service", "source_file"]
     report = (
-        raw.groupBy(*file)
-        .agg(F.count("*").alias("rows_read"))
-        .join(curated.groupBy(*file).agg(F.count("*").alias("rows_kept")), file, "left")
+        read.join(curated.groupBy(*file).agg(F.count("*").alias("rows_kept")), file, "left")
         .na.fill(0)
         .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
     )
@@ -95,7 +94,7 @@ def scan_year_partitions(
     """Store yellow trips by pickup year, then read back only some years and columns."""
     table = f"{output_folder(spark, output_dir)}/yellow_by_year"
     pickup = F.col(YELLOW.pickup_column)
-    raw = load_raw(spark, data_dir, YELLOW)
+    raw = type_times(load_raw(spark, data_dir, YELLOW), YELLOW)
     trips = raw.where(pickup.isNotNull()).withColumn("year", F.year(pickup))
     replace_partitions(trips, table, ["year"])
     chosen = read_years(spark, table, years, columns, trips.schema)

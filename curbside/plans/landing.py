@@ -26,7 +26,13 @@ from curbside.sources.parquet_tables import (
     save_table,
 )
 from curbside.sources.tables import delivered_files, holds_archive
-from curbside.sources.trip_files import read_trip_files, select_trip_files, skipped_files, triage
+from curbside.sources.trip_files import (
+    INGESTED,
+    read_trip_files,
+    select_trip_files,
+    skipped_files,
+    triage,
+)
 from curbside.streaming.landing import ingest_passed_over, start_ingesting, watch_folder
 from curbside.workspace import output_folder
 
@@ -100,8 +106,9 @@ def ingest_landing_files(
 ) -> DataFrame:
     """Turn drifting and damaged monthly files into the curated table; tell what became of each.
 
-    Writes ``trips`` by service and year, and the returned report as ``files``. Without ``strict``
-    every readable trip of any year is kept as it is, for example to profile its quality.
+    Writes ``trips``, in which every service that has a usable file is replaced as a whole, and the
+    returned report as ``files``. Without ``strict`` every readable trip of any year is kept as it
+    is, for example to profile its quality.
     """
     output = output_folder(spark, output_dir)
     files = _trip_files(spark, landing, services)
@@ -110,7 +117,8 @@ def ingest_landing_files(
     trips = add_year(read_trip_files(files, report))
     if strict:
         trips = clean_trips(trips)
-    curated = replace_partitions(trips, f"{output}/trips", BY_SERVICE_AND_YEAR, service=services)
+    arrived = report.where(F.col("status") == INGESTED).agg(F.collect_set("service")).first()[0]
+    curated = replace_partitions(trips, f"{output}/trips", BY_SERVICE_AND_YEAR, service=arrived)
     kept = curated.groupBy("file_path").agg(F.count("*").alias("rows_kept"))
     return save_table(report.join(kept, "file_path", "left").na.fill(0), f"{output}/files")
 

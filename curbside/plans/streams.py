@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbside.functions.times import in_years
 from curbside.operators.leaderboards import BLOCK_TRIPS
 from curbside.operators.market import MARKET_SERVICES
-from curbside.operators.schema import canonicalize, lowercase_columns, union_all
+from curbside.operators.schema import canonicalize, type_times, union_all
 from curbside.services import YELLOW, services_named
 from curbside.sources.parquet_tables import read_table
 from curbside.sources.tables import load_raw, load_table, table_path
@@ -70,7 +70,7 @@ def publish_trip_messages(
     ``sink`` is a folder or ``kafka://host:port``.
     """
     pickup, dropoff = YELLOW.pickup_column, YELLOW.dropoff_column
-    raw = lowercase_columns(load_raw(spark, data_dir, YELLOW, [year])).drop("source_file")
+    raw = type_times(load_raw(spark, data_dir, YELLOW, [year]), YELLOW).drop("source_file")
     trips = raw.where(in_years(F.col(pickup), [year]))
     encoded = messages.encode_trips(trips, topic, pickup, (year - 1970) * _IDS_PER_YEAR)
     sent = open_log(output_folder(spark, sink)).publish(encoded, topic, f"{YELLOW.name}_{year}")

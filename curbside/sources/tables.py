@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
-from curbside.operators.schema import as_recorded, canonicalize, lowercase_columns, union_all
+from curbside.operators.schema import (
+    TRIP_COLUMNS,
+    as_recorded,
+    canonicalize,
+    ddl,
+    lowercase_columns,
+    union_all,
+)
 from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
 from curbside.sources.audit import VALID, inspect_files, log_skipped
@@ -54,10 +61,14 @@ def load_raw(
 ) -> DataFrame:
     """A service's trips under their raw names; of a curated table only ``years`` are opened."""
     raw = table_path(data_dir, service.table)
-    curated = f"{data_dir.rstrip('/')}/{CURATED_TRIPS}/service={service.name}"
+    curated = f"{data_dir.rstrip('/')}/{CURATED_TRIPS}"
     if storage.exists(spark, raw) or not storage.exists(spark, curated):
         return read(spark, raw)
-    trips = read(spark, curated)
+    own = f"{curated}/service={service.name}"
+    if storage.find(spark, own, "year=*", limit=1):
+        trips = read(spark, own)
+    else:
+        trips = read_table(spark, own, f"year int, {ddl(TRIP_COLUMNS)}")
     if years is not None:
         trips = trips.where(F.col("year").isin(list(years)))
     return as_recorded(trips.drop("year"), service)

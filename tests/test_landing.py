@@ -106,6 +106,14 @@ def test_ingest_twice(spark, delivery, tmp_path):
     assert_same_rows(stored, [row[:3] for row in brute_force.curated_totals(files)])
 
 
+def test_a_service_without_usable_files_keeps_its_trips(spark, tmp_path):
+    name, output = "yellow_tripdata_2021-03.parquet", str(tmp_path / "out")
+    landing.ingest_landing_files(spark, write_tree(tmp_path / "a", {name: SOUND}), output)
+    report = landing.ingest_landing_files(spark, write_tree(tmp_path / "b", {name: b""}), output)
+    assert rows_of(report) == [(name, "yellow", "unreadable", 0, 0)]
+    assert spark.read.parquet(f"{output}/trips").count() == 450
+
+
 def test_delivered_files_can_be_profiled_uncleaned(spark, tmp_path):
     warehouse = str(tmp_path / "out")
     landing.ingest_landing_files(spark, write_tree(tmp_path / "in", FILES), warehouse, strict=False)

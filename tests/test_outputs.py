@@ -140,6 +140,27 @@ def test_later_jobs_read_the_curated_table(spark, odd_dir, tmp_path, capsys):
         assert_same_rows(enrichment.curate_and_enrich(spark, warehouse, warehouse), expected)
 
 
+def test_jobs_in_place_on_a_table_of_one_service(spark, odd_dir, tmp_path):
+    lookups = {name: odd_data.tables()[name] for name in ("daily_weather", "holiday_dates")}
+    folder, count = odd_data.write_tables(tmp_path, lookups), "SELECT count(*) FROM trips"
+    ingest.store_raw_trips(spark, odd_dir, folder, ["green"])
+    stored = rows_of(explore.adhoc_sql(spark, folder, count))
+    enriched = enrichment.enrich_services_holiday_weather(spark, folder, folder).count()
+    assert rows_of(explore.adhoc_sql(spark, folder, count)) == stored > [(enriched,)]
+
+    kept = ingest.ingest_trips_strict(spark, folder, folder).count()
+    assert sum(int(row["rows_kept"]) for row in report_rows(tmp_path / "cleaning_report")) == kept
+    assert rows_of(market.monthly_market_share(spark, folder).agg(F.sum("total"))) == [(kept,)]
+
+
+@pytest.mark.parametrize("job", [formats.export_period_csv, ingest.scan_year_partitions])
+def test_raw_jobs_take_old_names_and_text_times(spark, odd_dir, tmp_path, job):
+    yellow = odd_data.tables()["yellow_trips"]
+    texts = yellow["tpep_pickup_datetime"].cast("string").fill_null("junk")
+    old = yellow.drop_columns("tpep_pickup_datetime").append_column("Pickup_DateTime", texts)
+    assert_same_rows(job(spark, changed_tables(tmp_path, yellow_trips=old)), job(spark, odd_dir))
+
+
 def test_lookups_may_be_csv_files(spark, odd_dir, tmp_path):
     tables = dict(odd_data.tables())
     for name in ("daily_weather", "holiday_dates"):

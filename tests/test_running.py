@@ -26,6 +26,12 @@ def test_lists_and_switches_are_parsed():
     assert (options.data_dir, options.years, options.deep_check) == ("in", [2020, 2021], False)
 
 
+@pytest.mark.parametrize("periods", ["2016-2019", "a=2021-2019", "a=2016-20199", "a=2016,a=2017"])
+def test_malformed_periods_are_refused(periods):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["export_period_csv", "in", "--periods", periods])
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*"))
