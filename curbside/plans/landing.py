@@ -42,15 +42,6 @@ def _files_with_footer(spark: SparkSession, landing: str) -> DataFrame:
     return findings.where(F.col("status") == VALID)
 
 
-def _trip_files(
-    spark: SparkSession, landing: str, services: Sequence[str], years: Sequence[int] | None = None
-) -> DataFrame:
-    files = parquet_files(delivered_files(spark, landing))
-    if files.isEmpty():
-        raise FileNotFoundError(f"no Parquet file in {landing}")
-    return select_trip_files(files, services, years)
-
-
 def audit_files(spark: SparkSession, landing: str, deep: bool = True) -> DataFrame:
     """Class every Parquet file as valid, empty or corrupt, by its footer and by reading it all."""
     return inspect_files(parquet_files(delivered_files(spark, landing)), deep).select(
@@ -89,7 +80,10 @@ def scan_drifting_files(
 
     Skipped files are logged and, given ``output_dir``, all listed in ``skipped_files``.
     """
-    files = _trip_files(spark, landing, services, years)
+    delivered = delivered_files(spark, landing)
+    if parquet_files(delivered).isEmpty():
+        raise FileNotFoundError(f"no Parquet file in {landing}")
+    files = select_trip_files(delivered, services, years)
     report = triage(files, strict=False)
     log_skipped(skipped_files(report))
     if output_dir:
@@ -111,7 +105,7 @@ def ingest_landing_files(
     is, for example to profile its quality.
     """
     output = output_folder(spark, output_dir)
-    files = _trip_files(spark, landing, services)
+    files = select_trip_files(delivered_files(spark, landing), services)
     report = triage(files, strict)
     log_skipped(skipped_files(report))
     trips = add_year(read_trip_files(files, report))

@@ -150,9 +150,11 @@ def test_skipped_files_are_all_listed_however_many(spark, tmp_path, caplog):
     assert "25 files in all" in caplog.text
 
 
-def test_folder_without_parquet_files_fails(spark, tmp_path):
+def test_folder_without_parquet_files_fails_a_scan_but_not_an_ingest(spark, tmp_path):
+    folder = write_tree(tmp_path, {"a/notes.txt": b"none"})
     with pytest.raises(FileNotFoundError, match="no Parquet file"):
-        landing.scan_drifting_files(spark, write_tree(tmp_path, {"a/notes.txt": b"none"}))
+        landing.scan_drifting_files(spark, folder)
+    assert landing.ingest_landing_files(spark, folder).count() == 0
 
 
 def test_large_file_is_shared_by_tasks_but_judged_as_a_whole(spark, tmp_path):
