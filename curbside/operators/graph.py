@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbside.functions.values import sum_or_zero
+from curbside.operators.components import component_roots
 from curbside.operators.joins import broadcast_if_small
 from curbside.workspace import materialize, store
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction is ignored. Of equally large components the one with the smallest id is the largest.
     """
-    members = _contract(edges)
+    members = component_roots(edges, ["graph"]).withColumnRenamed("vertex", "locationid")
     components = members.groupBy("graph", "root").agg(
         F.min("locationid").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -64,53 +65,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Give each vertex a ``root`` that it shares with exactly its component.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into whichever
-    of itself and its neighbours has the smallest hash. That shrinks the graph by a constant
-    factor, so even a long chain takes logarithmically many passes.
-    """
-    links, merges = edges.select("graph", "src", "dst"), []
-    while not merges or not links.isEmpty():
-        roots = store(_luckiest_neighbours(links, seed=len(merges)))
-        merges.append(roots)
-        links = materialize(_links_between_roots(links, roots))
-    members = merges[0]
-    for roots in merges[1:]:
-        later = roots.toDF("graph", "root", "later_root")
-        members = members.join(later, ["graph", "root"], "left").select(
-            *VERTEX, F.coalesce("later_root", "root").alias("root")
-        )
-    return materialize(members)
-
-
-def _luckiest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Each vertex with the ``root`` of smallest hash among itself and its neighbours."""
-
-    def lot(vertex: str) -> Column:
-        return F.xxhash64(F.lit(seed), vertex)
-
-    luckier_end = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
-    return (
-        links.withColumn("candidate", luckier_end)
-        .withColumn("locationid", F.explode(F.array("src", "dst")))
-        .groupBy(*VERTEX)
-        .agg(F.min_by("candidate", lot("candidate")).alias("root"))
-    )
-
-
-def _links_between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """The links that remain, each once, when every vertex is replaced by its root."""
-    return (
-        links.join(roots.toDF("graph", "src", "a"), ["graph", "src"])
-        .join(roots.toDF("graph", "dst", "b"), ["graph", "dst"])
-        .where(F.col("a") != F.col("b"))
-        .select("graph", F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .distinct()
-    )
-
-
 def induced_network(edges: DataFrame, vertices: DataFrame) -> Network:
     """These vertices, and the edges that have both ends among them."""
     vertices, kept = vertices.select(*VERTEX), edges

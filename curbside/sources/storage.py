@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,13 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(hadoop_path).getLength()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file, such as a vocabulary."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`mark_complete` was reached for the folder's present content."""
     return exists(spark, f"{folder}/_COMPLETE")
