@@ -26,6 +26,8 @@ LEVEL = 3
 PASSAGES, PASSAGE_CHARS = 4096, 1024
 # The builder needs several times a dictionary's size in examples to choose from.
 EXAMPLES_PER_BYTE = 4
+# It picks segments of k bytes by their runs of d; short ones get more out of few examples.
+SEGMENTS = {"k": 50, "d": 6}
 # About what a frame costs however short its text is; it steadies the ratio of tiny texts.
 FRAME_BYTES = 16
 
@@ -111,7 +113,7 @@ def _passages(examples: DataFrame) -> list[bytes]:
 def _dictionary(passages: list[bytes], size: int) -> bytes:
     """A trained dictionary; where there is too little to train on, the passages themselves."""
     try:
-        return zstandard.train_dictionary(size, passages, k=200, d=8, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, passages, level=LEVEL, **SEGMENTS).as_bytes()
     except zstandard.ZstdError:
         return b"".join(passages)[: size * EXAMPLES_PER_BYTE]
 

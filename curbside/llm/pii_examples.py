@@ -27,7 +27,7 @@ TEMPLATES = (
     ),
     (EMAIL, ("W at W.T", "W.W at W.T"), ("email", "e-mail:", "write to", "mail", "courriel :")),
     (None, ("W at W.T", "W at W.T/W", "W at W.W", "W at ##.##"), ("", "", "available", "look")),
-    (None, ("W@N.#.#", "W @ N.##", "W@N.##.#"), ("", "version", "price")),
+    (None, ("W @ N.#.#", "W @ N.##", "W @N#.##"), ("", "version", "price")),
     (
         IP,
         ("O[.]O[.]O[.]O", "O.O.O[.]O", "O.O.O.O", "2001:XXX::XXXX:X", "fe80::XXX:XXXX:XXXX:XXXX")
@@ -36,7 +36,7 @@ TEMPLATES = (
     ),
     (
         None,
-        ("1#:3#:4#", "N:2#:1#", "##:##:##:##", "N.#.9##.##", "N##.7##.###.###", "N:N:N"),
+        ("1#:3#:4#", "N:##:##", "##:##:##:##", "N.#.9##.##", "N##.7##.###.###", "N:N:N"),
         ("", "", "time", "version", "build", "score"),
     ),
     (
