@@ -28,5 +28,8 @@ def attach(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Append the columns of a lookup with one row per ``key``, replacing any of the same name."""
     added = [name for name in lookup.columns if name != key]
     kept = df.drop(*added)
-    joined = kept.join(broadcast_if_small(lookup), key, "left")
+    # Distinct keys take a byte each at the least, so a small file needs no job to count them.
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    rows = size if size <= BROADCAST_ROWS else None
+    joined = kept.join(broadcast_if_small(lookup, rows), key, "left")
     return joined.select(*map(column_named, kept.columns + added))

@@ -91,11 +91,12 @@ def clean_trips(trips: DataFrame, inclusive_years: bool = False) -> DataFrame:
     return trips.where(is_clean(inclusive_years))
 
 
-def count_cleaning(trips: DataFrame, by: Sequence[str]) -> DataFrame:
+def count_cleaning(trips: DataFrame, by: Sequence[str], inclusive_years: bool = False) -> DataFrame:
     """Rows in, kept and dropped by cleaning, per group."""
+    is_kept = is_clean(inclusive_years)
     return (
         trips.groupBy(*by)
-        .agg(F.count("*").alias("rows_in"), F.count_if(is_clean()).alias("rows_kept"))
+        .agg(F.count("*").alias("rows_in"), F.count_if(is_kept).alias("rows_kept"))
         .withColumn("rows_dropped", F.col("rows_in") - F.col("rows_kept"))
     )
 
@@ -103,13 +104,15 @@ def count_cleaning(trips: DataFrame, by: Sequence[str]) -> DataFrame:
 def load_leniently(raw: DataFrame, service: Service, years: Sequence[int]) -> DataFrame:
     """Raw rows filed and picked up in ``years``, uncleaned, with missing numbers set to zero.
 
-    Columns keep their raw names, in lower case, and ``year`` is added.
+    Columns keep their raw names, in lower case, and ``year`` is added. Rows from an unknown file
+    count as filed in time.
     """
     trips = type_times(raw, service)
     trips = conform(trips, {name: TRIP_COLUMNS.get(name, found) for name, found in trips.dtypes})
     prefixes = [f"{service.name}_tripdata_{year}" for year in years]
+    source = F.col("source_file")
     return (
-        trips.where(any_of(F.col("source_file").startswith(prefix) for prefix in prefixes))
+        trips.where(source.isNull() | any_of(map(source.startswith, prefixes)))
         .where(in_years(F.col(service.pickup_column), years))
         .na.fill(0)
         .withColumn("year", F.year(service.pickup_column))
@@ -126,9 +129,10 @@ def count_issues(trips: DataFrame, valid_years_only: bool = True) -> DataFrame:
         .agg(F.count("*").alias("trip_count"), *(F.count_if(i).alias(i) for i in ISSUES))
     )
     # Files are chosen after counting, so that a name is parsed once and not for every trip.
+    is_profiled = _by_service(lambda service: F.col("file_year") >= service.first_profiled_year)
     return (
         compute_once(per_file, {"file_year": year_in_name(F.col("source_file"))})
-        .where(_by_service(lambda service: F.col("file_year") >= service.first_profiled_year))
+        .where(F.col("source_file").isNull() | is_profiled)
         .groupBy("service", "year")
         .agg(*(F.sum(count).alias(count) for count in ("trip_count", *ISSUES)))
     )

@@ -102,7 +102,8 @@ def conform(
     return df.select(*(typed(name, data_type) for name, data_type in types.items()), *others)
 
 
-def _raw_names(service: Service) -> dict[str, str]:
+def raw_names(service: Service) -> dict[str, str]:
+    """A service's own names for the trip columns that services name differently."""
     return {
         "pickup_ts": service.pickup_column,
         "dropoff_ts": service.dropoff_column,
@@ -110,6 +111,12 @@ def _raw_names(service: Service) -> dict[str, str]:
     }
 
 
+def recorded_columns(service: Service) -> dict[str, str]:
+    """The trip columns that a service records, each with its name in the raw table."""
+    core = [name for name in CORE_COLUMNS if name not in service.unrecorded]
+    return {name: raw_names(service).get(name, name) for name in (*core, *service.details)}
+
+
 def match_columns(names: Sequence[str], service: Service) -> dict[str, str]:
     """For each trip column that a service's table supplies, the table's own spelling of it.
 
@@ -118,7 +125,7 @@ def match_columns(names: Sequence[str], service: Service) -> dict[str, str]:
     """
     spellings = {name.lower(): name for name in reversed(names)}
     fallbacks = {"pickup_ts": PLAIN_PICKUP, "dropoff_ts": PLAIN_DROPOFF}
-    preferred = {name: name for name in TRIP_COLUMNS} | _raw_names(service)
+    preferred = {name: name for name in TRIP_COLUMNS} | raw_names(service)
     return {
         name: spellings[raw_name]
         for candidates in (fallbacks, preferred)
@@ -158,7 +165,7 @@ def type_times(raw: DataFrame, service: Service) -> DataFrame:
 
 def as_recorded(trips: DataFrame, service: Service) -> DataFrame:
     """A service's trips under their raw names again, without the measures it does not record."""
-    return trips.drop(*service.unrecorded).withColumnsRenamed(_raw_names(service))
+    return trips.drop(*service.unrecorded).withColumnsRenamed(raw_names(service))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,27 +12,32 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.values import any_of
+from curbside.functions.times import in_years
+from curbside.functions.values import any_of, column_named
 from curbside.operators import enrich
 from curbside.operators.quality import clean_trips
-from curbside.operators.schema import add_date, add_year, canonicalize, union_all
+from curbside.operators.schema import add_date, add_year, canonicalize, recorded_columns, union_all
 from curbside.plans.ingest import trips_to_curate
+from curbside.plans.landing import load_yellow_files
 from curbside.plans.zones import zone_poi_lookup
-from curbside.services import ALL_SERVICES, SERVICES, Service, services_named
+from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_named
 from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, replace_partitions
 from curbside.sources.tables import (
+    YELLOW_ENRICHED,
+    YELLOW_LENIENT,
     for_each_service,
     load_raw,
     load_table,
     load_trips,
     load_yellow,
+    read_raw,
     scan_sound_files,
 )
+from curbside.sources.trip_files import ADDED_COLUMNS, delivered_name
 from curbside.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
 
-YELLOW_ENRICHED = "yellow_enriched"
 WEATHER_YEARS = tuple(range(2016, 2025))
 PREVIEW_ROWS = 5
 
@@ -53,13 +58,22 @@ def _add_calendar(
 
 
 def _sound_trips(
-    spark: SparkSession, data_dir: str, services: Sequence[str], deep_check: bool
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    years: Mapping[str, Sequence[int] | None],
+    deep_check: bool,
 ) -> dict[str, DataFrame]:
+    """By service, its trips of the given or all years; bad files go to ``skipped_files``."""
+
     def load(service: Service) -> DataFrame:
-        raw = load_raw(spark, data_dir, service, read=partial(scan_sound_files, deep=deep_check))
-        return add_year(canonicalize(raw, service))
+        report, own_years = f"{output}/skipped_files/service={service.name}", years[service.name]
+        read = partial(scan_sound_files, deep=deep_check, report_to=report)
+        trips = add_year(canonicalize(load_raw(spark, data_dir, service, own_years, read), service))
+        pickup = F.col("pickup_ts")
+        return trips.where(in_years(pickup, own_years) if own_years else pickup.isNotNull())
 
-    return for_each_service(spark, services, load, tolerated=(FileNotFoundError,))
+    return for_each_service(spark, list(years), load, output, tolerated=(FileNotFoundError,))
 
 
 def enrich_yellow_holiday_weather(
@@ -87,19 +101,21 @@ def enrich_services_holiday_weather(
 ) -> DataFrame:
     """Add holiday and all weather columns, with stand-ins for unknown temperature and rain.
 
-    Replaces the given services and years of ``trips``; by default all years of each service.
+    Replaces the given services and years of ``trips``; by default all years of each service. Bad
+    input files are listed in ``skipped_files``.
     """
     for spec in services_named(services):
         if outside := sorted(set(years or ()) - set(spec.years)):
             raise ValueError(f"{spec.name} has {spec.years[0]} to {spec.years[-1]}, not {outside}")
-    table = f"{output_folder(spark, output_dir)}/trips"
-    loaded = _sound_trips(spark, data_dir, services, deep_check)
+    output = output_folder(spark, output_dir)
+    wanted = {service: years or SERVICES[service].years for service in services}
+    loaded = _sound_trips(spark, data_dir, output, wanted, deep_check)
     enriched = _add_calendar(union_all(loaded.values()), data_dir, fill=enrich.WEATHER_FILL)
 
     def write(service: str) -> DataFrame:
         rows = enriched.where(F.col("service") == service).drop("service")
-        own_years = years or SERVICES[service].years
-        stored = replace_partitions(rows, f"{table}/service={service}", ["year"], year=own_years)
+        table = f"{output}/trips/service={service}"
+        stored = replace_partitions(rows, table, ["year"], year=wanted[service])
         return stored.withColumn("service", F.lit(service))
 
     written = union_all(run_together(spark, write, loaded))
@@ -117,18 +133,72 @@ def enrich_poi_flags(
 ) -> DataFrame:
     """Flag both ends of every trip by the kinds of point of interest that their zones hold.
 
-    ``sites`` and ``shapes`` are the paths of those tables if they do not lie beside the trips.
+    ``sites`` and ``shapes`` are the paths of those tables if they do not lie beside the trips. Bad
+    input files are listed in ``skipped_files``.
     """
     lookup = zone_poi_lookup(spark, data_dir, sites, shapes)
-    loaded = _sound_trips(spark, data_dir, services, deep_check)
-    trips = union_all(loaded.values()).where(F.col("pickup_ts").isNotNull())
-    table = f"{output_folder(spark, output_dir)}/trips"
-    flagged = enrich.add_poi_flags(trips, lookup)
+    output = output_folder(spark, output_dir)
+    loaded = _sound_trips(spark, data_dir, output, dict.fromkeys(services), deep_check)
+    table = f"{output}/trips"
+    flagged = enrich.add_poi_flags(union_all(loaded.values()), lookup)
     return replace_partitions(flagged, table, BY_SERVICE_AND_YEAR, service=loaded).select(
         "service", "year", "pickup_ts", *_ZONES, *enrich.POI_FLAGS
     )
 
 
+def enrich_stored_yellow(
+    spark: SparkSession, data_dir: str, output_dir: str, years: Sequence[int] = WEATHER_YEARS
+) -> DataFrame:
+    """Add holidays, temperature, rain and site flags to some years of a stored ``yellow_lenient``.
+
+    That table is in ``output_dir``, where those years of ``yellow_enriched`` are replaced; no other
+    year is read or changed. The lookups are in ``data_dir``.
+    """
+    output = output_folder(spark, output_dir)
+    stored = read_raw(spark, f"{output}/{YELLOW_LENIENT}", YELLOW, years)
+    enriched = _enrich_yellow(stored, data_dir)
+    return replace_partitions(enriched, f"{output}/{YELLOW_ENRICHED}", ["year"], year=years)
+
+
+def _enrich_yellow(raw: DataFrame, data_dir: str) -> DataFrame:
+    trips = add_year(canonicalize(raw, YELLOW))
+    trips = _add_calendar(trips, data_dir, enrich.TEMPERATURE_AND_RAIN)
+    return enrich.add_poi_flags(trips, zone_poi_lookup(raw.sparkSession, data_dir))
+
+
+def load_and_enrich_yellow_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    years: Sequence[int] = WEATHER_YEARS,
+) -> DataFrame:
+    """Run ``load_yellow_files`` and ``enrich_stored_yellow``, after which the reports can start.
+
+    ``landing`` is the folder of the files if that is not the data folder. ``extra_columns`` names
+    the columns beyond the usual ones in which a trip has a value.
+    """
+    output = output_folder(spark, output_dir)
+    loaded = load_yellow_files(spark, landing or data_dir, output)
+    if loaded.where(F.col("year").isin(list(years))).isEmpty():
+        trips = _enrich_yellow(loaded.limit(0), data_dir)
+    else:
+        trips = enrich_stored_yellow(spark, data_dir, output, years)
+    usual = {*recorded_columns(YELLOW).values(), *ADDED_COLUMNS, "source_file"}
+    filled = [
+        F.when(column_named(name).isNotNull(), delivered_name(name))
+        for name in loaded.columns
+        if name not in usual
+    ]
+    extras = F.sort_array(F.array_distinct(F.array_compact(F.array(*filled).cast("array<string>"))))
+    return trips.select(
+        *("file_path", "year", *_TIMES, *_ZONES, "passenger_count", "trip_distance"),
+        *("fare_amount", "tip_amount", "total_amount", "congestion_surcharge"),
+        extras.alias("extra_columns"),
+        *(*_CALENDAR, *enrich.TEMPERATURE_AND_RAIN, *enrich.POI_FLAGS),
+    )
+
+
 def curate_and_enrich(
     spark: SparkSession,
     data_dir: str,
@@ -166,9 +236,15 @@ def _weather_coverage(trips: DataFrame) -> DataFrame:
     )
 
 
-def check_enriched_table(spark: SparkSession, table: str) -> DataFrame:
-    """Log a stored table's schema and first rows; count its trips, and those that found weather."""
-    trips = scan_sound_files(spark, table)
+def check_enriched_table(
+    spark: SparkSession, table: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log a stored table's schema and first rows; count its trips, and those that found weather.
+
+    Its bad files are listed in ``skipped_files``.
+    """
+    report = f"{output_folder(spark, output_dir)}/skipped_files"
+    trips = scan_sound_files(spark, table, report_to=report)
     log.info("%s has the columns %s", table, trips.schema.simpleString())
     for row in trips.take(PREVIEW_ROWS):
         log.info("%s", row)
@@ -184,4 +260,4 @@ def enriched_table_check(
     if enriched.isEmpty():
         log.warning("%s has no yellow trips to enrich", data_dir)
         return _weather_coverage(enriched)
-    return check_enriched_table(spark, f"{output}/{YELLOW_ENRICHED}")
+    return check_enriched_table(spark, f"{output}/{YELLOW_ENRICHED}", output)

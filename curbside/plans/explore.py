@@ -47,15 +47,16 @@ def service_yearly_report(
 ) -> DataFrame:
     """Explore each service by yearly volume, mean distance and mean fare.
 
-    Columns are found by their names, and a service without a time or zone column is reported and
-    skipped. Writes per service ``yearly``, ``monthly`` and ``top_pickup_zones`` as CSV.
+    Columns are found by their names, and a service without a time or zone column is listed in
+    ``left_out``. Writes per service ``yearly``, ``monthly`` and ``top_pickup_zones`` as CSV.
     """
 
     def load(service: Service) -> DataFrame:
         columns = select_roles(load_raw(spark, data_dir, service))
         return columns.withColumn("service", F.lit(service.name))
 
-    trips = union_all(for_each_service(spark, services, load).values())
+    output = output_folder(spark, output_dir)
+    trips = union_all(for_each_service(spark, services, load, output).values())
     totals = materialize(explore.monthly_totals(trips))
     yearly = explore.yearly_means(totals)
     reports = {
@@ -63,7 +64,7 @@ def service_yearly_report(
         "monthly": (explore.monthly_trips(totals), ["month_start"]),
         "top_pickup_zones": (explore.busiest_zones(trips), ["place"]),
     }
-    write_reports(spark, reports, output_folder(spark, output_dir), by=["service"])
+    write_reports(spark, reports, output, by=["service"])
     return yearly
 
 
@@ -72,9 +73,12 @@ def service_similarity(
 ) -> DataFrame:
     """Compare the services pairwise by their yearly volumes and their busiest pickup zones.
 
-    Writes ``correlation_matrix`` and ``zone_overlaps`` as CSV.
+    Writes ``correlation_matrix`` and ``zone_overlaps`` as CSV, and failed services to ``left_out``.
     """
-    loaded = for_each_service(spark, ALL_SERVICES, lambda s: load_trips(spark, data_dir, [s.name]))
+    output = output_folder(spark, output_dir)
+    loaded = for_each_service(
+        spark, ALL_SERVICES, lambda service: load_trips(spark, data_dir, [service.name]), output
+    )
     trips = union_all(loaded.values())
     years = trips.groupBy("service", F.year("pickup_ts").alias("year"))
     counts = years.agg(F.count("*").alias("trip_count")).na.drop()
@@ -88,7 +92,7 @@ def service_similarity(
         "correlation_matrix": (explore.correlation_matrix(yearly, ALL_SERVICES), ["service"]),
         "zone_overlaps": (pairs.select(*pair, "jaccard"), pair),
     }
-    write_reports(spark, reports, output_folder(spark, output_dir))
+    write_reports(spark, reports, output)
     return pairs
 
 
@@ -135,12 +139,13 @@ def adhoc_sql(
     spark: SparkSession,
     data_dir: str,
     sql: str = WET_HOLIDAYS_QUESTION,
-    in_memory: Sequence[str] = DIMENSION_TABLES,
+    in_memory: Sequence[str] = (),
 ) -> DataFrame:
     """Answer any SQL text over the raw trip tables, their union ``trips`` and the dimensions.
 
-    Absent tables are reported and not offered. Those in ``in_memory`` are cached while the question
-    runs, and all are dropped after it. For a series of questions, keep a :class:`NamedTables` open.
+    Absent tables are reported and not offered, and all names are dropped afterwards. The answer is
+    a lazy plan. Only if tables are to be kept ``in_memory`` is it computed at once, while they are
+    cached. For a series of questions, keep a :class:`NamedTables` open.
     """
     services = {service.table: service for service in SERVICES.values()}
 
@@ -155,4 +160,5 @@ def adhoc_sql(
     with NamedTables(spark) as tables:
         for name, table in loaded.items():
             tables.register(name, table, in_memory=name in in_memory)
-        return materialize(tables.query(sql))
+        answer = tables.query(sql)
+        return materialize(answer) if in_memory else answer

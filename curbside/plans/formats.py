@@ -18,7 +18,7 @@ from curbside.operators.periods import Periods, label_periods, years_of
 from curbside.operators.schema import canonicalize, type_times, union_all
 from curbside.services import GREEN, YELLOW, services_named
 from curbside.sources import storage
-from curbside.sources.csv_tables import read_csv, write_csv
+from curbside.sources.csv_tables import has_line_breaks, read_csv, write_csv
 from curbside.sources.parquet_tables import read_table
 from curbside.sources.tables import load_raw, load_yellow
 from curbside.workspace import output_folder
@@ -41,12 +41,15 @@ def _read_orc(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).orc(storage.literal(path))
 
 
-FORMATS = {
-    "csv": (write_csv, read_csv),
-    "csv_gzip": (partial(write_csv, gzip=True), read_csv),
-    "parquet": (partial(_write_as, "parquet"), read_table),
-    "orc": (partial(_write_as, "orc"), _read_orc),
-}
+def _formats(df: DataFrame) -> dict[str, tuple[Callable, Callable]]:
+    """How to write a table and read it back, by the name of the format."""
+    read_text = partial(read_csv, multi_line=has_line_breaks(df))
+    return {
+        "csv": (write_csv, read_text),
+        "csv_gzip": (partial(write_csv, gzip=True), read_text),
+        "parquet": (partial(_write_as, "parquet"), read_table),
+        "orc": (partial(_write_as, "orc"), _read_orc),
+    }
 
 
 def export_period_csv(
@@ -63,7 +66,7 @@ def export_period_csv(
     trips = label_periods(raw.withColumn("year", F.year(pickup)), periods, pickup)
     write_csv(trips, path, by=["period"], single_file=single_file)
     return (
-        canonicalize(read_csv(spark, path, trips.schema), YELLOW)
+        canonicalize(read_csv(spark, path, trips.schema, has_line_breaks(trips)), YELLOW)
         .groupBy("period", "year")
         .agg(
             F.count("*").alias("trip_count"),
@@ -93,9 +96,10 @@ def convert_formats(
     (spec,) = services_named([service])
     raw = type_times(load_raw(spark, data_dir, spec, [year]), spec)
     trips = raw.where(in_years(F.col(spec.pickup_column), [year]))
+    formats = _formats(trips)
 
     def convert(file_format: str) -> DataFrame:
-        write, read = FORMATS[file_format]
+        write, read = formats[file_format]
         path = f"{output}/{service}_{year}_{file_format}"
         write_seconds = _seconds(partial(write, trips, path))
         copy = read(spark, path, trips.schema)
@@ -115,7 +119,7 @@ def convert_formats(
             *(F.lit(value).alias(name) for name, value in measured.items()),
         )
 
-    return union_all(map(convert, FORMATS))
+    return union_all(map(convert, formats))
 
 
 def hourly_fare_stats(
@@ -131,6 +135,7 @@ def hourly_fare_stats(
     if not storage.is_complete(spark, path):
         write_csv(export, path)
         storage.mark_complete(spark, path)
-    copies = {"parquet": fares, "csv": read_csv(spark, path, export.schema).toDF(*fares.columns)}
+    copy = read_csv(spark, path, export.schema, multi_line=False)
+    copies = {"parquet": fares, "csv": copy.toDF(*fares.columns)}
     both = union_all(rows.withColumn("source_format", F.lit(name)) for name, rows in copies.items())
     return hourly_fares(both, ["source_format"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import names_a_loaded_year
-from curbside.operators.quality import clean_trips, load_leniently
+from curbside.operators.quality import clean_trips, count_cleaning, load_leniently
 from curbside.operators.schema import CORE_COLUMNS, add_time_parts, add_year, conform, type_times
 from curbside.services import ALL_SERVICES, YELLOW
 from curbside.sources.csv_tables import write_report
@@ -19,8 +19,8 @@ from curbside.sources.parquet_tables import (
     read_years,
     replace_partitions,
 )
-from curbside.sources.tables import load_raw, load_trips
-from curbside.workspace import materialize, output_folder
+from curbside.sources.tables import YELLOW_LENIENT, load_raw, load_trips
+from curbside.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,9 @@ def unify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_to_curate(trips: DataFrame) -> DataFrame:
-    """The raw trips that came in a file of a year for which their service is loaded."""
-    return trips.where(names_a_loaded_year(F.col("source_file"), F.col("service")))
+    """The raw trips that came in an unknown file, or in one of a year that is loaded."""
+    source = F.col("source_file")
+    return trips.where(source.isNull() | names_a_loaded_year(source, F.col("service")))
 
 
 def ingest_trips_strict(
@@ -49,22 +50,17 @@ def ingest_trips_strict(
 ) -> DataFrame:
     """Validate raw trips and store the survivors by service and year.
 
-    Writes the table ``trips``, in which the given services are replaced, and ``cleaning_report``
-    with the rows read, kept and dropped per source file.
+    Writes the table ``trips``, in which those given services that have valid trips are replaced,
+    and ``cleaning_report`` with the rows read, kept and dropped per source file.
     """
     output = output_folder(spark, output_dir)
     raw = trips_to_curate(load_trips(spark, data_dir, services))
     file = ["service", "source_file"]
     # Counted before the write, which may replace the very table that is being read.
-    read = materialize(raw.groupBy(*file).agg(F.count("*").alias("rows_read")))
+    counts = count_cleaning(raw, file, inclusive_years).withColumnRenamed("rows_in", "rows_read")
+    write_report(counts, f"{output}/cleaning_report", file)
     kept = add_year(clean_trips(raw, inclusive_years))
     curated = replace_partitions(kept, f"{output}/trips", BY_SERVICE_AND_YEAR, service=services)
-    report = (
-        read.join(curated.groupBy(*file).agg(F.count("*").alias("rows_kept")), file, "left")
-        .na.fill(0)
-        .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
-    )
-    write_report(report, f"{output}/cleaning_report", file)
     return curated.select("service", "year", *CORE_COLUMNS)
 
 
@@ -79,7 +75,7 @@ def ingest_yellow_lenient(
     if trips.isEmpty():
         log.warning("%s has no usable yellow trips; nothing is written", data_dir)
     else:
-        table = f"{output_folder(spark, output_dir)}/yellow_lenient"
+        table = f"{output_folder(spark, output_dir)}/{YELLOW_LENIENT}"
         trips = replace_partitions(trips, table, ["year"], LENIENT_ROW_GROUP_ROWS, year=years)
     return trips.selectExpr("year", "* EXCEPT (year, source_file)")
 

@@ -1,41 +1,39 @@
 """Jobs on a landing folder of delivered files.
 
 The folder is a tree of files at any depth, or it holds such a tree packed into the table
-``landing_files``. In a tree, names that start with ``_`` or ``.`` are staging and do not count.
+``landing_files``. Every file counts, whatever its folders are called.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import file_name, year_in_name
-from curbside.operators.quality import clean_trips
-from curbside.operators.schema import CORE_COLUMNS, ROLE_PATTERNS, add_year, role_among
-from curbside.services import ALL_SERVICES
-from curbside.sources import text_files
-from curbside.sources.audit import VALID, inspect_files, log_skipped, parquet_files
-from curbside.sources.files import visible_files
-from curbside.sources.parquet_tables import (
-    BY_SERVICE_AND_YEAR,
-    read_table,
-    replace_partitions,
-    save_table,
-)
-from curbside.sources.tables import delivered_files, holds_archive
+from curbside.functions.values import any_of
+from curbside.operators.schema import CORE_COLUMNS, ROLE_PATTERNS, add_year, as_recorded, role_among
+from curbside.plans.ingest import LENIENT_ROW_GROUP_ROWS, LENIENT_YEARS
+from curbside.services import ALL_SERVICES, YELLOW
+from curbside.sources import curated, text_files
+from curbside.sources.audit import VALID, inspect_files, parquet_files, report_skipped
+from curbside.sources.parquet_tables import replace_partitions
+from curbside.sources.tables import YELLOW_LENIENT, delivered_files
 from curbside.sources.trip_files import (
-    INGESTED,
+    delivered_columns,
     read_trip_files,
     select_trip_files,
     skipped_files,
     triage,
 )
-from curbside.streaming.landing import ingest_passed_over, start_ingesting, watch_folder
+from curbside.streaming.landing import keep_ingesting
 from curbside.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def _files_with_footer(spark: SparkSession, landing: str) -> DataFrame:
     findings = inspect_files(parquet_files(delivered_files(spark, landing)))
@@ -78,16 +76,14 @@ def scan_drifting_files(
 ) -> DataFrame:
     """Read all sound trip files into one schema, uncleaned.
 
-    Skipped files are logged and, given ``output_dir``, all listed in ``skipped_files``.
+    Writes the table ``skipped_files``.
     """
     delivered = delivered_files(spark, landing)
     if parquet_files(delivered).isEmpty():
         raise FileNotFoundError(f"no Parquet file in {landing}")
     files = select_trip_files(delivered, services, years)
     report = triage(files, strict=False)
-    log_skipped(skipped_files(report))
-    if output_dir:
-        save_table(skipped_files(report), f"{output_dir}/skipped_files")
+    report_skipped(skipped_files(report), f"{output_folder(spark, output_dir)}/skipped_files")
     return read_trip_files(files, report, CORE_COLUMNS).drop("has_passenger_count")
 
 
@@ -100,21 +96,65 @@ def ingest_landing_files(
 ) -> DataFrame:
     """Turn drifting and damaged monthly files into the curated table; tell what became of each.
 
-    Writes ``trips``, in which every service that has a usable file is replaced as a whole, and the
-    returned report as ``files``. Without ``strict`` every readable trip of any year is kept as it
-    is, for example to profile its quality.
+    Writes ``trips`` with every delivered column, in which every service that has a usable trip is
+    replaced as a whole, and the returned report as ``files``. Without ``strict`` every readable
+    trip of any year is kept as it is, for example to profile its quality.
     """
-    output = output_folder(spark, output_dir)
     files = select_trip_files(delivered_files(spark, landing), services)
-    report = triage(files, strict)
-    log_skipped(skipped_files(report))
-    trips = add_year(read_trip_files(files, report))
-    if strict:
-        trips = clean_trips(trips)
-    arrived = report.where(F.col("status") == INGESTED).agg(F.collect_set("service")).first()[0]
-    curated = replace_partitions(trips, f"{output}/trips", BY_SERVICE_AND_YEAR, service=arrived)
-    kept = curated.groupBy("file_path").agg(F.count("*").alias("rows_kept"))
-    return save_table(report.join(kept, "file_path", "left").na.fill(0), f"{output}/files")
+    return curated.replace_services(files, output_folder(spark, output_dir), strict).outcomes
+
+
+def curated_column_coverage(
+    spark: SparkSession, landing: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest the monthly files, and show how each delivered column is filled per service and year.
+
+    Writes what ``ingest_landing_files`` does.
+    """
+    files = select_trip_files(delivered_files(spark, landing))
+    ingest = curated.replace_services(files, output_folder(spark, output_dir))
+    return curated.column_coverage(ingest)
+
+
+def add_month_to_curated(
+    spark: SparkSession, landing: str, output_dir: str, month: str
+) -> DataFrame:
+    """Add the files of a month, written YYYY-MM, to the ``trips`` that a batch ingest stored.
+
+    No other month's files are read and no stored file is touched. Trips that are there already are
+    not added again. Writes the returned fate of the month's files to ``added_files``.
+    """
+    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
+        raise ValueError(f"{month!r} is not a month written YYYY-MM")
+    files = select_trip_files(delivered_files(spark, landing))
+    return curated.add_month(files, output_folder(spark, output_dir), month)
+
+
+def load_yellow_files(
+    spark: SparkSession,
+    landing: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = LENIENT_YEARS,
+) -> DataFrame:
+    """Store monthly yellow files by pickup year, uncleaned and with every delivered column.
+
+    Missing values become zero where a file delivers numbers. Replaces ``years`` of the table
+    ``yellow_lenient``, unless there is no usable trip, and writes ``skipped_files``.
+    """
+    name = file_name(F.col("file_path"))
+    is_wanted = any_of(name.startswith(f"{YELLOW.name}_tripdata_{year}") for year in years)
+    files = select_trip_files(delivered_files(spark, landing), [YELLOW.name]).where(is_wanted)
+    report = triage(files, strict=False)
+    rows = read_trip_files(files, report, delivered=delivered_columns(report), zero_fill=True)
+    trips = as_recorded(add_year(rows).where(F.col("year").isin(list(years))), YELLOW)
+    if trips.isEmpty():
+        report_skipped(skipped_files(report), f"{output_folder(spark)}/skipped_files")
+        log.warning("%s has no usable yellow file; nothing is written", landing)
+        return trips
+    output = output_folder(spark, output_dir)
+    report_skipped(skipped_files(report), f"{output}/skipped_files")
+    table = f"{output}/{YELLOW_LENIENT}"
+    return replace_partitions(trips, table, ["year"], LENIENT_ROW_GROUP_ROWS, year=years)
 
 
 def stream_ingest_new_files(
@@ -126,32 +166,26 @@ def stream_ingest_new_files(
 ) -> DataFrame:
     """Add the files that have landed in a folder tree since the last run to the curated table.
 
-    Writes ``trips``, and the fate of each file to ``files``. Every start also gives unreadable
-    files another chance, in case they were delivered again. Returns the trips and contributing
-    files per service and year of the whole table.
+    Writes ``trips``, and the fate of each file to ``files``. Every look at the folder also gives
+    unreadable files another chance, in case they were delivered again. Returns the trips and
+    contributing files per service and year of the whole table.
     """
     output = output_folder(spark, output_dir)
-    listed, arrivals = visible_files(spark, landing), watch_folder(spark, landing, files_per_batch)
-    start_ingesting(arrivals, output).awaitTermination()
-    ingest_passed_over(listed, output)
-    if every:
-        start_ingesting(arrivals, output, every).awaitTermination()
-    return (
-        read_table(spark, f"{output}/trips", "file_path string, service string, year int")
-        .groupBy(*BY_SERVICE_AND_YEAR)
-        .agg(F.count("*").alias("trip_count"), F.count_distinct("file_path").alias("file_count"))
-    )
+    keep_ingesting(spark, landing, output, files_per_batch, every)
+    return curated.table_totals(spark, output)
 
 
 def read_trip_csv(spark: SparkSession, landing: str) -> DataFrame:
     """Read the plain and gzipped trip exports into typed rows."""
-    if holds_archive(spark, landing):
-        return text_files.read_packed_exports(delivered_files(spark, landing))
-    return text_files.read_stored_exports(spark, landing)
+    return text_files.read_trip_exports(delivered_files(spark, landing))
+
 
+def read_poi_lists(spark: SparkSession, landing: str, output_dir: str | None = None) -> DataFrame:
+    """Read the ragged lists of points of interest.
 
-def read_poi_lists(spark: SparkSession, landing: str) -> DataFrame:
-    """Read the ragged lists of points of interest, logging those without coordinates as errors."""
+    Lists without coordinates are errors, which are logged and written to ``skipped_files``.
+    """
     files = delivered_files(spark, landing)
-    log_skipped(text_files.lists_without_coordinates(files), logging.ERROR)
+    report = f"{output_folder(spark, output_dir)}/skipped_files"
+    report_skipped(text_files.lists_without_coordinates(files), report, logging.ERROR)
     return text_files.read_site_lists(files)

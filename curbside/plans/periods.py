@@ -13,7 +13,7 @@ from curbside.plans.ingest import LENIENT_YEARS
 from curbside.plans.zones import zone_area_centroid, zone_poi_lookup
 from curbside.services import YELLOW
 from curbside.sources.csv_tables import write_reports
-from curbside.sources.tables import load_raw, load_table, load_yellow
+from curbside.sources.tables import load_raw, load_table, load_yellow, read_raw
 from curbside.workspace import output_folder
 
 
@@ -26,14 +26,19 @@ def period_comparison_report(
     data_dir: str,
     output_dir: str | None = None,
     periods: Periods = PANDEMIC_PERIODS,
+    trips: str | None = None,
 ) -> DataFrame:
     """Load yellow trips leniently and write every table that compares the periods, as CSV.
 
     The trips are read once, into two small summaries that all tables derive from. Returns each
-    period's headline figures.
+    period's headline figures. ``trips`` is the path of a table that was loaded already, such as
+    ``yellow_enriched``, to start from that as it is.
     """
-    years = sorted({*LENIENT_YEARS, *tables.years_of(periods)})
-    raw = load_leniently(load_raw(spark, data_dir, YELLOW, years), YELLOW, years)
+    if trips:
+        raw = read_raw(spark, trips, YELLOW, tables.years_of(periods))
+    else:
+        years = sorted({*LENIENT_YEARS, *tables.years_of(periods)})
+        raw = load_leniently(load_raw(spark, data_dir, YELLOW, years), YELLOW, years)
     facts = tables.trip_facts(canonicalize(raw, YELLOW), periods)
     by_time, by_route = tables.summarise_facts(facts)
     holidays = load_table(spark, data_dir, "holiday_dates")

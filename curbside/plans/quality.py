@@ -43,7 +43,7 @@ def quality_profile(
     """Count each data problem per service and year.
 
     Writes per service a ``summary`` and the yearly rates of its five ``worst_issues``. A service
-    that fails or has no trips is reported, and the others go on.
+    without trips is logged, one that fails is listed in ``left_out``, and the others go on.
     """
 
     def profile(service: Service) -> DataFrame:
@@ -52,11 +52,12 @@ def quality_profile(
             log.warning("service %s has no trips to profile", service.name)
         return counts
 
-    counts = union_all(for_each_service(spark, services, profile).values())
+    output = output_folder(spark, output_dir)
+    counts = union_all(for_each_service(spark, services, profile, output).values())
     rates = quality.rate_issues(counts)
     worst = rates.join(quality.worst_issues(rates), ["service", "issue"])
     reports = {"summary": (counts, ["year"]), "worst_issues": (worst, ["place", "year"])}
-    write_reports(spark, reports, output_folder(spark, output_dir), by=["service"])
+    write_reports(spark, reports, output, by=["service"])
     return counts
 
 

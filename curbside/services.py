@@ -12,7 +12,8 @@ LAST_YEAR = 2025
 class Service:
     """Where a service keeps its times and fare, and from which year it is loaded and profiled.
 
-    ``unrecorded`` names the core measures that its raw table does not have.
+    ``unrecorded`` names the core measures that its raw table does not have, and ``details`` the
+    columns that it has beyond the core ones.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Service:
     dropoff_column: str
     first_year: int
     first_profiled_year: int
+    details: tuple[str, ...]
     fare_column: str = "fare_amount"
     unrecorded: tuple[str, ...] = ()
 
@@ -35,6 +37,10 @@ class Service:
 
 
 _METER_READINGS = ("trip_distance", "tip_amount", "passenger_count")
+_METER_DETAILS = (
+    *("vendorid", "ratecodeid", "payment_type", "store_and_fwd_flag"),
+    *("tolls_amount", "improvement_surcharge", "congestion_surcharge", "total_amount"),
+)
 
 YELLOW = Service(
     name="yellow",
@@ -42,6 +48,7 @@ YELLOW = Service(
     dropoff_column="tpep_dropoff_datetime",
     first_year=2012,
     first_profiled_year=2012,
+    details=(*_METER_DETAILS, "airport_fee"),
 )
 GREEN = Service(
     name="green",
@@ -49,6 +56,7 @@ GREEN = Service(
     dropoff_column="lpep_dropoff_datetime",
     first_year=2016,
     first_profiled_year=2014,
+    details=_METER_DETAILS,
 )
 FHV = Service(
     name="fhv",
@@ -56,6 +64,7 @@ FHV = Service(
     dropoff_column="dropoff_datetime",
     first_year=2016,
     first_profiled_year=2015,
+    details=("dispatching_base_num", "sr_flag"),
     unrecorded=(*_METER_READINGS, "fare_amount"),
 )
 FHVHV = Service(
@@ -64,6 +73,7 @@ FHVHV = Service(
     dropoff_column="dropoff_datetime",
     first_year=2019,
     first_profiled_year=2019,
+    details=("hvfhs_license_num", "dispatching_base_num", "request_datetime"),
     fare_column="base_passenger_fare",
     unrecorded=_METER_READINGS,
 )

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbside.functions.values import sum_or_zero
 from curbside.sources.files import each_file, is_packed, spread
+from curbside.sources.parquet_tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ _FINDINGS = pa.schema(
         "row_count": pa.int64(),
         "column_count": pa.int32(),
         "column_names": pa.list_(pa.string()),
+        "column_types": pa.list_(pa.string()),
         "is_sound": pa.bool_(),
     }
 )
@@ -117,6 +119,7 @@ def _try_decoding(unit: dict, source: pa.NativeFile, deep: bool) -> dict:
             row_count=parquet.metadata.num_rows,
             column_count=parquet.metadata.num_columns,
             column_names=parquet.schema_arrow.names,
+            column_types=[plain_type(found) for found in parquet.schema_arrow.types],
         )
         for batch in read_slice(parquet, unit) if deep else ():
             batch.validate()
@@ -127,11 +130,30 @@ def _try_decoding(unit: dict, source: pa.NativeFile, deep: bool) -> dict:
     return finding
 
 
-def log_skipped(skipped: DataFrame, level: int = logging.WARNING) -> bool:
-    """Log the first few of the given files with their ``status``; tell whether there are any."""
+def plain_type(found: pa.DataType) -> str | None:
+    """The Spark type that keeps an unknown column; None for one that can hold only nulls."""
+    if pa.types.is_dictionary(found):
+        return plain_type(found.value_type)
+    if pa.types.is_integer(found) and found != pa.uint64():
+        return "bigint"
+    if pa.types.is_integer(found) or pa.types.is_floating(found) or pa.types.is_decimal(found):
+        return "double"
+    if pa.types.is_timestamp(found) or pa.types.is_date(found):
+        return "timestamp_ntz"
+    return None if pa.types.is_null(found) else "string"
+
+
+def report_skipped(skipped: DataFrame, table: str, level: int = logging.WARNING) -> DataFrame:
+    """Replace ``table`` with all these files and their ``status``, log it, and read it back."""
+    listed = save_table(skipped.select("file_path", "status"), table)
+    log_skipped(listed, table, level)
+    return listed
+
+
+def log_skipped(skipped: DataFrame, table: str, level: int = logging.WARNING) -> None:
+    """Log the first few of these files with their ``status``, and the table that lists them all."""
     examples = skipped.select("file_path", "status").orderBy("file_path").take(LOGGED_FILES + 1)
     for file_path, status in examples[:LOGGED_FILES]:
         log.log(level, "skipped %s: %s", file_path, status)
     if len(examples) > LOGGED_FILES:
-        log.log(level, "skipped %d files in all", skipped.count())
-    return bool(examples)
+        log.log(level, "skipped %d files in all, which %s lists", skipped.count(), table)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbside.functions.values import any_of, column_named
 from curbside.sources import storage
 from curbside.workspace import run_together
 
@@ -53,7 +54,18 @@ def write_reports(
     run_together(spark, write, reports)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read plain or gzipped CSV with a header, inferring the types if no schema is declared."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, inferSchema=schema is None)
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text spans lines; only text columns are read, and without any, nothing is."""
+    texts = [column_named(name) for name, data_type in df.dtypes if data_type == "string"]
+    return not df.where(any_of(text.contains(end) for text in texts for end in "\r\n")).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read plain or gzipped CSV with a header, inferring the types if no schema is declared.
+
+    Several tasks can share a large plain file only where ``multi_line`` texts are ruled out.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, inferSchema=schema is None)
     return reader.csv(storage.literal(path), schema=schema)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +30,7 @@ _LISTING = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
+_LISTING_ROWS = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # One connection per bucket or name node, as setting one up costs more than opening a file.
@@ -41,52 +44,54 @@ def packed_files(archive: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The file set of a folder tree, or of one file. Executors walk the subfolders.
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The file set of one file, of a folder tree, or of some ``folders`` at its top.
 
-    Spark's ``binaryFile`` source is no substitute, as it passes over empty files.
+    Every file counts, whatever its name. Spark's ``binaryFile`` source is no substitute, as it
+    passes over empty files and names that start with ``_`` or ``.``. Executors list one level of
+    folders at a time, and only once, so a file that lands during a job cannot slip past its checks.
     """
-    if "://" not in root:
-        root = storage.qualified(spark, root)
+    root = root.rstrip("/") if "://" in root else storage.qualified(spark, root)
     filesystem, path = resolve(root)
     info = filesystem.get_file_info(path)
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"no such file or folder: {root}")
     if info.is_file:
-        entries = [_entry(info, info.base_name, root)]
-    else:
-        entries = list(_entries_under(root.rstrip("/"), "", recursive=False))
-    listing = spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING))
-    if any(entry["is_folder"] for entry in entries):
-        listing = listing.mapInArrow(_walk, listing.schema)
-    return listing.where(~F.col("is_folder")).drop("is_folder")
+        return _listing(spark, [(info.base_name, info.size, root, False)]).drop("is_folder")
+    unlisted = _listing(spark, [(top, 0, f"{root}/{top}".rstrip("/"), True) for top in folders])
+    levels = []
+    while not levels or not unlisted.isEmpty():
+        levels.append(materialize(spread(unlisted).mapInArrow(_children, unlisted.schema)))
+        unlisted = levels[-1].where("is_folder")
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
 
 
-def _entry(info: fs.FileInfo, file_path: str, location: str) -> dict:
-    return dict(zip(_LISTING.names, (file_path, info.size, location, not info.is_file)))
+def _as_batch(entries: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_LISTING)))
 
 
-def _entries_under(location: str, prefix: str, recursive: bool) -> Iterator[dict]:
-    filesystem, path = resolve(location)
-    for info in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        relative = info.path[len(path) :].lstrip("/")
-        yield _entry(info, prefix + relative, f"{location}/{relative}")
+def _listing(spark: SparkSession, entries: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(pa.table(_as_batch(entries)))
 
 
-def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch
-        for folder in batch.filter(batch["is_folder"]).to_pylist():
-            found = _entries_under(folder["location"], folder["file_path"] + "/", recursive=True)
-            yield pa.RecordBatch.from_pylist(list(found), _LISTING)
+def _children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[tuple]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            filesystem, path = resolve(folder["location"])
+            for info in filesystem.get_file_info(fs.FileSelector(path)):
+                file_path = f"{folder['file_path']}/{info.base_name}".lstrip("/")
+                location = f"{folder['location']}/{info.base_name}"
+                if info.is_file or info.type == fs.FileType.Directory:
+                    yield file_path, info.size, location, not info.is_file
 
+    found = entries()
+    while chunk := list(islice(found, _LISTING_ROWS)):
+        yield _as_batch(chunk)
 
-def visible_files(spark: SparkSession, root: str) -> DataFrame:
-    """A tree's files without markers and staging folders, which Spark's readers pass over too.
 
-    They are listed once, so that a file that lands during a job cannot slip past its checks.
-    """
-    return materialize(list_files(spark, root).where(~F.col("file_path").rlike("(^|/)[._]")))
+def data_files(files: DataFrame) -> DataFrame:
+    """The files of a table that Spark wrote, without its markers and staging folders."""
+    return files.where(~F.col("file_path").rlike("(^|/)[._]"))
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from curbside.sources import storage
 
+log = logging.getLogger(__name__)
+
 BY_SERVICE_AND_YEAR = ("service", "year")
 ROW_GROUP_ROWS = 2_000_000
 
@@ -26,6 +29,28 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.schema(schema).parquet(storage.literal(path))
 
 
+def read_folders(
+    spark: SparkSession,
+    path: str,
+    folders: Sequence[str] = ("",),
+    schema: StructType | None = None,
+    **options: object,
+) -> DataFrame:
+    """Read a table, or some ``folders`` at its top; no other is listed and no other footer read."""
+    reader = spark.read.options(mergeSchema=True, **options)
+    if any(folders):
+        reader = reader.option("basePath", path)
+    paths = [storage.literal(f"{path}/{folder}".rstrip("/")) for folder in folders]
+    return (reader.schema(schema) if schema else reader).parquet(*paths)
+
+
+def stored_types(spark: SparkSession, path: str, services: Iterable[str]) -> dict[str, str]:
+    """The columns that a table by service holds for some services, each with its type."""
+    folders = [f"service={name}" for name in services]
+    folders = [folder for folder in folders if storage.find(spark, path, f"{folder}/year=*", 1)]
+    return dict(read_folders(spark, path, folders).dtypes) if folders else {}
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return it as read back."""
     df.write.parquet(path, mode="overwrite")
@@ -42,22 +67,26 @@ def replace_partitions(
     scope are not written and files outside it are not touched. New files are staged and swapped
     in when the job commits, so ``df`` may derive from the table itself.
 
+    A partition without new rows is emptied. But where the last column is not named, as with the
+    years of a service, no rows at all mean that the input is missing, and the service is kept.
+
     Rows are not shuffled first: they arrive in monthly files, so each task meets few years.
     """
     spark = df.sparkSession
     scope = {column: list(values) for column, values in scope.items()}
-    earlier_files = [
-        file
-        for folder in _partition_folders(spark, path, by, scope)
-        for file in storage.find(spark, folder, "[!._]*", limit=1)
-    ]
+    earlier_files = _file_per_partition(spark, path, by, scope)
     options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": row_group_rows}
     _in_scope(df, scope).write.options(**options).partitionBy(*by).parquet(path, mode="overwrite")
 
     # An earlier file that is still there marks a partition for which there are no rows any more.
-    for file in earlier_files:
-        if storage.exists(spark, file):
-            df.drop(*by).limit(0).write.parquet(file.rpartition("/")[0], mode="overwrite")
+    files = _file_per_partition(spark, path, by, scope) if earlier_files else set()
+    renewed = {file.rsplit("/", 2)[0] for file in files - earlier_files}
+    for file in sorted(files & earlier_files):
+        folder = file.rpartition("/")[0]
+        if by[-1] in scope or folder.rpartition("/")[0] in renewed:
+            df.drop(*by).limit(0).write.parquet(folder, mode="overwrite")
+        else:
+            log.warning("%s is kept, as there are no rows to replace it", folder)
     return _in_scope(read_table(spark, path, df.schema), scope)
 
 
@@ -67,14 +96,15 @@ def _in_scope(df: DataFrame, scope: dict[str, list]) -> DataFrame:
     return df
 
 
-def _partition_folders(
+def _file_per_partition(
     spark: SparkSession, path: str, by: Sequence[str], scope: dict[str, list]
-) -> list[str]:
+) -> set[str]:
     def pattern(column: str) -> str:
         values = ",".join(map(str, scope[column])) if column in scope else "*"
         return f"{column}={{{values}}}"
 
-    return storage.find(spark, path, "/".join(map(pattern, by)))
+    folders = storage.find(spark, path, "/".join(map(pattern, by)))
+    return {file for folder in folders for file in storage.find(spark, folder, "[!._]*", limit=1)}
 
 
 def read_years(

@@ -65,6 +65,13 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet in use."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[str]:
     """The paths in a folder that match a glob pattern, at most ``limit`` of them."""
     filesystem, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")

@@ -1,7 +1,8 @@
 """The named input tables of a data folder, each a file or folder ``<name>.parquet``.
 
 A service without a raw table is read from the curated table ``trips`` that the ingest jobs write,
-so their output folder can be the data folder of any later batch job.
+and yellow also from ``yellow_lenient`` or ``yellow_enriched``. So the output folder of those jobs
+can be the data folder of any later batch job. Folders named ``year=`` stand for the pickup year.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.file_names import service_in_name
 from curbside.functions.times import in_years
 from curbside.operators.schema import (
     TRIP_COLUMNS,
@@ -22,15 +24,27 @@ from curbside.operators.schema import (
 )
 from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
-from curbside.sources.audit import VALID, inspect_files, log_skipped
+from curbside.sources.audit import VALID, inspect_files, report_skipped
 from curbside.sources.csv_tables import read_csv
-from curbside.sources.files import packed_files, visible_files
-from curbside.sources.parquet_tables import read_table
-from curbside.workspace import JOB_ERRORS, Errors, Result, attempt_each, materialize, run_together
+from curbside.sources.files import data_files, list_files, packed_files, path_within
+from curbside.sources.parquet_tables import read_folders, read_table
+from curbside.workspace import (
+    JOB_ERRORS,
+    Errors,
+    Result,
+    attempt_each,
+    materialize,
+    output_folder,
+    run_together,
+)
 
 CURATED_TRIPS = "trips"
+YELLOW_LENIENT, YELLOW_ENRICHED = "yellow_lenient", "yellow_enriched"
 LANDING_ARCHIVE = "landing_files"
 
+# Reads a table, given a session, its path and the wanted folders at its top.
+Reader = Callable[[SparkSession, str, Sequence[str]], DataFrame]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies."""
@@ -57,21 +71,47 @@ def load_raw(
     data_dir: str,
     service: Service,
     years: Sequence[int] | None = None,
-    read: Callable[[SparkSession, str], DataFrame] = read_table,
+    read: Reader = read_folders,
+) -> DataFrame:
+    """A service's trips under their raw names; of a table by year only ``years`` are opened."""
+    data_dir = data_dir.rstrip("/")
+    raw, curated = table_path(data_dir, service.table), f"{data_dir}/{CURATED_TRIPS}"
+    places = [raw, f"{curated}/service={service.name}"]
+    if service == YELLOW:
+        places += [f"{data_dir}/{YELLOW_LENIENT}", f"{data_dir}/{YELLOW_ENRICHED}"]
+    for path in places:
+        if storage.exists(spark, path):
+            return read_raw(spark, path, service, years, read)
+    return _no_trips(spark, service) if storage.exists(spark, curated) else read(spark, raw, [""])
+
+
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    service: Service,
+    years: Sequence[int] | None = None,
+    read: Reader = read_folders,
 ) -> DataFrame:
-    """A service's trips under their raw names; of a curated table only ``years`` are opened."""
-    raw = table_path(data_dir, service.table)
-    curated = f"{data_dir.rstrip('/')}/{CURATED_TRIPS}"
-    if storage.exists(spark, raw) or not storage.exists(spark, curated):
-        return read(spark, raw)
-    own = f"{curated}/service={service.name}"
-    if storage.find(spark, own, "year=*", limit=1):
-        trips = read(spark, own)
+    """One service's trips from a raw or a stored table, under their raw names.
+
+    Trips without a ``source_file`` get the name of the monthly file that they lie in, or null.
+    """
+    stored_years = [folder.rpartition("/")[2] for folder in storage.find(spark, path, "year=*")]
+    if not stored_years or years is None:
+        trips = read(spark, path, [""])
+    elif wanted := sorted({f"year={year}" for year in years}.intersection(stored_years)):
+        trips = read(spark, path, wanted).where(F.col("year").isin(list(years)))
     else:
-        trips = read_table(spark, own, f"year int, {ddl(TRIP_COLUMNS)}")
-    if years is not None:
-        trips = trips.where(F.col("year").isin(list(years)))
-    return as_recorded(trips.drop("year"), service)
+        return _no_trips(spark, service)
+    if "source_file" not in map(str.lower, trips.columns):
+        name = F.col("_metadata.file_name")
+        trips = trips.withColumn("source_file", F.when(service_in_name(name).isNotNull(), name))
+    trips = trips.drop("year") if stored_years else trips
+    return as_recorded(trips, service) if "has_passenger_count" in trips.columns else trips
+
+
+def _no_trips(spark: SparkSession, service: Service) -> DataFrame:
+    return as_recorded(spark.createDataFrame([], ddl(TRIP_COLUMNS)).limit(0), service)
 
 
 def load_trips(
@@ -97,23 +137,31 @@ def load_yellow(
     return load_trips(spark, data_dir, [YELLOW.name], years)
 
 
-def scan_sound_files(spark: SparkSession, path: str, deep: bool = True) -> DataFrame:
-    """Read a table, skipping and reporting its empty and corrupt files as a whole.
+def scan_sound_files(
+    spark: SparkSession,
+    path: str,
+    folders: Sequence[str] = ("",),
+    deep: bool = True,
+    report_to: str | None = None,
+) -> DataFrame:
+    """Read a table or some of its ``folders``, skipping empty and corrupt files as a whole.
 
-    ``deep`` finds damage behind a sound footer, at the price of decoding the table once more.
+    They are all listed in the table ``report_to``. ``deep`` finds damage behind a sound footer, at
+    the price of decoding those folders once more.
     """
-    files = visible_files(spark, path)
+    files = data_files(list_files(spark, path, folders))
     findings = materialize(inspect_files(files, deep).select("file_path", "status"))
     is_valid = F.col("status") == VALID
-    is_damaged = log_skipped(findings.where(~is_valid))
+    damaged = report_skipped(findings.where(~is_valid), output_folder(spark, report_to))
     if findings.where(is_valid).isEmpty():
         raise FileNotFoundError(f"no readable Parquet file in {path}")
-    if not is_damaged:
-        return read_table(spark, path)
-    # Only paths are fetched: the list that Spark keeps for any file scan.
-    sound = files.join(findings.where(is_valid), "file_path").select("location").collect()
-    reader = spark.read.options(basePath=path, mergeSchema=True)
-    return reader.parquet(*(storage.literal(row.location) for row in sound))
+    # Only footers are read leniently; a sound file that fails later must still fail the job.
+    schema = read_folders(spark, path, folders, ignoreCorruptFiles=True).schema
+    table = read_folders(spark, path, folders, schema)
+    # Spark applies a filter on paths to its list of files, so the damaged ones are never opened.
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    names = [row.file_path for row in damaged.collect()]
+    return table.where(~path_within(spark, path, location).isin(names)) if names else table
 
 
 def holds_archive(spark: SparkSession, landing: str) -> bool:
@@ -125,15 +173,17 @@ def delivered_files(spark: SparkSession, landing: str) -> DataFrame:
     """The file set of a landing folder: its tree, or the table ``landing_files`` packed in it."""
     if holds_archive(spark, landing):
         return packed_files(load_table(spark, landing, LANDING_ARCHIVE))
-    return visible_files(spark, landing)
+    return list_files(spark, landing)
 
 
 def for_each_service(
     spark: SparkSession,
     services: Sequence[str],
     job: Callable[[Service], Result],
+    output: str,
     tolerated: Errors = JOB_ERRORS,
 ) -> dict[str, Result]:
-    """Run a job per service, side by side; one that fails is reported, and the others go on."""
+    """Run a job per service, side by side. Those that fail are listed in ``output/left_out``."""
     names = [service.name for service in services_named(services)]
-    return attempt_each(spark, lambda name: job(SERVICES[name]), names, tolerated)
+    report = f"{output}/left_out"
+    return attempt_each(spark, lambda name: job(SERVICES[name]), names, tolerated, report)

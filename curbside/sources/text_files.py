@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.file_names import file_name
@@ -16,20 +17,24 @@ from curbside.functions.geometry import parse_point
 from curbside.functions.times import parse_time
 from curbside.functions.values import parse_number
 from curbside.operators.schema import compute_once
-from curbside.sources import storage
-from curbside.sources.files import each_file, path_within, spread
+from curbside.sources.audit import SLICE_BYTES, slice_files
+from curbside.sources.files import each_file, spread
 
 TRIP_EXPORT_NAME = r"(?s)\Ataxi_.*\.csv(\.gz)?\z"
 TRIP_EXPORT_HEADER = "tpep_pickup_datetime,fare_amount"
 TRIP_EXPORT_SCHEMA = "tpep_pickup_datetime string, fare_amount string"
 POI_LIST_NAME = r"(?s)\Apoi_(.+)\.csv\z"
 
-BATCH_LINES = 16_384
+BLOCK_BYTES = 1024 * 1024
 
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """Every non-empty ``line`` after a file's ``header``, from plain or gzipped UTF-8 files."""
-    return spread(files).mapInArrow(_read_lines, "file_path string, header string, line string")
+def text_lines(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Every non-empty ``line`` after a file's ``header``, from plain or gzipped UTF-8 files.
+
+    Several tasks share a large plain file, each taking the lines that start in its slice.
+    """
+    units = slice_files(files, slice_bytes)
+    return units.mapInArrow(_read_lines, "file_path string, header string, line string")
 
 
 def text_headers(files: DataFrame) -> DataFrame:
@@ -37,47 +42,50 @@ def text_headers(files: DataFrame) -> DataFrame:
     return spread(files).mapInArrow(_read_headers, "file_path string, header string")
 
 
-def _lines_of(file: dict, source: pa.NativeFile) -> Iterator[str]:
-    stream = gzip.GzipFile(fileobj=source) if file["file_path"].endswith(".gz") else source
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-    return filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text))
+def _open_text(file: dict, source: pa.NativeFile) -> tuple[str, io.BufferedIOBase]:
+    """A file's first line that is not empty, and the stream that goes on after it."""
+    is_gzipped = file["file_path"].endswith(".gz")
+    stream = gzip.GzipFile(fileobj=source) if is_gzipped else io.BufferedReader(source)
+    lines = (line.decode("utf-8-sig", "replace") for line in iter(stream.readline, b""))
+    return next(filter(None, (x.removesuffix("\n").removesuffix("\r") for x in lines)), ""), stream
 
 
-def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def records() -> Iterator[tuple[str, str, str]]:
-        for file, source in each_file(batches):
-            lines = _lines_of(file, source)
-            header = next(lines, "")
-            yield from ((file["file_path"], header, line) for line in lines)
+def _blocks(unit: dict, stream: io.BufferedIOBase) -> Iterator[bytes]:
+    """The whole lines that start in a slice, many at a time. Gzip has all of them in the first."""
+    if isinstance(stream, gzip.GzipFile):
+        first, end = 0, math.inf if unit["slice"] == 0 else 0
+    else:
+        first, end = (unit["size_bytes"] * (unit["slice"] + n) // unit["slices"] for n in (0, 1))
+    if first > stream.tell():
+        stream.seek(first - 1)
+        stream.readline()
+    while stream.tell() < end and (block := stream.read(min(BLOCK_BYTES, end - stream.tell()))):
+        yield block if block.endswith(b"\n") else block + stream.readline()
 
-    return _in_batches(records(), ["file_path", "header", "line"])
 
-
-def _read_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    headers = ((f["file_path"], next(_lines_of(f, source), "")) for f, source in each_file(batches))
-    return _in_batches(headers, ["file_path", "header"])
+def _read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for unit, source in each_file(batches):
+        header, stream = _open_text(unit, source)
+        for block in _blocks(unit, stream):
+            text = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\r")
+            lines = pc.split_pattern(text, "\n").values
+            lines = lines.filter(pc.not_equal(lines, ""))
+            constants = [pa.repeat(value, len(lines)) for value in (unit["file_path"], header)]
+            yield pa.record_batch([*constants, lines], ["file_path", "header", "line"])
 
 
-def _in_batches(records: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(records, BATCH_LINES)):
-        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], names)
+def _read_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers = [_open_text(file, source)[0] for file, source in each_file([batch])]
+        yield batch.select(["file_path"]).append_column("header", pa.array(headers, pa.string()))
 
 
 def _named(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(file_name(F.col("file_path")).rlike(pattern))
 
 
-def read_stored_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of the ``taxi_*.csv[.gz]`` files of a folder tree; large plain files are split."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="taxi_*.csv{,.gz}")
-    reader = reader.options(header=True, enforceSchema=False, escape='"')
-    fields = reader.csv(storage.literal(root), TRIP_EXPORT_SCHEMA)
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return _typed_export(fields.withColumn("file_path", path_within(spark, root, location)))
-
-
-def read_packed_exports(files: DataFrame) -> DataFrame:
-    """Typed rows of the ``taxi_*.csv[.gz]`` files of a packed file set."""
+def read_trip_exports(files: DataFrame) -> DataFrame:
+    """Typed rows of the ``taxi_*.csv[.gz]`` files of a file set."""
     is_expected = F.lower(F.translate("header", '" ', "")) == TRIP_EXPORT_HEADER
     complaint = F.raise_error(F.concat("file_path", F.lit(" has an unexpected header")))
     line = F.when(is_expected, F.col("line")).otherwise(complaint)

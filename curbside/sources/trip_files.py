@@ -2,13 +2,16 @@
 
 Spark's own Parquet scan needs one physical type per column, and it fails on a damaged file or
 keeps a part of it. Here each task opens its files with their own schemas, and brings them to the
-trip schema a column at a time.
+trip schema a column at a time. Columns outside that schema are carried along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -25,13 +28,16 @@ from curbside.functions.file_names import (
     service_in_name,
 )
 from curbside.functions.times import parse_time
-from curbside.functions.values import DECIMAL_NUMBER, look_up
+from curbside.functions.values import DECIMAL_NUMBER, column_named, look_up
+from curbside.operators.enrich import POI_FLAGS, WEATHER_COLUMNS
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.schema import (
     PLAIN_PICKUP,
     TRIP_COLUMNS,
     compute_once,
     match_columns,
+    raw_names,
+    recorded_columns,
     union_all,
 )
 from curbside.services import ALL_SERVICES, SERVICES, services_named
@@ -40,6 +46,7 @@ from curbside.sources.audit import (
     SLICE_BYTES,
     VALID,
     inspect_files,
+    plain_type,
     read_slice,
     slice_files,
 )
@@ -59,6 +66,22 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 
+# Columns that ingest and enrichment add, whose names no delivered column may take.
+ADDED_COLUMNS = (
+    *("file_path", "service", "year", "has_passenger_count", "batch_id"),
+    *("pickup_date", "is_holiday", "holiday_name", *WEATHER_COLUMNS, *POI_FLAGS),
+)
+
+
+@dataclass(frozen=True)
+class DeliveredColumn:
+    """A column of a service's files by its lower-case name, and how it is stored."""
+
+    service: str
+    name: str
+    stored_as: str
+    data_type: str
+
 
 def select_trip_files(
     files: DataFrame, services: Sequence[str] = ALL_SERVICES, years: Iterable[int] | None = None
@@ -74,7 +97,8 @@ def triage(trip_files: DataFrame, strict: bool) -> DataFrame:
     """Each file's ``status`` and ``rows_read``; only a wholly readable file is ingested.
 
     ``strict`` asks for a loaded year in the name, and for the service's own pickup and dropoff
-    columns. Otherwise any year will do, and any column that supplies the pickup.
+    columns. Otherwise any year will do, and any column that supplies the pickup. ``columns`` has
+    the lower-case ``name`` and the ``type`` of each column that a file delivers.
     """
     name = file_name(F.col("file_path"))
     service = F.col("service")
@@ -89,11 +113,13 @@ def triage(trip_files: DataFrame, strict: bool) -> DataFrame:
         in_range = F.lit(True)
         is_complete = has_own_pickup | F.array_contains(present, PLAIN_PICKUP)
     status = F.when(F.col("status") != VALID, UNREADABLE).when(is_complete, INGESTED)
+    delivered = F.arrays_zip("name", "type").alias("columns")
     inspected = (
         inspect_files(trip_files.where(in_range), deep=True)
         .withColumn("service", service_in_name(name))
         .withColumn("status", status.otherwise(MISSING_COLUMN))
-        .select("file_path", "service", "status", "row_count")
+        .withColumns({"name": present, "type": F.col("column_types")})
+        .select("file_path", "service", "status", "row_count", delivered)
     )
     unopened = trip_files.where(~in_range).select(
         "file_path", "service", F.lit(OUT_OF_RANGE).alias("status")
@@ -108,43 +134,98 @@ def skipped_files(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") != INGESTED)
 
 
+def delivered_columns(
+    report: DataFrame, stored_types: Mapping[str, str] | None = None
+) -> list[DeliveredColumn]:
+    """Where and as what each column of the files that :func:`triage` accepted is stored.
+
+    A service's own columns go into the trip schema. Any other stays a number or a time if all files
+    of the service agree on that, and is text otherwise. It keeps its name, unless that is in use
+    for something else, or for another type here or in ``stored_types``: then its type is appended,
+    as in ``year__bigint``, so that all files of a table can be read together.
+    """
+    found = (
+        report.where(F.col("status") == INGESTED)
+        .select("service", F.inline("columns"))
+        .groupBy("name", "service")
+        .agg(F.collect_set("type"))
+        .collect()
+    )
+    names = {name for name, _, _ in found}
+    taken = {**(stored_types or {}), **dict.fromkeys([*TRIP_COLUMNS, *ADDED_COLUMNS])}
+    columns = []
+    for name, service, types in sorted(found):
+        data_type = _common_type(set(types), taken.get(name))
+        stored_as = _trip_column(name, data_type, service)
+        if stored_as:
+            data_type = TRIP_COLUMNS[stored_as]
+        else:
+            stored_as = name
+            while taken.get(stored_as, data_type) != data_type or stored_as in names - {name}:
+                stored_as += f"__{data_type}"
+            taken[stored_as] = data_type
+        columns.append(DeliveredColumn(service, name, stored_as, data_type))
+    return columns
+
+
+def delivered_name(stored_as: str) -> str:
+    """A column's name without the type that :func:`delivered_columns` may have appended."""
+    return re.sub(f"(__({'|'.join(_ARROW_TYPES)}))+$", "", stored_as)
+
+
+def _common_type(types: set[str], stored_type: str | None) -> str:
+    if stored_type == "double" and types <= {"bigint"} or types == {"bigint", "double"}:
+        return "double"
+    return types.pop() if len(types) == 1 else "string"
+
+
+def _trip_column(name: str, data_type: str, service: str) -> str | None:
+    """The column of the trip schema that keeps a delivered one, if there is one."""
+    spec = SERVICES[service]
+    own = {raw: column for column, raw in recorded_columns(spec).items()}
+    fits_another_service = name not in raw_names(spec) and TRIP_COLUMNS.get(name) == data_type
+    return own.get(name, name if fits_another_service else None)
+
+
 def read_trip_files(
     trip_files: DataFrame,
     report: DataFrame,
     columns: Iterable[str] = TRIP_COLUMNS,
+    delivered: Sequence[DeliveredColumn] = (),
+    zero_fill: bool = False,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows of the files that :func:`triage` accepted, in the trip schema."""
-    columns = list(columns)
-    skipped = broadcast_if_small(skipped_files(report).select("file_path"))
-    units = slice_files(trip_files.join(skipped, "file_path", "left_anti"), slice_bytes)
-    schema = from_arrow_schema(_carrier_schema(columns), prefer_timestamp_ntz=True)
-    carried = units.mapInArrow(partial(_read, columns=columns), schema)
-    times = {
-        name: F.coalesce(name, parse_time(F.col(f"{name}_text")))
-        for name in columns
-        if TRIP_COLUMNS[name] == "timestamp_ntz"
-    }
-    trips = compute_once(carried, times)
-    return trips.select("file_path", "service", *columns, "has_passenger_count")
+    """The rows of the files that :func:`triage` accepted, with trip and ``delivered`` columns.
 
+    ``zero_fill`` sets missing values to zero in the columns that a file delivers as numbers.
+    """
+    others = [column for column in delivered if column.stored_as not in TRIP_COLUMNS]
+    types = {name: TRIP_COLUMNS[name] for name in columns}
+    times = [name for name in types if types[name] == "timestamp_ntz"]
+    types |= {column.stored_as: column.data_type for column in others}
+    # A time that a file holds as text is parsed by Spark.
+    texts = {name: f"{name} as delivered text" for name in times}
+    schema = pa.schema(
+        {"file_path": pa.string(), "service": pa.string(), "has_passenger_count": pa.bool_()}
+        | {name: _ARROW_TYPES[data_type] for name, data_type in types.items()}
+        | dict.fromkeys(texts.values(), pa.string())
+    )
+    read_file = partial(_read_file, schema=schema, others=others, texts=texts, zero_fill=zero_fill)
 
-def _carrier_schema(columns: Sequence[str]) -> pa.Schema:
-    """The columns that leave a task. A time that a file holds as text is parsed by Spark."""
-    fields = {"file_path": pa.string(), "service": pa.string(), "has_passenger_count": pa.bool_()}
-    for name in columns:
-        fields[name] = _ARROW_TYPES[TRIP_COLUMNS[name]]
-        if TRIP_COLUMNS[name] == "timestamp_ntz":
-            fields[f"{name}_text"] = pa.string()
-    return pa.schema(fields)
+    skipped = broadcast_if_small(skipped_files(report).select("file_path"))
+    units = slice_files(trip_files.join(skipped, "file_path", "left_anti"), slice_bytes)
+    carried = units.mapInArrow(
+        partial(_read, read_file=read_file), from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    )
+    trips = compute_once(carried, {n: F.coalesce(n, parse_time(F.col(texts[n]))) for n in times})
+    return trips.select("file_path", "service", *map(column_named, types), "has_passenger_count")
 
 
-def _read(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterable[pa.RecordBatch], read_file: partial) -> Iterator[pa.RecordBatch]:
     """Decode the files of a task, joining the output of small ones into full batches."""
-    schema = _carrier_schema(columns)
     waiting, waiting_rows = [], 0
     for unit, source in each_file(batches):
-        for batch in _read_file(unit, pq.ParquetFile(source), columns, schema):
+        for batch in read_file(unit, pq.ParquetFile(source)):
             waiting.append(batch)
             waiting_rows += batch.num_rows
             if waiting_rows >= BATCH_ROWS:
@@ -155,39 +236,64 @@ def _read(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
 
 
 def _read_file(
-    unit: dict, parquet: pq.ParquetFile, columns: Sequence[str], schema: pa.Schema
+    unit: dict,
+    parquet: pq.ParquetFile,
+    schema: pa.Schema,
+    others: Sequence[DeliveredColumn],
+    texts: Mapping[str, str],
+    zero_fill: bool,
 ) -> Iterator[pa.RecordBatch]:
-    sources = match_columns(parquet.schema_arrow.names, SERVICES[unit["service"]])
-    wanted = {name: sources[name] for name in columns if name in sources}
+    spellings = parquet.schema_arrow.names
+    sources = match_columns(spellings, SERVICES[unit["service"]])
+    stored_as = {c.name: c.stored_as for c in others if c.service == unit["service"]}
+    wanted = [(name, spelling) for name, spelling in sources.items() if name in schema.names]
+    wanted += [(stored_as[s.lower()], s) for s in sorted(spellings) if s.lower() in stored_as]
     constants = {
         "file_path": unit["file_path"],
         "service": unit["service"],
         "has_passenger_count": "passenger_count" in sources,
         "source_file": unit["file_path"].rpartition("/")[2],
     }
-    for batch in read_slice(parquet, unit, list(wanted.values())):
-        arrays = {name: pa.repeat(value, batch.num_rows) for name, value in constants.items()}
-        for name, spelling in wanted.items():
-            # A column of a type that does not convert, such as a list, stays null.
+    for batch in read_slice(parquet, unit, list({spelling for _, spelling in wanted})):
+        arrays = {}
+        for name, spelling in wanted:
+            values = _plain(batch.column(batch.schema.names.index(spelling)), zero_fill)
+            target = texts.get(name, name) if plain_type(values.type) != "timestamp_ntz" else name
+            # A trip column of a type that does not convert, such as a list, stays null.
             with suppress(pa.ArrowNotImplementedError):
-                arrays.update(_carry(name, batch.column(batch.schema.names.index(spelling))))
+                values = _convert(values, schema.field(target).type)
+                arrays[target] = pc.coalesce(arrays[target], values) if target in arrays else values
+        for name, value in constants.items():
+            arrays.setdefault(name, pa.repeat(value, batch.num_rows))
         nulls = {data_type: pa.nulls(batch.num_rows, data_type) for data_type in set(schema.types)}
         yield pa.record_batch([arrays.get(f.name, nulls[f.type]) for f in schema], schema=schema)
 
 
-def _carry(name: str, values: pa.Array) -> dict[str, pa.Array]:
-    """A file's column as the carrier column that takes it."""
+def _plain(values: pa.Array, zero_fill: bool) -> pa.Array:
+    """A file's column without dictionary and NaN."""
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
-    found, wanted = values.type, _ARROW_TYPES[TRIP_COLUMNS[name]]
-    if pa.types.is_string(wanted):
-        return {name: values.cast(wanted, safe=False)}
-    if not pa.types.is_timestamp(wanted):
-        return {name: _as_number(values, wanted)}
-    if pa.types.is_timestamp(found) or pa.types.is_date(found):
-        wall_clock = pc.local_timestamp(values) if getattr(found, "tz", None) else values
-        return {name: wall_clock.cast(wanted, safe=False)}
-    return {f"{name}_text": values.cast(pa.string(), safe=False)}
+    if plain_type(values.type) == "double":
+        values = values.cast(pa.float64(), safe=False)
+        values = pc.if_else(pc.is_nan(values), None, values)
+    is_number = plain_type(values.type) in ("bigint", "double")
+    return values.fill_null(0) if zero_fill and is_number else values
+
+
+def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    if pa.types.is_timestamp(wanted):
+        wall_clock = pc.local_timestamp(values) if getattr(values.type, "tz", None) else values
+        return wall_clock.cast(wanted, safe=False)
+    return _as_text(values) if pa.types.is_string(wanted) else _as_number(values, wanted)
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    """Any values as text; nested ones and bytes that are not UTF-8 are spelled as JSON."""
+    try:
+        return values.cast(pa.string())
+    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+        spelled = [json.dumps(value, default=str) for value in values.to_pylist()]
+        return pc.if_else(values.is_valid(), pa.array(spelled, pa.string()), None)
 
 
 def _as_number(values: pa.Array, wanted: pa.DataType) -> pa.Array:

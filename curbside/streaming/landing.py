@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.quality import clean_trips
 from curbside.operators.schema import add_year
+from curbside.services import ALL_SERVICES
 from curbside.sources import storage
 from curbside.sources.audit import log_skipped
-from curbside.sources.files import path_within
-from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, read_table
+from curbside.sources.files import list_files, path_within
+from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, read_table, stored_types
 from curbside.sources.trip_files import (
     INGESTED,
     UNREADABLE,
+    delivered_columns,
     read_trip_files,
     select_trip_files,
     skipped_files,
@@ -26,6 +30,20 @@ from curbside.workspace import materialize
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def keep_ingesting(
+    spark: SparkSession, root: str, output: str, files_per_batch: int | None, every: str | None
+) -> None:
+    """Take in all that has landed, once or again ``every`` so often, such as "30 seconds"."""
+    pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds()
+    while True:
+        listed = list_files(spark, root)
+        start_ingesting(watch_folder(spark, root, files_per_batch), output).awaitTermination()
+        ingest_passed_over(listed, output)
+        if not every:
+            return
+        time.sleep(pause)
+
+
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder tree, oldest first, as a streaming file set.
 
@@ -43,19 +61,29 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = N
     )
 
 
-def start_ingesting(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def refuse_batch_table(spark: SparkSession, table: str) -> None:
+    """Fail if a batch job wrote the table, which lacks the folder per batch that a stream needs."""
+    if storage.find(spark, table, "service=*/year=*/part-*", limit=1):
+        raise ValueError(
+            f"{table} was written by a batch job; use add_month_to_curated or another output folder"
+        )
+
+
+def start_ingesting(files: DataFrame, output: str) -> StreamingQuery:
     """Add the clean trips of each new file to the table ``trips``, and its fate to ``files``."""
-    if storage.find(files.sparkSession, f"{output}/trips", "service=*/year=*/part-*", limit=1):
-        raise ValueError(f"{output}/trips was written by a batch job; choose another output folder")
+    refuse_batch_table(files.sparkSession, f"{output}/trips")
 
     def step(arrivals: DataFrame, batch_id: int) -> None:
         _ingest(arrivals, triage(arrivals, strict=True), batch_id, output)
 
-    return start_batches(select_trip_files(files), step, output, every)
+    return start_batches(select_trip_files(files), step, output)
 
 
 def ingest_passed_over(listed: DataFrame, output: str) -> None:
-    """Deal with the files that a stream passes over: empty ones, and bad ones delivered again.
+    """Deal with the files that a stream passes over.
+
+    Those are empty files, bad ones that were delivered again, and all in a folder whose name starts
+    with ``_`` or ``.``.
 
     ``listed`` must date from before the stream last caught up, so that the stream will not take
     any of them later. These extra batches count down from -1.
@@ -73,8 +101,10 @@ def ingest_passed_over(listed: DataFrame, output: str) -> None:
 
 def _ingest(files: DataFrame, report: DataFrame, batch_id: int, output: str) -> None:
     """The report is written last, so a batch that stops before it is simply done again."""
-    log_skipped(skipped_files(report))
+    table = f"{output}/trips"
+    log_skipped(skipped_files(report), f"{output}/files")
     if not report.where(F.col("status") == INGESTED).isEmpty():
-        trips = add_year(clean_trips(read_trip_files(files, report)))
-        batch_writer(trips, batch_id, BY_SERVICE_AND_YEAR).parquet(f"{output}/trips")
-    batch_writer(report, batch_id).parquet(f"{output}/files")
+        columns = delivered_columns(report, stored_types(files.sparkSession, table, ALL_SERVICES))
+        trips = add_year(clean_trips(read_trip_files(files, report, delivered=columns)))
+        batch_writer(trips, batch_id, BY_SERVICE_AND_YEAR).parquet(table)
+    batch_writer(report.drop("columns"), batch_id).parquet(f"{output}/files")

@@ -39,9 +39,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    # With its scheme, so that a task that opens files itself does not take it for a local path.
+    configured = configured and storage.qualified(spark, configured)
     with _setup_lock:
         in_use = context.getCheckpointDir() or ""
-        if configured and not in_use.startswith(storage.qualified(spark, configured) + "/"):
+        if configured and not in_use.startswith(configured + "/"):
             context.setCheckpointDir(configured)
         elif not in_use:
             context.setCheckpointDir(_local_folder(context.master))
@@ -93,22 +95,33 @@ def attempt_each(
     action: Callable[[str], Result],
     names: Iterable[str],
     tolerated: Errors = JOB_ERRORS,
+    report_to: str | None = None,
+    together: bool = True,
 ) -> dict[str, Result]:
-    """Run ``action`` for all names at once, and give the results by name.
+    """Run ``action`` for all names, at once or in turn, and give the results by name.
 
-    A name that fails with a ``tolerated`` error is reported and left out, unless all of them do.
+    A name that fails with a ``tolerated`` error is left out, unless all of them do. It is logged,
+    and listed with its error in the table ``report_to``.
     """
-    errors = []
+    errors = {}
 
     def attempt(name: str) -> dict[str, Result]:
         try:
             return {name: action(name)}
         except tolerated as error:
-            log.error("%s is left out: %s", name, str(error).partition("\n\tat ")[0])
-            errors.append(error)
+            log.error("%s is left out: %s", name, _headline(error))
+            errors[name] = error
             return {}
 
-    outcomes = run_together(spark, attempt, names)
+    outcomes = run_together(spark, attempt, names) if together else list(map(attempt, names))
     if errors and not any(outcomes):
-        raise errors[0]
+        raise next(iter(errors.values()))
+    if report_to and (errors or storage.exists(spark, report_to)):
+        rows = [(name, _headline(error)) for name, error in errors.items()]
+        left_out = spark.createDataFrame(rows, "name string, error string").coalesce(1)
+        left_out.write.parquet(report_to, mode="overwrite")
     return {name: result for outcome in outcomes for name, result in outcome.items()}
+
+
+def _headline(error: Exception) -> str:
+    return str(error).partition("\n\tat ")[0]

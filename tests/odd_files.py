@@ -57,6 +57,8 @@ EXPORT = (
 FILES = {
     "yellow_tripdata_2021-03.parquet": SOUND,
     "drop 2009/[a] 100%20/yellow_tripdata_2021-03.parquet": SOUND,
+    "_late/.kept/yellow_tripdata_2021-03.parquet": SOUND,
+    "_late/taxi_2021-03.csv": EXPORT + b"  \n,5\r",
     "2021/yellow_tripdata_2009-03.parquet": SOUND,
     "2021/yellow_tripdata_2009-04.parquet": b"",
     "2021/yellow_tripdata_.parquet": SOUND,

@@ -37,7 +37,7 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     before = set(shared.rglob("part-*"))
     workspace.store(workspace.materialize(spark.range(0, 3, 1, 1)))
     assert len(set(shared.rglob("part-*")) - before) == 2
-    assert Path(workspace.output_folder(spark)).parent == shared
+    assert workspace.output_folder(spark).startswith(f"file:{shared}/job-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
