@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +57,46 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def running_sums(
+    df: DataFrame, names: Sequence[str], by: str, chunk: Column, order: Order
+) -> DataFrame:
+    """Replace columns without nulls by their sums so far in each group; see :func:`_running`."""
+    return _running(df, names, by, chunk, order, F.sum, lambda a, b: a + F.zeroifnull(b))
+
+
+def running_maxima(
+    df: DataFrame, names: Sequence[str], by: str, chunk: Column, order: Order
+) -> DataFrame:
+    """Replace columns by their greatest values so far in each group; see :func:`_running`."""
+    return _running(df, names, by, chunk, order, F.max, F.greatest)
+
+
+def _running(
+    df: DataFrame,
+    names: Sequence[str],
+    by: str,
+    chunk: Column,
+    order: Order,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """A running aggregate whose windows span a ``chunk``, a number that rises with ``order``.
+
+    Each chunk goes on from the aggregate of the chunks before it, so no task holds a whole group.
+    """
+    rows, keys = df.withColumn("_chunk", chunk), [by, "_chunk"]
+    earlier = Window.partitionBy(by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(aggregate(name).over(earlier).alias(name) for name in names))
+    carried = (
+        rows.groupBy(*keys)
+        .agg(*(aggregate(name).alias(name) for name in names))
+        .select(*keys, carry.alias("_carry"))
+    )
+    own = Window.partitionBy(*keys).orderBy(*order)
+    totals = {name: combine(aggregate(name).over(own), F.col("_carry")[name]) for name in names}
+    return rows.join(carried, keys).withColumns(totals).select(*df.columns)
+
+
 def sort_in_blocks(
     numbered: DataFrame, order: Order, size: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -183,35 +183,39 @@ def poi_flags(template: str = "{}") -> str:
     )
 
 
-def _json_number(field: str) -> str:
+def json_number(field: str) -> str:
+    """A payload's field if it is a finite number."""
     value = f"try_cast(body ->> '{field}' AS DOUBLE)"
     is_number = f"json_type(body, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END AS {field}"
 
 
-def _json_time(field: str) -> str:
+def json_time(field: str) -> str:
+    """A payload's field if it is a valid time."""
     iso = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?"
     text = f"(body ->> '{field}')"
     return f"CASE WHEN regexp_full_match({text}, '{iso}') THEN try_cast({text} AS TIMESTAMP) END"
 
 
-def _bodies(table: str) -> str:
-    return f"""
+def bodies(table: str) -> str:
+    """A table's messages, with the ``body`` of the readable ones."""
+    return rf"""
 bodies AS (
     SELECT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT'
+                    AND regexp_replace(payload, '"([^"\\]|\\.)*"', '', 'g') NOT ILIKE '%inf%'
                    THEN try_cast(payload AS JSON) END AS body
     FROM {table})"""
 
 
-TRIP_MESSAGES = f"""{_bodies("trip_messages")},
+TRIP_MESSAGES = f"""{bodies("trip_messages")},
 fields AS (
     SELECT message_id, topic, body IS NOT NULL AS is_readable,
            CASE WHEN body IS NOT NULL THEN coalesce(
-               {_json_time("pickup_datetime")}, {_json_time("tpep_pickup_datetime")},
-               {_json_time("request_datetime")}, arrived_at) END AS event_time,
-           {_json_number("pulocationid")}, {_json_number("dolocationid")},
-           {_json_number("trip_distance")}, {_json_number("passenger_count")},
-           {_json_number("total_amount")}
+               {json_time("pickup_datetime")}, {json_time("tpep_pickup_datetime")},
+               {json_time("request_datetime")}, arrived_at) END AS event_time,
+           {json_number("pulocationid")}, {json_number("dolocationid")},
+           {json_number("trip_distance")}, {json_number("passenger_count")},
+           {json_number("total_amount")}
     FROM bodies),
 decoded AS (SELECT * REPLACE ({_zone("pulocationid")}, {_zone("dolocationid")}) FROM fields),
 readable AS (SELECT * FROM decoded WHERE is_readable)"""
@@ -244,13 +248,13 @@ leaders AS (
            coalesce(borough, 'Unknown') AS borough, trip_count
     FROM so_far LEFT JOIN zone_lookup USING (locationid) QUALIFY place <= 10)"""
 
-VECTORS = f"""{_bodies("meter_messages")},
+VECTORS = f"""{bodies("meter_messages")},
 readings AS (
-    SELECT message_id, topic, arrived_at, {_json_number("trip_distance")},
-           {_json_number("fare_amount")}, {_json_number("passenger_count")},
-           (epoch_us({_json_time("dropoff_datetime")})
-               - epoch_us({_json_time("pickup_datetime")})) / 6e7 AS minutes,
-           {_json_number("tip_amount")}
+    SELECT message_id, topic, arrived_at, {json_number("trip_distance")},
+           {json_number("fare_amount")}, {json_number("passenger_count")},
+           (epoch_us({json_time("dropoff_datetime")})
+               - epoch_us({json_time("pickup_datetime")})) / 6e7 AS minutes,
+           {json_number("tip_amount")}
     FROM bodies),
 vectors AS (
     SELECT * REPLACE (coalesce(tip_amount, 0) AS tip_amount) FROM readings

@@ -4,14 +4,21 @@ A consumer's ``source`` is a data folder with the message tables, or ``kafka://h
 works off what has arrived and returns its result. Run on the same ``output_dir`` again, it takes
 only what is new. With ``every``, such as ``"30 seconds"``, it keeps running.
 
-``per_batch`` bounds a micro-batch to that many files, or Kafka messages. Files are taken oldest
-first, so set it only if they were written in the order of their messages.
+A backlog is worked off in bounded portions. ``per_batch`` sets them to that many Kafka records, or
+files, oldest first. A consumer that depends on the order of messages needs no such limit, and stops
+with an error if one makes it meet them out of order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from curbside.functions.times import in_years
 from curbside.operators.leaderboards import BLOCK_TRIPS
@@ -20,9 +27,9 @@ from curbside.operators.schema import canonicalize, type_times, union_all
 from curbside.services import YELLOW, services_named
 from curbside.sources.parquet_tables import read_table
 from curbside.sources.tables import load_raw, load_table, table_path
-from curbside.streaming import clusters, kmeans, messages, ordered, totals
+from curbside.streaming import clusters, curation, kmeans, messages, ordered, totals
 from curbside.streaming.runtime import start_appending, stream_table
-from curbside.streaming.topics import KAFKA_PREFIX, FolderLog, open_log
+from curbside.streaming.topics import KAFKA_PREFIX, FolderLog, open_log, start_relay
 from curbside.workspace import output_folder
 
 TRIP_MESSAGES, METER_MESSAGES = "trip_messages", "meter_messages"
@@ -35,27 +42,54 @@ FEED_TOPICS = {
 PUBLISHED_TOPIC = "taxi-stream"
 PUBLISHED_YEAR = 2021
 
-# Each published year gets its own range of message ids, wide enough for two million chunks.
-_IDS_PER_YEAR = 2**54
+_RELAY_CHECK_SECONDS = 5
 
 
-def _feed(
-    spark: SparkSession, source: str, feed: str, per_batch: int | None, *topics: str
-) -> DataFrame:
-    if source.startswith(KAFKA_PREFIX):
-        return open_log(source).subscribe(spark, topics or FEED_TOPICS[feed], per_batch)
-    return FolderLog(table_path(source, feed)).subscribe(spark, topics, per_batch)
+@dataclass(frozen=True)
+class _Feed:
+    """One run of a consumer over a feed."""
+
+    spark: SparkSession
+    source: str
+    name: str
+    output: str
+    per_batch: int | None
+    every: str | None
+
+    def consume(
+        self, start: Callable[..., StreamingQuery], in_order: bool, topics: Sequence[str] = ()
+    ) -> None:
+        """Run ``start(messages, output=, every=)`` to its end, behind a relay if from Kafka."""
+        relay, per_batch = None, self.per_batch
+        log = FolderLog(table_path(self.source, self.name))
+        if self.source.startswith(KAFKA_PREFIX):
+            wanted = topics or FEED_TOPICS[self.name]
+            records = open_log(self.source).records(self.spark, wanted, per_batch)
+            (relay, log), per_batch = start_relay(records, f"{self.output}/relay", self.every), None
+        try:
+            if relay and not self.every:
+                relay.awaitTermination()
+            stream = log.subscribe(self.spark, topics, per_batch, whole_backlog=in_order)
+            _await(start(stream, output=self.output, every=self.every), relay)
+        finally:
+            if relay:
+                relay.stop()
 
+    def append(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append the transformed messages to the table ``rows``, and read that."""
+        self.consume(lambda rows, **run: start_appending(transform(rows), **run), in_order=False)
+        return read_table(self.spark, f"{self.output}/rows", _schema_of(self.spark, transform))
 
-def _append(stream: DataFrame, output_dir: str | None, every: str | None) -> DataFrame:
-    output = output_folder(stream.sparkSession, output_dir)
-    start_appending(stream, output, every).awaitTermination()
-    return read_table(stream.sparkSession, f"{output}/rows", stream.schema)
 
+def _await(consumer: StreamingQuery, relay: StreamingQuery | None) -> None:
+    while not consumer.awaitTermination(_RELAY_CHECK_SECONDS):
+        if relay and relay.exception():
+            consumer.stop()
+            raise relay.exception()
 
-def _publish(aggregate: DataFrame, output: str, every: str | None) -> DataFrame:
-    totals.start_publishing(aggregate, output, every=every).awaitTermination()
-    return totals.published(aggregate.sparkSession, output, aggregate.schema)
+
+def _schema_of(spark: SparkSession, transform: Callable[[DataFrame], DataFrame]) -> StructType:
+    return transform(spark.createDataFrame([], messages.MESSAGE_SCHEMA)).schema
 
 
 def publish_trip_messages(
@@ -67,13 +101,13 @@ def publish_trip_messages(
 ) -> DataFrame:
     """Publish a year of yellow trips as JSON messages keyed by pickup zone, and read them back.
 
-    ``sink`` is a folder or ``kafka://host:port``.
+    ``sink`` is a folder or ``kafka://host:port``. Run on a folder again, it sends the late trips.
     """
     pickup, dropoff = YELLOW.pickup_column, YELLOW.dropoff_column
     raw = type_times(load_raw(spark, data_dir, YELLOW, [year]), YELLOW).drop("source_file")
     trips = raw.where(in_years(F.col(pickup), [year]))
-    encoded = messages.encode_trips(trips, topic, pickup, (year - 1970) * _IDS_PER_YEAR)
-    sent = open_log(output_folder(spark, sink)).publish(encoded, topic, f"{YELLOW.name}_{year}")
+    records, series = messages.encode_trips(trips, topic, pickup), f"{YELLOW.name}_{year}"
+    sent = open_log(output_folder(spark, sink)).publish(records, topic, series, pickup)
     times = {pickup: "pickup_ts", dropoff: "dropoff_ts"}
     fields = dict.fromkeys(times, "timestamp_ntz")
     fields |= {"dolocationid": "bigint", "total_amount": "double"}
@@ -93,7 +127,9 @@ def replay_borough_totals(
     publish_trip_messages(spark, data_dir, f"{output}/messages", year)
     stream = FolderLog(f"{output}/messages").subscribe(spark, [PUBLISHED_TOPIC], per_batch)
     lookup = load_table(spark, data_dir, "zone_lookup")
-    return _publish(totals.borough_totals(stream, lookup), output, every=None)
+    per_borough = totals.borough_totals(stream, lookup)
+    totals.start_publishing(per_borough, output).awaitTermination()
+    return totals.published(spark, output, per_borough.schema)
 
 
 def stream_decode_messages(
@@ -104,10 +140,25 @@ def stream_decode_messages(
     every: str | None = None,
 ) -> DataFrame:
     """Decode the trip stream into typed rows with an event time, marking unreadable messages."""
-    rows = messages.decode_trips(_feed(spark, source, TRIP_MESSAGES, per_batch)).select(
-        "message_id", "topic", "is_readable", "event_time", *messages.TRIP_FIELDS
-    )
-    return _append(rows, output_dir, every)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    columns = ["message_id", "topic", "is_readable", "event_time", *messages.TRIP_FIELDS]
+    return feed.append(lambda stream: messages.decode_trips(stream).select(*columns))
+
+
+def stream_curate_messages(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Validate the trip feed as the batch ingest would, and tell what became of each message.
+
+    Sound trips go to ``trips``, which the batch jobs can read, and the rest to ``quarantine``.
+    """
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    feed.consume(curation.start_curating, in_order=False)
+    return curation.message_fates(spark, feed.output)
 
 
 def stream_trip_vectors(
@@ -118,9 +169,9 @@ def stream_trip_vectors(
     every: str | None = None,
 ) -> DataFrame:
     """Turn meter messages into the five-number vectors that the clustering jobs consume."""
-    vectors = messages.trip_vectors(_feed(spark, source, METER_MESSAGES, per_batch))
-    features = F.array(*messages.VECTOR_COLUMNS).alias("features")
-    return _append(vectors.select("message_id", "topic", features), output_dir, every)
+    feed = _Feed(spark, source, METER_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    columns = ["message_id", "topic", F.array(*messages.VECTOR_COLUMNS).alias("features")]
+    return feed.append(lambda stream: messages.trip_vectors(stream).select(*columns))
 
 
 def stream_reorder(
@@ -132,10 +183,9 @@ def stream_reorder(
     every: str | None = None,
 ) -> DataFrame:
     """Consume a topic and release its messages in pickup order, a hundred at a time."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, per_batch, topic)
-    ordered.start_reordering(stream, output, every=every).awaitTermination()
-    blocks = ordered.released_blocks(spark, output)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    feed.consume(ordered.start_reordering, in_order=True, topics=[topic])
+    blocks = ordered.released_blocks(spark, feed.output)
     return blocks.select("message_id", "block_no", "block_position", "event_time")
 
 
@@ -148,11 +198,10 @@ def stream_borough_stats(
     every: str | None = None,
 ) -> DataFrame:
     """Give each arriving trip the statistics of its borough's last hundred trips."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
-    ordered.start_borough_stats(stream, lookup, output, every=every).awaitTermination()
-    return ordered.appended_stats(spark, output, ordered.BOROUGH_STATS)
+    feed.consume(partial(ordered.start_borough_stats, zone_lookup=lookup), in_order=True)
+    return ordered.appended_stats(spark, feed.output, ordered.BOROUGH_STATS)
 
 
 def stream_location_stats(
@@ -164,11 +213,10 @@ def stream_location_stats(
     every: str | None = None,
 ) -> DataFrame:
     """Keep rolling statistics per borough or unmapped zone that ignore missing values."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
-    ordered.start_location_stats(stream, lookup, output, every=every).awaitTermination()
-    return ordered.appended_stats(spark, output, ordered.LOCATION_STATS)
+    feed.consume(partial(ordered.start_location_stats, zone_lookup=lookup), in_order=True)
+    return ordered.appended_stats(spark, feed.output, ordered.LOCATION_STATS)
 
 
 def stream_top_locations(
@@ -180,11 +228,10 @@ def stream_top_locations(
     every: str | None = None,
 ) -> DataFrame:
     """Keep all-time counts of pickup and dropoff zones, and show the ten busiest of each."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
-    totals.start_top_zones(stream, lookup, output, every=every).awaitTermination()
-    return totals.published(spark, output, totals.TOP_SCHEMA)
+    feed.consume(partial(totals.start_top_zones, zone_lookup=lookup), in_order=False)
+    return totals.published(spark, feed.output, totals.TOP_SCHEMA)
 
 
 def stream_running_top_locations(
@@ -197,11 +244,10 @@ def stream_running_top_locations(
     every: str | None = None,
 ) -> DataFrame:
     """Show the ten busiest pickup and dropoff zones so far at every thousandth message."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, TRIP_MESSAGES, per_batch)
+    feed = _Feed(spark, source, TRIP_MESSAGES, output_folder(spark, output_dir), per_batch, every)
     lookup = load_table(spark, source, "zone_lookup", zone_lookup)
-    ordered.start_leaderboards(stream, lookup, output, size, every).awaitTermination()
-    return ordered.emitted_leaderboards(spark, output)
+    feed.consume(partial(ordered.start_leaderboards, zone_lookup=lookup, size=size), in_order=True)
+    return ordered.emitted_leaderboards(spark, feed.output)
 
 
 def stream_sliding_window(
@@ -212,8 +258,13 @@ def stream_sliding_window(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the count and mean trip vector of the last hour, at every quarter of an hour."""
-    windows = totals.sliding_means(_feed(spark, source, METER_MESSAGES, per_batch))
-    return _publish(windows, output_folder(spark, output_dir), every)
+
+    def start(stream: DataFrame, **run) -> StreamingQuery:
+        return totals.start_windows(totals.sliding_means(stream), **run)
+
+    feed = _Feed(spark, source, METER_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    feed.consume(start, in_order=False)
+    return totals.published(spark, feed.output, _schema_of(spark, totals.sliding_means))
 
 
 def stream_kmeans(
@@ -227,10 +278,10 @@ def stream_kmeans(
 ) -> DataFrame:
     """Learn ``k`` kinds of trip from the meter stream, and measure their fit on the stored one."""
     output = output_folder(spark, output_dir)
-    stream = _feed(spark, source or data_dir, METER_MESSAGES, per_batch)
-    kmeans.start_kmeans(stream, output, k, every=every).awaitTermination()
+    feed = _Feed(spark, source or data_dir, METER_MESSAGES, output, per_batch, every)
+    feed.consume(partial(kmeans.start_kmeans, k=k), in_order=True)
     vectors = messages.trip_vectors(load_table(spark, data_dir, METER_MESSAGES))
-    return kmeans.evaluate(kmeans.current_centres(spark, output, k), vectors)
+    return kmeans.evaluate(kmeans.final_centres(spark, output, k), vectors)
 
 
 def stream_leader_clusters(
@@ -241,10 +292,9 @@ def stream_leader_clusters(
     every: str | None = None,
 ) -> DataFrame:
     """Group each zone's trips around moving centres, opening clusters and dropping idle ones."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, METER_MESSAGES, per_batch)
-    clusters.start_leader_clusters(stream, output, every=every).awaitTermination()
-    return clusters.live_clusters(spark, output)
+    feed = _Feed(spark, source, METER_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    feed.consume(clusters.start_leader_clusters, in_order=True)
+    return clusters.live_clusters(spark, feed.output)
 
 
 def stream_decay_clusters(
@@ -255,10 +305,9 @@ def stream_decay_clusters(
     every: str | None = None,
 ) -> DataFrame:
     """Track each zone's fading micro-clusters, counting cores and outliers after every trip."""
-    output = output_folder(spark, output_dir)
-    stream = _feed(spark, source, METER_MESSAGES, per_batch)
-    clusters.start_decay_clusters(stream, output, every=every).awaitTermination()
-    return clusters.cluster_counts(spark, output)
+    feed = _Feed(spark, source, METER_MESSAGES, output_folder(spark, output_dir), per_batch, every)
+    feed.consume(clusters.start_decay_clusters, in_order=True)
+    return clusters.cluster_counts(spark, feed.output)
 
 
 def stream_daily_trips_upsert(

@@ -6,6 +6,9 @@ from curbside.plans.common_sql import (
     TRIP_MESSAGES,
     TRIPS,
     VECTORS,
+    bodies,
+    json_number,
+    json_time,
     rolling_columns,
     statement,
 )
@@ -36,6 +39,43 @@ PUBLISHED_FIELDS = statement(
        FROM yellow WHERE year = 2021""",
 )
 
+_FIELDS = ("trip_distance", "fare_amount", "base_passenger_fare", "tip_amount", "passenger_count")
+
+STREAM_CURATE_MESSAGES = statement(
+    bodies("trip_messages"),
+    f"""fields AS (
+        SELECT message_id, body IS NOT NULL AS is_readable, topic = 'yellow-taxi' AS is_yellow,
+               CASE topic WHEN 'yellow-taxi' THEN 'yellow' WHEN 'fhvhv-taxi' THEN 'fhvhv' END
+                   AS service,
+               if(is_yellow, {json_time("tpep_pickup_datetime")}, {json_time("pickup_datetime")})
+                   AS pickup_ts,
+               if(is_yellow, {json_time("tpep_dropoff_datetime")}, {json_time("dropoff_datetime")})
+                   AS dropoff_ts,
+               {", ".join(map(json_number, ("pulocationid", "dolocationid", *_FIELDS)))}
+        FROM bodies)""",
+    """sent AS (
+        SELECT message_id, is_yellow, year(pickup_ts)::INT AS year, pickup_ts, dropoff_ts,
+               if(pulocationid % 1 = 0, try_cast(pulocationid AS BIGINT), NULL) AS pulocationid,
+               if(dolocationid % 1 = 0, try_cast(dolocationid AS BIGINT), NULL) AS dolocationid,
+               if(is_yellow, trip_distance, NULL) AS trip_distance,
+               if(is_yellow, fare_amount, base_passenger_fare) AS fare_amount,
+               if(is_yellow, tip_amount, NULL) AS tip_amount,
+               if(is_yellow, passenger_count, NULL) AS passenger_count
+        FROM fields WHERE service IS NOT NULL)""",
+    """kept AS (
+        SELECT * EXCLUDE is_yellow FROM sent
+        WHERE epoch_us(dropoff_ts) - epoch_us(pickup_ts) BETWEEN 1 AND 86400e6
+          AND year > if(is_yellow, 2012, 2019) AND year < 2025
+          AND (passenger_count <= 6 OR NOT is_yellow)
+          AND (trip_distance = 0 OR fare_amount < 0 OR tip_amount < 0
+               OR pulocationid = dolocationid) IS NOT TRUE)""",
+    """SELECT message_id, service,
+              CASE WHEN service IS NULL THEN 'unknown_topic' WHEN NOT is_readable THEN 'unreadable'
+                   WHEN year IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+              kept.* EXCLUDE message_id
+       FROM fields LEFT JOIN kept USING (message_id)""",
+)
+
 STREAM_DECODE_MESSAGES = statement(TRIP_MESSAGES, "SELECT * FROM decoded")
 
 STREAM_TRIP_VECTORS = statement(

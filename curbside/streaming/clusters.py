@@ -1,13 +1,13 @@
 """Online clusters of each zone's trips: leader clusters that expire, and micro-clusters that fade.
 
-Where a vector goes depends on every vector of its zone before it, so a zone is worked through
-in order while the zones run side by side. Spark sorts each zone's saved clusters and new vectors,
-and a task steps through them as they stream by: it holds one zone's clusters, never its vectors.
+Where a vector goes depends on the vectors of its zone before it, so they are worked through in
+order while the zones run side by side. Spark sorts the saved clusters and the new vectors, and a
+task steps through them as they stream by: it holds clusters, never vectors. For the fading
+clusters a zone is split further, into bands of vectors that cannot affect one another.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -17,30 +17,38 @@ from itertools import compress, groupby, islice, product, repeat
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import from_micros, to_micros
-from curbside.operators.joins import attach
+from curbside.operators.joins import attach, broadcast_if_small
+from curbside.operators.ordering import running_maxima, running_sums
 from curbside.operators.schema import union_all
 from curbside.sources.parquet_tables import read_table, save_table
 from curbside.streaming.messages import VECTOR_COLUMNS, VECTOR_SCHEMA, trip_vectors
-from curbside.streaming.runtime import CarriedState, batch_writer, start_batches
+from curbside.streaming.runtime import CarriedState, batch_writer, start_in_order
 from curbside.workspace import materialize
 
 MICROS = 1_000_000
 BATCH_ROWS = 10_000
 
+# A zone's running clock and counts are computed in chunks of this many ids, and of this much time.
+_CHUNK_IDS = 1 << 20
+_CHUNK_MICROS = 60 * MICROS
+
 # Micro-clusters are found through a grid. A vector's reach has a margin for float error, and a
 # cell is wide enough for that reach to span at most two cells per axis.
 _GRID_AXES = ("trip_distance", "fare_amount", "minutes")
+# The other two take few and round values, and so leave the gaps at which a zone is split.
+_BAND_AXES = ("passenger_count", "tip_amount")
 _REACH_RADII = 1.001
 _CELL_RADII = 2.01
 _on_grid = itemgetter(*map(VECTOR_COLUMNS.index, _GRID_AXES))
 
-# A cluster (its opening message, last change, weight and centre), or a vector and its outcome.
+# A cluster (its opening message, last change, weight and centre), or a vector with its cluster's
+# weight and what it adds to its zone's clusters and cores. A fading core is a vector without id.
 _ROW = pa.schema(
     {
         "zone_key": pa.string(),
@@ -49,12 +57,14 @@ _ROW = pa.schema(
         "time": pa.int64(),
         "weight": pa.float64(),
         "cores": pa.int64(),
-        "outliers": pa.int64(),
+        "clusters": pa.int64(),
         **dict.fromkeys(VECTOR_COLUMNS, pa.float64()),
     }
 )
 
 Point = tuple[float, ...]
+# A row's message_id, time, weight, cores and clusters.
+Event = tuple[int | None, int, float | None, int, int]
 
 
 @dataclass(eq=False, slots=True)
@@ -90,7 +100,7 @@ class _LeaderZone:
     def restore(self, cluster: _Cluster) -> None:
         self.clusters[cluster] = cluster.centre
 
-    def learn(self, message_id: int, point: Point, clock: int) -> None:
+    def learn(self, message_id: int, point: Point, clock: int) -> list[Event]:
         cluster = _nearest(self.clusters, point, self.radius)
         if cluster is not None:
             cluster.absorb(point, cluster.weight, clock)
@@ -98,44 +108,56 @@ class _LeaderZone:
         if clock - self.all_seen_since > self.idle:
             self.clusters = {c: c.centre for c in self.clusters if clock - c.time <= self.idle}
             self.all_seen_since = min(c.time for c in self.clusters)
+        return []
+
+    def finish(self) -> tuple[list[Event], Iterable[_Cluster]]:
+        """No events, and the clusters that are alive."""
+        return [], self.clusters
 
 
 class _FadingZone:
-    """One zone's micro-clusters, whose weights fade with time.
+    """Micro-clusters of one zone, whose weights fade with time.
 
     They are never dropped, so no step may visit them all. A weight is faded only when it is used,
-    centres are found through the grid, and the cores wait in a heap with the lightest on top.
+    and centres are found through the grid. Nothing is counted here: a core's rise and its fall are
+    reported as events, which Spark sums over the whole zone.
     """
 
     def __init__(self, radius: float, core_weight: float, decay: float) -> None:
         self.radius, self.core_weight, self.decay = radius, core_weight, decay
-        self.clusters: list[_Cluster] = []
         self.grid: dict[tuple, dict[_Cluster, Point]] = defaultdict(dict)
-        self.cores: set[_Cluster] = set()
-        self.heap: list[tuple[float, int, _Cluster]] = []
-        self.epoch = 0
+        self.changed: dict[_Cluster, None] = {}
+        self.restored_cores: list[Event] = []
 
     def restore(self, cluster: _Cluster) -> None:
-        if not self.clusters:
-            self.epoch = cluster.time
-        self.clusters.append(cluster)
-        self._index(cluster)
+        self.grid[self._cell(cluster.centre)][cluster] = cluster.centre
+        if cluster.weight >= self.core_weight:
+            self.restored_cores.append((None, cluster.time, None, 1, 0))
 
-    def learn(self, message_id: int, point: Point, clock: int) -> tuple[float, int, int]:
-        """Take in a vector; give its cluster's weight and the numbers of cores and outliers."""
+    def learn(self, message_id: int, point: Point, clock: int) -> list[Event]:
+        """Take in a vector; give its event, after the fall of its cluster if that came first."""
         reach, nearby = self.radius * _REACH_RADII, {}
         for cell in product(*map(set, zip(self._cell(point, -reach), self._cell(point, reach)))):
             nearby.update(self.grid.get(cell, ()))
         cluster = _nearest(nearby, point, self.radius)
-        if cluster is None:
+        events, was_core, is_opened = [], False, cluster is None
+        if is_opened:
             cluster = _Cluster(message_id, clock, 1.0, point)
-            self.restore(cluster)
         else:
+            weight = self._weight(cluster, clock)
+            was_core = weight >= self.core_weight
+            events = [] if was_core else self._fall(cluster)
             del self.grid[self._cell(cluster.centre)][cluster]
-            cluster.absorb(point, self._weight(cluster, clock), clock)
-            self._index(cluster)
-        self._demote_faded(clock)
-        return cluster.weight, len(self.cores), len(self.clusters) - len(self.cores)
+            cluster.absorb(point, weight, clock)
+        self.grid[self._cell(cluster.centre)][cluster] = cluster.centre
+        self.changed[cluster] = None
+        rise = (cluster.weight >= self.core_weight) - was_core
+        return [*events, (message_id, clock, cluster.weight, rise, int(is_opened))]
+
+    def finish(self) -> tuple[list[Event], Iterable[_Cluster]]:
+        """The rise of the restored cores, the fall of the present ones, and what has changed."""
+        falls = [fall for cell in self.grid.values() for c in cell for fall in self._fall(c)]
+        return self.restored_cores + falls, self.changed
 
     def _cell(self, point: Point, shift: float = 0.0) -> tuple:
         distance, fare, minutes = _on_grid(point)
@@ -145,48 +167,43 @@ class _FadingZone:
     def _weight(self, cluster: _Cluster, clock: int) -> float:
         return cluster.weight * math.exp(-self.decay * ((clock - cluster.time) / MICROS))
 
-    def _heap_entry(self, cluster: _Cluster) -> tuple[float, int, _Cluster]:
-        # All weights fade alike, so their order at one moment is their order at any.
-        seconds = (cluster.time - self.epoch) / MICROS
-        return math.log(cluster.weight) + self.decay * seconds, cluster.opened_by, cluster
-
-    def _index(self, cluster: _Cluster) -> None:
-        self.grid[self._cell(cluster.centre)][cluster] = cluster.centre
-        if cluster.weight >= self.core_weight and cluster not in self.cores:
-            self.cores.add(cluster)
-            heapq.heappush(self.heap, self._heap_entry(cluster))
-
-    def _demote_faded(self, clock: int) -> None:
-        while self.heap:
-            lightest = self.heap[0][-1]
-            if self.heap[0] != (entry := self._heap_entry(lightest)):
-                heapq.heapreplace(self.heap, entry)
-            elif self._weight(lightest, clock) < self.core_weight:
-                self.cores.remove(heapq.heappop(self.heap)[-1])
-            else:
-                return
+    def _fall(self, cluster: _Cluster) -> list[Event]:
+        """For a core, the first microsecond at which it is none any more unless it is joined."""
+        if cluster.weight < self.core_weight or not self.decay:
+            return []
+        time = cluster.time + int(math.log(cluster.weight / self.core_weight) / self.decay * MICROS)
+        while self._weight(cluster, time) >= self.core_weight:
+            time += 1
+        while self._weight(cluster, time - 1) < self.core_weight:
+            time -= 1
+        return [(None, time, None, -1, 0)]
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a task as zone, kind, message, time, weight and point."""
+    """The rows of a task as zone, band, kind, message, time, weight and point."""
+    others = ("zone_key", "band", "is_vector", "message_id", "time", "weight")
     for batch in batches:
-        values = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in _ROW.names}
+        names = others + VECTOR_COLUMNS
+        values = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in names}
         points = zip(*(values[name] for name in VECTOR_COLUMNS))
-        others = ("zone_key", "is_vector", "message_id", "time", "weight")
         yield from zip(*(values[name] for name in others), points)
 
 
 def _step_through(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator[tuple]:
-    """Per zone: restore its clusters, learn its vectors in order, and give the clusters back."""
-    for key, rows in groupby(_rows_of(batches), key=itemgetter(0)):
+    """Per band: restore its clusters, learn its vectors in order, and give the clusters back."""
+    nowhere = (None,) * len(VECTOR_COLUMNS)
+    for (key, _), rows in groupby(_rows_of(batches), key=itemgetter(0, 1)):
         zone, clock = new_zone(), -math.inf
-        for _, is_vector, message_id, time, weight, point in rows:
+        for _, _, is_vector, message_id, time, weight, point in rows:
             clock = max(clock, time)
             if not is_vector:
                 zone.restore(_Cluster(message_id, time, weight, point))
-            elif outcome := zone.learn(message_id, point, clock):
-                yield key, True, message_id, clock, *outcome, *point
-        for c in zone.clusters:
+                continue
+            for event in zone.learn(message_id, point, clock):
+                yield key, True, *event, *nowhere
+        events, clusters = zone.finish()
+        yield from ((key, True, *event, *nowhere) for event in events)
+        for c in clusters:
             yield key, False, c.opened_by, c.time, c.weight, None, None, *c.centre
 
 
@@ -196,12 +213,11 @@ def _run_task(batches: Iterable[pa.RecordBatch], new_zone: Callable) -> Iterator
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=_ROW)
 
 
-def _advance(clusters: DataFrame, vectors: DataFrame, new_zone: Callable) -> DataFrame:
-    """The clusters after all the vectors, and the outcome of each vector that has one."""
+def _advance(rows: DataFrame, new_zone: Callable) -> DataFrame:
+    """From clusters and vectors, each with its ``band``, to events and the clusters after them."""
     return materialize(
-        union_all([clusters.select(*_ROW.names), vectors])
-        .repartition("zone_key")
-        .sortWithinPartitions("zone_key", "is_vector", "message_id")
+        rows.repartition("zone_key", "band")
+        .sortWithinPartitions("zone_key", "band", "is_vector", "message_id")
         .mapInArrow(partial(_run_task, new_zone=new_zone), from_arrow_schema(_ROW))
     )
 
@@ -227,7 +243,8 @@ def start_leader_clusters(
     state = CarriedState(messages.sparkSession, output, from_arrow_schema(_ROW))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        alive = _advance(state.before(batch_id), batch, partial(_LeaderZone, radius, idle_seconds))
+        rows = union_all([state.before(batch_id), batch]).withColumn("band", F.lit(0))
+        alive = _advance(rows, partial(_LeaderZone, radius, idle_seconds))
         published = alive.select(
             F.col("message_id").alias("opened_by"),
             "zone_key",
@@ -238,7 +255,7 @@ def start_leader_clusters(
         save_table(published, f"{output}/current")
         state.save(alive, batch_id)
 
-    return start_batches(_vector_rows(messages), step, output, every)
+    return start_in_order(_vector_rows(messages), step, output, every)
 
 
 def live_clusters(spark: SparkSession, output: str) -> DataFrame:
@@ -276,6 +293,64 @@ def _mark_in_play(
     )
 
 
+def split_into_bands(rows: DataFrame, radius: float) -> DataFrame:
+    """Add ``band``, such that no cluster can take in rows of two bands of its zone.
+
+    A centre stays within the range of its members. So wherever the values of a zone leave a gap
+    wider than the radius on some axis, as whole passenger counts do, its two sides never meet.
+    """
+    reach = radius * _REACH_RADII
+    on_axis = Window.partitionBy("zone_key", "axis").orderBy("cell")
+    cells = materialize(
+        rows.unpivot("zone_key", list(_BAND_AXES), "axis", "value")
+        .groupBy("zone_key", "axis", F.floor(F.col("value") / reach).alias("cell"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("after_gap", F.col("low") - F.lag("high").over(on_axis) > reach)
+        .select("zone_key", "axis", "cell", F.count_if("after_gap").over(on_axis).alias("gaps"))
+    )
+    count = cells.count()
+    for axis in _BAND_AXES:
+        own = cells.where(F.col("axis") == axis).drop("axis")
+        own = own.withColumnRenamed("gaps", f"{axis}_gaps")
+        rows = rows.withColumn("cell", F.floor(F.col(axis) / reach))
+        rows = rows.join(broadcast_if_small(own, count), ["zone_key", "cell"])
+    gaps = [f"{axis}_gaps" for axis in _BAND_AXES]
+    return rows.withColumn("band", F.xxhash64(*gaps)).drop("cell", *gaps)
+
+
+def _on_zone_clock(rows: DataFrame) -> DataFrame:
+    """Give each vector its zone's greatest time so far; clusters have lower ids than vectors."""
+    chunk = F.expr(f"message_id div {_CHUNK_IDS}")
+    clocked = running_maxima(
+        rows.withColumn("clock", F.col("time")), ["clock"], "zone_key", chunk, ["message_id"]
+    )
+    time = F.when(F.col("is_vector"), F.col("clock")).otherwise(F.col("time"))
+    return clocked.withColumn("time", time).drop("clock")
+
+
+def _saved_clusters(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """Each cluster as the last batch before this one that changed it left it."""
+    schema = from_arrow_schema(_ROW).add("batch_id", "integer")
+    versions = read_table(spark, f"{output}/clusters", schema).where(F.col("batch_id") < batch_id)
+    changing = [name for name in _ROW.names if name not in ("zone_key", "message_id")]
+    latest = [F.max_by(name, "batch_id").alias(name) for name in changing]
+    return versions.groupBy("zone_key", "message_id").agg(*latest)
+
+
+def _count_events(events: DataFrame) -> DataFrame:
+    """Each vector with its zone's cores and outliers, as running sums of the events up to it."""
+    chunk, order = F.expr(f"time div {_CHUNK_MICROS}"), ["time", F.asc_nulls_first("message_id")]
+    events = events.select("zone_key", "message_id", "time", "weight", "cores", "clusters")
+    sums = running_sums(events, ["cores", "clusters"], "zone_key", chunk, order)
+    return sums.where(F.col("message_id").isNotNull()).select(
+        "message_id",
+        "zone_key",
+        F.col("weight").alias("cluster_weight"),
+        "cores",
+        (F.col("clusters") - F.col("cores")).alias("outliers"),
+    )
+
+
 def start_decay_clusters(
     messages: DataFrame,
     output: str,
@@ -288,31 +363,27 @@ def start_decay_clusters(
     """After every trip, count its zone's dense cores and outliers (after Cao et al., 2006).
 
     Weights fade by ``exp(-decay * seconds)``, and a core weighs at least ``core_weight``. All
-    clusters are kept, unless a ``min_weight`` below 1 forgets the faded ones between batches.
+    clusters are kept, unless a ``min_weight`` below 1 forgets the faded ones between batches. A
+    batch adds only the clusters that it changed to the table ``clusters``.
     """
-    state = CarriedState(messages.sparkSession, output, from_arrow_schema(_ROW))
+    new_zone = partial(_FadingZone, radius, core_weight, decay)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        in_play = resting = state.before(batch_id)
+        rows, opening_counts = batch.withColumn("weight", F.lit(1.0)), []
         # The first batch starts from no clusters, so there is nothing to sort out.
         if batch_id > 0:
-            batch = materialize(batch)
-            marked = materialize(_mark_in_play(in_play, batch, radius, core_weight, decay))
+            saved = _saved_clusters(batch.sparkSession, output, batch_id)
+            marked = _mark_in_play(saved, batch, radius, core_weight, decay)
             kept = marked.where(F.col("faded") >= min_weight)
-            in_play, resting = kept.where("in_play"), kept.where("NOT in_play")
-        rows = _advance(in_play, batch, partial(_FadingZone, radius, core_weight, decay))
-        outcomes = attach(rows.where("is_vector"), resting.groupBy("zone_key").count(), "zone_key")
-        counts = outcomes.select(
-            "message_id",
-            "zone_key",
-            F.col("weight").alias("cluster_weight"),
-            "cores",
-            (F.col("outliers") + F.zeroifnull("count")).alias("outliers"),
-        )
+            rows = union_all([materialize(kept.where("in_play").select(*_ROW.names)), batch])
+            totals = [F.count("*").alias("clusters"), F.min("time").alias("time")]
+            opening_counts = [materialize(kept.groupBy("zone_key").agg(*totals))]
+        rows = _advance(_on_zone_clock(split_into_bands(rows, radius)), new_zone)
+        counts = _count_events(union_all([rows.where("is_vector"), *opening_counts]))
         batch_writer(counts, batch_id).parquet(f"{output}/counts")
-        state.save(rows.where("NOT is_vector").union(resting.select(*_ROW.names)), batch_id)
+        batch_writer(rows.where("NOT is_vector"), batch_id).parquet(f"{output}/clusters")
 
-    return start_batches(_vector_rows(messages), step, output, every)
+    return start_in_order(_vector_rows(messages), step, output, every)
 
 
 def cluster_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -21,11 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.functions.values import sum_or_zero
 from curbside.operators.schema import union_all
 from curbside.streaming.messages import VECTOR_COLUMNS, VECTOR_SCHEMA, trip_vectors
-from curbside.streaming.runtime import CarriedState, batch_writer, start_batches
+from curbside.streaming.runtime import CarriedState, batch_writer, start_in_order
 from curbside.workspace import materialize
 
 CLUSTERS = 5
 MIN_UPDATE = 200
+# A micro-batch with enough vectors is learned in at least this many updates.
+UPDATES_PER_BATCH = 3
 SEEDING_PASSES = 2
 
 Position = tuple[float, ...]
@@ -138,23 +140,31 @@ def start_kmeans(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         centres, waiting = _unpack(state.before(batch_id))
-        vectors = materialize(waiting.unionByName(batch))
+        vectors = waiting.unionByName(batch)
         if vectors.count() >= min_update:
             centres, vectors = learn(centres, vectors, k), vectors.limit(0)
             batch_writer(_centre_table(spark, centres), batch_id).parquet(f"{output}/centres")
         state.save(union_all([_centre_table(spark, centres), vectors]), batch_id)
 
+    def updates(rows: int) -> int:
+        return min(UPDATES_PER_BATCH, rows // min_update)
+
     vectors = trip_vectors(messages).select("message_id", *VECTOR_COLUMNS)
-    return start_batches(vectors, step, output, every)
+    return start_in_order(vectors, step, output, every, updates)
 
 
-def current_centres(spark: SparkSession, output: str, k: int = CLUSTERS) -> list[Centre]:
-    """The saved centres after a last, unsaved update with the waiting vectors.
+def final_centres(spark: SparkSession, output: str, k: int = CLUSTERS) -> list[Centre]:
+    """The centres after a last, smaller update with the waiting vectors, which is published too.
 
+    That update is not saved: a resumed stream learns those vectors, once, with the next ones.
     If fewer than ``k`` distinct vectors were seen, the first centre is repeated without weight.
     """
-    saved, waiting = _unpack(CarriedState(spark, output, _STATE_SCHEMA).latest())
+    state = CarriedState(spark, output, _STATE_SCHEMA)
+    saved, waiting = _unpack(state.latest())
     centres = learn(saved, waiting, k)
+    if centres != saved:
+        writer = batch_writer(_centre_table(spark, centres), state.last_batch() + 1)
+        writer.parquet(f"{output}/centres")
     while 0 < len(centres) < k:
         centres.append(Centre(centres[0].position, weight=0))
     return centres

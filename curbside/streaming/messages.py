@@ -29,27 +29,36 @@ VECTOR_COLUMNS = ("trip_distance", "fare_amount", "passenger_count", "minutes",
 VECTOR_SCHEMA = ddl(dict.fromkeys(VECTOR_COLUMNS, "double"))
 
 _END_MARK = "_end_of_payload"
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_INFINITY = "INF|Infinity"
 
 
 def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``is_readable`` and the declared payload fields, each null unless it is valid.
 
-    A ``double`` must be a finite JSON number, a ``bigint`` a whole one, and a ``timestamp_ntz``
-    ISO text. Spark's parser ignores whatever follows a first object, so the payload is parsed
-    as the head of a list, and is readable only if the end mark comes right after it.
+    A ``double`` must be a finite JSON number, an integer a whole one, and a ``timestamp_ntz`` ISO
+    text. Spark's parser ignores whatever follows a first object, so the payload is parsed as the
+    head of a list, and is readable only if the end mark comes right after it. The mark holds the
+    payload's own hash, which a payload cannot quote.
     """
-    carriers = {name: "string" if t == "timestamp_ntz" else "double" for name, t in fields.items()}
-    record = ddl({**carriers, _END_MARK: "boolean"})
-    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":true}}]'))
+    as_text = ("timestamp_ntz", "string")
+    carriers = {name: "string" if t in as_text else "double" for name, t in fields.items()}
+    record, payload = ddl({**carriers, _END_MARK: "bigint"}), F.col("payload")
+    end = F.concat(F.lit(f',{{"{_END_MARK}":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
+    listed = F.concat(F.lit("["), payload, end)
     parsed = F.from_json(listed, f"array<struct<{record}>>", {"allowSingleQuotes": "false"})
-    head, mark = F.get("_parsed", 0), F.get("_parsed", 1)[_END_MARK]
-    is_readable = (head.isNotNull() & mark & (F.size("_parsed") == 2)).eqNullSafe(True)
+    # The option that lets the parser take a bare NaN lets it take bare infinities too.
+    outside_texts = F.regexp_replace(payload, _JSON_TEXT, "")
+    has_infinity = payload.contains("I") & outside_texts.rlike(_INFINITY)
+    parsed = F.when(~has_infinity, parsed)
+    head, is_ended = F.get("_parsed", 0), F.get("_parsed", 1)[_END_MARK] == F.xxhash64(payload)
+    is_readable = (head.isNotNull() & is_ended & (F.size("_parsed") == 2)).eqNullSafe(True)
 
     def typed(name: str) -> Column:
-        value = F.when(is_readable, head[name])
-        if fields[name] == "timestamp_ntz":
-            return parse_time(value, "T")
-        return finite(value) if fields[name] == "double" else whole_number(value)
+        value, data_type = F.when(is_readable, head[name]), fields[name]
+        if carriers[name] == "string":
+            return value if data_type == "string" else parse_time(value, "T")
+        return finite(value) if data_type == "double" else whole_number(value, data_type)
 
     return (
         compute_once(messages, {"_parsed": parsed})
@@ -79,8 +88,8 @@ def trip_vectors(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_trips(trips: DataFrame, topic: str, pickup: str, first_id: int = 0) -> DataFrame:
-    """A JSON message per trip, keyed by pickup zone; each chunk of trips goes in pickup order."""
+def encode_trips(trips: DataFrame, topic: str, pickup: str) -> DataFrame:
+    """A record per trip: its ``pickup`` column, the topic, its zone as key, and a JSON payload."""
     types = dict(trips.dtypes)
     fields = [
         finite(column_named(name)).alias(name) if t in ("float", "double") else column_named(name)
@@ -90,10 +99,20 @@ def encode_trips(trips: DataFrame, topic: str, pickup: str, first_id: int = 0) -
     zone = F.lit(None)
     if "pulocationid" in types:
         zone = coerce(F.col("pulocationid"), types["pulocationid"], "bigint")
-    return trips.sortWithinPartitions(pickup).select(
-        (F.monotonically_increasing_id() + first_id).alias("message_id"),
+    return trips.select(
+        pickup,
         F.lit(topic).alias("topic"),
         F.coalesce(zone.cast("string"), F.lit(UNKNOWN)).alias("msg_key"),
-        F.localtimestamp().alias("arrived_at"),
         F.to_json(F.struct(*fields), options).alias("payload"),
     )
+
+
+def stamp(records: DataFrame, pickup: str, first_id: int = 0) -> DataFrame:
+    """Records as messages with an id and an arrival; each chunk of them goes in pickup order."""
+    return records.sortWithinPartitions(pickup).select(
+        (F.monotonically_increasing_id() + first_id).alias("message_id"),
+        "topic",
+        "msg_key",
+        F.localtimestamp().alias("arrived_at"),
+        "payload",
+    )

@@ -30,8 +30,7 @@ from curbside.sources import storage
 from curbside.sources.csv_tables import WRITE_OPTIONS, read_csv
 from curbside.sources.parquet_tables import read_table
 from curbside.streaming.messages import decode_trips
-from curbside.streaming.runtime import CarriedState, batch_writer, start_batches
-from curbside.workspace import materialize
+from curbside.streaming.runtime import CarriedState, batch_writer, start_in_order
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +59,7 @@ _ARRIVAL_ORDER = ("is_new", "message_id")
 
 
 def _take_readable(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
-    """A batch's readable messages, decoded once; the others are listed in ``unreadable``."""
-    batch = materialize(batch)
+    """A batch's readable messages; the others are listed in ``unreadable``."""
     unreadable = batch.where("NOT is_readable").select("message_id", "topic")
     if count := unreadable.count():
         log.warning("batch %d: skipped %d unreadable messages", batch_id, count)
@@ -101,7 +99,7 @@ def start_reordering(
         state.save(union_all([unfinished, counter]), batch_id)
 
     decoded = decode_trips(messages, ()).drop("msg_key", "arrived_at")
-    return start_batches(decoded, step, output, every)
+    return start_in_order(decoded, step, output, every)
 
 
 def released_blocks(spark: SparkSession, output: str) -> DataFrame:
@@ -131,7 +129,7 @@ def start_borough_stats(
 
     trips = add_borough(decode_trips(messages, ["pulocationid", *ROLLING_MEASURES]), zone_lookup)
     columns = ["message_id", "topic", "is_readable", "event_time", "borough", *ROLLING_MEASURES]
-    return start_batches(trips.select(*columns), step, output, every)
+    return start_in_order(trips.select(*columns), step, output, every)
 
 
 def start_location_stats(
@@ -160,7 +158,7 @@ def start_location_stats(
     decoded = decode_trips(messages, ["pulocationid", *ROLLING_MEASURES])
     trips = add_location_group(decoded, zone_lookup)
     columns = ["message_id", "topic", "is_readable", group, *ROLLING_MEASURES]
-    return start_batches(trips.select(*columns), step, output, every)
+    return start_in_order(trips.select(*columns), step, output, every)
 
 
 def _remembered(numbered: DataFrame, size: int) -> DataFrame:
@@ -208,7 +206,7 @@ def start_leaderboards(
         state.save(union_all([unfinished, leaderboards.zone_totals(blocks)]), batch_id)
 
     decoded = decode_trips(messages, ["pulocationid", "dolocationid"])
-    return start_batches(decoded.select("topic", "is_readable", *trip), step, output, every)
+    return start_in_order(decoded.select("topic", "is_readable", *trip), step, output, every)
 
 
 def emitted_leaderboards(spark: SparkSession, output: str) -> DataFrame:

@@ -17,20 +17,30 @@ from pyspark.sql.types import StructType
 
 from curbside.sources import storage
 from curbside.sources.parquet_tables import read_table, save_table
+from curbside.workspace import materialize
 
 # Spark's file source would otherwise ignore files that are a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A backlog is worked off in portions of about this size, so that a failure repeats only one.
+BYTES_PER_BATCH = 16 * 1024**3
+ROWS_PER_STEP = 100_000_000
+
 # PySpark sets up its callbacks for the first consumer, which two threads must not both do.
 _callback_lock = threading.Lock()
 
 
 def stream_table(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, schema: str | None = None
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    schema: str | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """A Parquet file or a growing folder as a stream, from its earliest file on.
 
-    With a declared ``schema``, files count at any depth of the folder.
+    With a declared ``schema``, files count at any depth of the folder. A batch has at most
+    ``files_per_batch`` files, or else ``BYTES_PER_BATCH`` unless the ``whole_backlog`` is wanted.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no such file or folder: {path}")
@@ -38,6 +48,8 @@ def stream_table(
     reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=schema is not None)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if storage.is_folder(spark, path):
         return reader.parquet(storage.literal(path))
     # The source takes a single file only in the form of a pattern.
@@ -64,6 +76,48 @@ def start_batches(
     return start(writer, output, every)
 
 
+def start_in_order(
+    stream: DataFrame,
+    step: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None = None,
+    least_steps: Callable[[int], int] = lambda rows: 1,
+) -> StreamingQuery:
+    """Run ``step`` on checkpointed portions of a stream, by ascending ``message_id``.
+
+    Files need not lie in that order, so a micro-batch is cut by ranges of ids, into steps of about
+    ``ROWS_PER_STEP`` and at least ``least_steps(rows)``. Steps are numbered throughout, and only an
+    unfinished one is run again. A message that comes after one with a higher id is an error.
+    """
+    spark = stream.sparkSession
+
+    def finished(batch_id: int) -> list[tuple[int, int]]:
+        """The number of each finished step of a batch, with the highest id up to there."""
+        markers = storage.find(spark, f"{output}/steps/{batch_id}", "step_*")
+        return sorted(tuple(map(int, marker.split("_")[-2:])) for marker in markers)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        last_step, taken_id = max(finished(batch_id - 1), default=(batch_id - 1, -(2**63) - 1))
+        batch, message_id = materialize(batch), F.col("message_id")
+        rows, low, high = batch.agg(F.count("*"), F.min(message_id), F.max(message_id)).first()
+        if rows and low <= taken_id:
+            raise ValueError(
+                f"message {low} comes after message {taken_id}; files that were not written in "
+                "the order of their messages must be taken without a limit per batch"
+            )
+        count = max(math.ceil(rows / ROWS_PER_STEP), least_steps(rows), 1)
+        for index in range(len(finished(batch_id)), count):
+            first = last = taken_id
+            if rows:
+                first = low + (high - low + 1) * index // count
+                last = low + (high - low + 1) * (index + 1) // count - 1
+            number = last_step + 1 + index
+            step(batch.where(message_id.between(first, last)) if count > 1 else batch, number)
+            storage.touch(spark, f"{output}/steps/{batch_id}/step_{number}_{last}")
+
+    return start_batches(stream, take, output, every)
+
+
 def start_appending(stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table ``rows``, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", f"{output}/rows")
@@ -102,10 +156,14 @@ class CarriedState:
         storage.touch(self._spark, f"{self._folder}/{name}/_BATCH_{batch_id}")
         return saved
 
+    def last_batch(self) -> int:
+        """The batch after which the latest state was saved; -1 at first."""
+        return max(self._slots(), default=-1)
+
+    def _slots(self) -> dict[int, str]:
+        markers = storage.find(self._spark, self._folder, "*/_BATCH_*")
+        return {int(batch): slot for slot, batch in (m.rsplit("/_BATCH_", 1) for m in markers)}
+
     def _slot_before(self, batch_id: float) -> str:
-        slots = {}
-        for marker in storage.find(self._spark, self._folder, "*/_BATCH_*"):
-            slot, _, saved_id = marker.rpartition("/_BATCH_")
-            if int(saved_id) < batch_id:
-                slots[int(saved_id)] = slot
+        slots = {saved: slot for saved, slot in self._slots().items() if saved < batch_id}
         return slots[max(slots)] if slots else f"{self._folder}/none"

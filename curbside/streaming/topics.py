@@ -8,16 +8,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import from_micros
+from curbside.operators.ordering import number_rows
+from curbside.operators.schema import union_all
 from curbside.sources import storage
 from curbside.sources.parquet_tables import read_table
-from curbside.streaming.messages import MESSAGE_SCHEMA
-from curbside.streaming.runtime import stream_table
+from curbside.streaming.messages import MESSAGE_SCHEMA, decode, stamp
+from curbside.streaming.runtime import CarriedState, start_batches, stream_table
+from curbside.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 KAFKA_PREFIX = "kafka://"
+RECORDS_PER_BATCH = 50_000_000
+
+_CONTENT = ("topic", "msg_key", "payload")
 
 
 @dataclass(frozen=True)
@@ -26,21 +33,52 @@ class FolderLog:
 
     path: str
 
-    def publish(self, messages: DataFrame, topic: str, delivery: str) -> DataFrame:
-        """Write a delivery and read it back. A finished one is left alone: readers have seen it."""
-        spark, folder = messages.sparkSession, f"{self.path}/{topic}/{delivery}"
-        if storage.is_complete(spark, folder):
-            log.info("%s is published already", folder)
-        else:
-            messages.write.parquet(folder, mode="overwrite")
-            storage.mark_complete(spark, folder)
+    def publish(self, records: DataFrame, topic: str, series: str, pickup: str) -> DataFrame:
+        """Send those records of a series that were not sent before, and read all of it back.
+
+        Readers have seen the earlier deliveries, so these are left alone, and a further one gets
+        higher ids than any in its topic. It is an error if records that were sent have changed.
+        """
+        spark, folder = records.sparkSession, f"{self.path}/{topic}"
+        deliveries = storage.find(spark, folder, f"{{{series},{series}_late_*}}")
+        sent = [read_table(spark, delivery, MESSAGE_SCHEMA) for delivery in deliveries]
+        if sent:
+            known, content = union_all(sent).select(*_CONTENT), records.select(*_CONTENT)
+            if not known.exceptAll(content).isEmpty():
+                raise ValueError(f"{series} lacks or has changed trips that {folder} has published")
+            records = decode(materialize(content.exceptAll(known)), {pickup: "timestamp_ntz"})
+            if records.isEmpty():
+                log.info("%s is published already in %s", series, folder)
+                return union_all(sent)
+        name = f"{series}_late_{len(sent)}" if sent else series
+        delivered = self.deliver(stamp(records, pickup, self._next_id(spark, folder)), topic, name)
+        return union_all([*sent, delivered])
+
+    def deliver(self, messages: DataFrame, topic: str, name: str) -> DataFrame:
+        """Show readers a delivery all at once, unless they have it already, and read it back."""
+        spark, folder = messages.sparkSession, f"{self.path}/{topic}/{name}"
+        if not storage.exists(spark, folder):
+            draft = f"{self.path}/{topic}/_{name}"
+            messages.write.parquet(draft, mode="overwrite")
+            storage.rename(spark, draft, folder)
         return read_table(spark, folder, MESSAGE_SCHEMA)
 
+    @staticmethod
+    def _next_id(spark: SparkSession, folder: str) -> int:
+        if not storage.exists(spark, folder):
+            return 0
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(storage.literal(folder)).agg(F.max("message_id") + 1).first()[0] or 0
+
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str] = (), per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        topics: Sequence[str] = (),
+        per_batch: int | None = None,
+        whole_backlog: bool = False,
     ) -> DataFrame:
         """Some or all topics from their earliest message, at most ``per_batch`` files at a time."""
-        messages = stream_table(spark, self.path, per_batch, MESSAGE_SCHEMA)
+        messages = stream_table(spark, self.path, per_batch, MESSAGE_SCHEMA, whole_backlog)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
@@ -50,22 +88,20 @@ class KafkaLog:
 
     servers: str
 
-    def publish(self, messages: DataFrame, topic: str, delivery: str) -> DataFrame:
-        """Send a delivery, at least once, and read the topic back."""
-        records = messages.selectExpr("topic", "msg_key AS key", "payload AS value")
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
-        log.info("sent %s to %s", delivery, topic)
-        reader = messages.sparkSession.read.format("kafka").options(**self._options([topic]))
-        return from_kafka_records(reader.load(), [topic])
+    def publish(self, records: DataFrame, topic: str, series: str, pickup: str) -> DataFrame:
+        """Send all records of a series, at least once, and read the topic back."""
+        keyed = stamp(records, pickup).selectExpr("topic", "msg_key AS key", "payload AS value")
+        keyed.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        log.info("sent %s to %s", series, topic)
+        reader = records.sparkSession.read.format("kafka").options(**self._options([topic]))
+        return from_kafka_records(reader.load())
 
-    def subscribe(
+    def records(
         self, spark: SparkSession, topics: Sequence[str], per_batch: int | None = None
     ) -> DataFrame:
-        """The topics from their earliest message, at most ``per_batch`` messages at a time."""
+        """The topics from their earliest record, ``per_batch`` at a time, for a relay."""
         reader = spark.readStream.format("kafka").options(**self._options(topics))
-        if per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", per_batch)
-        return from_kafka_records(reader.load(), topics)
+        return reader.option("maxOffsetsPerTrigger", per_batch or RECORDS_PER_BATCH).load()
 
     def _options(self, topics: Sequence[str]) -> dict[str, str]:
         return {
@@ -82,22 +118,32 @@ def open_log(address: str) -> FolderLog | KafkaLog:
     return FolderLog(address)
 
 
-def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Kafka's records as messages, with the arrival on the UTC wall clock.
+def from_kafka_records(records: DataFrame, first_id: int = 0) -> DataFrame:
+    """A table of Kafka's records as messages, with the arrival on the UTC wall clock.
 
-    Kafka has no order across partitions, so ``message_id`` is packed from the millisecond, topic,
-    partition and offset. It is unique for up to 4 topics of 256 partitions that each take fewer
-    than 2,048 messages in a millisecond. Within a millisecond its order is repeatable, but may
-    differ from that of the offsets.
+    Kafka has no order across partitions, so messages are numbered from ``first_id`` on by time,
+    topic, partition and offset. That is the order of the offsets wherever time does not run back.
     """
-    topic_no = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
-    message_id = F.unix_millis("timestamp")
-    for part, span in ((topic_no, 4), (F.col("partition"), 256), (F.col("offset"), 2048)):
-        message_id = message_id * span + part % span
-    return records.select(
-        message_id.alias("message_id"),
+    return number_rows(records, ["timestamp", "topic", "partition", "offset"]).select(
+        (F.col("row_no") - 1 + first_id).alias("message_id"),
         "topic",
         F.col("key").cast("string").alias("msg_key"),
         from_micros(F.unix_micros("timestamp")).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def start_relay(
+    records: DataFrame, output: str, every: str | None = None
+) -> tuple[StreamingQuery, FolderLog]:
+    """Number a stream of Kafka's records without gaps, exactly once, into a log for consumers."""
+    spark, inbox = records.sparkSession, FolderLog(f"{output}/messages")
+    counter = CarriedState(spark, output, "next_id bigint")
+    storage.touch(spark, f"{inbox.path}/_OPEN")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        first_id = counter.before(batch_id).agg(F.max("next_id")).first()[0] or 0
+        sent = inbox.deliver(from_kafka_records(batch, first_id), "relayed", str(batch_id))
+        counter.save(sent.agg((F.count("*") + first_id).alias("next_id")), batch_id)
+
+    return start_batches(records, step, output, every), inbox

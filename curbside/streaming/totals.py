@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbside.functions.times import to_micros
 from curbside.functions.values import sum_or_zero
 from curbside.operators.enrich import add_borough
 from curbside.operators.leaderboards import rank_zones, zone_visits
@@ -21,6 +22,8 @@ from curbside.streaming.runtime import CarriedState, start_batches
 TOP_SCHEMA = "zone_role string, place int, zone_label string, borough string, trip_count bigint"
 DAILY_SCHEMA = "pickup_date date, service_type string, hvfhs_license_num string, trips bigint"
 
+_WINDOW_KEY = "start_micros"
+
 
 def start_publishing(
     aggregate: DataFrame,
@@ -38,7 +41,7 @@ def start_publishing(
 
 def published(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
     """The table that a consumer published last."""
-    return read_table(spark, f"{output}/current", schema)
+    return read_table(spark, f"{output}/current", schema).drop(_WINDOW_KEY)
 
 
 def start_top_zones(
@@ -74,6 +77,17 @@ def sliding_means(
     )
 
 
+def start_windows(windows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep the table ``current`` with a folder per window; a batch replaces those it changed."""
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        writer = changed.withColumn(_WINDOW_KEY, to_micros(F.col("window_start"))).write
+        writer = writer.partitionBy(_WINDOW_KEY).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{output}/current", mode="overwrite")
+
+    return start_batches(windows, publish, output, every, mode="update")
+
+
 def borough_totals(messages: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Trips, takings and the span of pickups per borough, from yellow trip messages."""
     pickup = YELLOW.pickup_column

@@ -14,11 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from curbside.plans import backfill, landing, market_sql, streams, streams_sql
+from curbside.plans import backfill, ingest, landing, market_sql, streams, streams_sql
 from curbside.sources.tables import load_table
 from curbside.streaming import clusters, messages
-from curbside.streaming.runtime import CarriedState
-from curbside.streaming.topics import FolderLog, KafkaLog, from_kafka_records, open_log
+from curbside.streaming.runtime import CarriedState, start_in_order
+from curbside.streaming.topics import FolderLog, KafkaLog, open_log
 from tests import brute_force, odd_data
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_files import FILES, SOUND, write_tree
@@ -78,6 +78,7 @@ def meter_feed(readings: list[tuple[float, float]]) -> dict[str, pa.Table]:
     "job",
     [
         streams.stream_decode_messages,
+        streams.stream_curate_messages,
         streams.stream_trip_vectors,
         streams.stream_reorder,
         streams.stream_borough_stats,
@@ -108,6 +109,69 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
     assert len(list((tmp_path / "out" / "blocks").iterdir())) == 3
 
 
+def test_files_out_of_order_give_the_same_result_or_an_error(spark, odd_dir, tmp_path):
+    feed, folder = odd_feeds()["trip_messages"], tmp_path / "trip_messages.parquet"
+    folder.mkdir()
+    for piece in range(3):
+        pq.write_table(feed.slice(piece * 500, 500), folder / f"{piece}.parquet")
+        os.utime(folder / f"{piece}.parquet", (1e9 - piece, 1e9 - piece))
+    expected = run_sql(streams_sql.STREAM_REORDER, odd_dir)
+    assert_same_rows(streams.stream_reorder(spark, str(tmp_path)), expected)
+    with pytest.raises(Exception, match="comes after message"):
+        streams.stream_reorder(spark, str(tmp_path), per_batch=1)
+
+
+def test_a_failure_repeats_only_the_unfinished_step_of_a_backlog(spark, tmp_path):
+    data_dir, taken = odd_data.write_tables(tmp_path, meter_feed([(0, 1)] * 9)), []
+
+    def step(batch, number: int) -> None:
+        taken.append((number, sorted(row.message_id for row in batch.collect())))
+        if len(taken) == 2:
+            raise RuntimeError("made-up failure")
+
+    def run() -> None:
+        stream = FolderLog(f"{data_dir}/meter_messages.parquet").subscribe(spark)
+        start_in_order(stream, step, f"{data_dir}/out", least_steps=lambda _: 3).awaitTermination()
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
+    run()
+    assert taken == [(0, [0, 1, 2]), (1, [3, 4, 5]), (1, [3, 4, 5]), (2, [6, 7, 8])]
+
+
+def test_only_one_json_object_is_readable(spark):
+    # The payloads are made up to deceive the parser.
+    payloads = {
+        '{"total_amount": NaN, "note": "To \\"Infinity\\", INF"}': True,
+        '{"total_amount": Infinity}': False,
+        '{"other": [+INF]}': False,
+        '{"total_amount":3},{"_end_of_payload":true}]': False,
+        '{"total_amount":3},{"_end_of_payload":0}]': False,
+    }
+    table = spark.createDataFrame([(payload,) for payload in payloads], "payload string")
+    decoded = messages.decode(table, {"total_amount": "double"})
+    assert dict(rows_of(decoded.select("payload", "is_readable"))) == payloads
+
+
+def test_curated_messages_reach_batch_jobs_and_the_rest_is_unchanged(spark, sample_dir, tmp_path):
+    kept = streams.stream_curate_messages(spark, sample_dir, str(tmp_path)).where("status = 'kept'")
+    trips = kept.drop("message_id", "status")
+    assert_same_rows(ingest.unify_trips(spark, str(tmp_path)).select(trips.columns), trips)
+    sent = load_table(spark, sample_dir, "trip_messages")
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).select(sent.columns)
+    assert_same_rows(set_aside, sent.join(kept, "message_id", "anti"))
+
+
+def test_a_batch_rewrites_only_the_windows_it_changed(spark, tmp_path):
+    feed, files = meter_feed([(0, 1), (3000, 2)])["meter_messages"], []
+    (tmp_path / "meter_messages.parquet").mkdir()
+    for piece in range(2):
+        pq.write_table(feed.slice(piece, 1), tmp_path / f"meter_messages.parquet/{piece}.parquet")
+        streams.stream_sliding_window(spark, str(tmp_path), str(tmp_path / "out"))
+        files.append(set((tmp_path / "out" / "current").rglob("part-*")))
+    assert len(files[1] - files[0]) == 4 and len(files[1] & files[0]) >= 3
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="meter_messages"):
         streams.stream_trip_vectors(spark, str(tmp_path))
@@ -140,6 +204,25 @@ def test_clusters_survive_cuts_and_crashes(spark, odd_dir, tmp_path, configure,
     assert_same_rows(result, plainly(vectors_of(spark, odd_dir)))
 
 
+def test_one_busy_zone_is_shared_by_tasks_and_resting_clusters_stay_unwritten(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    seconds = np.cumsum(rng.integers(-20, 45, 1200)).tolist()
+    rows = meter_feed(list(zip(seconds, rng.normal(3, 0.3, 1200))))["meter_messages"].to_pylist()
+    for row in rows:
+        drawn = {"passenger_count": int(rng.integers(1, 4)), "tip_amount": rng.choice([0, 0.4, 2])}
+        row["payload"] = json.dumps(json.loads(row["payload"]) | drawn)
+        row["message_id"] *= 10_000
+    feed = {"meter_messages": pa.Table.from_pylist(rows)}
+    counts = consume_in_pieces(spark, streams.stream_decay_clusters, tmp_path, feed, [700, 1199])
+    expected = list(brute_force.decay_clusters(vectors_of(spark, str(tmp_path))))
+    assert_same_rows(counts, expected)
+    assert len({cores for *_, cores, _ in expected}) > 3
+
+    vectors = messages.trip_vectors(load_table(spark, str(tmp_path), "meter_messages"))
+    assert clusters.split_into_bands(vectors, 0.5).select("band").distinct().count() == 6
+    assert spark.read.parquet(str(tmp_path / "out" / "clusters" / "batch_id=2")).count() == 1
+
+
 def test_a_trip_joins_the_oldest_idle_cluster_before_the_purge(spark, tmp_path):
     feed = meter_feed([(0, 0), (0, 10), (0, 25), (400, 70), (4000, 15)])
     alive = streams.stream_leader_clusters(spark, odd_data.write_tables(tmp_path, feed))
@@ -199,7 +282,18 @@ def test_kmeans_learns_each_vector_once_and_catches_a_late_kind_of_trip(spark, t
     model = consume_in_pieces(spark, streams.stream_kmeans, tmp_path, feed, [150, 300, 650])
     check_kmeans(model, vectors_of(spark, str(tmp_path)))
     updates = spark.read.parquet(str(tmp_path / "out" / "centres")).groupBy("batch_id")
-    assert rows_of(updates.sum("weight")) == [(1, 300), (2, 650)]
+    assert rows_of(updates.sum("weight")) == [(1, 300), (2, 650), (4, 701)]
+
+
+@pytest.mark.parametrize(("count", "weights"), [(150, [150]), (900, [300, 600, 900])])
+def test_kmeans_publishes_every_update_and_returns_the_last(spark, tmp_path, count, weights):
+    data_dir = odd_data.write_tables(tmp_path, meter_feed([(n, n % 50) for n in range(count)]))
+    model = streams.stream_kmeans(spark, data_dir, f"{data_dir}/out")
+    published = spark.read.parquet(f"{data_dir}/out/centres")
+    updates = rows_of(published.groupBy("batch_id").sum("weight"))
+    assert [weight for _, weight in updates] == weights
+    last = published.where(f"batch_id = {updates[-1][0]}").drop("weight", "batch_id")
+    assert_same_rows(model.select(last.columns), last)
 
 
 def test_kmeans_with_few_or_no_vectors(spark, empty_dir, tmp_path):
@@ -247,6 +341,22 @@ def test_published_messages_give_the_trips_back(spark, request, tmp_path, folder
         assert pickups == sorted(pickups)
 
 
+def test_late_trips_are_published_after_the_others_and_changed_ones_refused(spark, tmp_path):
+    trips, sink = odd_data.tables()["yellow_trips"], str(tmp_path / "sink")
+
+    def publish(table: pa.Table) -> list[tuple]:
+        data_dir = odd_data.write_tables(tmp_path / str(len(table)), {"yellow_trips": table})
+        return rows_of(streams.publish_trip_messages(spark, data_dir, sink).select("payload"))
+
+    first = publish(trips)
+    for _ in range(2):
+        assert publish(pa.concat_tables([trips, trips])) == sorted(first * 2)
+    early, late = (pq.read_table(path)["message_id"] for path in sorted(Path(sink).glob("*/*")))
+    assert max(early.to_pylist()) < min(late.to_pylist())
+    with pytest.raises(ValueError, match="has published"):
+        publish(trips)
+
+
 def test_replay_resumes_without_repeating(spark, odd_dir, tmp_path):
     streams.replay_borough_totals(spark, odd_dir, str(tmp_path))
     lose_last_commit(tmp_path)
@@ -282,7 +392,7 @@ def test_bad_files_that_are_delivered_again_are_ingested_once(spark, tmp_path):
 
 def test_a_stream_refuses_the_table_of_a_batch_ingest(spark, tmp_path):
     name, output = "yellow_tripdata_2021-03.parquet", str(tmp_path / "out")
-    folder = write_tree(tmp_path / "in", {name: SOUND, f"_temporary/{name}": SOUND})
+    folder = write_tree(tmp_path / "in", {name: SOUND})
     landing.ingest_landing_files(spark, folder, output)
     with pytest.raises(ValueError, match="batch job"):
         landing.stream_ingest_new_files(spark, folder, output)
@@ -298,17 +408,25 @@ def test_state_keeps_what_a_repeated_batch_needs(spark, tmp_path):
     assert len(list((tmp_path / "state").iterdir())) == 2
 
 
-def test_kafka_records_become_messages_in_order_of_arrival(spark):
-    sent = START.replace(tzinfo=UTC)
-    later = sent + timedelta(milliseconds=1)
-    places = [("a", 0, 7, sent), ("a", 0, 8, sent), ("a", 1, 0, sent), ("b", 0, 0, sent)]
-    places += [("a", 0, 9, later)]
-    records = spark.createDataFrame(
-        [(b"12", str(index).encode(), *place) for index, place in enumerate(places)],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+def test_a_kafka_burst_is_consumed_once_in_offset_order(spark, odd_dir, tmp_path, monkeypatch):
+    # The records are made up, and a folder of them stands in for the brokers.
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
-    rows = rows_of(from_kafka_records(records, ["a", "b"]))
-    assert [row[4] for row in rows] == list("01234") and len({row[0] for row in rows}) == 5
-    assert rows[0][1:4] == ("a", "12", START)
+    folder, output, sent = str(tmp_path / "records"), tmp_path / "out", START.replace(tzinfo=UTC)
+    reader = spark.readStream.schema(schema)
+    monkeypatch.setattr(KafkaLog, "records", lambda *_: reader.parquet(folder))
+    for offsets in (range(3000), range(3000, 3100)):
+        payloads = {n: json.dumps({"total_amount": n}).encode() for n in reversed(offsets)}
+        records = [(b"12", payloads[n], "yellow-taxi", 300, n, sent) for n in payloads]
+        spark.createDataFrame(records, schema).write.parquet(folder, mode="append")
+        stats = streams.stream_location_stats(
+            spark, "kafka://broker:9092", str(output), f"{odd_dir}/zone_lookup.parquet"
+        )
+        lose_last_commit(output / "relay")
+    expected = [(n, (max(n - 99, 0) + n) / 2) for n in range(3100)]
+    assert_same_rows(stats.select("message_id", "total_amount_mean"), expected)
+    first = spark.read.parquet(str(output / "relay" / "messages" / "relayed" / "0")).first()
+    assert first[1:4] == ("yellow-taxi", "12", START)
     assert open_log("kafka://broker:9092") == KafkaLog("broker:9092")
     assert open_log("messages") == FolderLog("messages")
