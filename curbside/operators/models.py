@@ -1,4 +1,4 @@
-"""Regression models of route demand, fitted with MLlib."""
+"""Regression models of route demand: a line, and boosted trees that MLlib fits."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.demand import (
@@ -20,8 +20,9 @@ from curbside.operators.demand import (
     feature_array,
     random_draw,
     split_rows,
-    standardize,
 )
+from curbside.operators.lines import fit_lines, predict_by_lines
+from curbside.sources.parquet_tables import read_table
 from curbside.workspace import materialize
 
 LINEAR, LEAFWISE, DEPTHWISE = MODELS = ("linear", "boosted_leafwise", "boosted_depthwise")
@@ -39,11 +40,9 @@ TREE_SHAPES = {LEAFWISE: {"maxDepth": 5, "minInstancesPerNode": 20}, DEPTHWISE:
 # Enough thresholds per feature for a tree to single out one zone by its id.
 BINS = 256
 
-# Keeps the normal equations solvable when flags coincide, and is too small to bias the fit.
-RIDGE = 1e-6
-
-SINGLE_TASK_ROWS = 5_000
-MAX_ROWS_PER_TASK = 2_000_000
+# MLlib draws its thresholds per partition, so their number is part of a model, and must follow
+# neither the rows nor the cores. A service has at most 25 million routes and days in a year.
+PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -55,55 +54,87 @@ class Scope:
     row_count: int
 
 
+@dataclass(frozen=True)
+class Line:
+    """A linear model, as one row of means and weights."""
+
+    table: DataFrame
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        return predict_by_lines(rows.withColumn("model", F.lit(LINEAR)), self.table, "model")
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        self.table.write.parquet(path)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """A model of boosted trees."""
+
+    fitted: GBTRegressionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        return self.fitted.transform(_with_vector(rows))
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        self.fitted.save(path)
+
+
+def load_model(spark: SparkSession, kind: str, path: str) -> Line | Trees:
+    """A model of this kind as it was saved."""
+    return Line(read_table(spark, path)) if kind == LINEAR else Trees(GBTRegressionModel.load(path))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(feature_array()))
+
+
 @dataclass(frozen=True)
 class Fit:
-    """All rows of a scope with their ``prediction``, and how long the learning took."""
+    """A model, all rows of its scope with their ``prediction``, and how long the learning took."""
 
+    model: Line | Trees
     predictions: DataFrame
     seconds: float
 
 
-def prepare_scope(name: str, demand: DataFrame, holdout: bool = True) -> Scope | None:
-    """Split and checkpoint demand rows for fitting; None if they are too few to learn from."""
+def prepare_scope(
+    name: str, demand: DataFrame, holdout: bool = True, partitions: int = PARTITIONS
+) -> Scope | None:
+    """Split and checkpoint demand rows for fitting; None if they are too few to learn from.
+
+    With a ``holdout``, both sides have rows, so that models can always be compared on both.
+    """
     draw = random_draw()
     count, lowest, highest = demand.agg(F.count("*"), F.min(draw), F.max(draw)).first()
     if count < MIN_ROWS:
         return None
-    # The cut lies between the extreme draws, so that neither side of a small table is empty.
     test_share = min(max(TEST_SHARE, math.nextafter(lowest, 1.0)), highest) if holdout else 0.0
-    rows = split_rows(demand, test_share).withColumn("scope", F.lit(name))
-    tasks = _fitting_tasks(count, demand.sparkSession.sparkContext.defaultParallelism)
-    return Scope(name, materialize(rows.repartition(tasks, draw).sortWithinPartitions(draw)), count)
-
-
-def _fitting_tasks(rows: int, cores: int) -> int:
-    """How many tasks should share the rows.
-
-    Boosting makes hundreds of passes. More tasks each scan less but each add a set of histograms
-    to merge, so the best number grows with the root of the rows.
-    """
-    balanced = min(math.ceil(math.sqrt(rows / SINGLE_TASK_ROWS)), cores)
-    return max(balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
+    rows = split_rows(demand, test_share).repartition(partitions, draw).sortWithinPartitions(draw)
+    return Scope(name, materialize(rows), count)
 
 
-def fit_model(scope: Scope, model: str, trees: int = TREES) -> Fit:
+def fit_model(scope: Scope, kind: str, trees: int = TREES) -> Fit:
     """Learn the trip count from the scope's training rows alone, and predict all its rows."""
-    if model == LINEAR:
-        rows = standardize(scope.rows, "scope").withColumn("features", array_to_vector("scaled"))
-        estimator = LinearRegression(labelCol=TARGET, solver="normal", regParam=RIDGE)
+    training, started = scope.rows.where(F.col("split") == TRAIN), time.perf_counter()
+    if kind == LINEAR:
+        model = Line(fit_lines(training.withColumn("model", F.lit(LINEAR)), "model"))
     else:
-        rows = scope.rows.withColumn("features", array_to_vector(feature_array()))
         estimator = GBTRegressor(
             labelCol=TARGET,
             maxIter=trees,
             stepSize=STEP_SIZE,
             maxBins=BINS,
             seed=SEED,
-            **TREE_SHAPES[model],
+            **TREE_SHAPES[kind],
         )
-    started = time.perf_counter()
-    fitted = estimator.fit(rows.where(F.col("split") == TRAIN))
-    return Fit(fitted.transform(rows), time.perf_counter() - started)
+        model = Trees(estimator.fit(_with_vector(training)))
+    seconds = time.perf_counter() - started
+    return Fit(model, model.predict(scope.rows), seconds)
 
 
 def _on(split: str, value: Column) -> Column:

@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.values import look_up
 from curbside.operators import demand, models
 from curbside.operators.demand import DEMAND_KEYS, TARGET, TEST, TRAIN
+from curbside.operators.joins import attach
+from curbside.operators.lines import fit_lines, predict_by_lines
 from curbside.operators.schema import ddl, union_all
 from curbside.plans.zones import zone_poi_lookup
 from curbside.services import ALL_SERVICES, Service
 from curbside.sources.csv_tables import write_report
+from curbside.sources.parquet_tables import read_table, save_table
 from curbside.sources.tables import for_each_service, load_table, load_trips
 from curbside.workspace import attempt_each, materialize, output_folder, run_together
 
 log = logging.getLogger(__name__)
 
 MODEL_YEAR = 2024
+FORECAST_FROM = "2024-11-01"
 ALL_TOGETHER = "GLOBAL"
 
 _MEASURED = dict.fromkeys(
     ["target_std", "train_rmse", "holdout_rmse", "baseline_rmse", "fit_seconds"], "double"
 )
 _SUMMARY_SCHEMA = f"scope string, model string, row_count bigint, {ddl(_MEASURED)}"
+_CATALOGUE_SCHEMA = (
+    "service string, kind string, cutoff date, train_rows bigint, train_mean double, folder string"
+)
+_FORECAST_SCHEMA = (
+    "service string, pickup_date date, pulocationid bigint, dolocationid bigint, "
+    "trip_count bigint, prediction double, train_rows bigint, "
+    "forecast_rmse double, baseline_rmse double"
+)
 
 
 def _route_demand(
@@ -54,48 +69,73 @@ def demand_standardize(spark: SparkSession, data_dir: str, year: int = MODEL_YEA
     )
 
 
-def _predict_per_service(
-    features: DataFrame, model: str, judged_on: str, trees: int = models.TREES
-) -> DataFrame:
-    """Every demand row with its service's ``prediction`` and the ``rmse`` on one side."""
+def demand_linear(spark: SparkSession, data_dir: str, year: int = MODEL_YEAR) -> DataFrame:
+    """Predict demand with a linear model per service, and measure it on held-out rows.
+
+    Rows are split as in ``demand_split``; a service without a test row has a null error.
+    """
+    rows = demand.split_rows(materialize(demand_features(spark, data_dir, year)))
+    lines = fit_lines(rows.where(F.col("split") == TRAIN), "service")
+    predicted = predict_by_lines(rows, lines, "service")
+    errors = (
+        predicted.groupBy("service")
+        .agg(models.rmse(TEST), F.count("*").alias("rows"))
+        .where(F.col("rows") >= models.MIN_ROWS)
+    )
+    rmse = {service: error for service, error, _ in errors.collect()}
+    own_rmse = look_up(F.col("service"), dict.fromkeys(ALL_SERVICES) | rmse).cast("double")
+    return predicted.where(F.col("service").isin(list(rmse))).select(
+        *DEMAND_KEYS, TARGET, "split", "prediction", own_rmse.alias("holdout_rmse")
+    )
+
+
+def _boost_per_service(features: DataFrame, kind: str, trees: int, partitions: int) -> DataFrame:
+    """Every demand row with the ``prediction`` and the error of its service's trees."""
     features = materialize(features)
-    columns = [*DEMAND_KEYS, TARGET, "split", "prediction"]
+    columns = [*DEMAND_KEYS, TARGET, "prediction"]
 
     def predict(service: str) -> DataFrame:
         rows = features.where(F.col("service") == service)
-        scope = models.prepare_scope(service, rows, holdout=judged_on == TEST)
+        scope = models.prepare_scope(service, rows, False, partitions)
         if scope is None:
             log.warning("service %s has too few demand rows for a model", service)
-            nothing = demand.split_rows(rows.limit(0)).withColumn("prediction", F.lit(0.0))
-            return nothing.select(*columns, F.lit(0.0).alias("rmse"))
-        predicted = materialize(models.fit_model(scope, model, trees).predictions.select(*columns))
-        return predicted.withColumn("rmse", F.lit(predicted.agg(models.rmse(judged_on)).first()[0]))
+            predicted, error = rows.limit(0).withColumn("prediction", F.lit(0.0)), 0.0
+        else:
+            fit = models.fit_model(scope, kind, trees)
+            predicted = materialize(fit.predictions.select(*columns, "split"))
+            error = predicted.agg(models.rmse(TRAIN)).first()[0]
+        return predicted.select(*columns, F.lit(error).alias("train_rmse"))
 
     return union_all(run_together(features.sparkSession, predict, ALL_SERVICES))
 
 
-def demand_linear(spark: SparkSession, data_dir: str, year: int = MODEL_YEAR) -> DataFrame:
-    """Predict demand with a linear model per service, and measure it on held-out rows."""
-    predictions = _predict_per_service(demand_features(spark, data_dir, year), models.LINEAR, TEST)
-    return predictions.withColumnRenamed("rmse", "holdout_rmse")
-
-
 def demand_boosted_leafwise(
-    spark: SparkSession, data_dir: str, year: int = MODEL_YEAR, trees: int = models.TREES
+    spark: SparkSession,
+    data_dir: str,
+    year: int = MODEL_YEAR,
+    trees: int = models.TREES,
+    partitions: int = models.PARTITIONS,
 ) -> DataFrame:
     """Predict demand per service with boosted trees of at most 32 leaves of 20 rows or more."""
     features = demand_features(spark, data_dir, year)
-    predictions = _predict_per_service(features, models.LEAFWISE, TRAIN, trees)
-    return predictions.drop("split").withColumnRenamed("rmse", "train_rmse")
+    return _boost_per_service(features, models.LEAFWISE, trees, partitions)
 
 
 def demand_boosted_depthwise(
-    spark: SparkSession, data_dir: str, year: int = MODEL_YEAR, trees: int = models.TREES
+    spark: SparkSession,
+    data_dir: str,
+    year: int = MODEL_YEAR,
+    trees: int = models.TREES,
+    partitions: int = models.PARTITIONS,
 ) -> DataFrame:
     """Predict demand per service with boosted trees of depth six."""
     features = demand_features(spark, data_dir, year)
-    predictions = _predict_per_service(features, models.DEPTHWISE, TRAIN, trees)
-    return predictions.drop("split").withColumnRenamed("rmse", "train_rmse")
+    return _boost_per_service(features, models.DEPTHWISE, trees, partitions)
+
+
+def _service_features(sites: DataFrame, data_dir: str, year: int, service: str) -> DataFrame:
+    routes = _route_demand(sites.sparkSession, data_dir, year, [service])
+    return demand.add_site_features(routes, sites)
 
 
 def compare_demand_models(
@@ -104,32 +144,121 @@ def compare_demand_models(
     output_dir: str | None = None,
     year: int = MODEL_YEAR,
     trees: int = models.TREES,
+    partitions: int = models.PARTITIONS,
 ) -> DataFrame:
     """Fit three models per service and on all services together, and compare their errors.
 
-    A service that fails is reported, and the others go on. Writes ``model_summary``.
+    The fits run one after another, so that their times can be compared. Writes ``model_summary``.
+    Services that cannot be read are listed in ``left_out``, and failed fits in ``unfitted``.
     """
-    sites = zone_poi_lookup(spark, data_dir)
+    output, sites = output_folder(spark, output_dir), zone_poi_lookup(spark, data_dir)
 
     def load(service: Service) -> DataFrame:
-        routes = _route_demand(spark, data_dir, year, [service.name])
-        return materialize(demand.add_site_features(routes, sites))
+        return materialize(_service_features(sites, data_dir, year, service.name))
 
     def compare(name: str) -> list[DataFrame]:
-        scope = models.prepare_scope(name, tables[name])
+        scope = models.prepare_scope(name, tables[name], partitions=partitions)
         if scope is None:
             log.warning("%s has too few demand rows for a model", name)
             return []
-        fits = run_together(spark, lambda m: models.fit_model(scope, m, trees), models.MODELS)
+        scores = {m: models.score(models.fit_model(scope, m, trees)) for m in models.MODELS}
         return [
-            models.score(fit).select(F.lit(name).alias("scope"), F.lit(model).alias("model"), "*")
-            for model, fit in zip(models.MODELS, fits)
+            score.select(F.lit(name).alias("scope"), F.lit(kind).alias("model"), "*")
+            for kind, score in scores.items()
         ]
 
-    tables = {s.upper(): rows for s, rows in for_each_service(spark, ALL_SERVICES, load).items()}
+    loaded = for_each_service(spark, ALL_SERVICES, load, output)
+    tables = {service.upper(): rows for service, rows in loaded.items()}
     tables[ALL_TOGETHER] = union_all(tables.values())
-    scores = [score for scope in attempt_each(spark, compare, tables).values() for score in scope]
+    scopes = attempt_each(spark, compare, tables, report_to=f"{output}/unfitted", together=False)
+    scores = [score for scope in scopes.values() for score in scope]
     summary = materialize(union_all(scores or [spark.createDataFrame([], _SUMMARY_SCHEMA)]))
     readable = summary.withColumns({name: F.col(name).cast("decimal(38, 2)") for name in _MEASURED})
-    write_report(readable, f"{output_folder(spark, output_dir)}/model_summary", ["scope", "model"])
+    write_report(readable, f"{output}/model_summary", ["scope", "model"])
     return summary
+
+
+def train_demand_models(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    cutoff: str = FORECAST_FROM,
+    kind: str = models.LEAFWISE,
+    year: int = MODEL_YEAR,
+    trees: int = models.TREES,
+    partitions: int = models.PARTITIONS,
+) -> DataFrame:
+    """Fit a model per service to the days before ``cutoff``, and save it.
+
+    Writes the models, and then the returned ``catalogue`` that names them; so scoring uses the
+    models of one run only. Services that fail are listed in ``left_out``.
+    """
+    if kind not in models.MODELS:
+        raise ValueError(f"unknown model {kind!r}; choose from {list(models.MODELS)}")
+    first_unseen, sites = date.fromisoformat(cutoff), zone_poi_lookup(spark, data_dir)
+    output, run = output_folder(spark, model_dir), f"run-{uuid.uuid4().hex}"
+
+    def train(service: Service) -> tuple | None:
+        rows = _service_features(sites, data_dir, year, service.name)
+        past = materialize(rows.where(F.col("pickup_date") < first_unseen))
+        scope = models.prepare_scope(service.name, past, False, partitions)
+        if scope is None:
+            log.warning("service %s has too few demand rows for a model", service.name)
+            return None
+        folder = f"{run}/{service.name}"
+        models.fit_model(scope, kind, trees).model.save(f"{output}/{folder}")
+        mean = scope.rows.agg(F.avg(TARGET)).first()[0]
+        return service.name, kind, first_unseen, scope.row_count, mean, folder
+
+    entries = list(filter(None, for_each_service(spark, ALL_SERVICES, train, output).values()))
+    catalogue = spark.createDataFrame(entries, _CATALOGUE_SCHEMA).coalesce(1)
+    return save_table(catalogue, f"{output}/catalogue")
+
+
+def score_route_demand(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    year: int = MODEL_YEAR,
+) -> DataFrame:
+    """Predict the days from their cut-off on with saved models; nothing is fitted.
+
+    The errors are those of the predictions, and of always guessing the training mean. Services that
+    fail are listed in ``unscored``.
+    """
+    saved = {row.service: row for row in read_table(spark, f"{model_dir}/catalogue").collect()}
+    sites = zone_poi_lookup(spark, data_dir)
+
+    def error(prediction: Column) -> Column:
+        return F.sqrt(F.avg((F.col(TARGET) - prediction) ** 2))
+
+    def score(service: str) -> DataFrame:
+        entry, rows = saved[service], _service_features(sites, data_dir, year, service)
+        model = models.load_model(spark, entry.kind, f"{model_dir}/{entry.folder}")
+        later = model.predict(rows.where(F.col("pickup_date") >= entry.cutoff))
+        predicted = materialize(later.select(*DEMAND_KEYS, TARGET, "prediction"))
+        errors = predicted.groupBy("service").agg(
+            F.lit(entry.train_rows).cast("bigint").alias("train_rows"),
+            error(F.col("prediction")).alias("forecast_rmse"),
+            error(F.lit(entry.train_mean)).alias("baseline_rmse"),
+        )
+        return attach(predicted, errors, "service")
+
+    report = f"{output_folder(spark, output_dir)}/unscored"
+    scored = attempt_each(spark, score, saved, report_to=report)
+    return union_all(scored.values() or [spark.createDataFrame([], _FORECAST_SCHEMA)])
+
+
+def forecast_route_demand(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = FORECAST_FROM,
+    kind: str = models.LEAFWISE,
+    trees: int = models.TREES,
+) -> DataFrame:
+    """Run ``train_demand_models``, and then ``score_route_demand`` with the models as saved."""
+    output = output_folder(spark, output_dir)
+    train_demand_models(spark, data_dir, output, cutoff, kind, trees=trees)
+    return score_route_demand(spark, data_dir, output, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+import time
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -155,6 +156,66 @@ def test_a_failing_fit_does_not_stop_the_other_scopes(spark, planted_dir, monkey
     assert "YELLOW is left out: made-up failure" in caplog.text
 
 
+def test_timed_fits_do_not_overlap(spark, planted_dir, monkeypatch, tmp_path):
+    fit_model, moments = models.fit_model, []
+
+    def timed(*arguments):
+        started, fit = time.perf_counter(), fit_model(*arguments)
+        moments.extend([started, time.perf_counter()])
+        return fit
+
+    monkeypatch.setattr(models, "fit_model", timed)
+    demand.compare_demand_models(spark, planted_dir, str(tmp_path), trees=1)
+    assert len(moments) == 12 and moments == sorted(moments)
+    assert spark.read.parquet(str(tmp_path / "left_out")).first().name == "fhvhv"
+
+
+def many_routes(spark, count: int, tasks: int):
+    """Made-up demand rows whose trips depend on distance and zone, with noise."""
+    values = {name: (F.pmod(F.xxhash64("id", F.lit(name)), 1000) / 100) for name in FEATURES}
+    values |= {"pulocationid": F.col("id") % 250, "dolocationid": F.expr("id div 250")}
+    trips = F.expr("1 + int(trip_distance < 2) * 3 + int(pulocationid < 40) + pmod(hash(id), 3)")
+    keys = {"service": F.lit("yellow"), "pickup_date": F.lit(date(2024, 1, 1))}
+    rows = spark.range(0, count, 1, tasks).withColumns(keys | values)
+    return rows.withColumn("trip_count", trips).drop("id")
+
+
+def test_a_large_fit_ignores_the_cores_and_beats_the_mean(spark, monkeypatch):
+    fits = []
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scope = models.prepare_scope("all", many_routes(spark, 90_000, cores))
+        fits.append(models.fit_model(scope, models.LEAFWISE, trees=3))
+    assert_same_rows(*(fit.predictions.select(*KEYS, "prediction") for fit in fits))
+    for fit in (fits[0], models.fit_model(scope, models.DEPTHWISE, trees=3)):
+        errors = models.score(fit).first()
+        assert errors.holdout_rmse < errors.baseline_rmse
+
+
+def test_a_small_service_is_split_like_any_other(spark, monkeypatch):
+    rows = split_rows(many_routes(spark, 40, 1)).where("split = 'train'").drop("split")
+    monkeypatch.setattr(demand, "demand_features", lambda *_: rows)
+    result = demand.demand_linear(spark, "unused").select("split", "holdout_rmse")
+    assert rows_of(result) == [("train", None)] * rows.count()
+
+
+@pytest.mark.parametrize("kind", [models.LINEAR, models.LEAFWISE])
+def test_saved_models_forecast_as_the_fit_on_earlier_days_does(spark, planted_dir, tmp_path, kind):
+    cutoff = "2024-02-15"
+    forecast = demand.forecast_route_demand(spark, planted_dir, str(tmp_path), cutoff, kind, 5)
+    sites = demand.zone_poi_lookup(spark, planted_dir)
+    rows = demand._service_features(sites, planted_dir, 2024, "yellow")
+    past, later = rows.where(f"pickup_date < '{cutoff}'"), rows.where(f"pickup_date >= '{cutoff}'")
+    model = models.fit_model(models.prepare_scope("yellow", past, holdout=False), kind, 5).model
+    columns = [*KEYS, "trip_count", "prediction"]
+    assert_same_rows(forecast.select(columns), model.predict(later).select(columns))
+
+    table, mean = forecast.toPandas(), past.agg(F.avg("trip_count")).first()[0]
+    assert set(table.train_rows) == {45 * 25}
+    np.testing.assert_allclose(table.forecast_rmse, rmse(table.trip_count - table.prediction))
+    np.testing.assert_allclose(table.baseline_rmse, rmse(table.trip_count - mean))
+
+
 @pytest.mark.parametrize("model", models.TREE_SHAPES)
 def test_a_further_tree_corrects_a_tenth_of_what_it_finds(spark, odd_dir, model):
     scope = models.prepare_scope("all", demand.demand_features(spark, odd_dir), holdout=False)
@@ -187,6 +248,7 @@ def test_held_out_rows_do_not_touch_the_fit(spark, odd_dir, model):
         demand.demand_linear,
         demand.demand_boosted_depthwise,
         demand.compare_demand_models,
+        demand.forecast_route_demand,
     ],
 )
 def test_no_trips_give_no_rows(spark, empty_dir, job):
