@@ -40,7 +40,7 @@ class BoostedTrees:
 
         def margin(values: Column) -> Column:
             trees = F.from_json(F.lit(self.nodes), TREES)
-            return F.aggregate(trees, F.lit(0.0), lambda sum_, tree: sum_ + leaf_value(tree, values))
+            return F.aggregate(trees, F.lit(0.0), lambda acc, tree: acc + leaf_value(tree, values))
 
         return 1 / (1 + F.exp(-2 * bind(features, margin)))
 

@@ -189,7 +189,7 @@ def load_codec(spark: SparkSession, path: str) -> BytePairCodec:
     spelling = {id_: token.translate(byte_of).encode("latin-1") for token, id_ in ids.items()}
     spelling |= {id_: token.encode() for token, id_ in special_ids.items()}
     size = max(spelling) + 1
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     return BytePairCodec(
         token_bytes=pa.array([spelling.get(id_, b"") for id_ in range(size)], pa.binary()),
         byte_ids=np.array([ids[letter] for letter in letters], np.int32),

@@ -81,8 +81,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     turn, event = ["conv_id", "part", "turn"], F.col("event")
     in_order = Window.partitionBy(*turn).orderBy("seq", "role", "text", "event")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_new = F.coalesce(F.col("seq") != F.lag("seq").over(in_order), F.lit(True))
     numbered = (
-        log.withColumn("is_new", F.coalesce(F.col("seq") != F.lag("seq").over(in_order), F.lit(True)))
+        log.withColumn("is_new", is_new)
         .where("is_new")
         .withColumns(
             {

@@ -29,7 +29,7 @@ from curbside.llm.batches import (
     split_words,
     window_hashes,
 )
-from curbside.llm.edit_embedding import Embeddings, closest_end, embeddings_for_recall
+from curbside.llm.edit_embedding import closest_end, embeddings_for_recall
 from curbside.llm.frames import free_name
 from curbside.workspace import store
 

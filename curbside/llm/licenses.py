@@ -75,7 +75,12 @@ def _notices() -> list[tuple[str, str, str]]:
             )
             notices.append((f"{short}-{number}-only", COPYLEFT, f"{name}(?!{later})"))
             notices.append((f"{short}-{number}-or-later", COPYLEFT, name + later))
-    terms = {"BY": "attribution", "NC": "non ?commercial", "ND": r"no ?deriv\w+", "SA": "share ?alike"}
+    terms = {
+        "BY": "attribution",
+        "NC": "non ?commercial",
+        "ND": r"no ?deriv\w+",
+        "SA": "share ?alike",
+    }
     for variant in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         category = {"BY": PERMISSIVE, "BY-SA": COPYLEFT}.get(variant, RESTRICTED)
         spelled = " ".join(f"(?:{term.lower()}|{terms[term]})" for term in variant.split("-"))

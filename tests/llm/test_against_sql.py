@@ -19,7 +19,8 @@ REPEATS = ["a b c d e f g h " * 2 + "x", "a " * 9, "l\nl\n \n \nl\r\nl", "A B",
 @pytest.fixture(scope="module")
 def odd_texts_dir(tmp_path_factory) -> str:
     folder, texts = tmp_path_factory.mktemp("texts"), ODD_TEXTS[:-1] + REPEATS
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, folder / "documents.parquet")
     pq.write_table(pa.table({"page_id": range(9), "url": ODD_URLS}), folder / "pages.parquet")
     return str(folder)
 

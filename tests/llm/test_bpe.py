@@ -54,14 +54,16 @@ def test_digests_of_the_sample(spark, sample_dir, library):
     for doc, row in zip(docs, sorted(token_round_trip(spark, sample_dir).collect()), strict=True):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         texts = [",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)]
-        assert row == (doc["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        assert row == (doc["doc_id"], len(ids), *digests)
 
 
 def test_any_ids_decode_as_the_library_does(spark, codec, library):
     draw = random.Random(9)
     lists = [draw.choices([*range(90, 260), 50256, 60000], k=8) for _ in range(500)]
     rows = list(enumerate([*lists, None, [None, -1, 64]]))
-    decoded = bpe.decode_tokens(spark.createDataFrame(rows, "doc_id int, token_ids array<int>"), codec)
+    table = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
+    decoded = bpe.decode_tokens(table, codec)
     assert column(decoded, "decoded") == [*library.decode_batch(lists, False), "", "a"]
 
 

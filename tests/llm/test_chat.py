@@ -53,7 +53,8 @@ def test_a_shuffled_log_reads_back_as_its_replay(spark):
         key = (draw.choice([0, draw.randrange(40)]), draw.randrange(30))
         text = "".join(draw.choices(ATOMS, k=draw.randint(0, 5)))
         if key not in final:
-            role = draw.choice(["user", "assistant", "assistant", "".join(draw.choices(ATOMS, k=2))])
+            odd_role = "".join(draw.choices(ATOMS, k=2))
+            role = draw.choice(["user", "assistant", "assistant", odd_role])
             event, final[key] = "message", (role, text)
         else:
             event, role = draw.choice(["delta"] * 4 + ["edit", "regenerate"]), None
@@ -73,8 +74,8 @@ def test_escaped_texts_hold_no_control_string(spark):
     draw = random.Random(3)
     texts = [("".join(draw.choices(ATOMS, k=6)),) for _ in range(2000)] + [("a < b && [c]",)]
     escaped = chat.escape(F.col("text"))
-    rows = spark.createDataFrame(texts, "text string").select("text", escaped, chat.unescape(escaped))
-    rows = rows.collect()
+    table = spark.createDataFrame(texts, "text string")
+    rows = table.select("text", escaped, chat.unescape(escaped)).collect()
     assert all(text == restored for text, _, restored in rows)
     assert not any(mark in row[1] for row in rows for mark in chat.CONTROL_STRINGS)
     assert rows[-1][1] == "a < b && [c]"

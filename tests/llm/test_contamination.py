@@ -69,7 +69,8 @@ def test_the_sample_loses_no_quoted_item_and_no_clean_document(spark, sample_dir
         for path in (f"{sample_dir}/documents.parquet", f"{sample_dir}/benchmark.parquet")
     )
     quoted = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text}
-    assert quoted and {row[:2] for row in contaminated_documents(spark, sample_dir).collect()} == quoted
+    found = {row[:2] for row in contaminated_documents(spark, sample_dir).collect()}
+    assert quoted and found == quoted
 
 
 def test_odd_items_and_a_benchmark_of_several_blocks(spark):

@@ -29,7 +29,8 @@ def test_held_out_accuracy_without_held_out_labels(spark, sample_dir, tmp_path):
 
 def test_many_languages_ties_and_texts_without_letters(spark):
     draw = random.Random(4)
-    alphabets = {f"l{n:02}": "".join(map(chr, range(0x430 + 2 * n, 0x435 + 2 * n))) for n in range(11)}
+    cyrillic = "".join(map(chr, range(0x430, 0x450)))
+    alphabets = {f"l{n:02}": cyrillic[2 * n : 2 * n + 5] for n in range(11)}
     labelled = [(lang, prose(draw, 300, abc)) for lang, abc in alphabets.items() for _ in range(30)]
     labelled += [("twin", text) for lang, text in labelled if lang == "l03"]
     labelled += [(None, "xyz"), ("void", None), ("digits", "123")]
@@ -59,7 +60,8 @@ def test_chance_hits_of_a_crowded_filter_are_taken_out():
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
-    docs = documents(spark, ["some text", "123", None]).withColumn("lang", F.lit(None).cast("string"))
+    docs = documents(spark, ["some text", "123", None])
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
     filters = language.fit_language_filters(docs)
     assert column(language.identify_languages(docs, filters), "lang_pred") == ["und"] * 3
     assert column(language.keep_known_languages(docs, filters), "text") == ["some text"]

@@ -62,7 +62,8 @@ def test_certain_spans_equal_plain_matching_on_random_texts(spark, detector):
 
 def test_report_digests_the_certain_spans(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    for text, row in zip(texts, sorted(personal_data_report(spark, sample_dir).collect()), strict=True):
+    rows = sorted(personal_data_report(spark, sample_dir).collect())
+    for text, row in zip(texts, rows, strict=True):
         spans = [":".join(map(str, span)) for span in plain_spans(text)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row[1:5] == tuple(sum(s.startswith(kind) for s in spans) for kind in PLAIN_RULES)
@@ -78,6 +79,9 @@ def test_held_out_precision_and_recall(spark, detector):
         for row in personal
     ]
     assert sum(covered) >= 0.95 * len(personal)
+    # A tenth of all long numbers pass the Luhn check, and are taken whatever the trees say.
+    chosen_by_trees = [any(not span.is_certain for span in row.pii_spans) for row in harmless]
+    assert sum(chosen_by_trees) <= 0.03 * len(harmless)
     assert sum(bool(row.pii_spans) for row in harmless) <= 0.05 * len(harmless)
 
 

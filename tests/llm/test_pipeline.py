@@ -17,9 +17,11 @@ def test_every_stage_takes_effect_and_an_empty_table_stays_empty(spark, tmp_path
     draw = random.Random(15)
     clean = [prose(draw, 200) for _ in range(10)] + [prose(draw, 50_000)]
     item, private, nameless = prose(draw, 30), prose(draw, 50), prose(draw, 50)
-    unwanted = [None, "", "123", "Ένα κείμενο", clean[0], clean[1] + " More.", f"{clean[2][:300]} {item}"]
+    unwanted = [None, "", "123", "Ένα κείμενο", clean[0], clean[1] + " More."]
+    unwanted.append(f"{clean[2][:300]} {item}")
     texts = [*clean, f"{private} jo@example.org", *unwanted]
-    docs = documents(spark, [*texts, clean[3], nameless], [*range(len(texts)), 3, None]).withColumns(
+    ids = [*range(len(texts)), 3, None]
+    docs = documents(spark, [*texts, clean[3], nameless], ids).withColumns(
         {
             "lang": F.when(F.col("doc_id") < 8, "xx"),
             "source": F.lit(None).cast("string"),
@@ -31,8 +33,9 @@ def test_every_stage_takes_effect_and_an_empty_table_stays_empty(spark, tmp_path
     folders = [str(tmp_path / "full"), str(tmp_path / "empty")]
     for folder, table in zip(folders, (docs, docs.limit(0))):
         table.write.parquet(f"{folder}/documents.parquet")
-        documents(spark, [item]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
-    result, nothing = run_together(spark, lambda folder: corpus_pipeline.run(spark, folder), folders)
+        benchmark = documents(spark, [item]).toDF("item_id", "text")
+        benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    result, nothing = run_together(spark, lambda path: corpus_pipeline.run(spark, path), folders)
 
     rows = bpe.decode_tokens(result, default_codec(spark)).orderBy("doc_id").collect()
     assert [row.decoded for row in rows] == [nameless, *clean, f"{private} <EMAIL>"]

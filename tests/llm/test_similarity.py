@@ -84,7 +84,8 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     extra = dict.fromkeys(["shingles", "count", "goes", "component_id", "region"], F.lit("mine"))
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     docs = docs.withColumns(extra).select(*extra, "text", "doc_id")
-    jobs = [(job, table) for table in (docs, docs.limit(0)) for job in (similarity_classes, drop_near_duplicates)]
+    operators = (similarity_classes, drop_near_duplicates)
+    jobs = [(job, table) for table in (docs, docs.limit(0)) for job in operators]
     classes, kept, *nothing = run_together(spark, lambda job: job[0](job[1]).collect(), jobs)
     assert sorted(classes) == [
         *[(-5, 1, -5, 1), (3, 1, -5, 1), (4, 0, 4, 0), (5, 0, 5, 0), (6, 0, 6, 0)],
