@@ -165,7 +165,9 @@ def type_times(raw: DataFrame, service: Service) -> DataFrame:
 
 def as_recorded(trips: DataFrame, service: Service) -> DataFrame:
     """A service's trips under their raw names again, without the measures it does not record."""
-    return trips.drop(*service.unrecorded).withColumnsRenamed(raw_names(service))
+    renames = {n: raw for n, raw in raw_names(service).items() if n != raw and n in trips.columns}
+    # A column that has such a name already came from another service's files, and is null here.
+    return trips.drop(*service.unrecorded, *renames.values()).withColumnsRenamed(renames)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -47,6 +47,8 @@ def many_partitions(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
