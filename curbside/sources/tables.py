@@ -76,11 +76,13 @@ def load_raw(
     """A service's trips under their raw names; of a table by year only ``years`` are opened."""
     data_dir = data_dir.rstrip("/")
     raw, curated = table_path(data_dir, service.table), f"{data_dir}/{CURATED_TRIPS}"
-    places = [raw, f"{curated}/service={service.name}"]
+    if storage.exists(spark, raw):
+        return read_raw(spark, raw, service, years, read)
+    stored = [f"{curated}/service={service.name}"]
     if service == YELLOW:
-        places += [f"{data_dir}/{YELLOW_LENIENT}", f"{data_dir}/{YELLOW_ENRICHED}"]
-    for path in places:
-        if storage.exists(spark, path):
+        stored += [f"{data_dir}/{YELLOW_LENIENT}", f"{data_dir}/{YELLOW_ENRICHED}"]
+    for path in stored:
+        if storage.find(spark, path, "year=*", limit=1):
             return read_raw(spark, path, service, years, read)
     return _no_trips(spark, service) if storage.exists(spark, curated) else read(spark, raw, [""])
 
