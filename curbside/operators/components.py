@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.workspace import store
+from curbside.workspace import scratch_tables, store
 
 # Passes that share one order of the vertices. Two of them collapse a star of any size.
 PASSES_PER_ORDER = 3
@@ -22,16 +22,17 @@ def component_roots(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     separate graphs apart. ``links`` is read twice.
     """
     links, merges = links.select(*by, "src", "dst"), []
-    while not merges or not links.isEmpty():
-        merges.append(store(_luckiest_neighbours(links, by, len(merges) // PASSES_PER_ORDER)))
-        links = store(_links_between_roots(links, merges[-1], by))
-    members = merges.pop()
-    for earlier in reversed(merges):
-        later = members.toDF(*by, "root", "later_root")
-        members = earlier.join(later, [*by, "root"], "left").select(
-            *by, "vertex", F.coalesce("later_root", "root").alias("root")
-        )
-    return store(members) if merges else members
+    with scratch_tables(links.sparkSession) as keep:
+        while not merges or not links.isEmpty():
+            merges.append(store(_luckiest_neighbours(links, by, len(merges) // PASSES_PER_ORDER)))
+            links = store(_links_between_roots(links, merges[-1], by))
+        members = merges.pop()
+        for earlier in reversed(merges):
+            later = members.toDF(*by, "root", "later_root")
+            members = earlier.join(later, [*by, "root"], "left").select(
+                *by, "vertex", F.coalesce("later_root", "root").alias("root")
+            )
+        return keep(members)
 
 
 def _luckiest_neighbours(links: DataFrame, by: Sequence[str], seed: int) -> DataFrame:

@@ -18,6 +18,7 @@ from curbside.operators.joins import broadcast_if_small
 from curbside.workspace import materialize, store
 
 VERTEX = ["graph", "locationid"]
+LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -101,24 +102,30 @@ def pagerank(
     A graph of N vertices stops once an iteration changes it by less than N times ``tolerance``.
     Ranks and edges stay distributed; only two numbers per graph are fetched per iteration.
     """
-    links = store(_transitions(network))
-    own_links = links.where("is_own")
-    graphs = own_links.groupBy("graph").agg(F.count("*"), F.count_if("is_dead_end")).collect()
-    sizes = {graph: size for graph, size, _ in graphs}
-    stranded = {graph: dead_ends / size for graph, size, dead_ends in graphs}
-    ranks = own_links.withColumn("rank", 1 / _per_graph(sizes))
-
-    for _ in range(max_iterations):
-        if not stranded:
-            break
-        spread = {g: (1 - damping + damping * rank) / sizes[g] for g, rank in stranded.items()}
-        sources = broadcast_if_small(ranks.select("graph", "src", "rank"), sum(sizes.values()))
-        ranks, progress = _measured(_next_ranks(links, sources, spread, damping), list(stranded))
-        stranded = {
-            graph: dead_end_rank
-            for graph, (change, dead_end_rank) in progress.items()
-            if change >= sizes[graph] * tolerance
-        }
+    stored = store(_transitions(network))
+    counts = [F.count_if("is_own"), F.count_if("is_dead_end"), F.count("*")]
+    graphs = stored.groupBy("graph").agg(*counts).collect()
+    sizes = {graph: size for graph, size, _, _ in graphs}
+    stranded = {graph: dead_ends / size for graph, size, dead_ends, _ in graphs}
+    ranks = stored.where("is_own").withColumn("rank", 1 / _per_graph(sizes))
+
+    # Laid out by target, the links need no shuffle to sum the ranks that are broadcast to them.
+    tasks = sum(count for *_, count in graphs) // LINKS_PER_TASK + 1
+    links = stored.repartition(tasks, "graph", "dst").persist()
+    try:
+        for _ in range(max_iterations):
+            if not stranded:
+                break
+            spread = {g: (1 - damping + damping * rank) / sizes[g] for g, rank in stranded.items()}
+            sources = broadcast_if_small(ranks.select("graph", "src", "rank"), sum(sizes.values()))
+            ranks, progress = _measured(_next_ranks(links, sources, spread, damping), [*stranded])
+            stranded = {
+                graph: dead_end_rank
+                for graph, (change, dead_end_rank) in progress.items()
+                if change >= sizes[graph] * tolerance
+            }
+    finally:
+        links.unpersist()
     return ranks.select("graph", F.col("src").alias("locationid"), F.col("rank").alias("pagerank"))
 
 

@@ -72,6 +72,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that this run made itself."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)
+
+
 def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[str]:
     """The paths in a folder that match a glob pattern, at most ``limit`` of them."""
     filesystem, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")

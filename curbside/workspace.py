@@ -8,8 +8,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -30,6 +32,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _setup_lock = threading.Lock()
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,12 +78,34 @@ def store(df: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which compounds in a loop of joins. A
     table has a true size, so Spark's own size check can decide whether to broadcast it.
     """
+    return _store(df, _scratch_paths.get())
+
+
+def _store(df: DataFrame, scratch_paths: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     path = output_folder(spark)
     df.write.parquet(path)
+    if scratch_paths is not None:
+        scratch_paths.append(path)
     return spark.read.schema(df.schema).parquet(storage.literal(path))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, remove the tables that :func:`store` made in it, and nothing else.
+
+    Gives a function that stores a result which is to outlive the block.
+    """
+    outer, own = _scratch_paths.get(), []
+    token = _scratch_paths.set(own)
+    try:
+        yield lambda result: _store(result, outer)
+    finally:
+        _scratch_paths.reset(token)
+        for path in own:
+            storage.remove(spark, path)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -40,6 +40,17 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.output_folder(spark).startswith(f"file:{shared}/job-")
 
 
+def test_scratch_tables_go_and_results_and_earlier_tables_stay(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), workspace.store(spark.range(2))
+    before = set(shared.glob("job-*"))
+    with workspace.scratch_tables(spark) as keep:
+        with workspace.scratch_tables(spark) as hand_on:
+            step = hand_on(workspace.store(earlier))
+        result = keep(step.union(earlier))
+    assert result.count() == 4 and earlier.count() == 2
+    assert len(set(shared.glob("job-*")) ^ before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
