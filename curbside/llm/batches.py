@@ -15,8 +15,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A task holds some tens of times this much while it works on a piece.
-PIECE_BYTES = 4 << 20
+# A task holds up to eighty times this much while it works on a piece.
+PIECE_BYTES = 1 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,6 +30,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, pieces(batch, pc.binary_length(batch).to_numpy()))
+            pa.default_memory_pool().release_unused()
 
     return apply(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

@@ -36,7 +36,8 @@ from curbside.workspace import store
 MATCHES = "array<struct<item_id long, edits int, end_word int>>"
 # Window widths grow by this factor, and an item takes the widest that it fills.
 WIDTH_STEP = 1.25
-GRAM_TABLE_BITS = 24
+# The table of the known n-grams of a size has this many slots for each, up to a limit.
+SLOTS_PER_GRAM, MAX_SLOT_BITS = 512, 22
 NOT_A_WORD = regex.compile(r"[^\p{L}\p{M}\p{N}\n]+")
 # Scripts without blanks, in which each character counts as a word.
 UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
@@ -88,13 +89,17 @@ class _SizeClass:
         self.gram_words = 3 if intact[3] > 1 else 2
         self.min_grams = intact[self.gram_words]
         self.longest_match = max(len(item.words) + item.max_edits for item in items)
-        self.gram_slots = np.unique(_gram_slots(words, self.gram_words)).astype(np.int32)
+        self.slot_bits = min((SLOTS_PER_GRAM * len(words)).bit_length(), MAX_SLOT_BITS)
+        self.is_known = np.zeros(1 << self.slot_bits, bool)
+        self.is_known[self._slots(window_hashes(words, self.gram_words))] = True
 
-    def possible_starts(self, gram_slots: np.ndarray) -> np.ndarray:
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> np.uint64(64 - self.slot_bits)).view(np.int64)
+
+    def possible_starts(self, grams: np.ndarray) -> np.ndarray:
         """The windows worth embedding: a match cannot start where too few n-grams are known."""
-        is_known = np.zeros(1 << GRAM_TABLE_BITS, bool)
-        is_known[self.gram_slots] = True
-        known_before = offsets_of(np.pad(is_known[gram_slots], (0, self.longest_match)))
+        is_known = self.is_known[self._slots(grams)]
+        known_before = offsets_of(np.pad(is_known, (0, self.longest_match)))
         known = known_before[self.longest_match :] - known_before[: -self.longest_match]
         return np.flatnonzero(known >= self.min_grams)
 
@@ -111,10 +116,6 @@ class _SizeClass:
                 yield pair // len(self.items), self.items[pair % len(self.items)]
 
 
-def _gram_slots(words: np.ndarray, gram_words: int) -> np.ndarray:
-    return (window_hashes(words, gram_words) >> np.uint64(64 - GRAM_TABLE_BITS)).view(np.int64)
-
-
 class BenchmarkIndex:
     """One block of a benchmark, ready to be sought in texts."""
 
@@ -131,11 +132,11 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text its closest verified match per item."""
         words, offsets = hashed_words(texts)
-        slots = {n: _gram_slots(words, n) for n in {sized.gram_words for sized in self.classes}}
+        grams = {n: window_hashes(words, n) for n in {sized.gram_words for sized in self.classes}}
         text_at = np.repeat(np.arange(len(texts)), np.diff(offsets))
         matches = [[] for _ in range(len(texts))]
         for sized in self.classes:
-            candidates = sized.candidates(words, sized.possible_starts(slots[sized.gram_words]))
+            candidates = sized.candidates(words, sized.possible_starts(grams[sized.gram_words]))
             for text, item, stretches in _stretches(candidates, text_at, offsets):
                 edits, end = min(_verify(item, words, *stretch) for stretch in stretches)
                 if edits <= item.max_edits:
