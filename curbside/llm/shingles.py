@@ -27,7 +27,9 @@ from curbside.llm.batches import (
 from curbside.workspace import store
 
 # How much more of a set is inspected than its partners can lack. More proves more sets lonely.
-EVIDENCE_PERCENT = 8
+EVIDENCE_PERCENT = 15
+# Shingles are counted by this many bits, which shuffles less. A collision can only add candidates.
+COUNTED_BITS = 48
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -56,6 +58,10 @@ def _percent_of(size: Column, percent: int) -> Column:
     return F.ceil(size.cast("long") * percent / 100).cast("int")
 
 
+def _counted(shingle: str) -> Column:
+    return F.shiftrightunsigned(shingle, 64 - COUNTED_BITS)
+
+
 def lonely_documents(sets: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, n_shingles)`` of those ``sets(doc_id, shingles)`` that can be similar to no other.
 
@@ -70,6 +76,7 @@ def lonely_documents(sets: DataFrame, percent: int) -> DataFrame:
     return (
         sets.withColumn("n_shingles", F.size("shingles"))
         .withColumn("shingle", F.explode(F.slice("shingles", 1, inspected)))
+        .withColumn("shingle", _counted("shingle"))
         .groupBy("shingle")
         .agg(
             F.count("*").alias("holders"),
@@ -92,12 +99,12 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     the regions of all its shingles of which that is true. Frequent lines and passages come last,
     so they gather only the sets that consist of little else.
 
-    A row has the ``set_id``, a ``region``, the set's ``earlier`` regions, and its ``centrality``,
-    which grows with its cosine to the mean of all sets.
+    A row has the ``set_id``, its sorted ``regions``, and its ``centrality``, which grows with its
+    cosine to the mean of all sets. A set that is in no region has no row.
     """
     held = sets.select(
         "set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    ).withColumn("shingle", _counted("shingle"))
     shared = store(
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("region"))
@@ -115,6 +122,4 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .where(F.col("from_here") >= _percent_of(F.col("size"), percent))
         .groupBy("set_id", "centrality")
         .agg(F.sort_array(F.collect_set("region")).alias("regions"))
-        .select("*", F.posexplode("regions").alias("place", "region"))
-        .select("set_id", "region", F.slice("regions", 1, "place").alias("earlier"), "centrality")
     )

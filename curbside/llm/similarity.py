@@ -113,13 +113,19 @@ def _join(distinct: DataFrame, similarity: Similarity, count_links: bool) -> Dat
     """Rows of ``doc_id`` and ``root`` that connect what links connect, with partial link counts."""
     percent = similarity.percent
     places = store(neighbourhoods(distinct, percent))
-    members = places.join(distinct, "set_id")
+    n_places = places.agg(sum_or_zero(F.size("regions"))).first()[0]
+    members = (
+        distinct.join(broadcast_if_small(places, n_places), "set_id")
+        .select("*", F.posexplode("regions").alias("place", "region"))
+        .withColumn("earlier", F.slice("regions", 1, "place"))
+    )
     if count_links:
         members = store(members.select("region", F.lit(True).alias("is_home"), *MEMBER))
         return store(join_regions(members, percent, similarity.block_load))
 
     centres = (
-        places.groupBy("region")
+        places.withColumn("region", F.explode("regions"))
+        .groupBy("region")
         .agg(F.max_by("set_id", "centrality").alias("set_id"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
