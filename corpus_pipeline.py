@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbside.llm import bpe, contamination, language, pii, similarity
 from curbside.llm.queries import default_codec
 from curbside.sources.tables import load_table
-from curbside.workspace import store
+from curbside.workspace import scratch_tables, store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its ``token_ids``, which decode to it exactly, and add ``n_tokens``."""
-    encoded = bpe.encode_texts(docs, default_codec(spark))
+    """Replace ``text`` by its ``token_ids``, whether they decode to it, and their number."""
+    encoded = bpe.encode_texts(docs, default_codec(spark), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -54,6 +54,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, through a Parquet table after each."""
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))

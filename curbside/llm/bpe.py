@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.batches import PIECE_BYTES, Words, lists_of, map_texts, offsets_of, pieces
+from curbside.llm.frames import with_fields
 from curbside.sources import storage
 
 # How byte-level tokenizers cut a text into the words within which they merge.
@@ -87,6 +88,12 @@ class BytePairCodec:
         joined = pc.binary_join(lists_of(self.token_bytes.take(ids.flatten()), offsets), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.StructArray:
+        """The token ids of each text, and whether decoding them gives the text back."""
+        ids = self.encode(texts)
+        is_same = pc.equal(self.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
     @cached_property
     def _special_pattern(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
@@ -224,13 +231,16 @@ def _byte_letters() -> list[str]:
     ]
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Append ``token_ids`` for every whole ``text``.
+def encode_texts(docs: DataFrame, codec: BytePairCodec, verify: bool = False) -> DataFrame:
+    """Append ``token_ids`` for every whole ``text``, and with ``verify`` also ``round_trips``.
 
     No special token is added, but one that is spelled in a text gets its id. A null or empty text
     has no ids. Of merges with equal rank the leftmost goes first. Rows are encoded one by one, so
     repeated rows and empty tables stay what they are.
     """
+    if verify:
+        verified = "token_ids array<int>, round_trips boolean"
+        return with_fields(docs, map_texts(F.col("text"), codec.encode_and_verify, verified))
     return docs.withColumn("token_ids", map_texts(F.col("text"), codec.encode, "array<int>"))
 
 

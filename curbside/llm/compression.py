@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbside.llm.batches import map_texts
 from curbside.llm.expressions import or_empty
 from curbside.operators.joins import broadcast_if_small
-from curbside.workspace import store
+from curbside.workspace import scratch_tables, store
 
 GOOD, BAD = 1, 0
 LEVEL = 3
@@ -82,14 +82,16 @@ def fit_compression_classifier(
         .orderBy(F.xxhash64("doc_id"), "quality")
         .limit(max_labels)
     )
-    examples = store(
+    labelled = (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(broadcast_if_small(chosen, rows=max_labels), "doc_id")
         .withColumn("calibrates", F.pmod(F.xxhash64("text"), 2) == 0)
     )
-    dictionaries = _build_dictionaries(examples.where(~F.col("calibrates")), dictionary_bytes)
-    saving = map_texts(F.col("text"), dictionaries.savings, "double").alias("saving")
-    points = examples.where("calibrates").select(saving, "quality").take(max_labels)
+    with scratch_tables(docs.sparkSession):
+        examples = store(labelled)
+        dictionaries = _build_dictionaries(examples.where(~F.col("calibrates")), dictionary_bytes)
+        saving = map_texts(F.col("text"), dictionaries.savings, "double").alias("saving")
+        points = examples.where("calibrates").select(saving, "quality").take(max_labels)
     savings, is_good = np.array(sorted(points), float).reshape(-1, 2).T
     return CompressionClassifier(dictionaries, *_calibrate(savings, is_good))
 

@@ -21,7 +21,7 @@ from curbside.functions.values import look_up
 from curbside.llm.batches import map_texts, split_words, window_hashes
 from curbside.llm.expressions import WORD
 from curbside.llm.frames import with_fields
-from curbside.workspace import store
+from curbside.workspace import scratch_tables, store
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
@@ -113,13 +113,11 @@ def fit_language_filters(labelled: DataFrame, texts_per_language: int = 2000) ->
     sample = labelled.where(F.pmod(F.xxhash64("text"), 2**40) < rate * 2**40).distinct()
     word = F.explode(F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD), 0))
     word_counts = sample.select("lang", word.alias("word")).groupBy("lang", "word").count()
-    counts = store(
-        word_counts.mapInArrow(_count_ngrams, "lang string, gram long, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
-    totals = dict(sorted(counts.groupBy("lang").sum("count").collect()))
-    return _filters(tuple(totals), _planes(counts, totals))
+    grams = word_counts.mapInArrow(_count_ngrams, "lang string, gram long, count long")
+    with scratch_tables(labelled.sparkSession):
+        counts = store(grams.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        totals = dict(sorted(counts.groupBy("lang").sum("count").collect()))
+        return _filters(tuple(totals), _planes(counts, totals))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

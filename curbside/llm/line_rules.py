@@ -25,7 +25,7 @@ NOISE = r"[!?#*$%&@^~=+<>]{2,}+"
 MENU_SEPARATOR = r"\|| [>»›·•/] "
 # What menus and buttons say, where it is all that a line says.
 MENU_LABEL = (
-    r"(?i)\A\W*+(?:home|menu|search|about(?: us)?|contact(?: us)?|log ?(?:in|out)|sign (?:in|up)"
+    r"(?iU)\A\W*+(?:home|menu|search|about(?: us)?|contact(?: us)?|log ?(?:in|out)|sign (?:in|up)"
     r"|register|(?:next|previous)(?: page| post)?|back to top|read more|skip to (?:main )?content"
     r"|share(?: this)?|print|page \d+(?: of \d+)?)\W*+\z"
 )

@@ -12,7 +12,7 @@ from curbside.llm.metric_join import BLOCK_LOAD, MEMBER, jaccard_distance, join_
 from curbside.llm.shingles import lonely_documents, neighbourhoods, shingle_set
 from curbside.operators.components import component_roots
 from curbside.operators.joins import broadcast_if_small
-from curbside.workspace import store
+from curbside.workspace import scratch_tables, store
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ def similarity_classes(
     shows the largest counts. Other columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    with scratch_tables(docs.sparkSession) as keep:
+        return keep(_classes(docs, similarity, count_links))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     shingles = shingle_set(F.col("text"), similarity.shingle_words).alias("shingles")
     screened = store(_screen(docs.select("doc_id", shingles), similarity.percent))
     sociable = broadcast_if_small(screened.where(F.col("n_shingles").isNull()).select("doc_id"))

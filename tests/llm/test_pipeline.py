@@ -40,5 +40,5 @@ def test_every_stage_takes_effect_and_an_empty_table_stays_empty(spark, tmp_path
     rows = bpe.decode_tokens(result, default_codec(spark)).orderBy("doc_id").collect()
     assert [row.decoded for row in rows] == [nameless, *clean, f"{private} <EMAIL>"]
     assert all((r.n_chars, r.n_tokens) == (len(r.decoded), len(r.token_ids)) for r in rows)
-    assert {row.matches for row in rows} == {"mine"}
+    assert {(row.matches, row.round_trips) for row in rows} == {("mine", True)}
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
