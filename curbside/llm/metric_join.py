@@ -59,7 +59,8 @@ def join_regions(members: DataFrame, percent: int, block_load: int = BLOCK_LOAD)
     """
     members, parts = members.withColumn("parent_load", F.lit(float("inf"))), []
     load = F.col("home_load") + F.col("guest_load")
-    is_split = (load > 2 * block_load) & (load <= MAX_KEPT_SHARE * F.col("parent_load"))
+    # Guests alone are no reason to split: beside one block of home members, each is needed once.
+    is_split = (F.col("home_load") > block_load) & (load <= MAX_KEPT_SHARE * F.col("parent_load"))
     while True:
         regions = store(_loads(members))
         members = members.select("region", "is_home", *MEMBER)

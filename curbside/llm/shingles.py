@@ -24,6 +24,7 @@ from curbside.llm.batches import (
     split_words,
     window_hashes,
 )
+from curbside.operators.joins import broadcast_if_small
 from curbside.workspace import store
 
 # How much more of a set is inspected than its partners can lack. More proves more sets lonely.
@@ -97,7 +98,9 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     Each shingle belongs to the region of the first set that holds it. The rarest shingle that two
     similar sets share is followed, in order of frequency, by ``percent`` of either; a set enters
     the regions of all its shingles of which that is true. Frequent lines and passages come last,
-    so they gather only the sets that consist of little else.
+    so they gather only the sets that consist of little else. A set leaves a region again if what
+    follows is too little for a link even with the smallest member, which rids a large group of near
+    copies of its outliers.
 
     A row has the ``set_id``, its sorted ``regions``, and its ``centrality``, which grows with its
     cosine to the mean of all sets. A set that is in no region has no row.
@@ -114,12 +117,18 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     commonest_first = of_set.orderBy(F.desc("holders"), F.desc("region"))
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     centrality = F.sum(F.col("holders") * F.col("count")).over(whole_set) / F.sqrt("size")
-    return (
+    entries = store(
         held.join(shared, "shingle")
         .groupBy("set_id", "size", "holders", "region")
         .count()
         .withColumns({"from_here": F.sum("count").over(commonest_first), "centrality": centrality})
         .where(F.col("from_here") >= _percent_of(F.col("size"), percent))
+    )
+    smallest = store(entries.groupBy("region").agg(F.min("size").alias("smallest")))
+    sizes = F.col("size").cast("long") + F.col("smallest")
+    return (
+        entries.join(broadcast_if_small(smallest), "region")
+        .where((100 + percent) * F.col("from_here") >= percent * sizes)
         .groupBy("set_id", "centrality")
         .agg(F.sort_array(F.collect_set("region")).alias("regions"))
     )
