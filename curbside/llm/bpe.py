@@ -31,6 +31,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 POSITION_BITS = 32
 NO_MERGE = np.iinfo(np.int64).max
+# A step over arrays costs about as much as this many single merges.
+SIDE_BY_SIDE = 16
 
 
 class _MinimumTrees:
@@ -60,6 +62,30 @@ class _MinimumTrees:
             node >>= 1
             self.nodes[base + node] = np.minimum(self.nodes[at], self.nodes[at ^ 1])
 
+    def single(self, tree: int) -> _MinimumTree:
+        """One of the trees, on the same memory."""
+        return _MinimumTree(self.nodes.reshape(-1, 2 * self.width)[tree])
+
+
+class _MinimumTree:
+    """One segment tree, for point updates without the overhead of array operations."""
+
+    def __init__(self, nodes: np.ndarray):
+        self.nodes, self.width = memoryview(nodes), len(nodes) // 2
+
+    def root(self) -> int:
+        """The least leaf."""
+        return self.nodes[1]
+
+    def update(self, leaf: int, value: int) -> None:
+        """Set a leaf, and mend the path above it as far as it changes."""
+        nodes, node = self.nodes, leaf + self.width
+        while node and nodes[node] != value:
+            nodes[node] = value
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
+            node >>= 1
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -99,6 +125,11 @@ class BytePairCodec:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+    @cached_property
+    def _ranks(self) -> dict[tuple[int, int], int]:
+        size = len(self.token_bytes)
+        return {divmod(pair, size): rank for rank, pair in enumerate(self.merge_pairs.tolist())}
+
     @cached_property
     def _splitter(self) -> tokenizers.pre_tokenizers.Split:
         """The pattern on the engine that the vocabulary was made for, with its Unicode tables."""
@@ -144,7 +175,7 @@ class BytePairCodec:
             self._leaves(symbols, np.roll(symbols, -1), places % width).reshape(count, width)
         )
         rows = np.arange(count)
-        while len(rows := rows[trees.roots(rows) != NO_MERGE]):
+        while len(rows := rows[trees.roots(rows) != NO_MERGE]) >= SIDE_BY_SIDE:
             rank, place = np.divmod(trees.roots(rows), 1 << POSITION_BITS)
             left = rows * width + place
             right = after[left]
@@ -154,6 +185,25 @@ class BytePairCodec:
             changed = np.concatenate([before[left], left, right])
             tree, leaf = np.divmod(changed, width)
             trees.update(tree, leaf, self._leaves(symbols[changed], symbols[after[changed]], leaf))
+        for row in rows:
+            self._merge_alone(grid[row], trees.single(row))
+
+    def _merge_alone(self, row: np.ndarray, tree: _MinimumTree) -> None:
+        """Finish a word that too few others keep company, such as one of a megabyte."""
+        linked = np.concatenate([[0], np.flatnonzero(row >= 0), [len(row) - 1]])
+        neighbours = np.zeros((2, len(row)), np.int32)
+        neighbours[0, linked[1:]], neighbours[1, linked[:-1]] = linked[:-1], linked[1:]
+        symbols, before, after = map(memoryview, (row, *neighbours))
+        ranks, result_of = self._ranks, self.merge_results.item
+        while (root := tree.root()) != NO_MERGE:
+            rank, left = divmod(root, 1 << POSITION_BITS)
+            right = after[left]
+            symbols[left], symbols[right] = result_of(rank), -1
+            after[left] = after[right]
+            before[after[left]] = left
+            for leaf in (right, before[left], left):
+                rank = ranks.get((symbols[leaf], symbols[after[leaf]]))
+                tree.update(leaf, NO_MERGE if rank is None else rank << POSITION_BITS | leaf)
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
         leaves = np.full(len(left), NO_MERGE)

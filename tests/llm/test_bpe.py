@@ -49,6 +49,13 @@ def test_white_space_special_tokens_ties_and_long_words(codec, library):
     assert_same_ids(codec, library, texts + ODD_TEXTS[1:])
 
 
+def test_huge_words_and_words_that_outlast_their_companions(codec, library):
+    draw = random.Random(21)
+    huge = ["".join(draw.choices("etaoinshr", k=300_000)), "=" * 100_001, "あい" * 20_000]
+    uneven = ["".join(draw.choices("etaoin", k=size)) for size in range(130, 250, 3)]
+    assert_same_ids(codec, library, huge + uneven)
+
+
 def test_digests_of_the_sample(spark, sample_dir, library):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     for doc, row in zip(docs, sorted(token_round_trip(spark, sample_dir).collect()), strict=True):
