@@ -64,11 +64,15 @@ def _sound_trips(
     years: Mapping[str, Sequence[int] | None],
     deep_check: bool,
 ) -> dict[str, DataFrame]:
-    """By service, its trips of the given or all years; bad files go to ``skipped_files``."""
+    """By service, its trips of the given or all years; bad files go to ``skipped_files``.
+
+    Findings are kept in ``checked_files``, so that a later run checks only new and changed files.
+    """
 
     def load(service: Service) -> DataFrame:
         report, own_years = f"{output}/skipped_files/service={service.name}", years[service.name]
-        read = partial(scan_sound_files, deep=deep_check, report_to=report)
+        ledger = f"{output}/checked_files/service={service.name}"
+        read = partial(scan_sound_files, deep=deep_check, report_to=report, ledger=ledger)
         trips = add_year(canonicalize(load_raw(spark, data_dir, service, own_years, read), service))
         pickup = F.col("pickup_ts")
         return trips.where(in_years(pickup, own_years) if own_years else pickup.isNotNull())

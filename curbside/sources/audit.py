@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbside.functions.values import sum_or_zero
 from curbside.sources.files import each_file, is_packed, spread
-from curbside.sources.parquet_tables import save_table
+from curbside.sources.parquet_tables import read_table, save_table
+from curbside.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,8 @@ SLICE_BYTES = 64 * 1024 * 1024
 BATCH_ROWS = 8_192
 LOGGED_FILES = 20
 
+_FILE_VERSION = ["location", "size_bytes", "modified_ns"]
+_LEDGER = "location string, size_bytes bigint, modified_ns bigint, status string, is_deep boolean"
 _FINDINGS = pa.schema(
     {
         "file_path": pa.string(),
@@ -90,6 +93,27 @@ def inspect_files(
     ).drop("is_sound")
 
 
+def file_statuses(files: DataFrame, deep: bool, ledger: str | None = None) -> DataFrame:
+    """The ``file_path`` and ``status`` of stored files, each inspected at most once.
+
+    The table ``ledger`` remembers findings between runs. A file that it knows with the same size
+    and time, from a check that was at least as thorough, is not opened.
+    """
+    if ledger is None:
+        return materialize(inspect_files(files, deep).select("file_path", "status"))
+    earlier = read_table(files.sparkSession, ledger, _LEDGER).where(F.col("is_deep") >= deep)
+    best = earlier.groupBy(*_FILE_VERSION).agg(F.max_by("status", "is_deep").alias("status"))
+    listed = materialize(files.join(best, _FILE_VERSION, "left"))
+    unknown = listed.where(F.col("status").isNull()).drop("status")
+    known = listed.dropna(subset="status").select("file_path", "status")
+    if unknown.isEmpty():
+        return known
+    found = file_statuses(unknown, deep)
+    entries = unknown.join(found, "file_path").select(*_FILE_VERSION, "status")
+    entries.withColumn("is_deep", F.lit(deep)).write.parquet(ledger, mode="append")
+    return known.union(found)
+
+
 def _inspect(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         findings = [_inspect_file(unit, source, deep) for unit, source in each_file([batch])]

@@ -1,7 +1,7 @@
 """Sets of delivered files as DataFrames, so that executors can inspect and read them.
 
 A file set has one row per file: ``file_path`` (relative to its tree), ``size_bytes``, and either
-``location`` for a file in storage or ``file_bytes`` for one that is packed into a table.
+``location`` and ``modified_ns`` for a file in storage or ``file_bytes`` for one in a table.
 Executors open stored files through Arrow, which covers local and mounted folders, HDFS, S3, GCS
 and Azure with the credentials of their environment.
 """
@@ -27,6 +27,7 @@ _LISTING = pa.schema(
         "file_path": pa.string(),
         "size_bytes": pa.int64(),
         "location": pa.string(),
+        "modified_ns": pa.int64(),
         "is_folder": pa.bool_(),
     }
 )
@@ -57,8 +58,9 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"no such file or folder: {root}")
     if info.is_file:
-        return _listing(spark, [(info.base_name, info.size, root, False)]).drop("is_folder")
-    unlisted = _listing(spark, [(top, 0, f"{root}/{top}".rstrip("/"), True) for top in folders])
+        entry = (info.base_name, info.size, root, info.mtime_ns, False)
+        return _listing(spark, [entry]).drop("is_folder")
+    unlisted = _listing(spark, [(top, 0, f"{root}/{top}".rstrip("/"), 0, True) for top in folders])
     levels = []
     while not levels or not unlisted.isEmpty():
         levels.append(materialize(spread(unlisted).mapInArrow(_children, unlisted.schema)))
@@ -82,7 +84,7 @@ def _children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 file_path = f"{folder['file_path']}/{info.base_name}".lstrip("/")
                 location = f"{folder['location']}/{info.base_name}"
                 if info.is_file or info.type == fs.FileType.Directory:
-                    yield file_path, info.size, location, not info.is_file
+                    yield file_path, info.size, location, info.mtime_ns, not info.is_file
 
     found = entries()
     while chunk := list(islice(found, _LISTING_ROWS)):

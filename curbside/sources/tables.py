@@ -24,19 +24,11 @@ from curbside.operators.schema import (
 )
 from curbside.services import ALL_SERVICES, SERVICES, YELLOW, Service, services_named
 from curbside.sources import storage
-from curbside.sources.audit import VALID, inspect_files, report_skipped
+from curbside.sources.audit import VALID, file_statuses, report_skipped
 from curbside.sources.csv_tables import read_csv
 from curbside.sources.files import data_files, list_files, packed_files, path_within
 from curbside.sources.parquet_tables import read_folders, read_table
-from curbside.workspace import (
-    JOB_ERRORS,
-    Errors,
-    Result,
-    attempt_each,
-    materialize,
-    output_folder,
-    run_together,
-)
+from curbside.workspace import JOB_ERRORS, Errors, Result, attempt_each, output_folder, run_together
 
 CURATED_TRIPS = "trips"
 YELLOW_LENIENT, YELLOW_ENRICHED = "yellow_lenient", "yellow_enriched"
@@ -145,14 +137,15 @@ def scan_sound_files(
     folders: Sequence[str] = ("",),
     deep: bool = True,
     report_to: str | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Read a table or some of its ``folders``, skipping empty and corrupt files as a whole.
 
     They are all listed in the table ``report_to``. ``deep`` finds damage behind a sound footer, at
-    the price of decoding those folders once more.
+    the price of decoding once more the files that the table ``ledger`` does not know yet.
     """
     files = data_files(list_files(spark, path, folders))
-    findings = materialize(inspect_files(files, deep).select("file_path", "status"))
+    findings = file_statuses(files, deep, ledger)
     is_valid = F.col("status") == VALID
     damaged = report_skipped(findings.where(~is_valid), output_folder(spark, report_to))
     if findings.where(is_valid).isEmpty():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from datetime import datetime
 from math import nan
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from curbside.plans import enrichment, explore, ingest, landing, periods
+from curbside.sources.audit import file_statuses
 from curbside.sources.csv_tables import has_line_breaks, read_csv, write_csv
 from curbside.sources.files import list_files
 from curbside.sources.parquet_tables import read_table
@@ -146,6 +148,26 @@ def test_enriching_a_year_opens_no_other_and_lists_all_its_bad_files(spark, tmp_
     assert re.search(r"PartitionFilters: .*year#\d+ = 2021", capsys.readouterr().out)
 
 
+def test_a_checked_file_is_opened_again_only_if_its_size_or_time_changed(spark, tmp_path):
+    folder, ledger = tmp_path / "in", str(tmp_path / "ledger")
+
+    def statuses(deep: bool, **files: tuple[bytes, int]) -> dict[str, str]:
+        write_tree(folder, {name: content for name, (content, _) in files.items()})
+        for name, (_, time) in files.items():
+            os.utime(folder / name, (time, time))
+        rows = rows_of(file_statuses(list_files(spark, str(folder)), deep, ledger))
+        assert len(rows) == len(list(folder.iterdir()))
+        return dict(rows)
+
+    sound, zeros = dict.fromkeys("abc", (SOUND, 1)), bytes(len(SOUND))
+    assert statuses(True, **sound) == dict.fromkeys("abc", "valid")
+    assert statuses(False, d=(SOUND, 1)) == dict.fromkeys("abcd", "valid")
+    # All four are ruined now: a shows no sign of it, and d has had only its footer checked.
+    found = statuses(True, a=(zeros, 1), b=(zeros, 2), c=(zeros[1:], 1), d=(zeros, 1))
+    assert found == {"a": "valid", **dict.fromkeys("bcd", "corrupt")} == statuses(True)
+    assert read_table(spark, ledger).count() == 7
+
+
 def test_a_large_text_file_is_shared_by_tasks_without_losing_a_line(spark, tmp_path):
     lines = ["é" * (n % 7 + 1) + str(n) for n in range(300)]
     folder = write_tree(tmp_path, {"a.csv": "\r\n".join(["", "header", *lines]).encode()})
