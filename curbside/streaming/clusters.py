@@ -16,6 +16,7 @@ from functools import partial
 from itertools import compress, groupby, islice, product, repeat
 from operator import attrgetter, itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,30 +91,50 @@ def _nearest(centres: dict[_Cluster, Point], point: Point, radius: float) -> _Cl
 
 
 class _LeaderZone:
-    """One zone's clusters, each the mean of its members, dropped once idle for too long."""
+    """One zone's clusters, each the mean of its members, dropped once idle for too long.
+
+    Their centres and times are also kept as arrays with spare rows, to be searched in one step.
+    """
 
     def __init__(self, radius: float, idle_seconds: float) -> None:
         self.radius, self.idle = radius, idle_seconds * MICROS
-        self.clusters: dict[_Cluster, Point] = {}
+        self.clusters: list[_Cluster] = []
+        self.centres, self.times = np.empty((1, len(VECTOR_COLUMNS))), np.empty(1, np.int64)
         self.all_seen_since = -math.inf
 
     def restore(self, cluster: _Cluster) -> None:
-        self.clusters[cluster] = cluster.centre
+        if len(self.clusters) == len(self.times):
+            self.centres, self.times = np.tile(self.centres, (2, 1)), np.tile(self.times, 2)
+        self.clusters.append(cluster)
+        self._note(len(self.clusters) - 1)
 
     def learn(self, message_id: int, point: Point, clock: int) -> list[Event]:
-        cluster = _nearest(self.clusters, point, self.radius)
-        if cluster is not None:
+        gaps = self.centres[: len(self.clusters)] - point
+        in_reach = np.einsum("ij,ij->i", gaps, gaps) <= (self.radius * _REACH_RADII) ** 2
+        rows = {self.clusters[row]: row for row in in_reach.nonzero()[0].tolist()}
+        cluster = _nearest({nearby: nearby.centre for nearby in rows}, point, self.radius)
+        if cluster is None:
+            self.restore(_Cluster(message_id, clock, 1.0, point))
+        else:
             cluster.absorb(point, cluster.weight, clock)
-        self.restore(cluster or _Cluster(message_id, clock, 1.0, point))
+            self._note(rows[cluster])
         if clock - self.all_seen_since > self.idle:
-            self.clusters = {c: c.centre for c in self.clusters if clock - c.time <= self.idle}
-            self.all_seen_since = min(c.time for c in self.clusters)
+            self._drop_idle(clock)
         return []
 
     def finish(self) -> tuple[list[Event], Iterable[_Cluster]]:
         """No events, and the clusters that are alive."""
         return [], self.clusters
 
+    def _note(self, row: int) -> None:
+        self.centres[row], self.times[row] = self.clusters[row].centre, self.clusters[row].time
+
+    def _drop_idle(self, clock: int) -> None:
+        alive = np.flatnonzero(clock - self.times[: len(self.clusters)] <= self.idle)
+        self.clusters = [self.clusters[row] for row in alive.tolist()]
+        self.centres, self.times = self.centres[alive], self.times[alive]
+        self.all_seen_since = int(self.times.min())
+
 
 class _FadingZone:
     """Micro-clusters of one zone, whose weights fade with time.
