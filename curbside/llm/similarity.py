@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.values import column_named, sum_or_zero
-from curbside.llm.metric_join import BLOCK_LOAD, MEMBER, jaccard_distance, join_regions, radius_of
+from curbside.llm.metric_join import (
+    BLOCK_LOAD,
+    MEMBER,
+    PIVOTS,
+    jaccard_distance,
+    join_regions,
+    radius_of,
+)
 from curbside.llm.shingles import lonely_documents, neighbourhoods, shingle_set
 from curbside.operators.components import component_roots
 from curbside.operators.joins import broadcast_if_small
@@ -35,9 +42,9 @@ def similarity_classes(
     """A row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     The component is named by the smallest id that links lead to, and ``n_links`` is the number of
-    other documents that are linked directly; a pair exactly at the threshold is. Counting has to
-    compare all different texts in a group of near copies. Without ``count_links`` that column is
-    left out, and members that are linked to the centre of their group are not compared at all.
+    other documents that are linked directly; a pair exactly at the threshold is. In a group of
+    near copies, the texts within half the radius of its centre are not compared with one another.
+    Without ``count_links`` that column is left out, and the same holds for the whole radius.
 
     A text that is null or has no word has no shingle and no link. Rows without an id are left out.
     Rows that repeat an id are one document, which is in the component of each of their texts and
@@ -116,8 +123,7 @@ def _originals(sets: DataFrame) -> DataFrame:
 
 def _join(distinct: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Rows of ``doc_id`` and ``root`` that connect what links connect, with partial link counts."""
-    percent = similarity.percent
-    places = store(neighbourhoods(distinct, percent))
+    places = store(neighbourhoods(distinct, similarity.percent))
     n_places = places.agg(sum_or_zero(F.size("regions"))).first()[0]
     members = (
         distinct.join(broadcast_if_small(places, n_places), "set_id")
@@ -125,24 +131,59 @@ def _join(distinct: DataFrame, similarity: Similarity, count_links: bool) -> Dat
         .withColumn("earlier", F.slice("regions", 1, "place"))
     )
     if count_links:
-        members = store(members.select("region", F.lit(True).alias("is_home"), *MEMBER))
-        return store(join_regions(members, percent, similarity.block_load))
+        return _counted_links(members, _centres(distinct, places, PIVOTS + 1), similarity)
+    return _connections(members, _centres(distinct, places, 2), similarity)
 
-    centres = (
-        places.withColumn("region", F.explode("regions"))
-        .groupBy("region")
+
+def _centres(distinct: DataFrame, places: DataFrame, min_members: int) -> DataFrame:
+    """Per region, the ``origin`` that most members have as their first region, and their centre."""
+    largest_party = F.max_by(F.struct("origin", "set_id"), "members")
+    chosen = (
+        places.withColumn("origin", F.get("regions", 0))
+        .withColumn("region", F.explode("regions"))
+        .groupBy("region", "origin")
         .agg(F.max_by("set_id", "centrality").alias("set_id"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+        .groupBy("region")
+        .agg(largest_party.alias("party"), F.sum("members").alias("members"))
+        .where(F.col("members") >= min_members)
+        .select("region", "party.*")
     )
-    centres = distinct.join(broadcast_if_small(store(centres)), "set_id").select(
-        "region", F.col("doc_id").alias("root"), F.col("shingles").alias("centre")
+    return distinct.join(broadcast_if_small(store(chosen)), "set_id").select(
+        "region", "origin", F.col("doc_id").alias("root"), F.col("shingles").alias("centre")
     )
-    is_far = jaccard_distance(F.col("shingles"), F.col("centre")) > radius_of(percent)
+
+
+def _connections(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members that are linked to their centre are connected through it, and need not meet."""
+    is_far = jaccard_distance(F.col("shingles"), F.col("centre")) > radius_of(similarity.percent)
     members = store(
         members.join(centres, "region").select("region", "root", is_far.alias("is_home"), *MEMBER)
     )
-    rest = store(join_regions(members, percent, similarity.block_load)).select("doc_id", "root")
-    return members.where(~F.col("is_home")).select("doc_id", "root").union(rest)
+    rest = store(join_regions(members, similarity.percent, similarity.block_load))
+    return members.where(~F.col("is_home")).select("doc_id", "root").union(rest.drop("n_links"))
+
+
+def _counted_links(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link counted once, without comparing the pairs whose outcome is known.
+
+    By the triangle inequality, the members within half the radius of the centre are all linked to
+    one another, so a sum counts their links. Members that met in their origin are counted there.
+    """
+    distance = jaccard_distance(F.col("shingles"), F.col("centre"))
+    is_home = (
+        F.when(~F.get("regions", 0).eqNullSafe(F.col("origin")), True)
+        .when(F.col("origin") != F.col("region"), False)
+        .otherwise(distance > radius_of(similarity.percent) / 2)
+    )
+    placed = members.join(store(centres), "region", "left")
+    members = store(placed.select("region", "root", is_home.alias("is_home"), *MEMBER))
+    core = members.where(~F.col("is_home") & (F.size("earlier") == 0))
+    sizes = store(core.groupBy("region").agg(F.sum("copies").alias("core_size")))
+    within_core = core.join(broadcast_if_small(sizes), "region").select(
+        "doc_id", "root", (F.col("core_size") - F.col("copies")).alias("n_links")
+    )
+    rest = join_regions(members, similarity.percent, similarity.block_load)
+    return store(within_core.union(rest))
 
 
 def _components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.llm.metric_join import close_pairs
+from curbside.llm.metric_join import close_pairs, join_regions
 from curbside.llm.similarity import Similarity, drop_near_duplicates, similarity_classes
 from curbside.workspace import run_together
 from tests.llm.made_up import documents, words
@@ -62,6 +62,24 @@ def test_classes_and_link_counts_equal_all_pairs(spark, similarity):
     assert uncounted == [row[:3] for row in expected]
 
 
+def test_the_core_of_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw, homes = random.Random(22), []
+    base = words(draw, 184)
+    # Up to twenty more words stay within half the radius of the base text, the last exactly so.
+    core = [base + words(draw, added % 21) for added in range(300)]
+    rim = [base[: 184 - cut] + words(draw, cut) for cut in range(10, 40)]
+    texts = draw.sample(core + rim, len(core + rim))
+
+    def join_and_note_homes(members, *settings):
+        homes.append(members.where("is_home").select("doc_id").distinct().count())
+        return join_regions(members, *settings)
+
+    monkeypatch.setattr("curbside.llm.similarity.join_regions", join_and_note_homes)
+    classes = similarity_classes(documents(spark, [" ".join(text) for text in texts]))
+    assert sorted(classes.collect()) == all_pairs_classes(texts, Similarity())
+    assert 0 < sum(homes) <= len(rim)
+
+
 def test_pivots_find_each_close_pair_once_and_skip_most_others():
     draw, measured = random.Random(13), []
     points = [(draw.random(), draw.random()) for _ in range(900)]
