@@ -56,6 +56,16 @@ def as_events(turns: DataFrame) -> DataFrame:
     return turns.withColumns({"seq": F.lit(None).cast("long"), "event": F.lit(MESSAGE)})
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation whose events fall into more than one part."""
+    parts = events.select("conv_id", _part(turns_per_part)).distinct()
+    return parts.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``place`` in it, ``role`` and ``text``.
 
@@ -68,7 +78,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     log = (
         events.select(
             "conv_id",
-            F.floor(F.col("turn") / turns_per_part).alias("part"),
+            _part(turns_per_part).alias("part"),
             "turn",
             "seq",
             F.coalesce("event", F.lit(MESSAGE)).alias("event"),

@@ -13,7 +13,9 @@ from curbside.llm.licenses import scan_licenses
 from curbside.llm.line_rules import apply_quality_rules
 from curbside.llm.pii_candidates import KINDS
 from curbside.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from curbside.operators.joins import broadcast_if_small
 from curbside.sources.tables import load_table
+from curbside.workspace import store
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 GOOD_FROM_SCORE = 0.3
@@ -52,35 +54,53 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(parts: DataFrame) -> DataFrame:
-    """Per conversation, counts and digests of what can be read back from its formatted parts.
+def chat_digests(events: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
+    """Format a log, and give per conversation the counts and digests of what can be read back.
 
-    A digest is sequential, so this audit, unlike the formatting, needs a conversation in one row.
+    Each part is read back in the task that formats it. A digest is sequential, so the texts of a
+    conversation of several parts, and no others, are shuffled once more and joined in one row.
     """
+    split = chat.split_conversations(events, turns_per_part).toDF("split_id")
+    split = broadcast_if_small(store(split))
+    is_split = events["conv_id"].eqNullSafe(split["split_id"])
+    whole, parts = (
+        _read_back(chat.format_conversations(events.join(split, is_split, how), turns_per_part))
+        for how in ("anti", "semi")
+    )
 
-    def spelled(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    def learned(part: Column) -> Column:
-        return chat.read_loss_texts(part["formatted"], part["loss_spans"])
+    def in_order(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", text)))[text], "")
 
-    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
-    read_back = (
-        parts.groupBy("conv_id")
-        .agg(in_order.alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars"))
-        .withColumn("turns", chat.read_turns(F.array_join("parts.formatted", "")))
-        .withColumn("loss", F.array_join(F.flatten(F.transform("parts", learned)), ""))
+    joined = parts.groupBy("conv_id").agg(
+        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
+        *(in_order(text).alias(text) for text in ("turns", "loss")),
     )
-    return read_back.select(
+    conversations = whole.drop("part").unionByName(joined)
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", spelled), ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(parts: DataFrame) -> DataFrame:
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    formatted = F.col("formatted")
+    return parts.withColumn("turns", chat.read_turns(formatted)).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.array_join(F.transform("turns", spelled), "").alias("turns"),
+        F.array_join(chat.read_loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned without the third of the documents that is held out."""
     docs = load_table(spark, data_dir, "documents").select(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from curbside.llm import chat
+from curbside.llm.queries import chat_digests
 
 LOG = "conv_id long, turn long, seq long, event string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -70,6 +72,22 @@ def test_a_shuffled_log_reads_back_as_its_replay(spark):
         assert learned[conv_id] == [text for role, text in expected if role == "assistant"]
 
 
+def test_digests_are_the_same_for_whole_and_split_conversations(spark):
+    draw, rows, expected = random.Random(23), [], {}
+    for conv_id, size in {1: 1, 2: 4, 3: 5, 4: 30, None: 9}.items():
+        turns = [(("user", "assistant")[n % 2], draw.choice(ATOMS) * n) for n in range(size)]
+        rows += [(conv_id, number, *turn) for number, turn in enumerate(turns)]
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (spelled, loss))
+        expected[conv_id] = (size, of_turns, len(loss), of_loss)
+    log = chat.as_events(spark.createDataFrame(rows[::-1], TURNS)).withColumn("split_id", F.lit(1))
+    assert {row.conv_id for row in chat.split_conversations(log, 4).collect()} == {3, 4, None}
+    digests = chat_digests(log, turns_per_part=4).collect()
+    assert len(digests) == len(expected) and {row[0]: row[1:5] for row in digests} == expected
+    assert chat_digests(log.limit(0)).isEmpty()
+
+
 def test_escaped_texts_hold_no_control_string(spark):
     draw = random.Random(3)
     texts = [("".join(draw.choices(ATOMS, k=6)),) for _ in range(2000)] + [("a < b && [c]",)]
