@@ -1,8 +1,8 @@
 """A quality classifier that asks which of two Zstandard dictionaries packs a text better.
 
 One dictionary is built from good texts and one from bad ones. The bytes that the good one saves
-over the bad one, per byte of text, become a probability by logistic calibration (Platt, 1999) on
-labelled texts that neither dictionary has seen.
+over the bad one, normalised for the size of the text, become a probability by logistic calibration
+(Platt, 1999) on labelled texts that neither dictionary has seen.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ PASSAGES, PASSAGE_CHARS = 4096, 1024
 EXAMPLES_PER_BYTE = 4
 # It picks segments of k bytes by their runs of d; short ones get more out of few examples.
 SEGMENTS = {"k": 50, "d": 6}
-# About what a frame costs however short its text is; it steadies the ratio of tiny texts.
-FRAME_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -40,10 +38,14 @@ class Dictionaries:
     bad: bytes
 
     def savings(self, texts: pa.Array) -> pa.Array:
-        """The bytes that the good dictionary saves over the bad one, per byte of each text."""
+        """The bytes that the good dictionary saves, divided by the root of the packed sizes.
+
+        Chance differences grow with that root. Dividing by the whole size would wash out the
+        evidence in a long text, which soon serves as its own dictionary.
+        """
         encoded = texts.cast(pa.large_binary()).to_pylist()
         good, bad = (_compressed_sizes(encoded, content) for content in (self.good, self.bad))
-        return pa.array((bad - good) / [len(text) + FRAME_BYTES for text in encoded])
+        return pa.array((bad - good) / np.sqrt(bad + good))
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
