@@ -44,6 +44,9 @@ BINS = 256
 # neither the rows nor the cores. A service has at most 25 million routes and days in a year.
 PARTITIONS = 4
 
+# Boosting is hundreds of short jobs, between which a fit leaves its cores to others.
+CORES_PER_PARTITION = 0.75
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -118,6 +121,17 @@ def prepare_scope(
     return Scope(name, materialize(rows), count)
 
 
+def fits_at_once(spark: SparkSession, partitions: int = PARTITIONS) -> int:
+    """How many fits the executors have cores for, so that their times are not those of a queue.
+
+    A local session takes one, as its tasks share their cores and memory with the driver.
+    """
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        return 1
+    return max(1, int(context.defaultParallelism / (partitions * CORES_PER_PARTITION)))
+
+
 def fit_model(scope: Scope, kind: str, trees: int = TREES) -> Fit:
     """Learn the trip count from the scope's training rows alone, and predict all its rows."""
     training, started = scope.rows.where(F.col("split") == TRAIN), time.perf_counter()
@@ -132,7 +146,9 @@ def fit_model(scope: Scope, kind: str, trees: int = TREES) -> Fit:
             seed=SEED,
             **TREE_SHAPES[kind],
         )
-        model = Trees(estimator.fit(_with_vector(training)))
+        # Without a checkpoint, every task of every level unpacks the plan that makes the vectors.
+        examples = materialize(_with_vector(training).select("features", TARGET))
+        model = Trees(estimator.fit(examples))
     seconds = time.perf_counter() - started
     return Fit(model, model.predict(scope.rows), seconds)
 

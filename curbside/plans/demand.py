@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from curbside.services import ALL_SERVICES, Service
 from curbside.sources.csv_tables import write_report
 from curbside.sources.parquet_tables import read_table, save_table
 from curbside.sources.tables import for_each_service, load_table, load_trips
-from curbside.workspace import attempt_each, materialize, output_folder, run_together
+from curbside.workspace import attempt_each, materialize, outcomes_of, output_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -148,20 +149,27 @@ def compare_demand_models(
 ) -> DataFrame:
     """Fit three models per service and on all services together, and compare their errors.
 
-    The fits run one after another, so that their times can be compared. Writes ``model_summary``.
-    Services that cannot be read are listed in ``left_out``, and failed fits in ``unfitted``.
+    As many fits run at once as the cluster has cores for, the longest first; no more, so that their
+    times can be compared. Writes ``model_summary``. Services that cannot be read are listed in
+    ``left_out``, and failed fits in ``unfitted``.
     """
     output, sites = output_folder(spark, output_dir), zone_poi_lookup(spark, data_dir)
 
     def load(service: Service) -> DataFrame:
         return materialize(_service_features(sites, data_dir, year, service.name))
 
+    def prepare(name: str) -> models.Scope | None:
+        return models.prepare_scope(name, tables[name], partitions=partitions)
+
+    def fit(choice: tuple[str, str]) -> models.Fit:
+        name, kind = choice
+        return models.fit_model(prepared[name].result(), kind, trees)
+
     def compare(name: str) -> list[DataFrame]:
-        scope = models.prepare_scope(name, tables[name], partitions=partitions)
-        if scope is None:
+        if prepared[name].result() is None:
             log.warning("%s has too few demand rows for a model", name)
             return []
-        scores = {m: models.score(models.fit_model(scope, m, trees)) for m in models.MODELS}
+        scores = {kind: models.score(fits[name, kind].result()) for kind in models.MODELS}
         return [
             score.select(F.lit(name).alias("scope"), F.lit(kind).alias("model"), "*")
             for kind, score in scores.items()
@@ -170,6 +178,11 @@ def compare_demand_models(
     loaded = for_each_service(spark, ALL_SERVICES, load, output)
     tables = {service.upper(): rows for service, rows in loaded.items()}
     tables[ALL_TOGETHER] = union_all(tables.values())
+    prepared = dict(zip(tables, outcomes_of(spark, prepare, tables)))
+    ready = filter(None, (done.result() for done in prepared.values() if not done.exception()))
+    largest_first = [scope.name for scope in sorted(ready, key=lambda scope: -scope.row_count)]
+    queue = list(product(largest_first, reversed(models.MODELS)))
+    fits = dict(zip(queue, outcomes_of(spark, fit, queue, models.fits_at_once(spark, partitions))))
     scopes = attempt_each(spark, compare, tables, report_to=f"{output}/unfitted", together=False)
     scores = [score for scope in scopes.values() for score in scope]
     summary = materialize(union_all(scores or [spark.createDataFrame([], _SUMMARY_SCHEMA)]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+import threading
 import time
 from datetime import date, datetime, timedelta
 
@@ -170,6 +171,28 @@ def test_timed_fits_do_not_overlap(spark, planted_dir, monkeypatch, tmp_path):
     assert spark.read.parquet(str(tmp_path / "left_out")).first().name == "fhvhv"
 
 
+def test_a_cluster_runs_as_many_fits_as_it_has_cores_for(spark, planted_dir, monkeypatch):
+    in_turn = demand.compare_demand_models(spark, planted_dir, trees=2)
+    fit_model, pair = models.fit_model, threading.Barrier(2, timeout=30)
+    started, running, loads = [], [], []
+
+    def fit_in_pairs(scope: models.Scope, *arguments):
+        started.append(scope.name)
+        running.append(scope.name)
+        pair.wait()
+        fit = fit_model(scope, *arguments)
+        loads.append(len(running))
+        running.pop()
+        return fit
+
+    monkeypatch.setattr(models, "fit_model", fit_in_pairs)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    together = demand.compare_demand_models(spark, planted_dir, trees=2)
+    assert len(started) == 6 and started[:2] == ["GLOBAL", "GLOBAL"] and max(loads) == 2
+    assert_same_rows(together.drop("fit_seconds"), in_turn.drop("fit_seconds"))
+
+
 def many_routes(spark, count: int, tasks: int):
     """Made-up demand rows whose trips depend on distance and zone, with noise."""
     values = {name: (F.pmod(F.xxhash64("id", F.lit(name)), 1000) / 100) for name in FEATURES}
