@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.operators.ordering import number_rows
 from curbside.operators.quality import clean_trips
 from curbside.operators.schema import add_year
 from curbside.services import ALL_SERVICES
 from curbside.sources import storage
 from curbside.sources.audit import log_skipped
-from curbside.sources.files import list_files, path_within
-from curbside.sources.parquet_tables import BY_SERVICE_AND_YEAR, read_table, stored_types
+from curbside.sources.files import list_files
+from curbside.sources.parquet_tables import (
+    BY_SERVICE_AND_YEAR,
+    read_folders,
+    read_table,
+    stored_types,
+)
 from curbside.sources.trip_files import (
     INGESTED,
     UNREADABLE,
@@ -24,10 +31,10 @@ from curbside.sources.trip_files import (
     skipped_files,
     triage,
 )
-from curbside.streaming.runtime import ANY_FILE_AGE, batch_writer, start_batches
+from curbside.streaming.runtime import batch_writer, start_batches, stream_table
 from curbside.workspace import materialize
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PATH_SCHEMA = "file_path string"
 
 
 def keep_ingesting(
@@ -37,28 +44,49 @@ def keep_ingesting(
     pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds()
     while True:
         listed = list_files(spark, root)
-        start_ingesting(watch_folder(spark, root, files_per_batch), output).awaitTermination()
+        refuse_batch_table(spark, f"{output}/trips")
+        start_ingesting(watch_folder(listed, output, files_per_batch), output).awaitTermination()
         ingest_passed_over(listed, output)
         if not every:
             return
         time.sleep(pause)
 
 
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder tree, oldest first, as a streaming file set.
+def watch_folder(listed: DataFrame, output: str, files_per_batch: int | None = None) -> DataFrame:
+    """The trip files that are new in a folder's listing, oldest first, as a streaming file set.
 
-    Spark tracks which files it has handed out; their content is not read here. A file must get
-    its final name only once it is complete. See :func:`ingest_passed_over` for what never shows up.
+    Their paths are added to the table ``arrivals``, and Spark tracks which parts of that table it
+    has handed out. A stream on the folder itself would bring the names of all files, old and new,
+    to the driver at every look. A file must get its final name only once it is complete. See
+    :func:`ingest_passed_over` for what never shows up.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**ANY_FILE_AGE, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(storage.literal(root)).select(
-        path_within(spark, root, F.col("path")).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("path").alias("location"),
-    )
+    spark, table = listed.sparkSession, f"{output}/arrivals"
+    storage.touch(spark, f"{table}/_OPEN")
+    noted = read_folders(spark, table, schema=_PATH_SCHEMA, recursiveFileLookup=True)
+    reported = read_table(spark, f"{output}/files", _PATH_SCHEMA).select("file_path")
+    seen = _shuffled(noted.union(reported))
+    new = materialize(select_trip_files(listed).join(seen, "file_path", "left_anti"))
+    for portion in _portions(new, files_per_batch):
+        # A folder each, as an append would also commit what a failed one left behind.
+        portion.select("file_path").write.parquet(f"{table}/{time.time_ns()}")
+    arrivals = stream_table(spark, table, 1 if files_per_batch else None, _PATH_SCHEMA)
+    return arrivals.join(_shuffled(listed), "file_path")
+
+
+def _portions(files: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """All files at once, or from the oldest on in single partitions of at most ``size``."""
+    count = files.count()
+    if count and size:
+        numbered = number_rows(files, ["modified_ns", "file_path"])
+        for before in range(0, count, size):
+            yield numbered.where(F.col("row_no").between(before + 1, before + size)).repartition(1)
+    elif count:
+        yield files
+
+
+def _shuffled(files: DataFrame) -> DataFrame:
+    """Have a join shuffle these paths, which a broadcast would send through the driver."""
+    return files.hint("merge")
 
 
 def refuse_batch_table(spark: SparkSession, table: str) -> None:
@@ -71,9 +99,9 @@ def refuse_batch_table(spark: SparkSession, table: str) -> None:
 
 def start_ingesting(files: DataFrame, output: str) -> StreamingQuery:
     """Add the clean trips of each new file to the table ``trips``, and its fate to ``files``."""
-    refuse_batch_table(files.sparkSession, f"{output}/trips")
 
-    def step(arrivals: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(batch)
         _ingest(arrivals, triage(arrivals, strict=True), batch_id, output)
 
     return start_batches(select_trip_files(files), step, output)
@@ -82,18 +110,17 @@ def start_ingesting(files: DataFrame, output: str) -> StreamingQuery:
 def ingest_passed_over(listed: DataFrame, output: str) -> None:
     """Deal with the files that a stream passes over.
 
-    Those are empty files, bad ones that were delivered again, and all in a folder whose name starts
-    with ``_`` or ``.``.
+    Those are bad files that were delivered again, and any that were away when their batch ran.
 
     ``listed`` must date from before the stream last caught up, so that the stream will not take
     any of them later. These extra batches count down from -1.
     """
     schema = "file_path string, status string, batch_id int"
     known = read_table(listed.sparkSession, f"{output}/files", schema)
-    settled = known.where(F.col("status") != UNREADABLE)
-    unsettled = select_trip_files(listed).join(settled, "file_path", "left_anti")
-    report = triage(unsettled, strict=True).join(known, ["file_path", "status"], "left_anti")
-    news = materialize(report)
+    settled = _shuffled(known.where(F.col("status") != UNREADABLE))
+    unsettled = materialize(select_trip_files(listed).join(settled, "file_path", "left_anti"))
+    report = triage(unsettled, strict=True)
+    news = materialize(report.join(_shuffled(known), ["file_path", "status"], "left_anti"))
     if not news.isEmpty():
         batch_id = known.agg(F.least(F.min("batch_id"), F.lit(0))).first()[0] - 1
         _ingest(unsettled.join(news, "file_path", "left_semi"), news, batch_id, output)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from curbside.plans import backfill, ingest, landing, market_sql, streams, streams_sql
 from curbside.sources.tables import load_table
@@ -390,6 +391,44 @@ def test_bad_files_that_are_delivered_again_are_ingested_once(spark, tmp_path):
         assert rows_of(totals) == [("yellow", 2021, 4 * 450, 4)]
 
 
+def test_the_driver_does_not_track_each_landed_file(spark, tmp_path):
+    files = {f"drop_{n}/yellow_tripdata_2021-03.parquet": SOUND for n in range(200)}
+    folder, output = write_tree(tmp_path / "in", files), tmp_path / "out"
+    totals = landing.stream_ingest_new_files(spark, folder, str(output))
+    assert rows_of(totals) == [("yellow", 2021, 200 * 450, 200)]
+    _, *tracked = (output / "checkpoint" / "sources" / "0" / "0").read_text().splitlines()
+    assert len(tracked) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + os.cpu_count()
+    assert not any("tripdata" in entry for entry in tracked)
+
+
+def test_limited_batches_take_the_oldest_files_first(spark, tmp_path):
+    names = [f"{top}/yellow_tripdata_2021-03.parquet" for top in "cab"]
+    folder, output = write_tree(tmp_path / "in", dict.fromkeys(names, SOUND)), tmp_path / "out"
+    for second, name in enumerate(names):
+        os.utime(Path(folder, name), (1e9 + second, 1e9 + second))
+    landing.stream_ingest_new_files(spark, folder, str(output), files_per_batch=2)
+    batches = spark.read.parquet(str(output / "files")).select("file_path", "batch_id")
+    assert_same_rows(batches, list(zip(names, (0, 0, 1))))
+
+
+def test_a_file_that_is_away_when_its_batch_resumes_is_ingested_on_its_return(
+    spark, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise ValueError("made-up failure")
+
+    files = {f"{top}/yellow_tripdata_2021-03.parquet": SOUND for top in "ab"}
+    folder, output = write_tree(tmp_path / "in", files), str(tmp_path / "out")
+    ingest_new = partial(landing.stream_ingest_new_files, spark, folder, output)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr("curbside.streaming.landing.clean_trips", fail)
+        ingest_new()
+    Path(folder, max(files)).unlink()
+    assert rows_of(ingest_new()) == [("yellow", 2021, 450, 1)]
+    write_tree(tmp_path / "in", files)
+    assert rows_of(ingest_new()) == [("yellow", 2021, 2 * 450, 2)]
+
+
 def test_a_stream_refuses_the_table_of_a_batch_ingest(spark, tmp_path):
     name, output = "yellow_tripdata_2021-03.parquet", str(tmp_path / "out")
     folder = write_tree(tmp_path / "in", {name: SOUND})
